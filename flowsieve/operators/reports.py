@@ -1,0 +1,100 @@
+"""What an analyst reads after a scan. The web reports take scored requests or a scored tally."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from flowsieve.functions.aggregates import commonest, total
+from flowsieve.functions.times import MINUTE, period_no
+from flowsieve.models.isolation_forest import is_anomaly
+from flowsieve.operators.histogram import round_histogram
+from flowsieve.operators.ordering import with_rank
+from flowsieve.operators.requests import is_failed, request_weight
+from flowsieve.operators.timelines import fill_minutes
+
+# What anomalies in each kind of input point to.
+WEB_THREAT = "Brute Force or Scanning"
+NETWORK_THREAT = "Network Anomaly (DDoS / Exfiltration)"
+
+
+def select_anomalies(scored: DataFrame) -> DataFrame:
+    return scored.where(is_anomaly())
+
+
+def verdict(was_scanned: Column, n_anomalies: Column) -> Column:
+    """'healthy' only if a scan really ran and found nothing."""
+    return F.when(~was_scanned, "error").when(n_anomalies > 0, "critical").otherwise("healthy")
+
+
+def web_threat_summary(scored: DataFrame, target: str) -> DataFrame:
+    """One row: requests, anomalies, verdict, threat type and the address with most anomalies."""
+    n_requests, n_anomalies = total(F.col("n_requests")), total(F.col("n_anomalies"))
+    return _count_by(scored, "ip").agg(
+        F.lit(target).alias("target"),
+        n_requests.alias("n_requests"),
+        n_anomalies.alias("n_anomalies"),
+        verdict(n_requests > 0, n_anomalies).alias("verdict"),
+        F.when(n_anomalies > 0, WEB_THREAT).alias("threat_type"),
+        commonest(F.col("ip"), F.col("n_anomalies")).alias("primary_suspect"),
+    )
+
+
+def network_threat_summary(scored: DataFrame, *by: str) -> DataFrame:
+    """For each group: flows, those too large to score, anomalies, verdict and threat type."""
+    n_scored, n_anomalies = F.count("anomaly_score"), F.count_if(is_anomaly())
+    return scored.groupBy(*by).agg(
+        F.count("*").alias("n_flows"),
+        (F.count("*") - n_scored).alias("n_infinite"),
+        n_anomalies.alias("n_anomalies"),
+        verdict(n_scored > 0, n_anomalies).alias("verdict"),
+        F.when(n_anomalies > 0, NETWORK_THREAT).alias("threat_type"),
+    )
+
+
+def rank_addresses(scored: DataFrame) -> DataFrame:
+    """All addresses with an anomalous request, ranked by how many they have."""
+    n_errors = total(request_weight(scored), is_failed()).alias("n_errors")
+    suspects = _count_by(scored, "ip", n_errors).where(F.col("n_anomalies") > 0)
+    return with_rank(suspects, [F.desc("n_anomalies"), F.asc("ip")])
+
+
+def status_breakdown(scored: DataFrame) -> DataFrame:
+    """The anomalous requests for each status code, and their share of all anomalies."""
+    statuses = _count_by(scored, "status").where(F.col("n_anomalies") > 0)
+    # A status has three digits, so the list holds a thousand entries at most.
+    listed = statuses.agg(
+        F.collect_list(F.struct("*")).alias("statuses"), F.sum("n_anomalies").alias("overall")
+    )
+    return listed.select(F.inline("statuses"), "overall").select(
+        *statuses.columns, (F.col("n_anomalies") / F.col("overall")).alias("share")
+    )
+
+
+def anomaly_timeline(scored: DataFrame) -> DataFrame:
+    """Anomalous and all requests for every minute from the first anomaly to the last."""
+    minutes = _count_by(scored, period_no(F.col("timestamp"), MINUTE).alias("minute_no"))
+    return fill_minutes(minutes, active="n_anomalies").withColumnsRenamed(
+        {"minute_start": "timestamp", "n_anomalies": "count"}
+    )
+
+
+def packet_counts(scored: DataFrame) -> DataFrame:
+    """Scored and anomalous flows for each pair of forward and backward packet counts."""
+    return (
+        scored.where(F.col("isolation_score").isNotNull())
+        .groupBy("fwd_packets", "bwd_packets")
+        .agg(F.count("*").alias("n_flows"), F.count_if(is_anomaly()).alias("n_anomalies"))
+    )
+
+
+def iat_histogram(scored: DataFrame) -> DataFrame:
+    """The anomalous flows in round-numbered bins of mean inter-arrival time."""
+    return round_histogram(select_anomalies(scored), "flow_iat_mean")
+
+
+def _count_by(scored: DataFrame, key: Column | str, *further: Column) -> DataFrame:
+    weight = request_weight(scored)
+    return scored.groupBy(key).agg(
+        total(weight, is_anomaly()).alias("n_anomalies"),
+        total(weight).alias("n_requests"),
+        *further,
+    )

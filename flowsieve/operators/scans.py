@@ -1,0 +1,131 @@
+"""The outlier scans: features, a forest fitted to the input itself, and a verdict for each row."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flowsieve.models import isolation_forest
+from flowsieve.models.isolation_forest import DEFAULT_FOREST, Forest, ForestSettings
+from flowsieve.operators import uploads
+from flowsieve.operators.flows import SCAN_FEATURES, all_finite
+from flowsieve.operators.lookup import Lookup
+from flowsieve.operators.requests import WEB_FEATURES, count_addresses, split_by_outcome
+from flowsieve.sources.storage import store
+
+
+def grow_web_forest(
+    addresses: DataFrame, n_requests: int, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
+    """The nodes of the forest over all requests, grown from their counts per address."""
+    return isolation_forest.grow_forest_on_tally(
+        split_by_outcome(addresses), WEB_FEATURES, F.col("n_requests"), n_requests, settings
+    )
+
+
+def score_addresses(requests: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+    """The web scan as a tally: `n_requests` and their verdict for each `ip` and `error_flag`.
+
+    This is all that a report by address needs, and it reads the requests only once.
+    """
+    addresses, forest = _fit_to_requests(requests, settings)
+    return forest.score(split_by_outcome(addresses.table))
+
+
+def score_requests(
+    requests: DataFrame, spread_by: Sequence[str], settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
+    """Add `ip_count`, `isolation_score` and `anomaly_score` to requests, or to a tally of them.
+
+    `spread_by` names columns that vary among the rows of one address.
+    """
+    addresses, forest = _fit_to_requests(requests, settings)
+    return attach_web_scores(requests, addresses, forest, spread_by)
+
+
+def attach_web_scores(
+    requests: DataFrame, addresses: Lookup, forest: Forest, spread_by: Sequence[str]
+) -> DataFrame:
+    """Score each address for both outcomes, so that the requests themselves stay in the JVM."""
+    scores = {f"_score_{flag}": forest.score_of(F.col("ip_count"), F.lit(flag)) for flag in (0, 1)}
+    scored = addresses.extend(lambda table: table.withColumns(scores)).attach(requests, spread_by)
+    own_score = F.when(F.col("error_flag") == 1, F.col("_score_1")).otherwise(F.col("_score_0"))
+    return isolation_forest.with_verdict(
+        scored.select(*requests.columns, "ip_count", own_score.alias("isolation_score"))
+    )
+
+
+def score_addresses_by(
+    requests: DataFrame, group: str, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
+    """Like `score_addresses`, with counts and a forest of its own for each value of `group`."""
+    tally = split_by_outcome(store(count_addresses(requests, [group])))
+    row_id, weight = ["ip", "error_flag"], F.col("n_requests")
+    sized = isolation_forest.with_group_size(tally, [group], row_id, weight)
+    return isolation_forest.score_groups(sized, [group], WEB_FEATURES, row_id, weight, settings)
+
+
+def grow_flow_forest(
+    flows: DataFrame,
+    features: Sequence[str] = SCAN_FEATURES,
+    row_id: str | None = "flow_id",
+    settings: ForestSettings = DEFAULT_FOREST,
+) -> DataFrame:
+    """The nodes of the forest over zero-filled flows, leaving out those with an infinite value."""
+    finite = flows.where(all_finite(features))
+    return isolation_forest.grow_forest(finite, features, row_id, settings)
+
+
+def score_flows(
+    flows: DataFrame,
+    features: Sequence[str] = SCAN_FEATURES,
+    row_id: str | None = "flow_id",
+    settings: ForestSettings = DEFAULT_FOREST,
+) -> DataFrame:
+    """Add both scores to zero-filled flows. A flow with an infinite feature gets nulls."""
+    nodes = grow_flow_forest(flows, features, row_id, settings)
+    return Forest.from_nodes(nodes, features).score(flows)
+
+
+def score_flows_by(
+    flows: DataFrame, group: str, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
+    """Like `score_flows`, with a forest of its own for each value of `group`."""
+    row_id, weight = ["flow_id"], all_finite().cast("int")
+    sized = isolation_forest.with_group_size(flows, [group], row_id, weight)
+    return isolation_forest.score_groups(sized, [group], SCAN_FEATURES, row_id, weight, settings)
+
+
+def score_uploads(
+    files: DataFrame,
+    columns: Sequence[str] | None = None,
+    settings: ForestSettings = DEFAULT_FOREST,
+) -> DataFrame:
+    """Score the rows of every upload that can be scanned, with a forest for each file.
+
+    Rows keep `upload_id`, `row_no` and the given `columns`; by default all those of requests and
+    flows. Draws depend on a row's position only, so equal files get equal scores.
+    """
+    requests = uploads.with_upload_ip_count(uploads.upload_requests(files))
+    flows = uploads.upload_flows(files).where(F.col("outcome") == "ok").drop("outcome")
+    rows = requests.unionByName(flows, allowMissingColumns=True)
+    if columns is None:
+        columns = rows.drop("upload_id", "row_no", "n_usable").columns
+    # Logs and flows share one pass. The zeros that pad a request's features are never split on.
+    padded = [*map(F.col, WEB_FEATURES), F.lit(0), F.lit(0)]
+    features = {
+        f"_feature_{no}": F.coalesce(name, other.cast("double"))
+        for no, (name, other) in enumerate(zip(SCAN_FEATURES, padded, strict=True))
+    }
+    sized = rows.withColumns(
+        {**features, "group_rows": F.col("n_usable"), "group_weight": F.col("n_usable")}
+    ).select("upload_id", "row_no", *columns, *features, "group_rows", "group_weight")
+    return isolation_forest.score_groups(
+        sized, ["upload_id"], list(features), ["row_no"], settings=settings
+    ).drop(*features)
+
+
+def _fit_to_requests(requests: DataFrame, settings: ForestSettings) -> tuple[Lookup, Forest]:
+    addresses = Lookup.build(count_addresses(requests), ["ip"], "ip_count")
+    nodes = grow_web_forest(addresses.table, addresses.n_rows, settings)
+    return addresses, Forest.from_nodes(nodes, WEB_FEATURES)
