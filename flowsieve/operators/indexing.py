@@ -65,7 +65,8 @@ def index_categorical_features(
 
     def in_order(values: Column) -> Column:
         zero = F.array_intersect(values, F.array(F.lit(0.0)))
-        return F.when(F.size(values) <= max_categories, F.array_union(zero, F.sort_array(values)))
+        is_categorical = F.size(values).between(1, max_categories)
+        return F.when(is_categorical, F.array_union(zero, F.sort_array(values)))
 
     def indexed(value: Column, feature_no: Column) -> Column:
         number = F.array_position(F.col("categories")[feature_no], value) - 1

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.aggregates import commonest, total
@@ -186,24 +186,26 @@ def export_ddos_evidence(
 
 def cross_source_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses with both failed requests and flagged flows, and how often within a minute."""
-    reach, slot = COINCIDENCE_SECONDS, ["ip", "slot_no"]
+    reach = COINCIDENCE_SECONDS
     second, shift = F.col("second_no"), F.col("shift")
     # Time is cut into slots as long as the reach. A flow is near every error of its own slot, and
-    # of the neighbouring slots only the closest error matters, so each slot needs a single row.
+    # of the neighbouring slots only the closest error matters, so a slot needs three such rows.
     errors = (
         parse_failed_requests(read_table(spark, data_dir, "access_log"))
         .select("ip", period_no(F.col("timestamp"), SECOND).alias("second_no"))
         .groupBy("ip", floor_div(second, reach).alias("own_slot"))
         .agg(F.count("*").alias("n"), F.min(second).alias("first"), F.max(second).alias("last"))
         .withColumn("shift", F.explode(F.lit([-1, 0, 1])))
-        .groupBy("ip", (F.col("own_slot") + shift).alias("slot_no"))
-        .agg(
-            total(F.col("n"), shift == 0).alias("n_errors"),
-            F.max(F.when(shift == 1, F.col("last"))).alias("error_before"),
-            F.min(F.when(shift == -1, F.col("first"))).alias("error_after"),
+        .select(
+            "ip",
+            (F.col("own_slot") + shift).alias("slot_no"),
+            F.when(shift == 0, F.col("n")).alias("n_errors"),
+            F.when(shift == 1, F.col("last")).alias("error_before"),
+            F.when(shift == -1, F.col("first")).alias("error_after"),
         )
     )
     # Requests are timed in whole seconds, so flows can be counted by theirs, rounded both ways.
+    # That leaves at most 120 rows in a slot, however hard an address floods.
     micros = epoch_micros(F.col("started_at"))
     attacks = (
         read_attack_flows(spark, data_dir, "source_ip")
@@ -215,18 +217,20 @@ def cross_source_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_flows"))
         .withColumn("slot_no", floor_div(F.col("second_down"), reach))
     )
+    slot = Window.partitionBy("ip", "slot_no")
     coincides = (
-        (F.col("n_errors") > 0)
-        | (F.col("second_up") - F.col("error_before") <= reach)
-        | (F.col("error_after") - F.col("second_down") <= reach)
+        (F.max("n_errors").over(slot) > 0)
+        | (F.col("second_up") - F.max("error_before").over(slot) <= reach)
+        | (F.min("error_after").over(slot) - F.col("second_down") <= reach)
     )
     return (
-        errors.join(attacks, slot, "full")
+        errors.unionByName(attacks, allowMissingColumns=True)
+        .withColumn("coincides", coincides)
         .groupBy("ip")
         .agg(
             total(F.col("n_errors")).alias("n_errors"),
             total(F.col("n_flows")).alias("n_flagged"),
-            total(F.col("n_flows"), coincides).alias("n_coinciding"),
+            total(F.col("n_flows"), F.col("coincides")).alias("n_coinciding"),
         )
         .where((F.col("n_errors") > 0) & (F.col("n_flagged") > 0))
     )
