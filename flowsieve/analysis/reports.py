@@ -1,6 +1,8 @@
 """What an analyst reads after a scan. The web reports take scored requests or a scored tally."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.aggregates import commonest, total
@@ -17,6 +19,7 @@ NETWORK_THREAT = "Network Anomaly (DDoS / Exfiltration)"
 
 
 def select_anomalies(scored: DataFrame) -> DataFrame:
+    """The rows that the scan calls outliers, with all their columns."""
     return scored.where(is_anomaly())
 
 
@@ -28,7 +31,7 @@ def verdict(was_scanned: Column, n_anomalies: Column) -> Column:
 def web_threat_summary(scored: DataFrame, target: str) -> DataFrame:
     """One row: requests, anomalies, verdict, threat type and the address with most anomalies."""
     n_requests, n_anomalies = total(F.col("n_requests")), total(F.col("n_anomalies"))
-    return _count_by(scored, "ip").agg(
+    return _count_by(scored, ["ip"]).agg(
         F.lit(target).alias("target"),
         n_requests.alias("n_requests"),
         n_anomalies.alias("n_anomalies"),
@@ -53,13 +56,13 @@ def network_threat_summary(scored: DataFrame, *by: str) -> DataFrame:
 def rank_addresses(scored: DataFrame) -> DataFrame:
     """All addresses with an anomalous request, ranked by how many they have."""
     n_errors = total(request_weight(scored), is_failed()).alias("n_errors")
-    suspects = _count_by(scored, "ip", n_errors).where(F.col("n_anomalies") > 0)
+    suspects = _count_by(scored, ["ip"], n_errors).where(F.col("n_anomalies") > 0)
     return with_rank(suspects, [F.desc("n_anomalies"), F.asc("ip")])
 
 
 def status_breakdown(scored: DataFrame) -> DataFrame:
     """The anomalous requests for each status code, and their share of all anomalies."""
-    statuses = _count_by(scored, "status").where(F.col("n_anomalies") > 0)
+    statuses = _count_by(scored, ["status"]).where(F.col("n_anomalies") > 0)
     # A status has three digits, so the list holds a thousand entries at most.
     listed = statuses.agg(
         F.collect_list(F.struct("*")).alias("statuses"), F.sum("n_anomalies").alias("overall")
@@ -69,10 +72,10 @@ def status_breakdown(scored: DataFrame) -> DataFrame:
     )
 
 
-def anomaly_timeline(scored: DataFrame) -> DataFrame:
+def anomaly_timeline(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Anomalous and all requests for every minute from the first anomaly to the last."""
-    minutes = _count_by(scored, period_no(F.col("timestamp"), MINUTE).alias("minute_no"))
-    return fill_minutes(minutes, active="n_anomalies").withColumnsRenamed(
+    minutes = _count_by(scored, [*by, period_no(F.col("timestamp"), MINUTE).alias("minute_no")])
+    return fill_minutes(minutes, active="n_anomalies", by=by).withColumnsRenamed(
         {"minute_start": "timestamp", "n_anomalies": "count"}
     )
 
@@ -86,14 +89,33 @@ def packet_counts(scored: DataFrame) -> DataFrame:
     )
 
 
-def iat_histogram(scored: DataFrame) -> DataFrame:
+def iat_histogram(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The anomalous flows in round-numbered bins of mean inter-arrival time."""
-    return round_histogram(select_anomalies(scored), "flow_iat_mean")
+    return round_histogram(select_anomalies(scored), "flow_iat_mean", by)
 
 
-def _count_by(scored: DataFrame, key: Column | str, *further: Column) -> DataFrame:
-    weight = request_weight(scored)
+def findings_by(scored: DataFrame, key: str) -> DataFrame:
+    """For each value of a column, its scored flows, the anomalies among them and the mean score."""
+    # A sum of decimals is exact, so the mean does not depend on the order of the rows.
+    score_sum = F.sum(F.col("isolation_score").cast("decimal(25,15)")).cast("double")
     return scored.groupBy(key).agg(
+        F.count("*").alias("n_flows"),
+        F.count_if(is_anomaly()).alias("n_anomalies"),
+        (score_sum / F.count("*")).alias("mean_score"),
+    )
+
+
+def strangest_flows(scored: DataFrame, by: str, limit: int) -> DataFrame:
+    """The anomalous flows with the highest scores in each group, with their `rank` in it."""
+    strangest_first = Window.partitionBy(by).orderBy(F.desc("isolation_score"), "flow_id")
+    # Spark applies a small rank limit in every task before the shuffle as well.
+    ranked = select_anomalies(scored).withColumn("rank", F.row_number().over(strangest_first))
+    return ranked.where(F.col("rank") <= limit)
+
+
+def _count_by(scored: DataFrame, keys: Sequence[Column | str], *further: Column) -> DataFrame:
+    weight = request_weight(scored)
+    return scored.groupBy(*keys).agg(
         total(weight, is_anomaly()).alias("n_anomalies"),
         total(weight).alias("n_requests"),
         *further,

@@ -1,18 +1,72 @@
 """The outlier scans: features, a forest fitted to the input itself, and a verdict for each row."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.analysis.reports import select_anomalies
+from flowsieve.errors import EmptyInputError
+from flowsieve.functions.log_lines import REQUEST_FIELDS
+from flowsieve.functions.numbers import rounded
 from flowsieve.models import isolation_forest
 from flowsieve.models.isolation_forest import DEFAULT_FOREST, Forest, ForestSettings
-from flowsieve.operators import uploads
 from flowsieve.operators.flows import SCAN_FEATURES, all_finite
 from flowsieve.operators.lookup import Lookup
 from flowsieve.operators.requests import WEB_FEATURES, count_addresses, split_by_outcome
+from flowsieve.sources.evidence import write_evidence
 from flowsieve.sources.storage import store
 
+logger = logging.getLogger(__name__)
+
+
+def scan_requests(
+    requests: DataFrame, output_dir: str, target: str, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
+    """Score every request, and export the anomalous ones with all their columns as evidence.
+
+    Raises `EmptyInputError` without requests.
+    """
+    addresses, forest = _fit_to_requests(requests, settings)
+    if addresses.n_rows == 0:
+        raise EmptyInputError(f"No line of {target} is a request in Combined Log Format")
+    # On a large log this join shuffles every request, so it is done only once.
+    scored = attach_web_scores(requests, addresses, forest, spread_by=["timestamp"])
+    others = requests.drop(*REQUEST_FIELDS, *WEB_FEATURES).columns
+    scored = store(
+        scored.select(*others, *REQUEST_FIELDS, *WEB_FEATURES, "isolation_score", "anomaly_score")
+    )
+    write_evidence(select_anomalies(scored), output_dir, target)
+    return scored
+
+
+def scan_flows(
+    flows: DataFrame,
+    output_dir: str,
+    target: str,
+    features: Sequence[str] = SCAN_FEATURES,
+    row_id: str | None = None,
+    settings: ForestSettings = DEFAULT_FOREST,
+) -> DataFrame:
+    """Score zero-filled flows, and export the anomalous ones with all their columns as evidence.
+
+    Features with infinite values are logged by name. Raises `EmptyInputError` without flows.
+    """
+    is_finite = all_finite(features)
+    infinite = (F.count_if(~all_finite([name])) for name in features)
+    n_flows, n_finite, *counts = flows.agg(F.count("*"), F.count_if(is_finite), *infinite).first()
+    if n_flows == 0:
+        raise EmptyInputError(f"{target} holds no flow")
+    for name, count in zip(features, counts):
+        if count:
+            logger.warning("%s: %d flows are not scored, as %s is infinite", target, count, name)
+    finite = flows.where(is_finite)
+    nodes = isolation_forest.grow_forest(finite, features, row_id, n_finite, settings)
+    scored = Forest.from_nodes(nodes, features).score(flows)
+    write_evidence(store(select_anomalies(scored)), output_dir, target)
+    return scored
+
 
 def grow_web_forest(
     addresses: DataFrame, n_requests: int, settings: ForestSettings = DEFAULT_FOREST
@@ -73,7 +127,7 @@ def grow_flow_forest(
 ) -> DataFrame:
     """The nodes of the forest over zero-filled flows, leaving out those with an infinite value."""
     finite = flows.where(all_finite(features))
-    return isolation_forest.grow_forest(finite, features, row_id, settings)
+    return isolation_forest.grow_forest(finite, features, row_id, settings=settings)
 
 
 def score_flows(
@@ -96,33 +150,26 @@ def score_flows_by(
     return isolation_forest.score_groups(sized, [group], SCAN_FEATURES, row_id, weight, settings)
 
 
-def score_uploads(
-    files: DataFrame,
-    columns: Sequence[str] | None = None,
-    settings: ForestSettings = DEFAULT_FOREST,
-) -> DataFrame:
-    """Score the rows of every upload that can be scanned, with a forest for each file.
+def explain_outliers(anomalies: DataFrame, forest: Forest) -> DataFrame:
+    """Add how much every feature made a row stand out.
 
-    Rows keep `upload_id`, `row_no` and the given `columns`; by default all those of requests and
-    flows. Draws depend on a row's position only, so equal files get equal scores.
+    A split that sends a row to a small side shortens its path, and the split's feature is
+    credited with that. The `<feature>_effect` columns add up to log2(2 * isolation_score), which
+    is 0 at the anomaly threshold. `top_feature` has the largest, and `top_direction` tells
+    whether the row stood out by being 'high' or 'low' in it.
     """
-    requests = uploads.with_upload_ip_count(uploads.upload_requests(files))
-    flows = uploads.upload_flows(files).where(F.col("outcome") == "ok").drop("outcome")
-    rows = requests.unionByName(flows, allowMissingColumns=True)
-    if columns is None:
-        columns = rows.drop("upload_id", "row_no", "n_usable").columns
-    # Logs and flows share one pass. The zeros that pad a request's features are never split on.
-    padded = [*map(F.col, WEB_FEATURES), F.lit(0), F.lit(0)]
-    features = {
-        f"_feature_{no}": F.coalesce(name, other.cast("double"))
-        for no, (name, other) in enumerate(zip(SCAN_FEATURES, padded, strict=True))
-    }
-    sized = rows.withColumns(
-        {**features, "group_rows": F.col("n_usable"), "group_weight": F.col("n_usable")}
-    ).select("upload_id", "row_no", *columns, *features, "group_rows", "group_weight")
-    return isolation_forest.score_groups(
-        sized, ["upload_id"], list(features), ["row_no"], settings=settings
-    ).drop(*features)
+    effects, ranking = {}, []
+    for no, name in enumerate(forest.features):
+        low, high = F.col("_sides")[2 * no], F.col("_sides")[2 * no + 1]
+        direction = F.when(high >= low, "high").otherwise("low").alias("direction")
+        effects[f"{name}_effect"] = rounded(low + high)
+        ranking.append(F.struct((low + high).alias("effect"), F.lit(name).alias("name"), direction))
+    top = F.array_max(F.array(*ranking))
+    return (
+        anomalies.withColumn("_sides", forest.effects())
+        .withColumns({**effects, "top_feature": top["name"], "top_direction": top["direction"]})
+        .drop("_sides")
+    )
 
 
 def _fit_to_requests(requests: DataFrame, settings: ForestSettings) -> tuple[Lookup, Forest]:

@@ -1,22 +1,45 @@
 """The jobs that run on a folder of tables, by name."""
 
-import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from flowsieve import plans
+from flowsieve.plans import (
+    attacks,
+    flow_preparation,
+    live_web,
+    log_intake,
+    model_evaluation,
+    model_training,
+    monitoring,
+    network_scan,
+    upload_intake,
+    upload_scan,
+    web_scan,
+    web_traffic,
+)
+
+JOB_MODULES = (
+    log_intake,
+    web_scan,
+    web_traffic,
+    network_scan,
+    upload_intake,
+    upload_scan,
+    flow_preparation,
+    model_training,
+    model_evaluation,
+    attacks,
+    monitoring,
+    live_web,
+)
 
 
 def table_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules whose arguments start with (spark, data_dir)."""
     jobs = {}
-    for found in pkgutil.iter_modules(plans.__path__):
-        if found.ispkg or found.name == "inputs":
-            continue
-        module = importlib.import_module(f"{plans.__name__}.{found.name}")
+    for module in JOB_MODULES:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             is_own = function.__module__ == module.__name__ and not name.startswith("_")
             if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:

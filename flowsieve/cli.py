@@ -5,13 +5,12 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.catalog import table_jobs
 from flowsieve.errors import InputError
-from flowsieve.operators import reports
-from flowsieve.operators.uploads import WEB
 from flowsieve.plans import file_jobs
 from flowsieve.session import build_session
 from flowsieve.streaming.runner import DEFAULT_INTERVAL, UNTIL_CAUGHT_UP
@@ -20,6 +19,7 @@ PREVIEW_ROWS = 50
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 for input that cannot be processed."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flowsieve").setLevel(logging.INFO)
@@ -40,18 +40,24 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _scan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.each_file and options.charts:
+        raise InputError("--charts is for the scan of one input, and cannot go with --each-file")
     if options.each_file:
         return file_jobs.scan_folder(spark, options.path, options.output)
-    mode, scored = file_jobs.scan_path(spark, options.path, options.output)
-    if mode == WEB:
-        return reports.web_threat_summary(scored, options.path)
-    return reports.network_threat_summary(scored)
+    mode, scored = file_jobs.scan_path(spark, options.path, options.output, options.fill_ip)
+    if options.charts:
+        file_jobs.write_scan_charts(mode, scored, options.charts)
+    return file_jobs.summarize_scan(mode, scored, options.path)
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return file_jobs.train_from_csv(spark, options.path, options.model)
 
 
+def _import_model(spark: SparkSession, options: argparse.Namespace) -> None:
+    file_jobs.import_model(spark, options.path, options.model)
+
+
 def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
     file_jobs.monitor_directory(
         spark,
@@ -66,11 +72,11 @@ def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = table_jobs()[options.job]
-    if options.output is None:
-        return job(spark, options.data_dir)
-    if "output_dir" not in inspect.signature(job).parameters:
-        raise InputError(f"{options.job} takes no --output; use --save to keep its result")
-    return job(spark, options.data_dir, output_dir=options.output)
+    given = {"output_dir": options.output, "dates": options.date}
+    given = {name: value for name, value in given.items() if value is not None}
+    if unknown := sorted(given.keys() - inspect.signature(job).parameters.keys()):
+        raise InputError(f"{options.job} takes no {' or '.join(unknown)}")
+    return job(spark, options.data_dir, **given)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -82,6 +88,8 @@ def _parser() -> argparse.ArgumentParser:
     scan.add_argument("path", help="a file, folder or pattern; flows if it ends in .csv")
     scan.add_argument("--output", required=True, help="folder for the evidence")
     scan.add_argument("--each-file", action="store_true", help="scan every file on its own")
+    scan.add_argument("--charts", help="folder for the tables behind the usual charts")
+    scan.add_argument("--fill-ip", action="store_true", help="number flows that have no address")
     scan.set_defaults(action=_scan)
 
     train = commands.add_parser("train", help="train the classifier on labelled flow CSVs")
@@ -89,6 +97,11 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--model", required=True, help="folder to save the model in")
     train.set_defaults(action=_train)
 
+    adopt = commands.add_parser("import-model", help="convert a saved MLlib pipeline")
+    adopt.add_argument("path", help="folder of the pipeline model")
+    adopt.add_argument("--model", required=True, help="folder to save the model in")
+    adopt.set_defaults(action=_import_model)
+
     monitor = commands.add_parser("monitor", help="turn arriving flow CSVs into alerts")
     monitor.add_argument("inbox", help="folder to watch")
     monitor.add_argument("--model", required=True, help="folder of the saved model")
@@ -103,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(table_jobs()), metavar="job")
     run.add_argument("data_dir", help="folder that holds the Parquet tables")
     run.add_argument("--output", help="folder for what the job writes: evidence, models, state")
+    run.add_argument("--date", action="append", type=date.fromisoformat, help="only this day")
     run.set_defaults(action=_run)
 
     for command in (scan, train, run):

@@ -108,7 +108,12 @@ def _word(line: Column, position: int) -> Column:
 
 
 def _user_agent(line: Column) -> Column:
-    separator = '" "'
-    referrer_start = F.length(F.substring_index(line, " ", 10)) + len(' "') + 1
-    agent_start = F.position(F.lit(separator), line, referrer_start) + len(separator)
-    return F.substring_index(F.substr(line, agent_start), '"', 1)
+    referrer_on = _rest(line, F.substring_index(line, " ", 10), ' "')
+    agent_on = _rest(referrer_on, F.substring_index(referrer_on, '" "', 1), '" "')
+    return F.substring_index(agent_on, '"', 1)
+
+
+def _rest(text: Column, start: Column, separator: str) -> Column:
+    """What follows a known start and separator. Cutting by bytes saves counting characters."""
+    position = F.octet_length(start) + (len(separator) + 1)
+    return F.substr(text.cast("binary"), position).cast("string")

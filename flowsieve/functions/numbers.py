@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\v\f\r"
 
 # A decimal or an infinity. Spark's cast alone would also take "1d", "0x1p3" and "NaN".
-NUMBER = r"\A\s*[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|(?i:inf(?:inity)?))\s*\z"
+_ANY_NUMBER = r"\s*[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|(?i:inf(?:inity)?))\s*"
+# Nearly all fields have this simple form, which is much quicker to recognise.
+_PLAIN_NUMBER = r"\d++\.?+\d*+"
+NUMBER = rf"\A(?:{_PLAIN_NUMBER}|{_ANY_NUMBER})\z"
 INTEGER = r"\A\s*[+-]?\d+\s*\z"
 BLANK = r"\A\s*\z"
 NOT_A_NUMBER = r"\A\s*(?i:nan)\s*\z"
@@ -56,6 +59,13 @@ def value_type_rank(text: Column) -> Column:
     )
 
 
+def rounded(number: Column) -> Column:
+    """The number at `DECIMALS` places, without the detour through decimal text of `round`."""
+    scale = float(10**DECIMALS)
+    # Adding zero turns a negative zero into a plain one.
+    return F.rint(number * scale) / scale + 0.0
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 

@@ -2,7 +2,7 @@
 
 Each tree becomes a nested `if`. The trees stand in an array under a higher-order function, which
 Spark evaluates without compiling it. That is on purpose: as generated code, hundreds of branches
-make one method too large for the JVM to optimise, and scoring takes several times as long.
+make one method too large for the JVM to optimise, and scoring takes longer.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.numbers import DECIMALS, sql_double
+from flowsieve.functions.numbers import rounded, sql_double
 from flowsieve.operators.flows import ATTACK_LABEL, FEATURES, is_scorable
 from flowsieve.operators.projection import compute_once
 
@@ -48,6 +48,11 @@ class Tree:
     def leaf_nos(self) -> list[int]:
         return sorted(no for no, node in self.nodes.items() if node.is_leaf)
 
+    def with_splits(self, rewrite: Callable[[Node], Node]) -> "Tree":
+        """The same tree with each of its inner nodes rewritten."""
+        nodes = {no: node if node.is_leaf else rewrite(node) for no, node in self.nodes.items()}
+        return replace(self, nodes=nodes)
+
     def to_sql(self, at_leaf: Callable[["Tree", int], str], node_no: int = 1) -> str:
         """An expression that walks the tree and ends in `at_leaf` of the leaf it reaches."""
         node = self.nodes[node_no]
@@ -103,6 +108,20 @@ class Classifier:
         scored = compute_once(flows, {"margin": F.when(is_scorable(), self.margin())})
         return scored.withColumns(self.verdict_at(F.col("margin")))
 
+    def explain(self, flows: DataFrame) -> DataFrame:
+        """Add `base_value` and a `<feature>_effect` for each feature to scorable flows.
+
+        Each move down a tree credits the tested feature with the change in the tree's output.
+        Positive means towards an attack, and the six parts add up to the margin in that sense.
+        """
+        parts = {"base_value": F.lit(sum(tree.weight * tree.nodes[1].value for tree in self.trees))}
+        parts |= {f"{name}_effect": F.col("_effects")[no] for no, name in enumerate(FEATURES)}
+        return (
+            compute_once(flows, {"_effects": self._effects()})
+            .withColumns({name: rounded(part * self.attack_sign) for name, part in parts.items()})
+            .drop("_effects")
+        )
+
     def verdict_at(self, margin: Column) -> dict[str, Column]:
         """What a margin means for this model."""
         return {
@@ -115,7 +134,7 @@ class Classifier:
     def margin(self) -> Column:
         """The sum of the trees' weighted leaf values."""
         outputs = self._each_tree(Tree.output_sql)
-        return F.round(F.aggregate(outputs, F.lit(0.0), lambda total, x: total + x), DECIMALS)
+        return rounded(F.aggregate(outputs, F.lit(0.0), lambda total, x: total + x))
 
     def leaves(self) -> Column:
         """The node number of the leaf reached in each tree."""
@@ -130,25 +149,6 @@ class Classifier:
         outputs = F.expr(f"array({', '.join(tables)})").cast("array<map<int, double>>")
         return F.transform(outputs, lambda output, position: output[leaves[position]])
 
-    def base_value(self) -> float:
-        """The margin before any feature has been looked at."""
-        return sum(tree.weight * tree.nodes[1].value for tree in self.trees)
-
-    def effects(self) -> Column:
-        """What each of the five features adds to the base value, on the way to the margin."""
-
-        def credits_sql(tree: Tree, node_no: int) -> str:
-            totals = [0.0] * len(FEATURES)
-            for feature_no, change in tree.credits(node_no):
-                totals[feature_no] += change
-            return f"array({', '.join(map(sql_double, totals))})"
-
-        return F.aggregate(
-            self._each_tree(credits_sql),
-            F.array_repeat(F.lit(0.0), len(FEATURES)),
-            lambda totals, credits: F.zip_with(totals, credits, lambda a, b: a + b),
-        )
-
     def sign_of(self, label: Column) -> Column:
         """-1 for the first of the model's labels, 1 for the second, and null for any other."""
         return F.when(label == self.labels[0], -1).when(label == self.labels[-1], 1)
@@ -164,6 +164,19 @@ class Classifier:
         second_class = 1 / (1 + F.exp(-2 * margin))
         return second_class if self.attack_class == 1 else 1 - second_class
 
+    def _effects(self) -> Column:
+        def credits_sql(tree: Tree, node_no: int) -> str:
+            totals = [0.0] * len(FEATURES)
+            for feature_no, change in tree.credits(node_no):
+                totals[feature_no] += change
+            return f"array({', '.join(map(sql_double, totals))})"
+
+        return F.aggregate(
+            self._each_tree(credits_sql),
+            F.array_repeat(F.lit(0.0), len(FEATURES)),
+            lambda totals, credits: F.zip_with(totals, credits, lambda a, b: a + b),
+        )
+
     def _each_tree(self, at_leaf: Callable[[Tree, int], str]) -> Column:
         return F.expr(f"array({', '.join(tree.to_sql(at_leaf) for tree in self.trees)})")
 

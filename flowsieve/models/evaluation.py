@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.aggregates import total
-from flowsieve.functions.numbers import DECIMALS, softplus
+from flowsieve.functions.numbers import DECIMALS, rounded, softplus
 from flowsieve.models.classifier import Classifier, classify_with_each
 from flowsieve.operators.flows import is_attack
 from flowsieve.operators.ordering import with_running_total
-from flowsieve.sources.storage import store
+from flowsieve.sources.storage import small_table, store
 
 
 def count_confusion(classified: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -50,6 +50,53 @@ def rate_models(margins: DataFrame) -> DataFrame:
     )
 
 
+def sweep_thresholds(classified: DataFrame) -> DataFrame:
+    """True and false alerts if flows alerted above 1%, 2% and so on of attack probability."""
+    probability = F.col("attack_probability")
+    nearest = F.rint(probability * 100)
+    highest_passed = nearest - (probability <= nearest / 100).cast("int")
+    levels = classified.groupBy(highest_passed.alias("level"), is_attack().alias("attack")).count()
+    # An empty level keeps all thresholds in the result when there are no flows.
+    levels = levels.union(small_table(levels.sparkSession, [(0.0, False, 0)], levels.schema))
+    count, attack = F.col("count"), F.col("attack")
+    alerts = F.col("level") >= F.col("threshold_percent")
+    return (
+        levels.withColumn("threshold_percent", F.explode(F.sequence(F.lit(1), F.lit(99))))
+        .groupBy("threshold_percent")
+        .agg(
+            total(count, alerts & attack).alias("true_alerts"),
+            total(count, alerts & ~attack).alias("false_alerts"),
+            total(count, ~alerts & attack).alias("missed_attacks"),
+            total(count, ~alerts & ~attack).alias("true_quiet"),
+        )
+    )
+
+
+def compare_alerts(feed: DataFrame, current: Classifier, others: Sequence[Classifier]) -> DataFrame:
+    """For each other model and `feed_date`, the records that both, one or neither alert on."""
+    alerting = F.array_compact(
+        F.array(*(F.when(m.alerts_at(m.margin()), m.model_id) for m in (*others, current)))
+    )
+    # Copies are dropped after scoring, so that only ids and verdicts are shuffled.
+    records = feed.select("record_id", "feed_date", alerting.alias("alerting")).distinct()
+    other_ids = F.lit([model.model_id for model in others]).cast("array<bigint>")
+    count = F.col("count")
+    now = F.array_contains("alerting", current.model_id)
+    before = F.array_contains("alerting", F.col("model_id"))
+    return (
+        records.groupBy("feed_date", "alerting")
+        .count()
+        .withColumn("model_id", F.explode(other_ids))
+        .groupBy("model_id", "feed_date")
+        .agg(
+            total(count, now & before).alias("n_both"),
+            total(count, now & ~before).alias("n_gained"),
+            total(count, ~now & before).alias("n_lost"),
+            total(count, ~now & ~before).alias("n_neither"),
+        )
+    )
+
+
 def loss_by_round(
     flows: DataFrame, models: Sequence[Classifier], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -126,6 +173,6 @@ def _rounds(model: Classifier) -> Column:
         lambda tree_no, margin: F.struct(
             F.lit(model.model_id).cast("bigint").alias("model_id"),
             tree_no.alias("tree_no"),
-            F.round(margin, DECIMALS).alias("margin"),
+            rounded(margin).alias("margin"),
         ),
     )

@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from flowsieve.functions.names import column
-from flowsieve.functions.numbers import DECIMALS, uniform_hash
+from flowsieve.functions.numbers import rounded, uniform_hash
 from flowsieve.models import isolation_trees
-from flowsieve.models.isolation_trees import Level
+from flowsieve.models.isolation_trees import Nodes
 from flowsieve.operators.lookup import Lookup
 from flowsieve.operators.partitioning import spread
 from flowsieve.sources.storage import store_measured
 
 OUTLIER = -1
-NORMAL = 1
 NODE_SCHEMA = "tree_no int, node_no int, feature string, threshold double, n_rows bigint"
 
 TREES_PER_TASK = 25
@@ -33,6 +32,8 @@ ROWS_PER_SLICE = 200_000
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """How many trees are grown, from how many rows each, and the seed of all draws."""
+
     n_trees: int = 100
     sample_size: int = 256
     seed: int = 42
@@ -48,7 +49,7 @@ DEFAULT_FOREST = ForestSettings()
 
 def with_verdict(scored: DataFrame) -> DataFrame:
     """Add `anomaly_score`: -1 where `isolation_score` exceeds 0.5, 1 where not, null without."""
-    score = F.round("isolation_score", DECIMALS)
+    score = rounded(F.col("isolation_score"))
     return scored.withColumn("anomaly_score", 1 - 2 * (score > 0.5).cast("int"))
 
 
@@ -61,7 +62,7 @@ class Forest:
     """A grown forest, ready to be sent to tasks. Its size follows from the settings alone."""
 
     features: tuple[str, ...]
-    levels: list[Level]
+    nodes: Nodes | None
 
     @classmethod
     def from_nodes(cls, nodes: DataFrame, features: Sequence[str]) -> "Forest":
@@ -74,27 +75,18 @@ class Forest:
             F.coalesce("threshold", F.lit(np.inf)),
             "n_rows",
         ).toArrow()
-        tree_no, node_no, *contents = (values.to_numpy() for values in table.columns)
-        depths = np.log2(node_no).astype(int)
-        levels = []
-        for depth in range(depths.max(initial=-1) + 1):
-            level = Level.of_leaves(np.zeros((tree_no.max() + 1) << depth, np.int32))
-            here = depths == depth
-            slots = ((tree_no[here] - 1) << depth) + node_no[here]
-            for target, values in zip(level, contents):
-                target[slots] = values[here]
-            levels.append(level)
-        return cls(tuple(features), levels)
+        loaded = Nodes(*(values.to_numpy() for values in table.columns))
+        return cls(tuple(features), loaded.in_order() if len(table) else None)
 
     def score_of(self, *values: Column) -> Column:
         """The isolation score of the given feature values; null if one is not finite."""
-        if not self.levels:
+        if self.nodes is None:
             return F.lit(None).cast("double")
-        levels = self.levels
+        nodes = self.nodes
 
         @F.arrow_udf("double")
         def isolation_score(*columns: pa.Array) -> pa.Array:
-            scores = isolation_trees.score(levels, np.column_stack(columns))
+            scores = isolation_trees.score(nodes, np.column_stack(columns))
             return pa.array(scores, from_pandas=True)
 
         return _call_once(isolation_score, values)
@@ -106,13 +98,13 @@ class Forest:
 
     def effects(self) -> Column:
         """What each feature adds to log2(2 * score) by being low and by being high, in pairs."""
-        if not self.levels:
+        if self.nodes is None:
             return F.lit(None).cast("array<double>")
-        levels = self.levels
+        nodes = self.nodes
 
         @F.arrow_udf("array<double>")
         def isolation_effects(*columns: pa.Array) -> pa.Array:
-            effects = isolation_trees.attribute(levels, np.column_stack(columns))
+            effects = isolation_trees.attribute(nodes, np.column_stack(columns))
             starts = np.arange(0, effects.size + 1, 2 * len(columns), dtype=np.int32)
             return pa.ListArray.from_arrays(starts, effects.ravel())
 
@@ -123,17 +115,19 @@ def grow_forest(
     rows: DataFrame,
     features: Sequence[str],
     row_id: str | None,
+    n_rows: int | None = None,
     settings: ForestSettings = DEFAULT_FOREST,
 ) -> DataFrame:
     """Grow one forest over rows with finite features, and return its table of nodes.
 
     The root of a tree is node 1. Values up to the threshold go from node k to 2k, others to
     2k + 1. Without a unique `row_id` to draw by, equal rows are counted first, at the cost of
-    a shuffle.
+    a shuffle. Giving `n_rows` saves a pass over the rows.
     """
     if row_id is None:
-        return grow_forest_on_tally(rows, features, F.lit(1), settings=settings)
-    copies = _copies_in_pool([row_id], F.lit(1), F.lit(rows.count()), settings)
+        return grow_forest_on_tally(rows, features, F.lit(1), n_rows, settings)
+    n_rows = rows.count() if n_rows is None else n_rows
+    copies = _copies_in_pool([row_id], F.lit(1), F.lit(n_rows), settings)
     return _grow_trees(rows, features, copies, settings)
 
 
@@ -205,8 +199,8 @@ def score_groups(
         own = table.select(names).filter(table["_is_own"])
         if len(pool) == 0:
             return own.append_column("isolation_score", pa.nulls(len(own), pa.float64()))
-        levels = isolation_trees.grow(pool, n_trees, sample_size, [seed])
-        scores = isolation_trees.score(levels, points[table["_is_own"].to_numpy()])
+        nodes = isolation_trees.grow(pool, n_trees, sample_size, [seed])
+        scores = isolation_trees.score(nodes, points[table["_is_own"].to_numpy()])
         return own.append_column("isolation_score", pa.array(scores, from_pandas=True))
 
     schema = StructType([*kept, StructField("isolation_score", DoubleType())])
@@ -231,25 +225,21 @@ def _grow_trees(
     def grow_some(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
         first_tree = key[0].as_py()
         points = np.column_stack([pool[name].to_numpy() for name in names]).astype(float)
-        levels = isolation_trees.grow(
+        nodes = isolation_trees.grow(
             np.repeat(points, pool["_copies"].to_numpy(), axis=0),
             min(TREES_PER_TASK, n_trees - first_tree),
             sample_size,
             [seed, first_tree],
         )
-        tables = []
-        for depth, level in enumerate(levels):
-            slots = np.flatnonzero(level.n_rows)
-            is_leaf = np.isinf(level.threshold[slots])
-            nodes = {
-                "tree_no": pa.array(first_tree + (slots >> depth), pa.int32()),
-                "node_no": pa.array(2**depth + slots % 2**depth, pa.int32()),
-                "feature": pa.array(names[level.feature[slots]], pa.string(), is_leaf),
-                "threshold": pa.array(level.threshold[slots], pa.float64(), is_leaf),
-                "n_rows": pa.array(level.n_rows[slots], pa.int64()),
+        return pa.table(
+            {
+                "tree_no": pa.array(first_tree + nodes.tree_no, pa.int32()),
+                "node_no": pa.array(nodes.node_no, pa.int32()),
+                "feature": pa.array(names[nodes.feature], pa.string(), mask=~nodes.is_split),
+                "threshold": pa.array(nodes.threshold, pa.float64(), mask=~nodes.is_split),
+                "n_rows": pa.array(nodes.n_rows, pa.int64()),
             }
-            tables.append(pa.table(nodes))
-        return pa.concat_tables(tables)
+        )
 
     first_trees = F.sequence(F.lit(0), F.lit(n_trees - 1), F.lit(TREES_PER_TASK))
     return (

@@ -1,97 +1,124 @@
-"""The array arithmetic of an isolation forest (Liu, Ting and Zhou, 2008), as run inside tasks.
-
-A forest is a list of levels. Level d holds 2**d slots for each tree, tree after tree, so the
-children of slot i are always the slots 2i and 2i + 1 of the next level.
-"""
+"""The array arithmetic of an isolation forest (Liu, Ting and Zhou, 2008), as run inside tasks."""
 
 import math
 import sys
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
 
 EULER_GAMMA = 0.5772156649
-ROWS_PER_BLOCK = 256
+ROWS_PER_BLOCK = 128
 
 # Executors get this module with each task, and need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class Level(NamedTuple):
-    """The nodes of all trees at one depth. Leaves and unused slots have an infinite threshold."""
+class Nodes(NamedTuple):
+    """The nodes of all trees, ordered by depth, then by tree, then by node number.
+
+    The roots thus come first, and after them the pairs of children in the order of their parents.
+    A leaf has an infinite threshold.
+    """
 
+    tree_no: np.ndarray
+    node_no: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     n_rows: np.ndarray
 
-    @classmethod
-    def of_leaves(cls, n_rows: np.ndarray) -> "Level":
-        return cls(np.zeros(len(n_rows), np.int16), np.full(len(n_rows), np.inf), n_rows)
+    @property
+    def depth(self) -> np.ndarray:
+        return np.log2(self.node_no).astype(int)
+
+    @property
+    def is_split(self) -> np.ndarray:
+        return np.isfinite(self.threshold)
+
+    @property
+    def n_trees(self) -> int:
+        return np.count_nonzero(self.node_no == 1)
+
+    def in_order(self) -> "Nodes":
+        order = np.lexsort((self.node_no, self.tree_no, self.depth))
+        return Nodes(*(values[order] for values in self))
 
 
-def grow(pool: np.ndarray, n_trees: int, sample_size: int, seed: list[int]) -> list[Level]:
-    """Grow all trees at once, each on its own sample of the pool's rows."""
+def grow(pool: np.ndarray, n_trees: int, sample_size: int, seed: Sequence[int]) -> Nodes:
+    """Grow all trees together, level by level, each on its own sample of the pool's rows."""
     random = np.random.default_rng(seed)
-    pool = pool[np.lexsort(pool.T)]
+    points, drawn = _distinct(pool)
     size = min(sample_size, len(pool))
-    if size == len(pool):
-        drawn = np.tile(np.arange(size), n_trees)
-    else:
-        drawn = np.concatenate([random.choice(len(pool), size, False) for _ in range(n_trees)])
-    values, slot = pool.T[:, drawn], np.repeat(np.arange(n_trees), size)
-    levels = [Level.of_leaves(np.full(n_trees, size))]
+    if size < len(pool):
+        drawn.sort()
+        drawn = np.stack([random.choice(drawn, size, replace=False) for _ in range(n_trees)])
+    tree_no, node_no = np.arange(n_trees), np.ones(n_trees, int)
+    # The equal rows of a sample move down their tree as one point with a number of copies.
+    entries, copies = np.unique(tree_no[:, None] * len(points) + drawn, return_counts=True)
+    node, point = np.divmod(entries, len(points))
+    levels = []
     for _ in range(math.ceil(math.log2(max(size, 2)))):
-        level = levels[-1]
-        _choose_splits(level, values, slot, random)
-        moving = np.flatnonzero(np.isfinite(level.threshold[slot]))
-        if len(moving) == 0:
+        feature, threshold = _choose_splits(points.T[:, point], node, len(node_no), random)
+        is_split = np.isfinite(threshold)
+        if not is_split.any():
             break
-        slot = slot[moving]
-        slot = 2 * slot + (values[level.feature[slot], moving] > level.threshold[slot])
-        values = values[:, moving]
-        levels.append(Level.of_leaves(np.bincount(slot, minlength=2 * len(level.n_rows))))
-    return levels
-
-
-def score(levels: list[Level], points: np.ndarray) -> np.ndarray:
+        levels.append((tree_no, node_no, feature, threshold, np.bincount(node, copies)))
+        moving = is_split[node]
+        node, point, copies = node[moving], point[moving], copies[moving]
+        goes_right = points[point, feature[node]] > threshold[node]
+        node = 2 * (np.cumsum(is_split) - 1)[node] + goes_right
+        tree_no = tree_no[is_split].repeat(2)
+        node_no = (2 * node_no[is_split, None] + [0, 1]).ravel()
+    no_split = np.zeros(len(node_no), int), np.full(len(node_no), np.inf)
+    levels.append((tree_no, node_no, *no_split, np.bincount(node, copies)))
+    nodes = Nodes(*map(np.concatenate, zip(*levels)))
+    return nodes._replace(n_rows=nodes.n_rows.astype(int))
+
+
+def score(nodes: Nodes, points: np.ndarray) -> np.ndarray:
     """The isolation score of each row; NaN for a row with a value that is not finite."""
-    norm = _expected_depth(levels[0].n_rows[:1])[0] or 1.0
-    saved = np.zeros(len(levels[0].n_rows))
-    for parent, child in zip(levels, levels[1:]):
-        saved = np.repeat(saved, 2) + _steps_saved(parent, child)
-    scores = np.exp2(_mean_over_trees(levels, saved, points) / norm - 1)
+    remaining = _expected_depth(nodes.n_rows)
+    saved = remaining[0] - nodes.depth - remaining
+    scores = np.exp2(_mean_over_trees(nodes, saved, points) / (remaining[0] or 1.0) - 1)
     return np.where(np.isfinite(points).all(axis=1), scores, np.nan)
 
 
-def attribute(levels: list[Level], points: np.ndarray) -> np.ndarray:
+def attribute(nodes: Nodes, points: np.ndarray) -> np.ndarray:
     """Split log2(2 * score) over the features, and over being low or high in each.
 
-    The result is indexed by row, feature and side (0 low, 1 high).
+    Each move down a tree credits the tested feature with the steps by which it shortens the
+    expected path. The result is indexed by row, feature and side (0 low, 1 high).
     """
-    norm = _expected_depth(levels[0].n_rows[:1])[0] or 1.0
-    saved = np.zeros((len(levels[0].n_rows), points.shape[1], 2))
-    for parent, child in zip(levels, levels[1:]):
-        saved = np.repeat(saved, 2, axis=0)
-        slot = np.arange(len(saved))
-        saved[slot, parent.feature[slot // 2], slot % 2] += _steps_saved(parent, child)
-    return _mean_over_trees(levels, saved, points) / norm
-
-
-def _choose_splits(level: Level, values: np.ndarray, slot: np.ndarray, random) -> None:
-    """Give every node whose rows differ a random varying feature and a uniform threshold."""
-    low = np.full((len(values), len(level.n_rows)), np.inf)
+    remaining = _expected_depth(nodes.n_rows)
+    child = np.arange(nodes.n_trees, len(remaining))
+    parent = np.flatnonzero(nodes.is_split).repeat(2)
+    credited = child, nodes.feature[parent], nodes.node_no[child] % 2
+    saved = np.zeros((len(remaining), points.shape[1], 2))
+    for _ in range(nodes.depth[-1]):
+        saved[child] = saved[parent]
+        saved[credited] += remaining[parent] - 1 - remaining[child]
+    return _mean_over_trees(nodes, saved, points) / (remaining[0] or 1.0)
+
+
+def _choose_splits(
+    values: np.ndarray, node: np.ndarray, n_nodes: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """For every node whose rows differ, a random varying feature and a uniform threshold."""
+    low = np.full((len(values), n_nodes), np.inf)
     high = -low
-    for feature, column in enumerate(values):
-        np.minimum.at(low[feature], slot, column)
-        np.maximum.at(high[feature], slot, column)
+    for column, lowest, highest in zip(values, low, high):
+        np.minimum.at(lowest, node, column)
+        np.maximum.at(highest, node, column)
     varies = low < high
-    nodes = np.flatnonzero(varies.any(axis=0))
-    feature = np.where(varies[:, nodes], random.random((len(values), len(nodes))), -1).argmax(0)
-    low, high, share = low[feature, nodes], high[feature, nodes], random.random(len(nodes))
-    level.feature[nodes] = feature
+    split = np.flatnonzero(varies.any(axis=0))
+    chosen = np.where(varies[:, split], random.random((len(values), len(split))), -1).argmax(axis=0)
+    low, high, share = low[chosen, split], high[chosen, split], random.random(len(split))
+    feature, threshold = np.zeros(n_nodes, int), np.full(n_nodes, np.inf)
+    feature[split] = chosen
     # Rounding must not put the threshold on the maximum, or the right child would be empty.
-    level.threshold[nodes] = np.clip(low * (1 - share) + high * share, low, np.nextafter(high, low))
+    threshold[split] = np.clip(low * (1 - share) + high * share, low, np.nextafter(high, low))
+    return feature, threshold
 
 
 def _expected_depth(n_rows: np.ndarray) -> np.ndarray:
@@ -99,32 +126,35 @@ def _expected_depth(n_rows: np.ndarray) -> np.ndarray:
 
     It is rounded to a multiple of 2**-40, which makes sums over trees exact in any order.
     """
-    n = np.maximum(n_rows, 3)
-    depth = np.where(n_rows > 2, 2 * (np.log(n - 1) + EULER_GAMMA) - 2 * (n - 1) / n, n_rows == 2)
-    return np.ldexp(np.rint(np.ldexp(depth, 40)), -40)
-
-
-def _steps_saved(parent: Level, child: Level) -> np.ndarray:
-    """By how much the move into each child slot shortens a row's expected path."""
-    saved = np.repeat(_expected_depth(parent.n_rows), 2) - 1 - _expected_depth(child.n_rows)
-    return np.where(child.n_rows > 0, saved, 0.0)
-
-
-def _mean_over_trees(levels: list[Level], outcome: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Average the outcomes of the bottom slots that each row reaches. Equal rows walk once."""
-    order = np.lexsort(points.T)
-    is_new = np.ones(len(points), bool)
-    is_new[1:] = (points[order[1:]] != points[order[:-1]]).any(axis=1)
-    distinct = points[order[is_new]]
-    roots = np.arange(len(levels[0].n_rows))[:, None]
+    n = np.arange(3, n_rows.max() + 1)
+    depths = np.concatenate([[0, 0, 1], 2 * (np.log(n - 1) + EULER_GAMMA) - 2 * (n - 1) / n])
+    return np.ldexp(np.rint(np.ldexp(depths, 40)), -40)[n_rows]
+
+
+def _mean_over_trees(nodes: Nodes, outcome: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Average the outcomes of the leaves that each row reaches. Equal rows walk once."""
+    distinct, point_no = _distinct(points)
+    roots, max_depth = np.arange(nodes.n_trees)[:, None], nodes.depth[-1]
+    # A leaf is its own left child, so a row that has reached one stays there.
+    left = np.arange(len(outcome))
+    left[nodes.is_split] = np.arange(len(roots), len(outcome), 2)
     means = np.empty((len(distinct), *outcome.shape[1:]))
     for start in range(0, len(distinct), ROWS_PER_BLOCK):
         block = distinct[start : start + ROWS_PER_BLOCK]
-        row_starts, slot = np.arange(0, block.size, block.shape[1]), roots
-        for level in levels[:-1]:
-            tested = block.take(row_starts + level.feature.take(slot))
-            slot = 2 * slot + (tested > level.threshold.take(slot))
-        means[start : start + ROWS_PER_BLOCK] = outcome.take(slot, axis=0).mean(axis=0)
-    result = np.empty((len(points), *outcome.shape[1:]))
-    result[order] = means[np.cumsum(is_new) - 1]
-    return result
+        row_starts, at = np.arange(0, block.size, block.shape[1]), roots
+        for _ in range(max_depth):
+            tested = block.take(row_starts + nodes.feature.take(at))
+            at = left.take(at) + (tested > nodes.threshold.take(at))
+        means[start : start + ROWS_PER_BLOCK] = outcome.take(at, axis=0).mean(axis=0)
+    return means[point_no]
+
+
+def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows in sorted order, and the position of each given row among them."""
+    order = np.lexsort(rows.T)
+    ordered = rows[order]
+    is_new = np.ones(len(rows), bool)
+    is_new[1:] = (ordered[1:] != ordered[:-1]).any(axis=1)
+    positions = np.empty(len(rows), int)
+    positions[order] = np.cumsum(is_new) - 1
+    return ordered[is_new], positions

@@ -9,7 +9,7 @@ import math
 import sys
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassifier
@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.errors import EmptyInputError
-from flowsieve.models.classifier import Classifier, Node, Tree
+from flowsieve.models.classifier import Classifier, Node
+from flowsieve.models.mllib_models import read_trees
 from flowsieve.operators.flows import FEATURES
 from flowsieve.operators.indexing import MAX_CATEGORIES, category_order, count_labels, label_order
 from flowsieve.operators.quantiles import SKETCH_ACCURACY, for_sketching
@@ -117,10 +118,8 @@ class TrainingSet:
             maxBins=MAX_BINS,
             seed=SEED,
         ).fit(self.cells)
-        trees = tuple(
-            Tree(tree_no, weight, dict(self._nodes(tree._java_obj.rootNode())))
-            for tree_no, (tree, weight) in enumerate(zip(fitted.trees, fitted.treeWeights))
-        )
+        on_bins = read_trees(self.cells.sparkSession, fitted)
+        trees = tuple(tree.with_splits(self._on_values) for tree in on_bins)
         category_maps = {
             name: category_order(feature.categories)
             for name, feature in zip(FEATURES, self.bins)
@@ -128,21 +127,13 @@ class TrainingSet:
         }
         return Classifier(self.labels, trees, category_maps)
 
-    def _nodes(self, fitted, node_no: int = 1) -> Iterable[tuple[int, Node]]:
-        """The nodes under one of MLlib's, with splits on bins turned into splits on values."""
-        if fitted.numDescendants() == 0:
-            yield node_no, Node(fitted.prediction())
-            return
-        split = fitted.split()
-        feature_no = split.featureIndex()
-        bins = self.bins[feature_no]
-        if bins.categories:
-            left = tuple(bins.categories[int(bin_no)] for bin_no in split.leftCategories())
-            yield node_no, Node(fitted.prediction(), feature_no, left_categories=left)
-        else:
-            yield node_no, Node(fitted.prediction(), feature_no, bins.edges[int(split.threshold())])
-        yield from self._nodes(fitted.leftChild(), 2 * node_no)
-        yield from self._nodes(fitted.rightChild(), 2 * node_no + 1)
+    def _on_values(self, split: Node) -> Node:
+        """Turn a split on bin numbers into the same split on the feature's values."""
+        bins = self.bins[split.feature_no]
+        if split.left_categories is None:
+            return replace(split, threshold=bins.edges[int(split.threshold)])
+        left = tuple(bins.categories[int(bin_no)] for bin_no in split.left_categories)
+        return replace(split, left_categories=left)
 
 
 def fit_classifier(

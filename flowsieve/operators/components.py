@@ -77,4 +77,6 @@ def _merge_nearby(edges: DataFrame) -> DataFrame:
             moved = root != np.arange(len(names))
             yield pd.DataFrame({"node": names[moved], "neighbour": names[root[moved]]})
 
-    return edges.mapInPandas(to_stars, edges.schema).distinct()
+    # Sorting fixes the batches. A task that is run again must give the very same stars, as later
+    # tasks may hold parts of both attempts.
+    return edges.sortWithinPartitions(edges.columns).mapInPandas(to_stars, edges.schema).distinct()

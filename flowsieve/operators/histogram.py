@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.operators.lookup import Lookup
@@ -23,8 +23,7 @@ def round_histogram(rows: DataFrame, measure: str, by: Sequence[str] = ()) -> Da
     if by:
         ranges = values.groupBy(*by).agg(*extremes, F.count("*").alias("n_values"))
         bins = Lookup.build(_choose_bins(ranges), by, "n_values")
-        # The position in the stored file tells equal values apart, so a hot group still spreads.
-        binned = bins.attach(values.select("*", "_metadata.row_index"), ["value", "row_index"])
+        binned = bins.attach(values, spread_by=["value"])
     else:
         chosen = _choose_bins(values.agg(*extremes)).first().asDict()
         binned = values.withColumns({name: F.lit(x).cast("double") for name, x in chosen.items()})
@@ -63,5 +62,5 @@ def _choose_bins(ranges: DataFrame) -> DataFrame:
     ).drop("low", "high", "span")
 
 
-def _floor(number):
+def _floor(number: Column) -> Column:
     return F.floor(number).cast("double")

@@ -43,6 +43,10 @@ class Lookup:
         """The rows that all keys stand for together."""
         return self.measures["n_rows"]
 
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.measures["n_bytes"] <= MAX_BROADCAST_BYTES
+
     def extend(self, add_columns: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """The lookup with a few numeric columns derived from those it has."""
         return replace(self, table=add_columns(self.table))
@@ -51,10 +55,11 @@ class Lookup:
         """Add the lookup's columns to `rows`. A null key matches a null key.
 
         A lookup that measured small is broadcast. A larger one is joined by shuffle, with the
-        rows of each hot key dealt over several tasks by the hash of the `spread_by` columns.
+        rows of each hot key dealt over several tasks by the hash of the `spread_by` columns and
+        of the partition they come from, which parts even exact copies.
         """
         keys = list(self.keys)
-        if self.measures["n_bytes"] <= MAX_BROADCAST_BYTES:
+        if self.fits_broadcast:
             table = F.broadcast(self.table)
         else:
             rows, table = self._salt(rows, spread_by)
@@ -82,7 +87,7 @@ class Lookup:
             return known.withColumn("_slice", slice_no).drop("_key_hash", "_slices")
 
         return (
-            with_slice(rows, F.pmod(F.xxhash64(*spread_by), slices)),
+            with_slice(rows, F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), slices)),
             with_slice(self.table, F.explode(F.sequence(F.lit(0), slices - 1))),
         )
 

@@ -9,4 +9,6 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     Adaptive execution merges partitions by their bytes, which starves a step that makes much
     work out of few bytes. It leaves an explicit partition count alone.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), *keys)

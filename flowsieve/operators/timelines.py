@@ -24,24 +24,40 @@ def fill_minutes(counts: DataFrame, active: str, by: Sequence[str] = ()) -> Data
     `minute_start` in place of the number, and zeros in the minutes that were missing.
     """
     counts = store(counts)
+    minute_no, block = F.col("minute_no"), F.col("_block")
     bounds = (
         counts.where(F.col(active) > 0)
         .groupBy(*by)
-        .agg(F.min("minute_no").alias("first"), F.max("minute_no").alias("last"))
+        .agg(F.min(minute_no).alias("first"), F.max(minute_no).alias("last"))
     )
     # One wrong clock can stretch a range over centuries, so blocks of it go to different tasks.
-    blocks = bounds.withColumn(
-        "block", F.explode(F.sequence("first", "last", F.lit(PERIODS_PER_BLOCK)))
-    )
-    block_end = F.least(F.col("block") + (PERIODS_PER_BLOCK - 1), F.col("last"))
-    minutes = spread(blocks, *by, "block").select(
-        *by, F.explode(F.sequence("block", block_end)).alias("minute_no")
-    )
-    measures = [name for name in counts.columns if name not in (*by, "minute_no")]
-    return minutes.join(counts, [*by, "minute_no"], "left").select(
+    # An empty row opens the wanted part of each block, and tells where that part ends.
+    blocks = F.sequence(*(floor_div(F.col(end), PERIODS_PER_BLOCK) for end in ("first", "last")))
+    openers = bounds.withColumn("_block", F.explode(blocks)).select(
         *by,
-        period_start(F.col("minute_no"), MINUTE).alias("minute_start"),
-        *(F.coalesce(name, F.lit(0)).alias(name) for name in measures),
+        block,
+        F.greatest("first", block * PERIODS_PER_BLOCK).alias("minute_no"),
+        F.least("last", (block + 1) * PERIODS_PER_BLOCK - 1).alias("_end"),
+    )
+    rows = counts.withColumn("_block", floor_div(minute_no, PERIODS_PER_BLOCK))
+    rows = spread(rows.unionByName(openers, allowMissingColumns=True), *by, "_block")
+    # Each row then also yields the quiet minutes after it, which thus never pass a shuffle.
+    in_order = Window.partitionBy(*by, block).orderBy(minute_no, F.asc_nulls_last("_end"))
+    end = F.max("_end").over(in_order)
+    until = F.when(end.isNotNull(), F.least(end, F.lead(minute_no).over(in_order) - 1))
+    measures = counts.drop(*by, "minute_no").columns
+    return (
+        rows.withColumn("_until", until)
+        .where(minute_no <= F.col("_until"))
+        .withColumn("_filled", F.explode(F.sequence(minute_no, "_until")))
+        .select(
+            *by,
+            period_start(F.col("_filled"), MINUTE).alias("minute_start"),
+            *(
+                F.coalesce(F.when(F.col("_filled") == minute_no, F.col(name)), F.lit(0)).alias(name)
+                for name in measures
+            ),
+        )
     )
 
 

@@ -2,6 +2,7 @@
 
 Everything that concerns one file is worked out while the file is still one row: its encoding,
 whether it is readable, and the positions and number of its rows. None of it needs a shuffle.
+Files too large to be one value belong to `flowsieve.sources.files`, which splits them over tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,17 @@ WEB = "web"
 NETWORK = "network"
 WEB_EVIDENCE_COLUMNS = (*log_lines.REQUEST_FIELDS, *WEB_FEATURES)
 
+# What is known of a file once it has been opened.
+FILE_COLUMNS = (
+    "upload_id",
+    "file_name",
+    "mode",
+    "n_read",
+    "n_usable",
+    "outcome",
+    "evidence_header",
+)
+
 _SCAN_HEADERS = [HEADERS[name] for name in SCAN_FEATURES]
 
 
@@ -26,6 +38,11 @@ def is_csv_upload() -> Column:
     return F.col("file_name").rlike(r"(?i)\.csv\z")
 
 
+def is_scannable() -> Column:
+    """Whether a routed file, or the file of a row, can be scanned."""
+    return F.col("outcome") == "ok"
+
+
 def open_logs(uploads: DataFrame) -> DataFrame:
     """The uploads that are logs, each with its `encoding` and its `lines`."""
     content, lines = _content(), F.col("lines")
@@ -69,27 +86,25 @@ def flow_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     With `keep_empty`, a file without records stays as one row with a null `row_no`.
     """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
     fields = {
         name: csv_text.field_named(header, F.col("header"), F.col("fields"))
         for name, header in HEADERS.items()
     }
-    records = files.select("*", explode("records").alias("row_no", "fields"))
+    records = _one_row_each(files, F.col("records"), "fields", keep_empty)
     return records.withColumns(fields).drop("header", "records", "fields")
 
 
 def route(uploads: DataFrame) -> DataFrame:
     """For each upload: its `mode`, rows read and usable, `outcome`, and `evidence_header`."""
-    columns = ["upload_id", "file_name", "mode", "n_read", "n_usable", "outcome", "evidence_header"]
-    return _inspect_logs(uploads).select(columns).union(_inspect_csvs(uploads).select(columns))
+    logs, csvs = _inspect_logs(uploads), _inspect_csvs(uploads)
+    return logs.select(*FILE_COLUMNS).union(csvs.select(*FILE_COLUMNS))
 
 
-def upload_requests(uploads: DataFrame) -> DataFrame:
-    """The requests of all logs, each with its `row_no` among the `n_usable` of its file."""
-    lines = _inspect_logs(uploads).select(
-        "upload_id", "mode", "n_usable", F.posexplode("requests").alias("row_no", "line_text")
-    )
-    return with_request_fields(lines).withColumn("row_no", F.col("row_no").cast("bigint"))
+def upload_requests(uploads: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """The requests of all logs, each with its `row_no` and the `FILE_COLUMNS` of its file."""
+    logs = _inspect_logs(uploads).select(*FILE_COLUMNS, "requests")
+    lines = _one_row_each(logs, F.col("requests"), "line_text", keep_empty)
+    return with_request_fields(lines.drop("requests"))
 
 
 def with_upload_ip_count(requests: DataFrame) -> DataFrame:
@@ -102,40 +117,51 @@ def with_upload_ip_count(requests: DataFrame) -> DataFrame:
     return requests.withColumn("ip_count", F.count("*").over(same_address))
 
 
-def upload_flows(uploads: DataFrame) -> DataFrame:
-    """The records of all readable CSV files, with an address and zero-filled scan features.
-
-    `evidence` holds the record's values as an export shows them, under its `evidence_header`.
-    """
-    header, row_no = F.col("header"), F.col("row_no")
-    fields, features = F.col("record.records"), F.col("record.features")
-    records = _inspect_csvs(uploads).select(
-        "*", F.posexplode(F.arrays_zip("records", "features")).alias("row_no", "record")
+def upload_flows(uploads: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """The records of all readable CSV files: raw `fields`, an address and zero-filled features."""
+    records = _one_row_each(
+        _inspect_csvs(uploads), F.arrays_zip("records", "features"), "record", keep_empty
     )
+    fields, features = F.col("record.records"), F.col("record.features")
     own_ip = F.nullif(F.get(fields, F.col("address_position")), F.lit(""))
     ip_filled = F.col("address_position").isNull()
-
-    def shown(name: Column, position: Column) -> Column:
-        feature_no = F.array_position("feature_positions", position).cast("int") - 1
-        return (
-            F.when(feature_no >= 0, F.get(features, feature_no).cast("string"))
-            .when(position < F.size(header), F.get(fields, position))
-            .otherwise(flows.placeholder_ip(row_no))
-        )
-
     return records.select(
-        "upload_id",
-        "mode",
-        "n_usable",
-        "outcome",
-        row_no.cast("bigint"),
-        F.when(ip_filled, flows.placeholder_ip(row_no)).otherwise(own_ip).alias("ip"),
+        *FILE_COLUMNS,
+        "row_no",
+        F.when(ip_filled, flows.placeholder_ip(F.col("row_no"))).otherwise(own_ip).alias("ip"),
         ip_filled.alias("ip_filled"),
         *(features[no].alias(name) for no, name in enumerate(SCAN_FEATURES)),
-        F.transform("evidence_header", shown).alias("evidence"),
+        fields.alias("fields"),
     )
 
 
+def upload_rows(uploads: DataFrame) -> DataFrame:
+    """Requests and flow records with their features. A file with neither has a null `row_no`."""
+    requests = with_upload_ip_count(upload_requests(uploads, keep_empty=True))
+    return requests.unionByName(upload_flows(uploads, keep_empty=True), allowMissingColumns=True)
+
+
+def evidence_values() -> Column:
+    """The values of one of the `upload_rows` as an export shows them, under `evidence_header`."""
+
+    def shown(name: Column, position: Column) -> Column:
+        is_first = F.array_position("evidence_header", name) == position + 1
+        value = F.when(F.col("ip_filled") & (name == "ip"), F.col("ip"))
+        for feature, header in zip(SCAN_FEATURES, _SCAN_HEADERS):
+            value = value.when((name == header) & is_first, F.col(feature).cast("string"))
+        return value.otherwise(F.get("fields", position))
+
+    request = F.array(*(F.col(name).cast("string") for name in WEB_EVIDENCE_COLUMNS))
+    return F.when(F.col("mode") == WEB, request).otherwise(F.transform("evidence_header", shown))
+
+
+def _one_row_each(files: DataFrame, items: Column, name: str, keep_empty: bool) -> DataFrame:
+    """A row for each item with its `row_no`; with `keep_empty`, one of nulls for no item."""
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    rows = files.select("*", explode(items).alias("row_no", name))
+    return rows.withColumn("row_no", F.col("row_no").cast("bigint"))
+
+
 def _content() -> Column:
     return F.coalesce("file_bytes", F.lit(b""))
 

@@ -1,37 +1,24 @@
-"""What the deployed classifier finds in captured traffic: who attacks what, when and with whom."""
+"""What the deployed classifier finds in captured traffic: who attacks what, when and with whom.
 
-from fractions import Fraction
+A flow is flagged if its five features are numbers and the current model predicts an attack.
+"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.aggregates import commonest, total
-from flowsieve.functions.numbers import DECIMALS, floor_div, is_finite, to_number
-from flowsieve.functions.times import MINUTE, SECOND, epoch_micros, period_no
+from flowsieve.analysis import attacks
+from flowsieve.functions.numbers import is_finite
 from flowsieve.operators import flows
-from flowsieve.operators.components import connected_components
 from flowsieve.operators.histogram import round_histogram
-from flowsieve.operators.lookup import Lookup
-from flowsieve.operators.ordering import with_rank
-from flowsieve.operators.projection import compute_once
-from flowsieve.operators.quantiles import exact_quantiles
-from flowsieve.operators.requests import parse_failed_requests
 from flowsieve.operators.sampling import sample_both_sides
-from flowsieve.operators.timelines import fill_minutes, with_session_start
-from flowsieve.plans.inputs import read_attack_flows, read_classified_captures
+from flowsieve.plans.inputs import read_attack_flows, read_classified_captures, read_failed_requests
 from flowsieve.sources.evidence import lossless_csv_reader, write_evidence
 from flowsieve.sources.model_store import load_classifier
-from flowsieve.sources.storage import new_folder, store
+from flowsieve.sources.storage import new_folder
 from flowsieve.sources.tables import read_table
 
-EPISODE_GAP = 5 * MINUTE
-COINCIDENCE_SECONDS = 60
 CHART_POINTS = 1_000
 
-# A volume flood is in the top twentieth by packets and in the bottom quarter by gaps.
-MANY_PACKETS = Fraction(95, 100)
-SHORT_GAPS = Fraction(1, 4)
-
 
 def classify_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's margin, prediction and attack probability for each scorable capture."""
@@ -44,54 +31,22 @@ def classify_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each flagged flow, how far every feature pushed it towards the attack verdict.
 
-    Each move down a tree credits the tested feature with the change in the tree's output. The
-    base value and the five effects add up to the size of the flow's margin.
+    The base value and the five effects add up to the size of the flow's margin.
     """
     model = load_classifier(spark, data_dir)
-    captures = flows.scorable_flows(read_table(spark, data_dir, "flow_captures"))
-    flagged = compute_once(model.classify(captures).where("is_alert"), {"effects": model.effects()})
-    parts = {
-        "base_value": F.lit(model.base_value()),
-        **{f"{name}_effect": F.col("effects")[no] for no, name in enumerate(flows.FEATURES)},
-    }
-    return flagged.select(
-        "flow_id",
-        *(F.round(part * model.attack_sign, DECIMALS).alias(name) for name, part in parts.items()),
-    )
+    captures = flows.cast_features(read_table(spark, data_dir, "flow_captures"))
+    flagged = model.classify(captures).where("is_alert").select("flow_id", *flows.FEATURES)
+    return model.explain(flagged).drop(*flows.FEATURES)
 
 
 def ddos_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the source addresses by their flagged flows, with their targets and active period."""
-    flagged_at = F.when(F.col("is_alert"), F.col("started_at"))
-    sources = (
-        read_classified_captures(spark, data_dir)
-        .where(F.col("source_ip").isNotNull())
-        .groupBy("source_ip")
-        .agg(
-            F.count_if("is_alert").alias("n_flagged"),
-            F.count("*").alias("n_flows"),
-            F.count_distinct(F.when(F.col("is_alert"), F.col("destination_ip"))).alias("n_targets"),
-            F.min(flagged_at).alias("first_flagged"),
-            F.max(flagged_at).alias("last_flagged"),
-        )
-        .where(F.col("n_flagged") > 0)
-    )
-    return with_rank(sources, [F.desc("n_flagged"), F.asc("source_ip")])
+    return attacks.rank_sources(read_classified_captures(spark, data_dir))
 
 
 def ddos_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged flows, their sources and all flows per minute, quiet minutes included."""
-    minutes = (
-        read_classified_captures(spark, data_dir)
-        .where(F.col("started_at").isNotNull())
-        .groupBy(period_no(F.col("started_at"), MINUTE).alias("minute_no"))
-        .agg(
-            F.count_if("is_alert").alias("n_flagged"),
-            F.count_distinct(F.when(F.col("is_alert"), F.col("source_ip"))).alias("n_sources"),
-            F.count("*").alias("n_flows"),
-        )
-    )
-    return fill_minutes(minutes, active="n_flagged")
+    return attacks.count_per_minute(read_classified_captures(spark, data_dir))
 
 
 def ddos_iat_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,75 +57,30 @@ def ddos_iat_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ddos_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the flagged flows to each server into incidents, which five quiet minutes end."""
-    span = ["destination_ip", "period_no"]
-    strikes = store(
-        read_attack_flows(spark, data_dir, "destination_ip", "started_at")
-        .withColumn("period_no", period_no(F.col("started_at"), EPISODE_GAP))
-        .groupBy(*span, "source_ip")
-        .agg(
-            F.count("*").alias("n_flows"),
-            F.min("started_at").alias("first"),
-            F.max("started_at").alias("last"),
-        )
-    )
-    spans = strikes.groupBy(span).agg(
-        F.count("*").alias("n_strikes"),
-        F.min("first").alias("first_seen"),
-        F.max("last").alias("last_seen"),
-    )
-    episodes = with_session_start(spans, ["destination_ip"], EPISODE_GAP).select(
-        *span, "n_strikes", F.col("session_start").alias("episode_start")
-    )
-    return (
-        Lookup.build(episodes, span, "n_strikes")
-        .attach(strikes, spread_by=["source_ip"])
-        .groupBy("destination_ip", "episode_start", "source_ip")
-        .agg(F.sum("n_flows").alias("n_flows"), F.max("last").alias("last"))
-        .groupBy("destination_ip", "episode_start")
-        .agg(
-            F.max("last").alias("episode_end"),
-            F.sum("n_flows").alias("n_flagged"),
-            F.count("source_ip").alias("n_sources"),
-            commonest(F.col("source_ip"), F.col("n_flows")).alias("primary_suspect"),
-        )
-    )
+    """Fold the flagged flows to each server into incidents, which five quiet minutes end.
+
+    Each incident names its busiest source as the primary suspect.
+    """
+    return attacks.fold_episodes(read_attack_flows(spark, data_dir))
 
 
 def botnet_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the sources of flagged flows that hit a server in the same minute, transitively."""
-    wave = ["destination_ip", "minute_no"]
-    strikes = store(
-        read_attack_flows(spark, data_dir, "source_ip", "destination_ip", "started_at")
-        .withColumn("minute_no", period_no(F.col("started_at"), MINUTE))
-        .select(*wave, "source_ip")
-        .distinct()
-    )
-    # Linking each source to the first of its wave connects them all, without forming all pairs.
-    waves = strikes.groupBy(wave).agg(F.min("source_ip").alias("leader"), F.count("*").alias("n"))
-    links = Lookup.build(waves, wave, "n").attach(strikes, spread_by=["source_ip"])
-    linked = connected_components(links.select("source_ip", "leader"))
-    sizes = linked.groupBy("component").agg(F.count("*").alias("size"))
-    members = Lookup.build(sizes, ["component"], "size").attach(linked, spread_by=["node"])
-    sources = strikes.select("source_ip").distinct()
-    return sources.join(members, F.col("source_ip") == F.col("node"), "left").select(
-        "source_ip",
-        F.coalesce("component", "source_ip").alias("group_ip"),
-        F.coalesce("size", F.lit(1)).alias("group_size"),
-    )
+    """Group the sources of flagged flows that hit a server in the same minute, transitively.
+
+    Sources that strike together are likely to be under one control, and can be blocked together.
+    """
+    return attacks.group_botnets(read_attack_flows(spark, data_dir))
 
 
 def volumetric_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flows that bear the mark of a volume flood: very many packets with very short gaps."""
-    shares = {"fwd_packets": [MANY_PACKETS], "flow_iat_mean": [SHORT_GAPS]}
-    captures = read_table(spark, data_dir, "flow_captures").select("flow_id", "source_ip", *shares)
-    numeric = compute_once(captures, {name: to_number(F.col(name)) for name in shares})
-    measured = numeric.where(flows.all_finite(list(shares)))
-    limits = exact_quantiles(measured, shares) or dict.fromkeys(shares, [None])
-    packet_limit, gap_limit = (F.lit(limits[name][0]).cast("double") for name in shares)
-    return measured.where(
-        (F.col("fwd_packets") >= packet_limit) & (F.col("flow_iat_mean") <= gap_limit)
-    ).withColumns({"packet_limit": packet_limit, "gap_limit": gap_limit})
+    """The flows that bear the mark of a volume flood: very many packets with very short gaps.
+
+    They are in the top twentieth by forward packets and the bottom quarter by mean gap.
+    """
+    captures = read_table(spark, data_dir, "flow_captures")
+    return attacks.find_volumetric(
+        captures.select("flow_id", "source_ip", "fwd_packets", "flow_iat_mean")
+    )
 
 
 def export_ddos_evidence(
@@ -185,54 +95,12 @@ def export_ddos_evidence(
 
 
 def cross_source_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses with both failed requests and flagged flows, and how often within a minute."""
-    reach = COINCIDENCE_SECONDS
-    second, shift = F.col("second_no"), F.col("shift")
-    # Time is cut into slots as long as the reach. A flow is near every error of its own slot, and
-    # of the neighbouring slots only the closest error matters, so a slot needs three such rows.
-    errors = (
-        parse_failed_requests(read_table(spark, data_dir, "access_log"))
-        .select("ip", period_no(F.col("timestamp"), SECOND).alias("second_no"))
-        .groupBy("ip", floor_div(second, reach).alias("own_slot"))
-        .agg(F.count("*").alias("n"), F.min(second).alias("first"), F.max(second).alias("last"))
-        .withColumn("shift", F.explode(F.lit([-1, 0, 1])))
-        .select(
-            "ip",
-            (F.col("own_slot") + shift).alias("slot_no"),
-            F.when(shift == 0, F.col("n")).alias("n_errors"),
-            F.when(shift == 1, F.col("last")).alias("error_before"),
-            F.when(shift == -1, F.col("first")).alias("error_after"),
-        )
-    )
-    # Requests are timed in whole seconds, so flows can be counted by theirs, rounded both ways.
-    # That leaves at most 120 rows in a slot, however hard an address floods.
-    micros = epoch_micros(F.col("started_at"))
-    attacks = (
-        read_attack_flows(spark, data_dir, "source_ip")
-        .groupBy(
-            F.col("source_ip").alias("ip"),
-            floor_div(micros, SECOND).alias("second_down"),
-            (-floor_div(-micros, SECOND)).alias("second_up"),
-        )
-        .agg(F.count("*").alias("n_flows"))
-        .withColumn("slot_no", floor_div(F.col("second_down"), reach))
-    )
-    slot = Window.partitionBy("ip", "slot_no")
-    coincides = (
-        (F.max("n_errors").over(slot) > 0)
-        | (F.col("second_up") - F.max("error_before").over(slot) <= reach)
-        | (F.min("error_after").over(slot) - F.col("second_down") <= reach)
-    )
-    return (
-        errors.unionByName(attacks, allowMissingColumns=True)
-        .withColumn("coincides", coincides)
-        .groupBy("ip")
-        .agg(
-            total(F.col("n_errors")).alias("n_errors"),
-            total(F.col("n_flows")).alias("n_flagged"),
-            total(F.col("n_flows"), F.col("coincides")).alias("n_coinciding"),
-        )
-        .where((F.col("n_errors") > 0) & (F.col("n_flagged") > 0))
+    """Addresses with both failed requests and flagged flows, and how often within a minute.
+
+    Two independent sources that point at one address at one time make a much stronger case.
+    """
+    return attacks.correlate_with_errors(
+        read_attack_flows(spark, data_dir), read_failed_requests(spark, data_dir)
     )
 
 

@@ -1,38 +1,81 @@
 """Scanning, training and monitoring straight from raw files, without loading them into tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowsieve.operators.flows import HEADERS, SCAN_FEATURES, training_flows
+from flowsieve.analysis import reports, scans
+from flowsieve.analysis.upload_scan import UploadScan
+from flowsieve.models.mllib_models import import_pipeline
+from flowsieve.operators import flows
+from flowsieve.operators.flows import HEADERS, SCAN_FEATURES
+from flowsieve.operators.requests import parse_requests
 from flowsieve.operators.uploads import NETWORK, WEB
 from flowsieve.plans.model_training import train_and_save
-from flowsieve.plans.network_scan import scan_flows
-from flowsieve.plans.upload_scan import UploadScan
-from flowsieve.plans.web_scan import scan_log_lines
 from flowsieve.sources import files, filesystem
-from flowsieve.sources.model_store import load_classifier
+from flowsieve.sources.model_store import load_classifier, save_classifier
+from flowsieve.sources.storage import store
 from flowsieve.streaming.monitor import FlowMonitor, UploadMonitor
 from flowsieve.streaming.runner import DEFAULT_INTERVAL
 
 
 def scan_log_files(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
     """Scan a file, folder or pattern of access logs as one log, and export the evidence."""
-    return scan_log_lines(files.read_log_lines(spark, path), output_dir, _input_name(path))
+    requests = parse_requests(files.read_log_lines(spark, path))
+    return scans.scan_requests(requests, output_dir, _input_name(path))
 
 
-def scan_flow_files(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
-    """Scan a file, folder or pattern of flow CSVs as one capture, and export the evidence."""
+def scan_flow_files(
+    spark: SparkSession, path: str, output_dir: str, fill_ip: bool = False
+) -> DataFrame:
+    """Scan a file, folder or pattern of flow CSVs as one capture, and export the evidence.
+
+    With `fill_ip`, flows without an address column get a placeholder `ip` by their position.
+    """
+    # The scan passes over the flows several times, so the CSV text is parsed once and stored.
+    if fill_ip:
+        numbered = files.read_flows_numbered(spark, path, "_row_no")
+        records = flows.fill_missing_ip(numbered, F.col("_row_no")).drop("_row_no")
+    else:
+        records = store(files.read_flows_raw(spark, path))
     features = [HEADERS[name] for name in SCAN_FEATURES]
-    return scan_flows(files.read_flows_raw(spark, path), output_dir, _input_name(path), features)
+    zero_filled = flows.zero_fill_features(records, features)
+    return scans.scan_flows(zero_filled, output_dir, _input_name(path), features)
 
 
-def scan_path(spark: SparkSession, path: str, output_dir: str) -> tuple[str, DataFrame]:
+def scan_path(
+    spark: SparkSession, path: str, output_dir: str, fill_ip: bool = False
+) -> tuple[str, DataFrame]:
     """Scan a path as flows if it ends in `.csv`, else as a log. Returns the mode and the rows."""
     if _input_name(path).lower().endswith(".csv"):
-        return NETWORK, scan_flow_files(spark, path, output_dir)
+        return NETWORK, scan_flow_files(spark, path, output_dir, fill_ip)
     return WEB, scan_log_files(spark, path, output_dir)
 
 
+def summarize_scan(mode: str, scored: DataFrame, path: str) -> DataFrame:
+    """The outcome of `scan_path` in one row: threats, verdict and threat type."""
+    if mode == WEB:
+        return reports.web_threat_summary(scored, _input_name(path))
+    return reports.network_threat_summary(scored)
+
+
+def write_scan_charts(mode: str, scored: DataFrame, folder: str) -> None:
+    """Write the tables that an analyst charts after `scan_path`, each as CSV with a header."""
+    if mode == WEB:
+        charts = {
+            "attacking_ips": reports.rank_addresses,
+            "status_codes": reports.status_breakdown,
+            "timeline": reports.anomaly_timeline,
+        }
+    else:
+        features = (F.col(HEADERS[name]).alias(name) for name in SCAN_FEATURES)
+        scored = scored.select(*features, "isolation_score", "anomaly_score")
+        charts = {"packet_profile": reports.packet_counts, "iat_histogram": reports.iat_histogram}
+    with filesystem.new_version(scored.sparkSession, folder) as run:
+        for name, chart in charts.items():
+            chart(scored).write.options(**files.CSV_DIALECT).csv(f"{run}/{name}")
+
+
 def scan_folder(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
     """Scan each file under a folder by itself, and export a package for each with anomalies.
 
@@ -46,7 +89,12 @@ def scan_folder(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
 
 def train_from_csv(spark: SparkSession, path: str, model_dir: str) -> DataFrame:
     """Train the classifier on labelled CSV files, save it, and return its confusion table."""
-    return train_and_save(training_flows(files.read_labelled_flows(spark, path)), model_dir)
+    return train_and_save(flows.training_flows(files.read_labelled_flows(spark, path)), model_dir)
+
+
+def import_model(spark: SparkSession, pipeline_path: str, model_dir: str) -> None:
+    """Make a saved MLlib pipeline of boosted trees the current model of `model_dir`."""
+    save_classifier(spark, import_pipeline(spark, pipeline_path), model_dir)
 
 
 def monitor_directory(

@@ -1,24 +1,23 @@
 """Cleaning flows for the models, and checking the data that they are given."""
 
-from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.numbers import NOT_A_NUMBER, is_blank, is_finite, sql_double, to_number
+from flowsieve.analysis import data_quality, distributions
 from flowsieve.operators import flows, indexing
 from flowsieve.operators.flows import FEATURES, MEASURES, SCAN_FEATURES, TRAINING_COLUMNS
-from flowsieve.operators.projection import compute_once
-from flowsieve.operators.quantiles import SKETCH_ACCURACY, exact_quantiles, for_sketching
 from flowsieve.operators.scaling import standardize
-from flowsieve.plans.inputs import read_training_flows
-from flowsieve.sources.storage import small_table, store
+from flowsieve.plans.inputs import (
+    read_scorable_feed,
+    read_training_flows,
+    read_zero_filled_captures,
+)
+from flowsieve.sources.storage import store
 from flowsieve.sources.tables import read_table
 
 FLOW_TABLES = ("flow_captures", "labelled_flows", "flow_feed")
-DRIFT_BINS = 10
-QUANTILE_BINS = 32
 
 
 def clean_training_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +27,7 @@ def clean_training_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zero-filled scan features of the captured flows, and their z-scores."""
-    captures = flows.zero_fill_features(read_table(spark, data_dir, "flow_captures"))
+    captures = read_zero_filled_captures(spark, data_dir)
     return standardize(captures.select("flow_id", *SCAN_FEATURES), SCAN_FEATURES)
 
 
@@ -48,90 +47,30 @@ def index_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each file and measure, how many values are blank, NaN, infinite, finite or junk."""
+    """For each file and measure, how many values are blank, NaN, infinite, finite or junk.
+
+    This shows where the values come from that the scan reads as 0 and the classifier drops.
+    """
     sources = (
         read_table(spark, data_dir, name).select(
             F.lit(name).alias("source_table"), "file_name", *MEASURES
         )
         for name in FLOW_TABLES
     )
-    fields = reduce(DataFrame.union, sources).unpivot(
-        ["source_table", "file_name"], list(MEASURES), "column_name", "text"
-    )
-    text, number = F.col("text"), F.col("number")
-    n_blank = F.count_if(number.isNull() & is_blank(text))
-    n_nan = F.count_if(number.isNull() & text.rlike(NOT_A_NUMBER))
-    finite = F.when(is_finite(number), number)
-    return (
-        compute_once(fields, {"number": to_number(text)})
-        .groupBy("source_table", "file_name", "column_name")
-        .agg(
-            n_blank.alias("n_blank"),
-            n_nan.alias("n_nan"),
-            (F.count(number) - F.count(finite)).alias("n_infinite"),
-            F.count(finite).alias("n_finite"),
-            (F.count("*") - F.count(number) - n_blank - n_nan).alias("n_junk"),
-            F.min(finite).alias("min_value"),
-            F.max(finite).alias("max_value"),
-        )
-    )
+    all_flows = reduce(DataFrame.union, sources)
+    return data_quality.check_flow_fields(all_flows, by=["source_table", "file_name"])
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's feed has moved from the training data, as a population stability index.
 
-    Each feature is cut at the exact deciles of the training rows. An index under 0.1 is commonly
-    read as stable, and one over 0.25 as a reason to retrain.
+    An index under 0.1 is commonly read as stable, and one over 0.25 as a reason to retrain.
     """
-    baseline = store(read_training_flows(spark, data_dir).select(*FEATURES))
-    deciles = [Fraction(k, DRIFT_BINS) for k in range(1, DRIFT_BINS)]
-    cuts = exact_quantiles(baseline, dict.fromkeys(FEATURES, deciles))
-    if cuts is None:
-        schema = "feed_date date, feature string, n_rows bigint, stability_index double"
-        return small_table(spark, [], schema)
-    feed = flows.scorable_flows(read_table(spark, data_dir, "flow_feed"))
-    observed = _bin_shares(feed.select(flows.feed_date(), *FEATURES), cuts, "feed_date")
-    expected = _bin_shares(baseline, cuts).select("feature", F.col("shares").alias("expected"))
-    terms = F.zip_with("shares", "expected", lambda p, q: (p - q) * F.ln(p / q))
-    # The expected shares have one row per feature.
-    return observed.join(F.broadcast(expected), "feature").select(
-        "feed_date",
-        "feature",
-        "n_rows",
-        F.aggregate(terms, F.lit(0.0), lambda a, b: a + b).alias("stability_index"),
+    return distributions.measure_drift(
+        read_training_flows(spark, data_dir), read_scorable_feed(spark, data_dir), by="feed_date"
     )
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's finite feature values at the classifier's resolution: 31 approximate cuts."""
-    values = read_training_flows(spark, data_dir).unpivot(
-        "label_name", list(FEATURES), "feature", "value"
-    )
-    shares = [cut_no / QUANTILE_BINS for cut_no in range(1, QUANTILE_BINS)]
-    cuts = F.percentile_approx("value", shares, SKETCH_ACCURACY)
-    return (
-        for_sketching(values.where(is_finite(F.col("value"))))
-        .groupBy("label_name", "feature")
-        .agg(F.count("*").alias("n_values"), cuts.alias("cuts"))
-        .select("*", F.posexplode("cuts").alias("position", "cut_value"))
-        .withColumn("cut_no", F.col("position") + 1)
-        .select("label_name", "feature", "cut_no", "n_values", "cut_value")
-    )
-
-
-def _bin_shares(rows: DataFrame, cuts: dict[str, list[float]], *by: str) -> DataFrame:
-    """For each group and feature, the smoothed share of rows in every bin."""
-
-    def bin_no(name: str) -> Column:
-        return F.expr(" + ".join(f"int({name} > {sql_double(cut)})" for cut in cuts[name]))
-
-    binned = rows.select(*by, *(bin_no(name).alias(name) for name in FEATURES))
-    counts = F.array(*(F.count_if(F.col("bin_no") == no) for no in range(DRIFT_BINS)))
-    # Half a row is added to every bin, so that an empty one has a logarithm.
-    shares = F.transform("counts", lambda n: (n + 0.5) / (F.col("n_rows") + DRIFT_BINS / 2))
-    return (
-        binned.unpivot(list(by), list(FEATURES), "feature", "bin_no")
-        .groupBy(*by, "feature")
-        .agg(F.count("*").alias("n_rows"), counts.alias("counts"))
-        .withColumn("shares", shares)
-    )
+    return distributions.estimate_quantiles(read_training_flows(spark, data_dir), by="label_name")

@@ -2,23 +2,43 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.operators import flows
+from flowsieve.operators import flows, requests
 from flowsieve.sources.model_store import load_classifier
 from flowsieve.sources.tables import read_table
 
 
+def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the access log that are requests, with their typed fields."""
+    return requests.parse_requests(read_table(spark, data_dir, "access_log"))
+
+
+def read_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests with a status of 400 or more."""
+    return requests.parse_failed_requests(read_table(spark, data_dir, "access_log"))
+
+
+def read_zero_filled_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All captured flows, with the four scan features as numbers."""
+    return flows.zero_fill_features(read_table(spark, data_dir, "flow_captures"))
+
+
 def read_training_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled flows that have five numeric features and a label."""
     return flows.training_flows(read_table(spark, data_dir, "labelled_flows"))
 
 
+def read_scorable_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the feed that have five numeric features, with their `feed_date`."""
+    feed = read_table(spark, data_dir, "flow_feed").withColumn("feed_date", flows.feed_date())
+    return flows.scorable_flows(feed)
+
+
 def read_classified_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """All captured flows, scorable or not, with the verdict of the current model."""
     captures = flows.cast_features(read_table(spark, data_dir, "flow_captures"))
     return load_classifier(spark, data_dir).classify(captures)
 
 
-def read_attack_flows(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
-    """The captured flows that the current model flags, and that have the required columns."""
-    flagged = read_classified_captures(spark, data_dir).where("is_alert")
-    return flagged.dropna(subset=list(required)) if required else flagged
+def read_attack_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured flows that the current model flags."""
+    return read_classified_captures(spark, data_dir).where("is_alert")

@@ -1,30 +1,33 @@
 """Getting access-log lines into shape: parsing, quarantine, health checks and loading."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions import log_lines
-from flowsieve.functions.times import MINUTE, epoch_micros
-from flowsieve.operators.projection import compute_once
+from flowsieve.analysis.data_quality import check_log_files
+from flowsieve.functions.log_lines import REQUEST_FIELDS
 from flowsieve.operators.requests import parse_requests, rejected_lines
+from flowsieve.plans.inputs import read_requests
 from flowsieve.sources import filesystem
 from flowsieve.sources.request_table import RequestTable
-from flowsieve.sources.storage import new_folder, store
+from flowsieve.sources.storage import new_folder, store, temporary_tables
 from flowsieve.sources.tables import read_table
 
-LATE_AFTER = 10 * MINUTE
-
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed requests of the access log; lines that are no request are dropped."""
-    requests = parse_requests(read_table(spark, data_dir, "access_log"))
-    return requests.select("line_id", *log_lines.REQUEST_FIELDS)
+    return read_requests(spark, data_dir).select("line_id", *REQUEST_FIELDS)
 
 
 def quarantine_log_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the lines that a scan would skip to a quarantine folder, each with its reason."""
+    """Write the lines that a scan would skip to a quarantine folder, each with its reason.
+
+    The reason is 'blank', 'bad_format' or 'bad_time'. Attack tools often leave such lines.
+    """
     rejected = rejected_lines(read_table(spark, data_dir, "access_log"))
     rejected = rejected.select("line_id", "file_name", "line_no", "reason", "line_text")
     with filesystem.new_version(spark, output_dir or new_folder(spark, "quarantine")) as folder:
@@ -32,48 +35,32 @@ def quarantine_log_lines(
 
 
 def log_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each log file, how many lines were parsed, shipped twice, lost and late."""
-    line, timestamp = F.col("line_text"), F.col("timestamp")
-    lines = compute_once(
-        read_table(spark, data_dir, "access_log"),
-        {"timestamp": F.when(log_lines.is_request(line), log_lines.request_time(line))},
-    )
-    is_late = epoch_micros(F.col("received_at")) - epoch_micros(timestamp) > LATE_AFTER
-    # Line numbers are dense, so a bit mask for every 64 of them shuffles far less than a distinct.
-    blocks = lines.groupBy("file_name", F.shiftright("line_no", 6)).agg(
-        F.bit_count(F.expr("bit_or(shiftleft(1L, int(line_no & 63)))")).alias("n_distinct"),
-        F.count("*").alias("n_lines"),
-        F.count(timestamp).alias("n_requests"),
-        F.count_if(is_late).alias("n_late"),
-        F.min("line_no").alias("first_line"),
-        F.max("line_no").alias("last_line"),
-        F.min(timestamp).alias("first_request"),
-        F.max(timestamp).alias("last_request"),
-    )
-    n_distinct = F.sum("n_distinct")
-    return blocks.groupBy("file_name").agg(
-        F.sum("n_lines").alias("n_lines"),
-        F.sum("n_requests").alias("n_requests"),
-        (F.sum("n_lines") - n_distinct).alias("n_reshipped"),
-        (F.max("last_line") - F.min("first_line") - n_distinct + 1).alias("n_missing"),
-        F.sum("n_late").alias("n_late"),
-        F.min("first_request").alias("first_request"),
-        F.max("last_request").alias("last_request"),
-    )
+    """For each log file, how many lines were parsed, shipped twice, lost and late.
+
+    A line is lost if its number never arrived, and late if it took more than ten minutes.
+    """
+    return check_log_files(read_table(spark, data_dir, "access_log"))
 
 
 def merge_request_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dates: Sequence[date] | None = None,
 ) -> DataFrame:
     """Load the log into a stored request table, one day of receipt after another.
 
-    A line that is shipped again replaces its earlier copy. Returns the table after the last load.
+    A line that is shipped again replaces its earlier copy. With `dates`, only those days are
+    loaded. Returns the table after the last load.
     """
     table = RequestTable(spark, output_dir or new_folder(spark, "requests"))
     lines = read_table(spark, data_dir, "access_log")
-    received_on = F.col("received_at").cast("date")
-    for (day,) in sorted(lines.select(received_on).distinct().collect()):
-        start, end = (F.date_add(F.lit(day), n).cast("timestamp_ntz") for n in (0, 1))
-        load = lines.where((F.col("received_at") >= start) & (F.col("received_at") < end))
-        table.merge(parse_requests(load), files=load)
+    lines = lines.withColumn("received_on", F.col("received_at").cast("date"))
+    if dates is not None:
+        lines = lines.where(F.col("received_on").isin(list(dates)))
+    with temporary_tables():
+        # One pass over the log cuts it into loads, so that each load reads only its own day.
+        loads = store(parse_requests(lines).drop("site", "error_flag"), partition_by="received_on")
+        for (day,) in sorted(loads.select("received_on").distinct().collect()):
+            table.merge(loads.where(F.col("received_on") == day))
     return table.read()

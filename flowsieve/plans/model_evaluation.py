@@ -1,28 +1,21 @@
 """How good the saved classifiers are, measured on the labelled flows and the feed."""
 
-import math
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from flowsieve.functions.aggregates import total
 from flowsieve.models import evaluation
 from flowsieve.models.calibration import Curve, calibrate
-from flowsieve.operators import flows
-from flowsieve.operators.flows import FEATURES
-from flowsieve.operators.partitioning import spread
-from flowsieve.plans.inputs import read_training_flows
+from flowsieve.models.classifier import classify_with_each
+from flowsieve.models.importance import shuffle_importance
+from flowsieve.plans.inputs import read_scorable_feed, read_training_flows
 from flowsieve.sources.model_store import load_classifier, load_classifiers
 from flowsieve.sources.storage import small_table
 from flowsieve.sources.tables import read_table
 
-ROWS_PER_SHUFFLE_BLOCK = 2_000
-
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled flows by true label and prediction, for every saved classifier."""
     models = load_classifiers(spark, data_dir)
-    classified = evaluation.classify_with_each(read_training_flows(spark, data_dir), models)
+    classified = classify_with_each(read_training_flows(spark, data_dir), models)
     return evaluation.count_confusion(classified, by=["model_id"])
 
 
@@ -37,28 +30,14 @@ def model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """False alerts against missed attacks of the current model, at thresholds from 1% to 99%."""
     classified = load_classifier(spark, data_dir).classify(read_training_flows(spark, data_dir))
-    probability = F.col("attack_probability")
-    nearest = F.rint(probability * 100)
-    highest_passed = nearest - (probability <= nearest / 100).cast("int")
-    levels = classified.groupBy(highest_passed.alias("level"), flows.is_attack().alias("attack"))
-    # An empty level keeps all thresholds in the result when there are no flows.
-    counts = levels.count().union(spark.range(1).select(F.lit(0.0), F.lit(False), F.lit(0)))
-    count, attack = F.col("count"), F.col("attack")
-    alerts = F.col("level") >= F.col("threshold_percent")
-    return (
-        counts.withColumn("threshold_percent", F.explode(F.sequence(F.lit(1), F.lit(99))))
-        .groupBy("threshold_percent")
-        .agg(
-            total(count, alerts & attack).alias("true_alerts"),
-            total(count, alerts & ~attack).alias("false_alerts"),
-            total(count, ~alerts & attack).alias("missed_attacks"),
-            total(count, ~alerts & ~attack).alias("true_quiet"),
-        )
-    )
+    return evaluation.sweep_thresholds(classified)
 
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loss and errors on the labelled flows after each boosting round of each saved classifier."""
+    """Loss and errors on the labelled flows after each boosting round of each saved classifier.
+
+    A curve that still falls at its end says that more rounds would have helped.
+    """
     models = load_classifiers(spark, data_dir)
     losses = evaluation.loss_by_round(read_training_flows(spark, data_dir), models)
     rounds = read_table(spark, data_dir, "model_trees").select("model_id", "tree_no")
@@ -80,64 +59,11 @@ def calibrate_alert_probability(spark: SparkSession, data_dir: str) -> DataFrame
 def compare_model_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the feed alerts that the current model gains or loses against each other one."""
     *others, current = load_classifiers(spark, data_dir)
-    feed = flows.scorable_flows(read_table(spark, data_dir, "flow_feed"))
-    alerting = F.array_compact(
-        F.array(*(F.when(m.alerts_at(m.margin()), m.model_id) for m in (*others, current)))
-    )
-    # Copies are dropped after scoring, so that only ids and verdicts are shuffled.
-    records = feed.select("record_id", flows.feed_date(), alerting.alias("alerting")).distinct()
-    other_ids = F.lit([model.model_id for model in others]).cast("array<bigint>")
-    count = F.col("count")
-    now = F.array_contains("alerting", current.model_id)
-    before = F.array_contains("alerting", F.col("model_id"))
-    return (
-        records.groupBy("feed_date", "alerting")
-        .count()
-        .withColumn("model_id", F.explode(other_ids))
-        .groupBy("model_id", "feed_date")
-        .agg(
-            total(count, now & before).alias("n_both"),
-            total(count, now & ~before).alias("n_gained"),
-            total(count, ~now & before).alias("n_lost"),
-            total(count, ~now & ~before).alias("n_neither"),
-        )
-    )
+    return evaluation.compare_alerts(read_scorable_feed(spark, data_dir), current, others)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much accuracy the current model loses when one feature is shuffled among the flows.
-
-    The flows are dealt at random into small blocks, and each takes the feature from the next one
-    in its block. That is a random permutation of all rows, for the price of one even shuffle.
-    """
+    """How much accuracy the current model loses when one feature is shuffled among the flows."""
     n_labelled = read_table(spark, data_dir, "labelled_flows").count()
-    n_blocks = max(1, math.ceil(n_labelled / ROWS_PER_SHUFFLE_BLOCK))
-    draw = F.xxhash64("flow_id")
-    rows = read_training_flows(spark, data_dir).select(
-        F.pmod(draw, n_blocks).alias("block"),
-        draw.alias("draw"),
-        flows.is_attack().alias("attack"),
-        F.struct(*FEATURES).alias("own"),
-    )
-    ring = Window.partitionBy("block").orderBy("draw")
-    donor = F.coalesce(F.lead("own").over(ring), F.first("own").over(ring))
-    variants = {None: F.col("own")} | {
-        name: F.col("own").withField(name, F.col("donor")[name]) for name in FEATURES
-    }
-    labelled = (v.withField("feature", F.lit(name).cast("string")) for name, v in variants.items())
-    shuffled = (
-        spread(rows, "block")
-        .withColumn("donor", donor)
-        .select("attack", F.inline(F.array(*labelled)))
-    )
-    is_right = (F.col("is_alert") == F.col("attack")).cast("int")
-    accuracy = {n: F.avg(F.when(F.col("feature").eqNullSafe(n), is_right)) for n in variants}
-    return (
-        load_classifier(spark, data_dir)
-        .classify(shuffled)
-        .agg(*(share.alias(name or "base_accuracy") for name, share in accuracy.items()))
-        .dropna()
-        .unpivot("base_accuracy", list(FEATURES), "feature", "shuffled_accuracy")
-        .select("feature", "base_accuracy", "shuffled_accuracy")
-        .withColumn("importance", F.col("base_accuracy") - F.col("shuffled_accuracy"))
-    )
+    model = load_classifier(spark, data_dir)
+    return shuffle_importance(read_training_flows(spark, data_dir), model, max_rows=n_labelled)

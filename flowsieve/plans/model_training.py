@@ -1,37 +1,21 @@
 """Training, validating, tuning and updating the attack classifier.
 
 Jobs that save a model write it to `output_dir`, from where the monitor and all other jobs can
-load it. Validation holds out whole capture files, since flows of one capture resemble each other.
+load it. It replaces the model that was served from there before.
 """
 
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowsieve.models import evaluation
+from flowsieve.models import evaluation, validation
 from flowsieve.models.classifier import Classifier
-from flowsieve.models.training import TrainingSet, fit_classifier, fit_in_parallel
-from flowsieve.operators import flows
-from flowsieve.operators.flows import ATTACK_LABEL, BENIGN_LABEL, TRAINING_COLUMNS
-from flowsieve.operators.indexing import with_file_folds
-from flowsieve.plans.inputs import read_training_flows
+from flowsieve.models.training import fit_classifier
+from flowsieve.operators.flows import TRAINING_COLUMNS
+from flowsieve.plans.inputs import read_scorable_feed, read_training_flows
 from flowsieve.sources.model_store import load_classifier, save_classifier
 from flowsieve.sources.storage import new_folder, small_table, store
-from flowsieve.sources.tables import read_table
-
-LABELS = (BENIGN_LABEL, ATTACK_LABEL)
-N_FOLDS = 3
-TEST_FOLD = 2
-
-TUNED_DEPTHS = (3, 5, 7)
-TUNED_ROUNDS = (10, 20)
-
-# Boosting stops once a round lowers the held-out loss by less than this share. MLlib cannot
-# resume a fit, so a short run is tried before the longest.
-MIN_GAIN = 0.01
-ROUND_BUDGETS = (16, 50)
 
 
 def train_and_save(training_rows: DataFrame, model_dir: str) -> DataFrame:
@@ -39,102 +23,57 @@ def train_and_save(training_rows: DataFrame, model_dir: str) -> DataFrame:
     rows = store(training_rows.select(*TRAINING_COLUMNS))
     model = fit_classifier(rows)
     save_classifier(rows.sparkSession, model, model_dir)
-    return evaluation.count_confusion(model.classify(rows)).select(
-        "label_name",
-        "prediction",
-        "count",
-        F.expr("sum(count) OVER (PARTITION BY label_name)").alias("label_rows"),
-    )
+    label_rows = F.sum("count").over(Window.partitionBy("label_name")).alias("label_rows")
+    confusion = evaluation.count_confusion(model.classify(rows))
+    return confusion.select("label_name", "prediction", "count", label_rows)
 
 
 def train_flow_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train the classifier on the labelled flows, save it, and report its confusion table."""
+    """Train the classifier on the labelled flows, save it, and report its confusion table.
+
+    The two commonest labels are its classes; rows with other labels are scored but not fitted.
+    `file_jobs.train_from_csv` does the same for CSV files.
+    """
     rows = read_training_flows(spark, data_dir)
     return train_and_save(rows, output_dir or new_folder(spark, "model"))
 
 
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each third of the capture files with a model fitted to the other two."""
-    folds = _Folds(spark, data_dir)
-
-    def predict(fold: int) -> DataFrame:
-        held_out = folds.held_out(fold)
-        if not folds.can_validate(fold):
-            unknown = (F.lit(None).cast(kind) for kind in ("double", "string"))
-            return held_out.withColumns(dict(zip(verdict, unknown)))
-        return TrainingSet.build(folds.without(fold), LABELS).fit().classify(held_out)
+    """Predict each third of the capture files with a model fitted to the other two.
 
-    verdict = ["attack_probability", "predicted_label"]
-    predictions = fit_in_parallel(spark, predict, range(N_FOLDS))
-    columns = ["flow_id", "fold", "label_name", *verdict]
-    return reduce(DataFrame.union, (fold.select(columns) for fold in predictions))
+    This estimates how the classifier does on captures that it has never seen.
+    """
+    return validation.cross_validate(validation.Folds(read_training_flows(spark, data_dir)))
 
 
 def tune_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Choose depth and rounds on held-out files, then fit the best to all rows and save it."""
-    schema = (
-        "max_depth int, rounds int, n_fit bigint, n_test bigint, accuracy double, is_best boolean"
+    trials, best = validation.tune(validation.Folds(read_training_flows(spark, data_dir)))
+    if best is not None:
+        save_classifier(spark, best, output_dir or new_folder(spark, "model"))
+    return small_table(
+        spark,
+        trials,
+        "max_depth int, rounds int, n_fit bigint, n_test bigint, accuracy double, is_best boolean",
     )
-    folds = _Folds(spark, data_dir)
-    if not folds.can_validate(TEST_FOLD):
-        return small_table(spark, [], schema)
-    training = TrainingSet.build(folds.without(TEST_FOLD), LABELS)
-
-    def count_right(depth: int) -> dict[tuple[int, int], int]:
-        # The shorter models are the first rounds of the longest, so one fit serves them all.
-        model = training.fit(max(TUNED_ROUNDS), depth)
-        counts = (F.count_if(_is_right(model.first_rounds(rounds))) for rounds in TUNED_ROUNDS)
-        n_right = folds.held_out(TEST_FOLD).agg(*counts).first()
-        return {(rounds, depth): n for rounds, n in zip(TUNED_ROUNDS, n_right)}
-
-    n_right = reduce(dict.__or__, fit_in_parallel(spark, count_right, TUNED_DEPTHS))
-    best = min(n_right, key=lambda settings: (-n_right[settings], settings))
-    final = TrainingSet.build(folds.rows, LABELS).fit(*best)
-    save_classifier(spark, final, output_dir or new_folder(spark, "model"))
-    n_fit, n_test = folds.sizes(TEST_FOLD)
-    grid = [
-        (depth, rounds, n_fit, n_test, n / n_test, (rounds, depth) == best)
-        for (rounds, depth), n in n_right.items()
-    ]
-    return small_table(spark, grid, schema)
 
 
 def boost_until_converged(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add rounds until the loss on held-out files stops falling, and save the best of them."""
-    schema = (
+    folds = validation.Folds(read_training_flows(spark, data_dir))
+    rounds, best = validation.boost_until_stalled(folds)
+    if best is not None:
+        save_classifier(spark, best, output_dir or new_folder(spark, "model"))
+    return small_table(
+        spark,
+        rounds,
         "round_no int, n_fit bigint, n_test bigint, fit_loss double, test_loss double, "
-        "is_last boolean"
+        "is_last boolean",
     )
-    folds = _Folds(spark, data_dir)
-    if not folds.can_validate(TEST_FOLD):
-        return small_table(spark, [], schema)
-    training = TrainingSet.build(folds.without(TEST_FOLD), LABELS)
-    rows = folds.rows.withColumn("is_test", F.col("fold") == TEST_FOLD)
-    for budget in ROUND_BUDGETS:
-        model = training.fit(budget)
-        curve = evaluation.loss_by_round(rows, [model], by=["is_test"]).collect()
-        loss = {(row.is_test, row.tree_no + 1): row.mean_loss for row in curve}
-        last = first_stalled_round([loss[True, round_no] for round_no in range(1, budget + 1)])
-        if last:
-            break
-    rounds = range(1, (last or budget) + 1)
-    best = min(rounds, key=lambda round_no: loss[True, round_no])
-    save_classifier(spark, model.first_rounds(best), output_dir or new_folder(spark, "model"))
-    sizes = folds.sizes(TEST_FOLD)
-    history = [(no, *sizes, loss[False, no], loss[True, no], no == rounds[-1]) for no in rounds]
-    return small_table(spark, history, schema)
-
-
-def first_stalled_round(losses: list[float]) -> int | None:
-    """The number, from 1, of the first round that lowers the loss too little or raises it."""
-    for round_no, (before, after) in enumerate(zip(losses, losses[1:]), start=2):
-        if before - after < MIN_GAIN * max(after, MIN_GAIN):
-            return round_no
-    return None
 
 
 def retrain_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -143,33 +82,15 @@ def retrain_daily(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Each day's model is saved in `<output_dir>/<date>`.
     """
     output_dir = output_dir or new_folder(spark, "models")
-    feed = flows.training_flows(read_table(spark, data_dir, "flow_feed"))
-    records = feed.select("record_id", flows.feed_date(), *TRAINING_COLUMNS).distinct()
-    base = read_training_flows(spark, data_dir).select(*TRAINING_COLUMNS)
-    # The labelled flows have no date: they are known from the start.
-    rows = store(
-        records.drop("record_id")
-        .unionByName(base, allowMissingColumns=True)
-        .where(F.col("label_name").isin(*LABELS))
-    )
-    counts = rows.groupBy("feed_date", "label_name").count().collect()
-
-    def test_day(day: date) -> tuple:
-        known = [(label, n) for seen, label, n in counts if seen is None or seen < day]
-        today = {label: n for seen, label, n in counts if seen == day}
-        sizes = (day, sum(n for _, n in known), sum(today.values()), today.get(ATTACK_LABEL, 0))
-        if {label for label, _ in known} != set(LABELS):
-            return (*sizes, None, None)
-        earlier = rows.where(F.col("feed_date").isNull() | (F.col("feed_date") < day))
-        model = TrainingSet.build(earlier, LABELS).fit()
+
+    def save(day: date, model: Classifier) -> None:
         save_classifier(spark, model, f"{output_dir}/{day.isoformat()}")
-        right = rows.where(F.col("feed_date") == day).where(_is_right(model))
-        return (*sizes, *right.agg(F.count("*"), F.count_if(flows.is_attack())).first())
 
-    days = sorted({seen for seen, _, _ in counts if seen is not None})
+    feed = read_scorable_feed(spark, data_dir)
+    records = feed.select("record_id", "feed_date", *TRAINING_COLUMNS).distinct()
     return small_table(
         spark,
-        fit_in_parallel(spark, test_day, days),
+        validation.retrain_by_day(read_training_flows(spark, data_dir), records, save),
         "feed_date date, n_fit bigint, n_test bigint, n_attacks bigint, n_right bigint, "
         "n_caught bigint",
     )
@@ -178,7 +99,10 @@ def retrain_daily(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def refresh_model_leaves(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refit the current model's leaf values to the labelled flows, and save that as a new model."""
+    """Refit the current model's leaf values to the labelled flows, and save that as a new model.
+
+    The splits stay, so the update reads the flows only once and is easy to compare leaf by leaf.
+    """
     deployed = load_classifier(spark, data_dir)
     refreshed, reached = evaluation.refit_leaves(read_training_flows(spark, data_dir), deployed)
     save_classifier(spark, refreshed, output_dir or new_folder(spark, "model"))
@@ -189,33 +113,3 @@ def refresh_model_leaves(
     ]
     schema = "tree_no int, node_no int, n_rows bigint, old_value double, new_value double"
     return small_table(spark, leaves, schema)
-
-
-def _is_right(model: Classifier) -> Column:
-    return model.alerts_at(model.margin()) == flows.is_attack()
-
-
-class _Folds:
-    """The attack and benign training rows, dealt into folds by capture file."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        rows = read_training_flows(spark, data_dir)
-        rows = store(rows.select("flow_id", "file_name", *TRAINING_COLUMNS))
-        self.rows = with_file_folds(rows, N_FOLDS).where(F.col("label_name").isin(*LABELS))
-        self._counts = self.rows.groupBy("fold", "label_name").count().collect()
-
-    def held_out(self, fold: int) -> DataFrame:
-        return self.rows.where(F.col("fold") == fold)
-
-    def without(self, fold: int) -> DataFrame:
-        return self.rows.where(F.col("fold") != fold)
-
-    def sizes(self, fold: int) -> tuple[int, int]:
-        """The rows outside and inside a fold."""
-        inside = sum(n for own, _, n in self._counts if own == fold)
-        return sum(n for _, _, n in self._counts) - inside, inside
-
-    def can_validate(self, fold: int) -> bool:
-        """Whether the fold has rows, and the others have both labels between them."""
-        labels = {label for own, label, _ in self._counts if own != fold}
-        return self.sizes(fold)[1] > 0 and labels == set(LABELS)

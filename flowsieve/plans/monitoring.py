@@ -21,7 +21,7 @@ from flowsieve.sources import filesystem
 from flowsieve.sources.alert_history import AlertHistory
 from flowsieve.sources.files import read_flow_stream
 from flowsieve.sources.model_store import load_classifier, load_classifiers, save_classifier
-from flowsieve.sources.storage import new_folder, store
+from flowsieve.sources.storage import new_folder, scratch_path, store
 from flowsieve.sources.tables import read_table, stream_table
 from flowsieve.streaming import flow_streams, replay
 from flowsieve.streaming.monitor import (
@@ -34,11 +34,16 @@ from flowsieve.streaming.runner import UNTIL_CAUGHT_UP
 
 
 def monitor_flow_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Play the feed to the monitor as CSV files, and return the content of its alert folder."""
-    folder = new_folder(spark, "monitor")
-    monitor = FlowMonitor(spark, load_classifier(spark, data_dir), folder)
-    replay.deliver_as_csv(read_table(spark, data_dir, "flow_feed"), f"{folder}/inbox")
-    monitor.start(read_flow_stream(spark, f"{folder}/inbox"), UNTIL_CAUGHT_UP).awaitTermination()
+    """Play the feed to the monitor as CSV files, and return the content of its alert folder.
+
+    This shows what the monitor would have raised on the recorded traffic. To watch a real folder,
+    use `file_jobs.monitor_directory`.
+    """
+    monitor = FlowMonitor(spark, load_classifier(spark, data_dir), new_folder(spark, "monitor"))
+    inbox = scratch_path(spark)
+    replay.deliver_as_csv(read_table(spark, data_dir, "flow_feed"), inbox)
+    arrivals = read_flow_stream(spark, inbox, multi_line=True)
+    monitor.start(arrivals, UNTIL_CAUGHT_UP).awaitTermination()
     return monitor.alerts.read()
 
 
@@ -52,7 +57,7 @@ def monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "drill")
     model = load_classifier(spark, data_dir)
     feed = read_table(spark, data_dir, "flow_feed")
-    deliveries = replay.deliver_in_steps(feed, "written_at", f"{folder}/inbox", n_steps=2)
+    deliveries = replay.deliver_in_steps(feed, "written_at", scratch_path(spark), n_steps=2)
     _InterruptedMonitor(spark, model, folder, TRACEABLE_ALERT_SCHEMA).run(next(deliveries))
     monitor = FlowMonitor(spark, model, folder, TRACEABLE_ALERT_SCHEMA)
     monitor.start(next(deliveries), UNTIL_CAUGHT_UP).awaitTermination()
@@ -70,6 +75,19 @@ def monitor_file_status(
     return monitor.file_status()
 
 
+def monitor_batch_status(spark: SparkSession, data_dir: str, n_steps: int = 3) -> DataFrame:
+    """Play the feed to the monitor in order of time, and return its status row for each batch.
+
+    A batch without alerts has a row too, which tells a quiet network from a stalled monitor.
+    """
+    folder = new_folder(spark, "monitor")
+    monitor = FlowMonitor(spark, load_classifier(spark, data_dir), folder)
+    feed = read_table(spark, data_dir, "flow_feed")
+    for arrivals in replay.deliver_in_steps(feed, "written_at", scratch_path(spark), n_steps):
+        monitor.start(arrivals, UNTIL_CAUGHT_UP).awaitTermination()
+    return monitor.batch_status()
+
+
 def monitor_dropped_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -158,7 +176,8 @@ def stream_flow_outliers(
     forest = Forest.from_nodes(spark.read.schema(NODE_SCHEMA).parquet(saved), flows.SCAN_FEATURES)
     feed = _feed(spark, data_dir)
     flow_streams.start_outlier_watch(feed, forest, output_dir, UNTIL_CAUGHT_UP).awaitTermination()
-    return _count_copies(flow_streams.outlier_scores(spark, output_dir).read())
+    scores = flow_streams.outlier_scores(spark, output_dir).read()
+    return _count_copies(scores.select("record_id", "isolation_score", "anomaly_score"))
 
 
 def backfill_alerts(
@@ -201,7 +220,7 @@ class _InterruptedMonitor(FlowMonitor):
 
     went_down = False
 
-    def record_status(self, scored: DataFrame, batch_id: int) -> None:
+    def record_status(self, batch_id: int, n_alerts: int) -> None:
         self.went_down = True
         raise RuntimeError(f"Recovery drill: stopping on purpose in batch {batch_id}")
 

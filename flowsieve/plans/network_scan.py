@@ -4,143 +4,78 @@ A flow is scored on its packets in both directions, the mean gap between them an
 forward length. A value that is no number counts as 0; a flow with an infinite one is not scored.
 """
 
-import logging
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.errors import EmptyInputError
-from flowsieve.functions.numbers import DECIMALS
-from flowsieve.models.isolation_forest import Forest, is_anomaly
-from flowsieve.operators import reports, scans
-from flowsieve.operators.flows import SCAN_FEATURES, all_finite, cast_features, zero_fill_features
-from flowsieve.sources.evidence import write_evidence
-from flowsieve.sources.model_store import load_classifier
-from flowsieve.sources.storage import new_folder, store_measured
+from flowsieve.analysis import reports, scans
+from flowsieve.models.isolation_forest import Forest
+from flowsieve.operators.flows import SCAN_FEATURES, all_finite, zero_fill_features
+from flowsieve.plans.inputs import read_classified_captures, read_zero_filled_captures
+from flowsieve.sources.storage import new_folder
 from flowsieve.sources.tables import read_table
 
-TARGET = "flow_captures"
 STRANGEST_PER_FILE = 20
 
-logger = logging.getLogger(__name__)
-
-
-def scan_flows(
-    flows: DataFrame,
-    output_dir: str,
-    target: str,
-    features: Sequence[str] = SCAN_FEATURES,
-    row_id: str | None = None,
-) -> DataFrame:
-    """Score every flow, and export the anomalous ones with all their columns as evidence.
-
-    Features with infinite values are logged by name. Raises `EmptyInputError` without flows.
-    """
-    infinite = {name: F.count_if(~all_finite([name])) for name in features}
-    scored, counts = store_measured(
-        scans.score_flows(zero_fill_features(flows, features), features, row_id),
-        {"n_flows": F.count("*"), **infinite},
-    )
-    if counts.pop("n_flows") == 0:
-        raise EmptyInputError(f"{target} holds no flow")
-    for name, n_flows in counts.items():
-        if n_flows:
-            logger.warning("%s: %d flows are not scored, as %s is infinite", target, n_flows, name)
-    write_evidence(reports.select_anomalies(scored), output_dir, target)
-    return scored
-
 
 def scan_network_flows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Scan the captured flows: every flow with its verdict, and evidence in `output_dir`."""
+    """Scan the captured flows: every flow with its verdict, and evidence in `output_dir`.
+
+    `file_jobs.scan_flow_files` does the same for CSV files.
+    """
+    flows = read_zero_filled_captures(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "evidence")
-    scored = scan_flows(read_table(spark, data_dir, TARGET), output_dir, TARGET, row_id="flow_id")
+    scored = scans.scan_flows(flows, output_dir, "flow_captures", row_id="flow_id")
     return scored.select("flow_id", "source_ip", *SCAN_FEATURES, "isolation_score", "anomaly_score")
 
 
 def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest that the scan of all captured flows uses, as a table of tree nodes."""
-    return scans.grow_flow_forest(_flows(spark, data_dir))
+    return scans.grow_flow_forest(read_zero_filled_captures(spark, data_dir))
 
 
 def network_threat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan each capture file with a forest of its own, and give each a verdict."""
-    flows = _flows(spark, data_dir).select("flow_id", "file_name", *SCAN_FEATURES)
-    return reports.network_threat_summary(scans.score_flows_by(flows, "file_name"), "file_name")
+    flows = read_zero_filled_captures(spark, data_dir)
+    scored = scans.score_flows_by(flows.select("flow_id", "file_name", *SCAN_FEATURES), "file_name")
+    return reports.network_threat_summary(scored, "file_name")
 
 
 def packet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the forward against backward packets chart, with the anomalies at each."""
-    return reports.packet_counts(scans.score_flows(_flows(spark, data_dir)))
+    return reports.packet_counts(scans.score_flows(read_zero_filled_captures(spark, data_dir)))
 
 
 def anomaly_iat_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalous flows in round-numbered bins of mean inter-arrival time."""
-    return reports.iat_histogram(scans.score_flows(_flows(spark, data_dir)))
+    return reports.iat_histogram(scans.score_flows(read_zero_filled_captures(spark, data_dir)))
 
 
 def explain_flow_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each anomalous flow, how much every feature made it stand out.
 
-    A split that sends a flow to a small side shortens its path, and the split's feature is
-    credited with that. The four `_effect` columns add up to log2(2 * isolation_score), which is 0
-    at the anomaly threshold. `top_feature` has the largest, and `top_direction` tells whether the
-    flow stood out by being 'high' or 'low' in it.
+    `top_feature` names the one that did most, and `top_direction` whether it was high or low.
     """
-    flows = _flows(spark, data_dir)
+    flows = read_zero_filled_captures(spark, data_dir)
     forest = Forest.from_nodes(scans.grow_flow_forest(flows), SCAN_FEATURES)
-    anomalies = reports.select_anomalies(forest.score(flows)).withColumn("sides", forest.effects())
-    effects, ranking = [], []
-    for no, name in enumerate(SCAN_FEATURES):
-        low, high = F.col("sides")[2 * no], F.col("sides")[2 * no + 1]
-        direction = F.when(high >= low, "high").otherwise("low").alias("direction")
-        effects.append(F.round(low + high, DECIMALS).alias(f"{name}_effect"))
-        ranking.append(F.struct((low + high).alias("effect"), F.lit(name).alias("name"), direction))
-    top = F.greatest(*ranking)
-    return anomalies.select(
-        "flow_id",
-        "source_ip",
-        *SCAN_FEATURES,
-        "isolation_score",
-        *effects,
-        top["name"].alias("top_feature"),
-        top["direction"].alias("top_direction"),
-    )
+    scored = forest.score(flows.select("flow_id", "source_ip", *SCAN_FEATURES))
+    return scans.explain_outliers(reports.select_anomalies(scored), forest).drop("anomaly_score")
 
 
 def forest_vs_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each kind of labelled traffic the scan finds without seeing the labels."""
+    """How much of each kind of labelled traffic the scan finds without seeing the labels.
+
+    The scan finds what is rare, so an attack that makes up much of the traffic can pass as normal.
+    """
     flows = zero_fill_features(read_table(spark, data_dir, "labelled_flows")).where(all_finite())
-    return (
-        scans.score_flows(flows)
-        .groupBy("label_name")
-        .agg(
-            F.count("*").alias("n_flows"),
-            F.count_if(is_anomaly()).alias("n_anomalies"),
-            # A sum of decimals is exact, so the mean does not depend on the order of the rows.
-            (
-                F.sum(F.col("isolation_score").cast("decimal(25,15)")).cast("double") / F.count("*")
-            ).alias("mean_score"),
-        )
-    )
+    return reports.findings_by(scans.score_flows(flows), "label_name")
 
 
 def outliers_missed_by_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads on unknown attacks: each file's strangest flows among those the classifier passes."""
     forest = Forest.from_nodes(fit_isolation_forest(spark, data_dir), SCAN_FEATURES)
-    captures = cast_features(read_table(spark, data_dir, TARGET))
-    passed = load_classifier(spark, data_dir).classify(captures).where(~F.col("is_alert"))
-    candidates = reports.select_anomalies(forest.score(passed.fillna(0.0, SCAN_FEATURES)))
-    strangest_first = Window.partitionBy("file_name").orderBy(F.desc("isolation_score"), "flow_id")
-    # Spark applies a small rank limit in every task before the shuffle as well.
-    return (
-        candidates.withColumn("rank", F.row_number().over(strangest_first))
-        .where(F.col("rank") <= STRANGEST_PER_FILE)
-        .select("flow_id", "file_name", "rank", "isolation_score", "attack_probability")
-    )
-
-
-def _flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zero_fill_features(read_table(spark, data_dir, TARGET))
+    passed = read_classified_captures(spark, data_dir).where(~F.col("is_alert"))
+    scored = forest.score(passed.fillna(0.0, SCAN_FEATURES))
+    leads = reports.strangest_flows(scored, "file_name", STRANGEST_PER_FILE)
+    return leads.select("flow_id", "file_name", "rank", "isolation_score", "attack_probability")

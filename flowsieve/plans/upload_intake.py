@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowsieve.functions.numbers import DECIMALS, VALUE_TYPES, value_type_rank
+from flowsieve.analysis.data_quality import infer_column_types
+from flowsieve.functions.numbers import rounded
 from flowsieve.functions.times import MINUTE, period_no
 from flowsieve.operators import uploads
 from flowsieve.operators.flows import HEADERS, SCAN_FEATURES, TRAINING_COLUMNS, training_flows
@@ -20,7 +21,10 @@ logger = logging.getLogger(__name__)
 
 
 def route_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each upload, whether it is flow data or a web log, and whether it can be scanned."""
+    """For each upload, whether it is flow data or a web log, and whether it can be scanned.
+
+    The outcome is 'ok', 'unreadable', 'no_rows' or 'infinite_feature'.
+    """
     routed = uploads.route(read_table(spark, data_dir, "uploads"))
     return routed.select("upload_id", "mode", "n_read", "n_usable", "outcome")
 
@@ -35,29 +39,7 @@ def decode_log_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, narrowest type and missing values of every column in the uploaded CSV files."""
-    files = uploads.open_csvs(read_table(spark, data_dir, "uploads"))
-    # One more record, empty and of full length, gives a row to columns that no record reaches.
-    blank_record = F.array_repeat(F.lit(""), F.array_size("header"))
-    records = files.select(
-        "upload_id",
-        "header",
-        F.array_size("records").alias("n_records"),
-        F.explode(F.array_append("records", blank_record)).alias("fields"),
-    )
-    cells = records.select("*", F.posexplode("fields").alias("position", "text")).select(
-        "upload_id",
-        "n_records",
-        (F.col("position") + 1).alias("column_no"),
-        F.col("header")[F.col("position")].alias("column_name"),
-        value_type_rank(F.col("text")).alias("type_rank"),
-    )
-    widest = F.coalesce(F.get(F.lit(list(VALUE_TYPES)), F.max("type_rank")), F.lit("string"))
-    return (
-        cells.groupBy("upload_id", "column_no", "column_name", "n_records")
-        .agg(widest.alias("column_type"), F.count("type_rank").alias("n_values"))
-        .withColumn("n_missing", F.col("n_records") - F.col("n_values"))
-        .drop("n_records")
-    )
+    return infer_column_types(uploads.open_csvs(read_table(spark, data_dir, "uploads")))
 
 
 def read_training_uploads(
@@ -78,9 +60,8 @@ def read_training_uploads(
         _, found = store_measured(refused, {"n_files": F.count("*")}, folder)
     if found["n_files"]:
         logger.warning("%d CSV files cannot be trained on; see %s", found["n_files"], folder)
-    return training_flows(uploads.flow_records(files.where(usable))).select(
-        "upload_id", F.col("row_no").cast("bigint"), *TRAINING_COLUMNS
-    )
+    records = training_flows(uploads.flow_records(files.where(usable)))
+    return records.select("upload_id", "row_no", *TRAINING_COLUMNS)
 
 
 def upload_flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,10 +73,11 @@ def upload_flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_web_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request of the uploaded logs, with its features as they are and as z-scores."""
     requests = uploads.upload_requests(read_table(spark, data_dir, "uploads"))
+    # One shuffle serves both windows. Neither holds more than one file, which was one value.
     counted = uploads.with_upload_ip_count(requests.repartition("upload_id"))
     same_file = Window.partitionBy("upload_id")
     scores = (
-        F.round(standardized_over(F.col(name), same_file), DECIMALS).alias(f"{name}_z")
+        rounded(standardized_over(F.col(name), same_file)).alias(f"{name}_z")
         for name in WEB_FEATURES
     )
     return counted.select("upload_id", "row_no", "ip", *WEB_FEATURES, *scores)

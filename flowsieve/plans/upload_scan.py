@@ -1,93 +1,25 @@
-"""Scanning many uploaded files at once, each against an outlier model of its own."""
-
-from dataclasses import dataclass
+"""Scanning every uploaded file on its own, and the findings and charts for each of them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flowsieve.functions.aggregates import commonest
-from flowsieve.functions.csv_text import join_fields
-from flowsieve.operators import reports, scans, uploads
+from flowsieve.analysis import reports
+from flowsieve.analysis.upload_scan import UploadScan, score_each_file, score_uploads
+from flowsieve.operators import uploads
 from flowsieve.sources import filesystem
-from flowsieve.sources.evidence_names import EVIDENCE_NAME, REPORT_TEXT
-from flowsieve.sources.packages import write_packages
-from flowsieve.sources.storage import new_folder, store
+from flowsieve.sources.storage import new_folder
 from flowsieve.sources.tables import read_table
 
 
-@dataclass(frozen=True)
-class UploadScan:
-    """A finished scan: how each file was routed, and the stored, scored rows of all files."""
-
-    files: DataFrame
-    rows: DataFrame
-
-    @classmethod
-    def run(cls, files: DataFrame, rows_dir: str | None = None) -> "UploadScan":
-        return cls(uploads.route(files), store(scans.score_uploads(files), rows_dir))
-
-    def verdicts(self) -> DataFrame:
-        """One row per file. One that could not be scanned is an 'error', never 'healthy'."""
-        suspect = F.when(F.col("mode") == uploads.WEB, F.col("ip")).alias("suspect")
-        findings = (
-            reports.select_anomalies(self.rows)
-            .groupBy("upload_id", suspect)
-            .count()
-            .groupBy("upload_id")
-            .agg(
-                F.sum("count").alias("n_found"),
-                commonest(F.col("suspect"), F.col("count")).alias("primary_suspect"),
-            )
-        )
-        scanned = F.col("outcome") == "ok"
-        n_anomalies = F.when(scanned, F.coalesce("n_found", F.lit(0)))
-        return self.files.join(findings, "upload_id", "left").select(
-            "upload_id",
-            "file_name",
-            "mode",
-            F.col("n_usable").alias("n_rows"),
-            (~scanned).alias("refused"),
-            n_anomalies.alias("n_anomalies"),
-            reports.verdict(scanned, n_anomalies).alias("verdict"),
-            "primary_suspect",
-        )
-
-    def export(self, folder: str) -> DataFrame:
-        """Write a package under `<folder>/<upload_id>` for each file with anomalies; list them."""
-        request = F.array(*(F.col(name).cast("string") for name in uploads.WEB_EVIDENCE_COLUMNS))
-        values = F.array_append(
-            F.coalesce("evidence", request), F.col("anomaly_score").cast("string")
-        )
-        # A package holds part of one file, and the whole of that file was a single value before.
-        listed = F.collect_list(F.struct("row_no", join_fields(values).alias("record")))
-        anomalies = (
-            reports.select_anomalies(self.rows)
-            .groupBy("upload_id")
-            .agg(F.sort_array(listed).alias("anomalies"))
-        )
-        header = F.array_append("evidence_header", "anomaly_score")
-        text = F.concat_ws("\n", join_fields(header), "anomalies.record", F.lit(""))
-        packages = store(
-            self.files.join(anomalies, "upload_id").select(
-                "upload_id",
-                F.format_string(EVIDENCE_NAME, "file_name").alias("evidence_name"),
-                header.alias("header"),
-                F.col("anomalies.row_no").alias("row_nos"),
-                F.format_string(REPORT_TEXT, "file_name", F.size("anomalies")).alias("report"),
-                text.alias("evidence_text"),
-            )
-        )
-        write_packages(packages, folder)
-        return packages.drop("evidence_text")
-
-
 def score_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every row of every upload, from a forest fitted to that file alone."""
-    return scans.score_uploads(read_table(spark, data_dir, "uploads"), columns=["mode"])
+    return score_uploads(read_table(spark, data_dir, "uploads"), columns=["mode"])
 
 
 def scan_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Route, parse and scan each upload, and give it a verdict. The scored rows are kept."""
+    """Route, parse and scan each upload, and give it a verdict. The scored rows are kept.
+
+    A file without usable rows, or with an infinite feature, is refused and stops no other.
+    """
     with filesystem.new_version(spark, output_dir or new_folder(spark, "scan")) as folder:
         scan = UploadScan.run(read_table(spark, data_dir, "uploads"), f"{folder}/scored_rows")
     return scan.verdicts().drop("file_name")
@@ -96,7 +28,23 @@ def scan_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def export_forensics_packages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the anomalous rows and a report for every upload in which the scan finds any."""
+    """Write the anomalous rows and a report for every upload in which the scan finds any.
+
+    Packages lie in folders named by `upload_id`, so equal or hostile file names do no harm.
+    """
     scan = UploadScan.run(read_table(spark, data_dir, "uploads"))
     with filesystem.new_version(spark, output_dir or new_folder(spark, "packages")) as folder:
         return scan.export(folder)
+
+
+def upload_attack_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anomalous requests of each uploaded log per minute, quiet minutes included."""
+    requests = uploads.upload_requests(read_table(spark, data_dir, "uploads"))
+    scored = score_each_file(uploads.with_upload_ip_count(requests), ["timestamp"])
+    return reports.anomaly_timeline(scored, by=["upload_id"])
+
+
+def upload_iat_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anomalous flows of each uploaded CSV in round-numbered bins of inter-arrival time."""
+    flows = uploads.upload_flows(read_table(spark, data_dir, "uploads"))
+    return reports.iat_histogram(score_each_file(flows, ["flow_iat_mean"]), by=["upload_id"])

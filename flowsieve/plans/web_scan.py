@@ -7,50 +7,36 @@ failed. Rare pairs stand out, so a quiet address can be flagged just as a floodi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.analysis import reports, scans
 from flowsieve.errors import EmptyInputError
-from flowsieve.functions.log_lines import REQUEST_FIELDS
 from flowsieve.functions.times import MINUTE, period_no, period_start
-from flowsieve.operators import reports, scans
 from flowsieve.operators.requests import WEB_FEATURES, parse_requests, with_ip_count
-from flowsieve.sources.evidence import write_evidence
-from flowsieve.sources.storage import new_folder, small_table, store, store_measured
+from flowsieve.plans.inputs import read_requests
+from flowsieve.sources.storage import new_folder, small_table, store
 from flowsieve.sources.tables import read_table
 
 TARGET = "access_log"
 
 
-def scan_log_lines(lines: DataFrame, output_dir: str, target: str) -> DataFrame:
-    """Score every request among some lines, and export the anomalous ones as evidence.
+def scan_web_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Scan the access log: every request with its verdict, and evidence in `output_dir`.
 
-    The result keeps the other columns of `lines`. Raises `EmptyInputError` without requests.
+    `file_jobs.scan_log_files` does the same for log text files.
     """
-    kept = [name for name in lines.columns if name != "line_text"]
-    # Parsing is the costly step, and both the counting and the scoring need its result.
-    requests, parsed = store_measured(parse_requests(lines), {"n_requests": F.count("*")})
-    if parsed["n_requests"] == 0:
-        raise EmptyInputError(f"No line of {target} is a request in Combined Log Format")
-    scored = scans.score_requests(requests, spread_by=[*kept, "timestamp"]).select(
-        *kept, *REQUEST_FIELDS, *WEB_FEATURES, "isolation_score", "anomaly_score"
-    )
-    write_evidence(reports.select_anomalies(scored), output_dir, target)
-    return scored
-
-
-def scan_web_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Scan the access log: every request with its verdict, and evidence in `output_dir`."""
-    lines = read_table(spark, data_dir, TARGET).select("line_id", "line_text")
-    return scan_log_lines(lines, output_dir or new_folder(spark, "evidence"), TARGET)
+    requests = parse_requests(read_table(spark, data_dir, TARGET).select("line_id", "line_text"))
+    return scans.scan_requests(requests, output_dir or new_folder(spark, "evidence"), TARGET)
 
 
 def web_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with the two features that the scan looks at."""
-    requests = store(_requests(spark, data_dir).select("line_id", "ip", "error_flag"))
+    requests = store(read_requests(spark, data_dir).select("line_id", "ip", "error_flag"))
     return with_ip_count(requests, ["line_id"]).select("line_id", "ip", *WEB_FEATURES)
 
 
 def web_threat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scan in one row: threats, verdict and primary suspect. A log without requests fails."""
-    summary = reports.web_threat_summary(scans.score_addresses(_requests(spark, data_dir)), TARGET)
+    addresses = scans.score_addresses(read_requests(spark, data_dir))
+    summary = reports.web_threat_summary(addresses, TARGET)
     report = summary.first()
     if report.n_requests == 0:
         raise EmptyInputError(f"No line of {TARGET} is a request in Combined Log Format")
@@ -59,34 +45,30 @@ def web_threat_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_attacking_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses behind the anomalous requests, those with the most first."""
-    return reports.rank_addresses(scans.score_addresses(_requests(spark, data_dir)))
+    return reports.rank_addresses(scans.score_addresses(read_requests(spark, data_dir)))
 
 
 def anomaly_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalous requests by HTTP status code."""
-    tally = _tally(_requests(spark, data_dir), "status")
+    tally = _tally(read_requests(spark, data_dir), "status")
     return reports.status_breakdown(scans.score_requests(tally, spread_by=["status"]))
 
 
 def attack_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalous requests per minute, quiet minutes included."""
     minute_no = period_no(F.col("timestamp"), MINUTE)
-    tally = _tally(_requests(spark, data_dir).withColumn("minute_no", minute_no), "minute_no")
+    tally = _tally(read_requests(spark, data_dir).withColumn("minute_no", minute_no), "minute_no")
     tally = tally.withColumn("timestamp", period_start(F.col("minute_no"), MINUTE))
     return reports.anomaly_timeline(scans.score_requests(tally, spread_by=["minute_no"]))
 
 
 def scan_web_log_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan each site with its own forest, so that busy sites don't set the norm for quiet ones."""
-    return scans.score_addresses_by(_requests(spark, data_dir), "site").select(
+    return scans.score_addresses_by(read_requests(spark, data_dir), "site").select(
         "site", "ip", "error_flag", "ip_count", "n_requests", "isolation_score", "anomaly_score"
     )
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_requests(read_table(spark, data_dir, TARGET))
-
-
 def _tally(requests: DataFrame, detail: str) -> DataFrame:
     """Count the requests as coarsely as a report allows, so that the log is parsed only once."""
     return store(requests.groupBy("ip", "error_flag", detail).agg(F.count("*").alias("n_requests")))

@@ -1,166 +1,56 @@
 """Signs of password guessing, scanning and floods in the access log, found without a model."""
 
-import math
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from flowsieve.functions.aggregates import commonest, estimate_distinct, total
-from flowsieve.functions.numbers import DECIMALS
-from flowsieve.functions.times import MINUTE, SECOND, period_no, period_start
-from flowsieve.operators.quantiles import for_sketching
-from flowsieve.operators.requests import is_denied, is_failed, parse_failed_requests, parse_requests
-from flowsieve.operators.timelines import with_trailing_sums
-from flowsieve.sources.tables import read_table
-
-BURST_SECONDS = 60
-BURST_LOAD = 10
-BASELINE_MINUTES = 60
-
-# Addresses are reported from 0.45% of all requests, which leaves the sketch room on both sides
-# to include all above 0.5% and none below 0.4%. Its error is under 0.025% at this capacity.
-HEAVY_SHARE = 0.0045
-HEAVY_CAPACITY = 10_000
-
-# HyperLogLog sketches with 2**14 registers have a standard error of 0.8%.
-SKETCH_BITS = 14
+from flowsieve.analysis import web_traffic
+from flowsieve.plans.inputs import read_failed_requests, read_requests
 
 
 def address_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each address by its error rate, repetition and breadth."""
-    requests = parse_requests(read_table(spark, data_dir, "access_log"))
-    # One pass counts each address's urls and its agents. Totals are then taken from the urls.
-    counts = requests.groupingSets([["ip", "url"], ["ip", "user_agent"]], "ip", "url", "user_agent")
-    counts = counts.agg(
-        F.count("*").alias("n"),
-        F.sum("error_flag").alias("n_failed"),
-        F.sum(F.col("size").cast("decimal(28,0)")).alias("size"),
-        F.min("timestamp").alias("first"),
-        F.max("timestamp").alias("last"),
-    )
-    n, is_url = F.col("n"), F.col("url").isNotNull()
-    n_requests, n_errors = total(n, is_url), total(F.col("n_failed"), is_url)
-    return counts.groupBy("ip").agg(
-        n_requests.alias("n_requests"),
-        n_errors.alias("n_errors"),
-        (n_errors / n_requests).alias("error_rate"),
-        F.count("url").alias("n_urls"),
-        F.count("user_agent").alias("n_agents"),
-        commonest(F.col("url"), n).alias("top_url"),
-        F.max(F.when(is_url, n)).alias("top_url_requests"),
-        F.sum(F.when(is_url, F.col("size"))).alias("total_size"),
-        F.min("first").alias("first_seen"),
-        F.max("last").alias("last_seen"),
-    )
+    """Profile each address by its error rate, repetition and breadth.
+
+    A password guesser fails often on one url. A scanner fails on many different ones.
+    """
+    return web_traffic.profile_addresses(read_requests(spark, data_dir))
 
 
 def daily_primary_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each site and day, the address with the most failed requests and the commonest error."""
-    day = ["site", "request_date"]
-    requests = parse_requests(read_table(spark, data_dir, "access_log")).select(
-        "site",
-        F.col("timestamp").cast("date").alias("request_date"),
-        F.when(is_failed(), F.col("ip")).alias("failed_ip"),
-        "status",
-        "error_flag",
-    )
-    counts = requests.groupingSets(
-        [[*day, "failed_ip"], [*day, "status"]], *day, "failed_ip", "status"
-    ).agg(F.count("*").alias("n"), F.sum("error_flag").alias("n_failed"))
-    n_failed, is_status = F.col("n_failed"), F.col("status").isNotNull()
-    return counts.groupBy(day).agg(
-        total(F.col("n"), is_status).alias("n_requests"),
-        total(n_failed, is_status).alias("n_errors"),
-        commonest(F.col("failed_ip"), n_failed).alias("primary_suspect"),
-        F.max(F.when(~is_status, n_failed)).alias("suspect_errors"),
-        commonest(F.col("status"), n_failed).alias("top_error_status"),
-    )
+    """For each site and day, the address with the most failed requests and the commonest error.
+
+    A day without failures keeps its row and names nobody. Untagged lines form a site of their own.
+    """
+    return web_traffic.name_daily_suspects(read_requests(spark, data_dir))
 
 
 def brute_force_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that were denied ten times or more within a minute, with their worst minute."""
-    seconds = (
-        parse_failed_requests(read_table(spark, data_dir, "access_log"))
-        .where(is_denied())
-        .groupBy("ip", period_no(F.col("timestamp"), SECOND).alias("second_no"))
-        .count()
-    )
-    loads = with_trailing_sums(
-        seconds, {"load": F.col("count")}, ["ip"], "second_no", oldest=BURST_SECONDS - 1
-    )
-    return (
-        loads.groupBy("ip")
-        .agg(
-            F.max("load").alias("peak_load"),
-            period_start(commonest(F.col("second_no"), F.col("load")), SECOND).alias("peak_at"),
-            F.sum("count").alias("n_denied"),
-        )
-        .where(F.col("peak_load") >= BURST_LOAD)
-    )
+    """The addresses that were denied ten times or more within a minute, with their worst minute.
+
+    Denied means status 401 or 403, on any site. The minute slides, so it need not start at :00.
+    """
+    return web_traffic.find_bursts(read_failed_requests(spark, data_dir))
 
 
 def site_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's requests per minute, in standard deviations from the hour before."""
-    minutes = (
-        parse_requests(read_table(spark, data_dir, "access_log"))
-        .groupBy("site", period_no(F.col("timestamp"), MINUTE).alias("minute_no"))
-        .agg(F.count("*").alias("n_requests"))
-    )
-    # Quiet minutes add nothing to a sum, so they need no rows. Whole numbers keep a variance of
-    # zero exactly zero.
-    count = F.col("n_requests").cast("decimal(15,0)")
-    sums = {"before": count, "squares": count * count}
-    history = with_trailing_sums(minutes, sums, ["site"], "minute_no", BASELINE_MINUTES, newest=1)
-    before, squares = (F.coalesce(name, F.lit(0)) for name in sums)
-    excess = (BASELINE_MINUTES * count - before).cast("double")
-    spread = F.sqrt(BASELINE_MINUTES * squares - before * before)
-    return history.select(
-        "site",
-        period_start(F.col("minute_no"), MINUTE).alias("minute_start"),
-        "n_requests",
-        (before.cast("double") / BASELINE_MINUTES).alias("baseline_mean"),
-        F.round(F.try_divide(excess, spread), DECIMALS).alias("spike_score"),
-    )
+    """Each site's requests per minute, in standard deviations from the hour before.
+
+    A high `spike_score` marks the minute in which a flood began.
+    """
+    return web_traffic.score_spikes(read_requests(spark, data_dir))
 
 
 def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each site's distinct addresses per day and to date, from one sketch per day."""
-    days = (
-        parse_requests(read_table(spark, data_dir, "access_log"))
-        .groupBy("site", F.col("timestamp").cast("date").alias("request_date"))
-        .agg(F.count("*").alias("n_requests"), F.hll_sketch_agg("ip", SKETCH_BITS).alias("sketch"))
-    )
-    to_date = Window.partitionBy("site").orderBy("request_date")
-    return days.select(
-        "site",
-        "request_date",
-        "n_requests",
-        estimate_distinct(F.col("sketch")).alias("addresses"),
-        estimate_distinct(F.hll_union_agg("sketch").over(to_date)).alias("addresses_to_date"),
-    )
+    """Estimate each site's distinct addresses per day and to date.
+
+    A jump in both tells a widely distributed attack from a flood by a few addresses.
+    """
+    return web_traffic.estimate_daily_addresses(read_requests(spark, data_dir))
 
 
 def heavy_hitter_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses with about 0.5% of all requests or more, from a sketch of fixed size."""
-    requests = for_sketching(parse_requests(read_table(spark, data_dir, "access_log")))
-    most = math.ceil(2 / HEAVY_SHARE)
-    sketch = F.call_function("approx_top_k", F.col("ip"), F.lit(most), F.lit(HEAVY_CAPACITY))
-    return (
-        requests.agg(sketch.alias("top"), F.count("*").alias("total_requests"))
-        .select(F.inline("top").alias("ip", "estimated_requests"), "total_requests")
-        .where(F.col("estimated_requests") >= HEAVY_SHARE * F.col("total_requests"))
-    )
+    return web_traffic.find_heavy_hitters(read_requests(spark, data_dir))
 
 
 def approx_scan_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different paths each address has tried in vain, the mark of a scanner."""
-    # The sketch ignores empty text, so it is given a hash of the path.
-    path = F.xxhash64(F.substring_index("url", "?", 1))
-    return (
-        parse_failed_requests(read_table(spark, data_dir, "access_log"))
-        .groupBy("ip")
-        .agg(
-            F.count("*").alias("n_errors"),
-            estimate_distinct(F.hll_sketch_agg(path, SKETCH_BITS)).alias("failed_paths"),
-        )
-    )
+    return web_traffic.estimate_scan_breadth(read_failed_requests(spark, data_dir))

@@ -2,14 +2,20 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.app.name": "flowsieve",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply only where neither the cluster nor the caller has chosen otherwise.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    # A sketch per site and day makes more than the 128 groups beyond which Spark starts sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # State per address or record outgrows the heap, so it is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,8 +25,9 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. `settings` win over those of spark-submit, which win over the defaults."""
-    submitted = dict(SparkConf().getAll())
-    return SparkSession.builder.config(
-        map={**DEFAULT_SETTINGS, **submitted, **(settings or {})}
-    ).getOrCreate()
+    """Start a session that suits these jobs, with any further Spark `settings`."""
+    spark = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

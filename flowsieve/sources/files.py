@@ -16,6 +16,11 @@ from flowsieve.functions import csv_text, log_lines
 from flowsieve.functions.names import column
 from flowsieve.functions.numbers import VALUE_TYPES, WHITE_SPACE, to_number, value_type_rank
 from flowsieve.operators.flows import HEADERS, TRAINING_COLUMNS
+from flowsieve.operators.lookup import Lookup
+from flowsieve.operators.ordering import with_running_total
+from flowsieve.operators.projection import compute_once
+from flowsieve.sources.storage import store
+from flowsieve.sources.tables import MAX_BATCH_BYTES
 
 # Sensors write a space before each name in the header.
 FEED_HEADER = tuple(f" {header}" for header in HEADERS.values())
@@ -33,7 +38,7 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     content = F.col("value").cast("binary")
     text = log_lines.decode(content, log_lines.encoding_of(content))
-    return spark.read.text(path).select(F.explode(F.array(text)).alias("line_text"))
+    return compute_once(spark.read.text(path), {"line_text": text}).drop("value")
 
 
 def read_flows_raw(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
@@ -43,17 +48,25 @@ def read_flows_raw(spark: SparkSession, path: str, required: Sequence[str] = ())
     first grouped by header, and by whether a quoted field spans lines: only those that have such
     a field are read whole, and all others are split over tasks.
     """
-    tables = []
-    for (header_line, spans_lines), files in sorted(_files_by_layout(spark, path).items()):
-        names = strip_headers(next(csv.reader([header_line])))
-        if missing := [name for name in required if name not in names]:
-            raise MissingColumnError(f"{files[0]} has no column {', '.join(missing)}")
-        reader = spark.read.schema(_text_schema(names)).options(**CSV_DIALECT)
-        patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
-        tables.append(reader.csv(patterns, multiLine=spans_lines))
-    if not tables:
-        raise EmptyInputError(f"{path} holds no CSV file with a header")
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return _union(_read_each_layout(spark, path, required))
+
+
+def read_flows_numbered(spark: SparkSession, path: str, name: str = "row_no") -> DataFrame:
+    """Like `read_flows_raw`, with each record's position from 0; files count in order of name.
+
+    Records are counted within each split of a file, and only the splits are put in order.
+    """
+    split = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
+    records = _union([table.withColumns(split) for table in _read_each_layout(spark, path)])
+    records = store(records.withColumn("_id", F.monotonically_increasing_id()))
+    splits = records.groupBy(*split).agg(F.count("*").alias("_n"), F.max("_id").alias("_last_id"))
+    ends = with_running_total(splits, "_end", F.col("_n"), list(split))
+    return (
+        Lookup.build(ends, list(split), "_n")
+        .attach(records, spread_by=["_id"])
+        .withColumn(name, F.col("_end") - 1 - (F.col("_last_id") - F.col("_id")))
+        .drop("_id", *ends.columns)
+    )
 
 
 def read_flows_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -78,17 +91,18 @@ def read_flow_stream(
     spark: SparkSession,
     folder: str,
     header: Sequence[str] = FEED_HEADER,
-    max_files_per_batch: int | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    multi_line: bool = False,
 ) -> DataFrame:
     """The CSV files that arrive in a folder, as text columns and `file_name`.
 
-    A file with another header stops the stream instead of being misread by position.
+    A file with another header stops the stream instead of being misread by position. Large files
+    are split over tasks, unless `multi_line` says that a quoted field may span lines.
     """
-    reader = spark.readStream.schema(_text_schema(header)).options(**CSV_DIALECT)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = spark.readStream.schema(_text_schema(header))
+    reader = reader.options(**CSV_DIALECT, maxBytesPerTrigger=max_batch_bytes)
     names = [_COLUMN_NAMES.get(name, name) for name in strip_headers(header)]
-    return reader.csv(folder, multiLine=True, enforceSchema=False).select(
+    return reader.csv(folder, multiLine=multi_line, enforceSchema=False).select(
         "_metadata.file_name", *(column(raw).alias(name) for raw, name in zip(header, names))
     )
 
@@ -121,6 +135,26 @@ def strip_headers(names: Sequence[str]) -> list[str]:
     return list(unique.values())
 
 
+def _read_each_layout(
+    spark: SparkSession, path: str, required: Sequence[str] = ()
+) -> list[DataFrame]:
+    tables = []
+    for (header_line, spans_lines), files in sorted(_files_by_layout(spark, path).items()):
+        names = strip_headers(next(csv.reader([header_line])))
+        if missing := [name for name in required if name not in names]:
+            raise MissingColumnError(f"{files[0]} has no column {', '.join(missing)}")
+        reader = spark.read.schema(_text_schema(names)).options(**CSV_DIALECT)
+        patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
+        tables.append(reader.csv(patterns, multiLine=spans_lines))
+    if not tables:
+        raise EmptyInputError(f"{path} holds no CSV file with a header")
+    return tables
+
+
+def _union(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 def _files_by_layout(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
     """One entry per file comes back, as in the listing that Spark itself holds."""
     lines = spark.read.text(path).select(

@@ -1,6 +1,10 @@
-"""Markers, listings and renames on any file system that Spark can reach. Nothing is deleted."""
+"""Markers, listings, renames and versioned output on any file system that Spark can reach.
+
+Output is never overwritten or deleted. The only thing ever removed is a `ScratchFolder`.
+"""
 
 import json
+import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
@@ -9,11 +13,32 @@ from pyspark.sql import SparkSession
 _FINISHED = "_FINISHED"
 
 
+class ScratchFolder:
+    """A folder that is made here under a fresh name, and removed when the application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder; 0 if there is no folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def to_uri(spark: SparkSession, path: str) -> str:
     """The path with its file system spelled out, so that it means the same on every machine."""
     system, location = _locate(spark, path)
@@ -70,6 +95,7 @@ def finished_versions(spark: SparkSession, folder: str) -> Iterator[str]:
 
 
 def current_version(spark: SparkSession, folder: str) -> str | None:
+    """The subfolder that holds the output in force, or None if no run has finished."""
     return next(finished_versions(spark, folder), None)
 
 

@@ -12,19 +12,22 @@ import pyarrow.fs
 from pyspark.sql import DataFrame
 
 from flowsieve.sources import evidence_names, filesystem
+from flowsieve.sources.storage import store
 
 
-def write_packages(packages: DataFrame, folder: str) -> None:
+def write_packages(packages: DataFrame, folder: str) -> DataFrame:
     """Write `<upload_id>/<evidence_name>` and the report beside it for each row.
 
     The rows have `upload_id`, `evidence_name`, and the contents `evidence_text` and `report`.
+    They are returned without the evidence text.
     """
     uri = filesystem.to_uri(packages.sparkSession, folder).replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = pyarrow.fs.FileSystem.from_uri(uri)
         for batch in batches:
-            for upload_id, evidence_name, evidence, report in zip(*batch.to_pydict().values()):
+            contents = batch.select(["upload_id", "evidence_name", "evidence_text", "report"])
+            for upload_id, evidence_name, evidence, report in zip(*contents.to_pydict().values()):
                 system.create_dir(f"{root}/{upload_id}")
                 files = {
                     evidence_names.safe_file_name(evidence_name): evidence,
@@ -33,7 +36,6 @@ def write_packages(packages: DataFrame, folder: str) -> None:
                 for name, text in files.items():
                     with system.open_output_stream(f"{root}/{upload_id}/{name}") as file:
                         file.write(text.encode())
-            yield batch.select(["upload_id"])
+            yield batch.drop_columns(["evidence_text"])
 
-    contents = packages.select("upload_id", "evidence_name", "evidence_text", "report")
-    contents.mapInArrow(write, "upload_id bigint").write.format("noop").mode("append").save()
+    return store(packages.mapInArrow(write, packages.drop("evidence_text").schema))

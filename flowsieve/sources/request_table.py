@@ -1,55 +1,57 @@
 """A stored table of requests with one row per log line, into which loads are merged.
 
 A load only appends: the requests whose key is new, and those that beat the stored copy. Each of
-the latter names the row that it replaces. Nothing old is rewritten, so a load costs what it
-brings, and one that is repeated, late or broken off half-way can simply be run again.
+the latter names the row that it replaces. Of the stored rows only the keys are read and nothing is
+rewritten, so a load that is repeated, late or broken off half-way can simply be run again.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.log_lines import REQUEST_FIELDS, REQUEST_SCHEMA
+from flowsieve.operators.lookup import Lookup
 from flowsieve.sources import filesystem
 from flowsieve.sources.storage import small_table
 
 KEY = ["file_name", "line_no"]
 
+# Up to this size, comparing a load with all stored keys is quicker than narrowing them first.
+COMPARED_WHOLE_BYTES = 1024**3
+
+_RECEIPT = ["received_at", "line_id"]
 _SCHEMA = (
-    "file_name string, line_no bigint, line_id bigint, received_at timestamp_ntz, "
+    "file_name string, line_no bigint, received_at timestamp_ntz, line_id bigint, "
     f"{REQUEST_SCHEMA}, replaces bigint"
 )
 
 
 @dataclass(frozen=True)
 class RequestTable:
+    """The table in a folder. Loads must run one after another."""
+
     spark: SparkSession
     folder: str
 
-    def merge(self, requests: DataFrame, files: DataFrame | None = None) -> None:
+    def merge(self, requests: DataFrame) -> None:
         """Merge requests in. Of those with one key, the last received wins, then the greatest id.
 
-        `files` may list the load's `file_name` values, to compare with only those stored files.
+        New and stored rows meet in one aggregate, which thins out the copies of a much repeated
+        line before the shuffle.
         """
-        stored = self._all_versions().select(*KEY, "line_id", "received_at")
-        if files is not None:
-            stored = stored.join(files.select("file_name").distinct(), "file_name", "left_semi")
-        # Stored rows compete with the new ones, and win against a second load of themselves.
-        candidates = (
-            requests.select(*stored.columns, *REQUEST_FIELDS)
-            .withColumn("is_stored", F.lit(False))
-            .unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+        new = requests.select(*KEY, F.struct(*_RECEIPT, *REQUEST_FIELDS).alias("new"))
+        stored = self._rivals_of(requests).select(*KEY, F.struct(*_RECEIPT).alias("stored"))
+        latest = (
+            new.unionByName(stored, allowMissingColumns=True)
+            .groupBy(KEY)
+            .agg(F.max("new").alias("new"), F.max("stored").alias("stored"))
+            .where(F.col("new").isNotNull())
+            .select(*KEY, "new.*", "stored")
         )
-        newest_first = [F.desc("received_at"), F.desc("line_id"), F.desc("is_stored")]
-        # A top-1 filter is applied before the shuffle too, so a much repeated line stays cheap.
-        per_side = Window.partitionBy(*KEY, "is_stored").orderBy(*newest_first)
-        finalists = candidates.withColumn("place", F.row_number().over(per_side)).where("place = 1")
-        per_key = Window.partitionBy(*KEY).orderBy(*newest_first)
-        winners = finalists.withColumns(
-            {"place": F.row_number().over(per_key), "replaces": F.lead("line_id").over(per_key)}
-        ).where((F.col("place") == 1) & ~F.col("is_stored"))
-        winners.drop("place", "is_stored").write.mode("append").parquet(self.folder)
+        changes = latest.where(F.col("stored").isNull() | (F.struct(*_RECEIPT) > F.col("stored")))
+        changes = changes.withColumn("replaces", F.col("stored.line_id")).drop("stored")
+        changes.write.mode("append").parquet(self.folder)
 
     def read(self) -> DataFrame:
         """The current row of each key."""
@@ -58,6 +60,20 @@ class RequestTable:
         current = versions.join(replaced, "line_id", "left_anti")
         return current.select(*KEY, "line_id", *REQUEST_FIELDS)
 
+    def _rivals_of(self, requests: DataFrame) -> DataFrame:
+        """The stored rows that may share a key with the requests."""
+        stored = self._all_versions()
+        if filesystem.size_of(self.spark, self.folder) <= COMPARED_WHOLE_BYTES:
+            return stored
+        ranges = requests.groupBy("file_name").agg(
+            F.count("*").alias("n"), F.min("line_no").alias("first"), F.max("line_no").alias("last")
+        )
+        files = Lookup.build(ranges, ["file_name"], "n")
+        if not files.fits_broadcast:
+            return stored
+        in_range = F.col("line_no").between(F.col("first"), F.col("last"))
+        return files.attach(stored, spread_by=["line_no"]).where(in_range)
+
     def _all_versions(self) -> DataFrame:
         if not filesystem.exists(self.spark, self.folder):
             return small_table(self.spark, [], _SCHEMA)

@@ -2,20 +2,30 @@
 
 A result that is needed twice, or whose lineage must be cut, is written as Parquet under
 `spark.checkpoint.dir`. It then survives the loss of any executor, later steps read only the
-columns they need, and Spark plans joins with its true size.
+columns they need, and Spark plans joins with its true size. Such tables are removed when the
+application exits, or earlier if they were made inside `temporary_tables`.
 """
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flowsieve.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+logger = logging.getLogger(__name__)
+
+_open_block: ContextVar[ExitStack | None] = ContextVar("temporary_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines can reach. Only a local session may leave it unset."""
@@ -30,15 +40,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/flowsieve/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, for output that was given no place. It is kept."""
+    folder = f"{shared_folder(spark)}/flowsieve/{purpose}-{uuid.uuid4().hex}"
+    logger.info("Output goes to %s", folder)
+    return folder
+
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for something that only this application needs."""
+    scratch = filesystem.ScratchFolder(spark, f"{shared_folder(spark)}/flowsieve")
+    if (block := _open_block.get()) is not None:
+        block.callback(scratch.remove)
+    return f"{scratch.path}/content"
 
-def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends, as a stream must for each batch."""
+    with ExitStack() as block:
+        block.callback(_open_block.reset, _open_block.set(block))
+        yield
+
+
+def store(
+    rows: DataFrame, folder: str | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute the rows now, write them to a new folder, and return the written table."""
     spark = rows.sparkSession
-    folder = folder or new_folder(spark, "table")
-    rows.write.parquet(folder)
+    folder = folder or scratch_path(spark)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -13,9 +13,14 @@ from flowsieve.models.isolation_forest import Forest, is_anomaly
 from flowsieve.operators import flows
 from flowsieve.operators.projection import compute_once
 from flowsieve.sources.tables import SCHEMAS
-from flowsieve.streaming.runner import DEFAULT_INTERVAL, cached, run_checkpointed
+from flowsieve.streaming.runner import DEFAULT_INTERVAL, run_checkpointed
 from flowsieve.streaming.sinks import BatchFolder, CountTable, CsvBatchFolder, KeyedTable
 
+_RECORD = "record_id bigint, file_name string, written_at timestamp_ntz"
+_SCORED_RECORD = ", ".join(
+    [_RECORD, *(f"{name} double" for name in (*flows.SCAN_FEATURES, "isolation_score"))]
+)
+
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives. Needs update mode.
@@ -42,11 +47,8 @@ def start_scoring(
 ) -> StreamingQuery:
     """Score every record that has the five features, labelled or not."""
     scores = flow_scores(feed.sparkSession, output_dir)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        scores.append(model.classify(flows.scorable_flows(batch)), batch_id)
-
-    return run_checkpointed(feed, write, output_dir, interval)
+    scored = model.classify(flows.scorable_flows(feed)).select(scores.schema.names)
+    return run_checkpointed(scored, scores.append, output_dir, interval)
 
 
 def accepted_flows(spark: SparkSession, output_dir: str) -> BatchFolder:
@@ -75,16 +77,15 @@ def start_triage(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            rejected.append(batch.where(F.col("bad_columns") != ""), batch_id)
-            accepted.append(batch.where(F.col("bad_columns") == ""), batch_id)
+        # Checking a batch twice is several times quicker than caching it.
+        rejected.append(batch.where(F.col("bad_columns") != ""), batch_id)
+        accepted.append(batch.where(F.col("bad_columns") == ""), batch_id)
 
     return run_checkpointed(checked, write, output_dir, interval)
 
 
 def unique_alerts(spark: SparkSession, output_dir: str) -> BatchFolder:
-    identity = "record_id bigint, file_name string, written_at timestamp_ntz"
-    return BatchFolder(spark, f"{output_dir}/alerts", f"{identity}, {flows.FEATURES_SCHEMA}")
+    return BatchFolder(spark, f"{output_dir}/alerts", f"{_RECORD}, {flows.FEATURES_SCHEMA}")
 
 
 def start_unique_alerts(
@@ -148,14 +149,11 @@ def start_live_confusion(
 
 
 def outlier_scores(spark: SparkSession, output_dir: str) -> BatchFolder:
-    schema = "record_id bigint, isolation_score double, anomaly_score int"
-    return BatchFolder(spark, f"{output_dir}/scores", schema)
+    return BatchFolder(spark, f"{output_dir}/scores", f"{_SCORED_RECORD}, anomaly_score int")
 
 
 def outlier_alerts(spark: SparkSession, output_dir: str) -> CsvBatchFolder:
-    measures = ", ".join(f"{name} double" for name in (*flows.SCAN_FEATURES, "isolation_score"))
-    schema = f"record_id bigint, file_name string, written_at timestamp_ntz, {measures}"
-    return CsvBatchFolder(spark, f"{output_dir}/alerts", schema)
+    return CsvBatchFolder(spark, f"{output_dir}/alerts", _SCORED_RECORD)
 
 
 def start_outlier_watch(
@@ -166,10 +164,8 @@ def start_outlier_watch(
     alerts = outlier_alerts(feed.sparkSession, output_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            scores.append(batch, batch_id)
-            alerts.append(batch.where(is_anomaly()), batch_id)
+        scores.append(batch, batch_id)
+        alerts.append(scores.read_with_batch_id([batch_id]).where(is_anomaly()), batch_id)
 
     scored = forest.score(flows.zero_fill_features(feed).where(flows.all_finite()))
-    kept = scored.select(*alerts.schema.names, "anomaly_score")
-    return run_checkpointed(kept, write, output_dir, interval)
+    return run_checkpointed(scored.select(scores.schema.names), write, output_dir, interval)

@@ -3,16 +3,15 @@
 import json
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowsieve.functions.aggregates import total
 from flowsieve.models.classifier import Classifier
 from flowsieve.operators import flows, uploads
 from flowsieve.sources import filesystem
-from flowsieve.sources.storage import small_table
-from flowsieve.streaming.runner import DEFAULT_INTERVAL, cached, run_checkpointed
+from flowsieve.sources.storage import small_table, store_measured
+from flowsieve.streaming.runner import DEFAULT_INTERVAL, run_checkpointed
 from flowsieve.streaming.sinks import BatchFolder, CsvBatchFolder
 
 ALERT_SCHEMA = f"{flows.FEATURES_SCHEMA}, prediction double"
@@ -37,6 +36,8 @@ class FlowMonitor:
     """
 
     files_schema = f"file_name string, {_COUNTS_SCHEMA}"
+    # What the outputs need of a scored row, besides the columns of an alert.
+    kept_columns = ("file_name", "is_scored", "is_alert")
 
     def __init__(
         self,
@@ -55,9 +56,12 @@ class FlowMonitor:
 
     def start(self, feed: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Start monitoring, or resume after the last finished batch of an earlier run."""
-        return run_checkpointed(feed, self._process_batch, self.output_dir, interval)
+        kept = dict.fromkeys([*self.alerts.schema.names, *self.kept_columns])
+        scored = self.score(feed).select(*kept)
+        return run_checkpointed(scored, self._process_batch, self.output_dir, interval)
 
     def batch_status(self) -> DataFrame:
+        """For each finished batch, its alerts and whether there were any."""
         folder = f"{self.output_dir}/status"
         if not filesystem.exists(self.spark, folder):
             return small_table(self.spark, [], STATUS_SCHEMA)
@@ -76,10 +80,10 @@ class FlowMonitor:
             )
         )
 
-    def score(self, batch: DataFrame) -> DataFrame:
-        """Classify a batch, keeping all its rows and marking them `is_scored` and `is_alert`."""
+    def score(self, feed: DataFrame) -> DataFrame:
+        """Classify the feed, keeping all its rows and marking them `is_scored` and `is_alert`."""
         is_scored = flows.is_scorable() if self.score_unlabelled else flows.is_complete_record()
-        return self.model.classify(flows.cast_features(batch)).withColumns(
+        return self.model.classify(flows.cast_features(feed)).withColumns(
             {"is_scored": is_scored, "is_alert": is_scored & F.col("is_alert")}
         )
 
@@ -93,26 +97,24 @@ class FlowMonitor:
             F.count_if("is_alert").alias("n_alerts"),
         )
 
-    def record_status(self, scored: DataFrame, batch_id: int) -> None:
-        observation = Observation()
-        counts = self.count_files(scored).observe(observation, total(F.col("n_alerts")).alias("n"))
-        self.files.append(counts, batch_id)
-        n_alerts = observation.get["n"]
+    def record_status(self, batch_id: int, n_alerts: int) -> None:
         status = {"batch_id": batch_id, "n_alerts": n_alerts, "threat_detected": n_alerts > 0}
         for path in (f"status/batch-{batch_id}.json", f"alerts/{DONE_MARKER}"):
             filesystem.write_text(self.spark, f"{self.output_dir}/{path}", json.dumps(status))
         logger.info("Batch %d finished with %d alerts", batch_id, n_alerts)
 
     def _process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        scored = self.score(batch)
-        with cached(scored):
-            self.write_rows(scored, batch_id)
-            self.record_status(scored, batch_id)
+        scored, found = store_measured(batch, {"n_alerts": F.count_if("is_alert")})
+        self.write_rows(scored, batch_id)
+        self.files.append(self.count_files(scored), batch_id)
+        self.record_status(batch_id, found["n_alerts"])
 
 
 class RecordingMonitor(FlowMonitor):
     """A monitor that also keeps its verdict on every scored record, in `verdicts`."""
 
+    kept_columns = (*FlowMonitor.kept_columns, "record_id", "label_name", "predicted_label")
+
     @property
     def verdicts(self) -> BatchFolder:
         schema = "record_id bigint, label_name string, predicted_label string, is_alert boolean"
@@ -131,17 +133,18 @@ class UploadMonitor(FlowMonitor):
     """
 
     files_schema = f"upload_id bigint, file_name string, outcome string, {_COUNTS_SCHEMA}"
+    kept_columns = (*FlowMonitor.kept_columns, "upload_id", "outcome", "row_no", "file_bytes")
 
     @property
     def quarantine(self) -> BatchFolder:
         schema = "upload_id bigint, file_name string, outcome string, file_bytes binary"
         return BatchFolder(self.spark, f"{self.output_dir}/quarantine", schema)
 
-    def score(self, batch: DataFrame) -> DataFrame:
+    def score(self, feed: DataFrame) -> DataFrame:
         """One row per record of an accepted file, and one for each file that gives none."""
         accepted = F.col("header") == F.lit(list(flows.HEADERS.values()))
         refusal = F.when(F.col("readable"), "wrong_header").otherwise("unreadable")
-        files = uploads.open_csvs(batch).withColumns(
+        files = uploads.open_csvs(feed).withColumns(
             {
                 "outcome": F.when(accepted, "scored").otherwise(refusal),
                 "records": F.when(accepted, F.col("records")),

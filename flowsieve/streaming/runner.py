@@ -1,11 +1,12 @@
 """Starting streaming queries so that they resume where they stopped."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from flowsieve.sources.storage import temporary_tables
+
 DEFAULT_INTERVAL = "15 seconds"
 
 # In place of an interval: work off all input that is there now, and then stop.
@@ -23,22 +24,18 @@ def run_checkpointed(
 
     After a stop, the unfinished batch runs again with the same number and rows, and finished
     ones do not. A sink that writes each batch number once thus has every row exactly once.
+    Intermediate tables that the sink stores are removed after each batch.
     """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables():
+            sink(batch, batch_id)
+
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{output_dir}/progress")
         .trigger(**trigger)
-        .foreachBatch(sink)
+        .foreachBatch(process)
         .start()
     )
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[None]:
-    """Keep a batch while several outputs are written from it."""
-    batch.persist()
-    try:
-        yield
-    finally:
-        batch.unpersist()

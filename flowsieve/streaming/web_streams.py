@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flowsieve.analysis import scans
 from flowsieve.functions.aggregates import total
 from flowsieve.functions.log_lines import NOT_FOUND_STATUS, REQUEST_SCHEMA
 from flowsieve.functions.times import MINUTE, epoch_micros, period_no, period_start
 from flowsieve.models.isolation_forest import NODE_SCHEMA, Forest, is_anomaly
-from flowsieve.operators import requests, scans
+from flowsieve.operators import requests
 from flowsieve.operators.lookup import Lookup
 from flowsieve.operators.timelines import with_session_start
-from flowsieve.streaming.runner import DEFAULT_INTERVAL, cached, run_checkpointed
+from flowsieve.sources.storage import store
+from flowsieve.streaming.runner import DEFAULT_INTERVAL, run_checkpointed
 from flowsieve.streaming.sinks import BatchFolder, CountTable, KeyedTable
 
 ON_TIME = 10 * MINUTE
@@ -74,19 +76,21 @@ def start_error_timeline(
     untimely = untimely_requests(lines.sparkSession, output_dir)
     delay = epoch_micros(F.col("received_at")) - epoch_micros(F.col("timestamp"))
     judged = requests.parse_requests(lines).select(
-        *untimely.schema.names, "error_flag", (F.abs(delay) <= ON_TIME).alias("on_time")
+        period_no(F.col("timestamp"), MINUTE).alias("minute_no"),
+        "error_flag",
+        F.when(F.abs(delay) > ON_TIME, F.struct(*untimely.schema.names)).alias("untimely"),
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            untimely.append(batch.where(~F.col("on_time")), batch_id)
-            minutes = (
-                batch.where("on_time")
-                .groupBy(period_no(F.col("timestamp"), MINUTE).alias("minute_no"))
-                .agg(F.count("*").alias("n_requests"), F.sum("error_flag").alias("n_errors"))
-                .withColumn("minute_start", period_start(F.col("minute_no"), MINUTE))
-            )
-            timeline.update(minutes, batch_id)
+        # One aggregate serves both outputs: it keeps untimely requests whole and counts the rest.
+        counted = store(
+            batch.groupBy("minute_no", "untimely")
+            .agg(F.count("*").alias("n_requests"), F.sum("error_flag").alias("n_errors"))
+            .withColumn("minute_start", period_start(F.col("minute_no"), MINUTE))
+        )
+        on_time = F.col("untimely").isNull()
+        untimely.append(counted.where(~on_time).select("untimely.*"), batch_id)
+        timeline.update(counted.where(on_time), batch_id)
 
     return run_checkpointed(judged, write, output_dir, interval)
 
@@ -159,13 +163,13 @@ class WebAnomalyWatch:
         return run_checkpointed(parsed, self._process_batch, self.output_dir, interval)
 
     def _process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.counts.update(requests.count_addresses(batch), batch_id)
-            forest = self._forest_for(batch_id)
-            so_far = self.counts.read(batch_id, keys=batch.select("ip").distinct())
-            addresses = Lookup.build(so_far, ["ip"], "ip_count")
-            scored = scans.attach_web_scores(batch, addresses, forest, ["line_id"])
-            self.anomalies.append(scored.where(is_anomaly()), batch_id)
+        batch = store(batch)
+        self.counts.update(requests.count_addresses(batch), batch_id)
+        forest = self._forest_for(batch_id)
+        so_far = self.counts.read(batch_id, keys=batch.select("ip").distinct())
+        addresses = Lookup.build(so_far, ["ip"], "ip_count")
+        scored = scans.attach_web_scores(batch, addresses, forest, ["line_id"])
+        self.anomalies.append(scored.where(is_anomaly()), batch_id)
 
     def _forest_for(self, batch_id: int) -> Forest:
         n_seen = self.counts.versions(batch_id).agg(total(F.col("ip_count"))).first()[0]

@@ -1,22 +1,44 @@
 import os
+from concurrent.futures import ThreadPoolExecutor, wait
 from functools import cache
 
 import pytest
 
 from flowsieve.catalog import table_jobs
+from flowsieve.operators import lookup
 from flowsieve.session import build_session
 from tests import made_up
+from tests.comparing import rows_of
+
+
+class JobRunner:
+    """Runs a job on a folder of tables once, and gives its rows as dicts."""
+
+    def __init__(self, spark, jobs):
+        pool = ThreadPoolExecutor(6)
+        self._start = cache(
+            lambda job, folder: pool.submit(lambda: rows_of(jobs[job](spark, folder)))
+        )
+
+    def __call__(self, job, folder):
+        return self._start(job, folder).result()
+
+    def prepare(self, jobs, folder):
+        """Run jobs side by side, since on small tables each leaves most cores idle."""
+        wait([self._start(job, folder) for job in jobs])
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
         {
-            "spark.master": "local[8]",
+            # A task may fail once, as it would on a cluster that loses an executor.
+            "spark.master": "local[8,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.ui.retainedExecutions": "20",
+            "spark.sql.ui.explainMode": "simple",
             # No result may depend on the session's zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
         }
@@ -50,6 +72,41 @@ def data_dir(request):
 
 @pytest.fixture(scope="session")
 def run(spark):
-    """Run a job on a folder of tables, once per test session, and give its rows as dicts."""
-    jobs = table_jobs()
-    return cache(lambda job, folder: jobs[job](spark, folder).toArrow().to_pylist())
+    return JobRunner(spark, table_jobs())
+
+
+@pytest.fixture
+def selected_jobs(request):
+    """The `job` of every selected case of the current test."""
+    cases = (item for item in request.session.items if item.function is request.function)
+    return sorted({case.callspec.params["job"] for case in cases})
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def like_a_cluster(configure, monkeypatch):
+    """Keep small data in many partitions and batches, and broadcast nothing by its size."""
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(lookup, "MIN_SLICE_ROWS", 50)
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "20",
+        }
+    )

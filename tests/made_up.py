@@ -52,9 +52,9 @@ ODD_NUMBERS = [
     *("inf", "-Infinity", " +INF ", "1e999"),
 ]
 ODD_NOTES = [
-    *(None, "", " ", " padded ", "a,b", '"', '""', 'say "hi"', '",', "back\\", '\\"', "\\N", "null"),
+    *(None, "", " ", " padded ", "a,b", '"', '""', 'say "hi"', '",', "back\\", '\\"', "\\N"),
     *("two\nlines", "cr\ronly", "both\r\nends", "\n", "\r", "#hash", "nul\0byte", "süd → 記録"),
-    *("\ufeffmark", '"\n"', "long" * 5000),
+    *("null", "\ufeffmark", '"\n"', "long" * 5000),
 ]
 ODD_TIMES = [
     *("9/Mar/2024:3:5:6 -0700", "10/MAR/2024:08:00:00 +05:45", "10/mar/2024:02:30:00 Z"),

@@ -23,12 +23,15 @@ def test_job_refuses_empty_input(run, empty_dir, job):
 
 
 @pytest.mark.parametrize("job", sorted(table_jobs().keys() - REFUSING))
-def test_job_copes_with_empty_input(run, empty_dir, job):
+def test_job_copes_with_empty_input(run, selected_jobs, empty_dir, job):
+    run.prepare(selected_jobs, empty_dir)
     expected = stated_rows(job, empty_dir) if job in sql.stated_jobs() else []
     rows = run(job, empty_dir)
     if job == "calibrate_alert_probability":
         assert_same_rows(rows, [(model_id, 0, 0, None, None) for model_id in (4, 5, 9)])
     elif job == "refresh_model_leaves":
         assert {(row["n_rows"], row["new_value"] - row["old_value"]) for row in rows} == {(0, 0)}
+    elif job == "monitor_batch_status":
+        assert_same_rows(rows, [(batch_id, 0, False) for batch_id in range(3)])
     else:
         assert_same_rows(rows, expected)

@@ -41,13 +41,30 @@ def test_columns_are_matched_by_name_across_files(spark, tmp_path):
     columns = ["a", "`b.c`", "a_2", "d"]
     assert_same_rows(
         rows_of(files.read_flows_raw(spark, folder).select(columns)),
-        [("1", "two\nlines", "3", None), (" 4.5 ", 'say "hi"', None, "7"), ("NaN", "x", None, None)],
+        [
+            ("1", "two\nlines", "3", None),
+            (" 4.5 ", 'say "hi"', None, "7"),
+            ("NaN", "x", None, None),
+        ],
     )
     typed = files.read_flows_inferred(spark, folder).select(columns)
     assert [kind for _, kind in typed.dtypes] == ["double", "string", "bigint", "bigint"]
     assert_same_rows(rows_of(typed.select("a", "d")), [(1.0, None), (4.5, 7), (None, None)])
 
 
+def test_records_are_numbered_across_splits_and_files(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"})
+    contents = {
+        "a.csv": csv_bytes(map(flow, range(700)), ("flow_id", "label_name")),
+        "b.csv": csv_bytes([flow(700, sensor_note="two\nlines")], ("sensor_note", "flow_id")),
+        "c.csv": csv_bytes([], ("flow_id",)),
+        "d.csv": csv_bytes(map(flow, range(701, 900)), ("flow_id", "label_name")),
+    }
+    numbered = files.read_flows_numbered(spark, _folder(tmp_path, contents))
+    expected = [(str(no), no) for no in range(900)]
+    assert_same_rows(rows_of(numbered.select("flow_id", "row_no")), expected)
+
+
 def test_log_file_is_scanned_in_either_encoding(spark, tmp_path):
     content = GUESSING.encode() + b"\r\njunk\n" + GUESSING.encode("latin-1")
     path = _folder(tmp_path / "in", {"site.log": content}) + "/site.log"
@@ -129,6 +146,27 @@ def test_command_line_scans_each_file_of_a_folder(spark, tmp_path, capsys):
     assert "Brute Force or Scanning" in capsys.readouterr().out
 
 
+@pytest.mark.usefixtures("spark")
+def test_command_line_writes_the_charts_of_either_scan(tmp_path):
+    flows = [flow(no) for no in range(300)] + [flow(300, fwd_packets="9e5", flow_iat_mean="37")]
+    inbox = _folder(tmp_path / "in", {"a.log": GUESSING.encode(), "b.csv": csv_bytes(flows)})
+    charts, output = tmp_path / "charts", tmp_path / "out"
+    options = ["--output", str(output), "--charts", str(charts), "--fill-ip"]
+    for name in ("a.log", "b.csv"):
+        assert cli.main(["scan", f"{inbox}/{name}", *options]) == 0
+    expected = {
+        "attacking_ips": [("10.6.6.6", "1", "1", "1", "1")],
+        "status_codes": [("401", "1", "1", "1.0")],
+        "timeline": [("2024-03-10T01:55:00.000", "1", "61")],
+        "packet_profile": [("3.0", "9.0", "300", "0"), ("900000.0", "9.0", "1", "1")],
+        "iat_histogram": [("0", "35.0", "40.0", "1")],
+    }
+    for name, rows in expected.items():
+        assert_same_rows(_csv_rows(next(charts.glob(f"*/{name}"))), rows)
+    (anomaly,) = _csv_rows(next(output.glob("*/anomalies_b.csv.csv")))
+    assert anomaly["ip"] == "192.168.1.45"
+
+
 @pytest.mark.usefixtures("spark")
 def test_command_line_lists_and_runs_jobs(odd_dir, capsys):
     assert cli.main(["jobs"]) == cli.main(["run", "index_labels", odd_dir]) == 0

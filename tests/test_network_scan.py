@@ -7,9 +7,9 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from flowsieve.analysis import scans
 from flowsieve.models import isolation_forest
 from flowsieve.models.isolation_forest import Forest, ForestSettings, grow_forest
-from flowsieve.operators import scans
 from flowsieve.operators.flows import SCAN_FEATURES, zero_fill_features
 from flowsieve.plans.network_scan import scan_network_flows
 from flowsieve.sources.tables import read_table
@@ -104,7 +104,7 @@ def test_extreme_values_are_scored_and_infinite_ones_reported(spark, tmp_path, c
     texts = ["1.7e308", "-1.7e308", "5e-324", "0", "1", "1.0000000000000002", "inf"]
     captures = [made_up.flow(no, bwd_packets=text) for no, text in enumerate(texts)]
     folder = made_up.write_tables(tmp_path, flow_captures=captures)
-    scores = {r["flow_id"]: r["isolation_score"] for r in rows_of(scan_network_flows(spark, folder))}
+    scores = dict(scan_network_flows(spark, folder).select("flow_id", "isolation_score").collect())
     assert scores.pop(6) is None and all(0 < score < 1 for score in scores.values())
     assert min(scores[0], scores[1]) > max(scores[no] for no in (2, 3, 4, 5))
     assert "1 flows are not scored, as bwd_packets is infinite" in caplog.text
@@ -177,8 +177,8 @@ def test_labels_are_compared_with_a_scan_that_never_saw_them(run, odd_dir, tmp_p
     scanned = run("scan_network_flows", made_up.write_tables(tmp_path, flow_captures=labelled))
     scored = [row | {"label": labels[row["flow_id"]]} for row in scanned if row["anomaly_score"]]
     expected = [
-        (label, len(rows), len(_anomalies(rows)), statistics.mean(r["isolation_score"] for r in rows))
-        for label, rows in group_by(scored, "label").items()
+        (label, len(own), len(_anomalies(own)), statistics.mean(r["isolation_score"] for r in own))
+        for label, own in group_by(scored, "label").items()
     ]
     assert_same_rows(run("forest_vs_labels", odd_dir), expected)
 
@@ -190,7 +190,7 @@ def test_leads_are_the_strangest_flows_that_the_classifier_passes(run, data_dir)
     chances = {row["flow_id"]: row["attack_probability"] for row in run("classify_flows", data_dir)}
     expected = []
     for name, rows in group_by(table_rows(data_dir, "flow_captures"), "file_name").items():
-        passed = [row["flow_id"] for row in rows if row["flow_id"] in scores and not model.flags(row)]
+        passed = [r["flow_id"] for r in rows if r["flow_id"] in scores and not model.flags(r)]
         for rank, no in enumerate(sorted(passed, key=lambda no: (-scores[no], no))[:20], start=1):
             expected.append((no, name, rank, scores[no], chances.get(no)))
     assert_same_rows(run("outliers_missed_by_classifier", data_dir), expected)

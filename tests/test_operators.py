@@ -9,7 +9,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from flowsieve.operators import lookup, timelines
+from flowsieve.operators import timelines
 from flowsieve.operators.components import connected_components
 from flowsieve.operators.flows import fill_missing_ip
 from flowsieve.operators.histogram import round_histogram
@@ -18,34 +18,13 @@ from flowsieve.operators.ordering import with_running_total
 from flowsieve.operators.quantiles import exact_quantiles
 from flowsieve.operators.requests import parse_requests
 from flowsieve.operators.scaling import standardize
+from flowsieve.plans.log_intake import merge_request_table
+from flowsieve.sources import request_table
 from flowsieve.sources.request_table import RequestTable
-from flowsieve.sources.storage import shared_folder, small_table, store
+from flowsieve.sources.storage import small_table
 from flowsieve.sources.tables import read_table
 from tests import brute_force, made_up
-from tests.comparing import assert_same_rows, rows_of, stated_rows
-
-
-@pytest.fixture
-def like_a_cluster(spark, monkeypatch):
-    """Keep small data in many partitions and batches, and broadcast nothing by its size."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "20",
-    }
-    before = {name: spark.conf.get(name) for name in settings}
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(lookup, "MIN_SLICE_ROWS", 50)
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
-def test_intermediate_tables_lie_in_the_shared_folder(spark):
-    assert all(shared_folder(spark) in file for file in store(spark.range(3)).inputFiles())
+from tests.comparing import assert_same_rows, rows_of, stated_rows, table_rows
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -106,6 +85,25 @@ def test_trailing_sums_reach_across_blocks(spark, monkeypatch):
     assert_same_rows(rows_of(summed.select("at", "sum").fillna(0)), expected)
 
 
+def test_quiet_minutes_are_filled_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(timelines, "PERIODS_PER_BLOCK", 8)
+    draw = random.Random(5)
+    counts = {
+        (key, minute): (draw.choice([0, 0, 2]), draw.randrange(1, 9))
+        for key in range(40)
+        for minute in draw.sample(range(-30, 30), key % 12)
+    }
+    expected = []
+    for key in range(40):
+        active = [minute for (own, minute), (n, _) in counts.items() if own == key and n]
+        for minute in range(min(active), max(active) + 1) if active else ():
+            start = datetime(1970, 1, 1) + timedelta(minutes=minute)
+            expected.append((key, start, *counts.get((key, minute), (0, 0))))
+    rows = [(*place, *values) for place, values in counts.items()]
+    table = small_table(spark, rows, "key int, minute_no long, n long, other long")
+    assert_same_rows(rows_of(timelines.fill_minutes(table, "n", by=["key"])), expected)
+
+
 def test_a_clock_that_is_decades_off_only_lengthens_the_timeline(spark):
     minutes = [(-9, 0), (-5, 1), (28_000_000, 2)]
     filled = timelines.fill_minutes(small_table(spark, minutes, "minute_no long, n long"), "n")
@@ -162,7 +160,11 @@ def test_parser_knows_the_calendar_and_survives_damaged_lines(spark):
     assert_same_rows(rows_of(parsed.select("no", "ip", "timestamp", "url", "status")), expected)
 
 
-def test_request_loads_can_be_repeated_in_any_order(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("compared_whole", [2**30, 0])
+def test_request_loads_can_be_repeated_in_any_order(
+    spark, odd_dir, tmp_path, monkeypatch, compared_whole
+):
+    monkeypatch.setattr(request_table, "COMPARED_WHOLE_BYTES", compared_whole)
     table = RequestTable(spark, str(tmp_path / "requests"))
     requests = parse_requests(read_table(spark, odd_dir, "access_log"))
     loads = [requests.where(F.col("line_id") % 3 == no) for no in range(3)]
@@ -173,3 +175,13 @@ def test_request_loads_can_be_repeated_in_any_order(spark, odd_dir, tmp_path):
     table.merge(requests)
     assert spark.read.parquet(table.folder).count() == n_written
     assert_same_rows(rows_of(table.read()), stated_rows("merge_request_table", odd_dir))
+
+
+def test_days_can_be_loaded_one_run_at_a_time(spark, odd_dir, tmp_path):
+    lines = table_rows(odd_dir, "access_log")
+    *earlier, last = sorted({row["received_at"].date() for row in lines})
+    loaded = rows_of(merge_request_table(spark, odd_dir, str(tmp_path), [last]))
+    of_last_day = {row["line_id"] for row in lines if row["received_at"].date() == last}
+    assert loaded and {row["line_id"] for row in loaded} <= of_last_day
+    loaded = rows_of(merge_request_table(spark, odd_dir, str(tmp_path), earlier))
+    assert_same_rows(loaded, stated_rows("merge_request_table", odd_dir))

@@ -76,6 +76,14 @@ def test_file_status_counts_every_delivery(run, data_dir):
     assert_same_rows(run("monitor_file_status", data_dir), expected)
 
 
+def test_batch_status_accounts_for_every_alert(run, data_dir):
+    batches = run("monitor_batch_status", data_dir)
+    assert sorted(row["batch_id"] for row in batches) == [0, 1, 2]
+    assert all(row["threat_detected"] == (row["n_alerts"] > 0) for row in batches)
+    n_alerts = len(stated_rows("monitor_flow_alerts", data_dir))
+    assert sum(row["n_alerts"] for row in batches) == n_alerts
+
+
 def test_monitor_records_each_batch_once_and_after_its_alerts(spark, tmp_path, monkeypatch):
     folder = made_up.write_tables(tmp_path, 1, flow_feed=[made_up.flow(0)])
     monitor = FlowMonitor(spark, load_classifier(spark, folder), str(tmp_path / "out"))
@@ -104,7 +112,10 @@ def test_monitor_records_each_batch_once_and_after_its_alerts(spark, tmp_path, m
 
 @pytest.mark.parametrize(
     ("kind", "expected"),
-    [(sinks.KeyedTable, {0: 4, 1: 5, 2: 3, None: 1}), (sinks.CountTable, {0: 5, 1: 7, 2: 3, None: 5})],
+    [
+        (sinks.KeyedTable, {0: 4, 1: 5, 2: 3, None: 1}),
+        (sinks.CountTable, {0: 5, 1: 7, 2: 3, None: 5}),
+    ],
 )
 def test_snapshots_bound_what_a_reader_merges(spark, tmp_path, monkeypatch, kind, expected):
     monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 3)
@@ -126,7 +137,8 @@ def test_live_web_scan_flags_what_a_scan_of_the_log_so_far_would(run, sample_dir
     finding = itemgetter("line_id", "ip_count", "isolation_score")
     for batch_id, day in enumerate(group_by(lines, "received_at").values()):
         so_far += day
-        scan = run("scan_web_log", made_up.write_tables(tmp_path / f"{batch_id}", access_log=so_far))
+        received = made_up.write_tables(tmp_path / f"{batch_id}", access_log=so_far)
+        scan = run("scan_web_log", received)
         new = {row["line_id"] for row in day}
         expected = [finding(r) for r in scan if r["anomaly_score"] == -1 and r["line_id"] in new]
         assert expected
@@ -135,7 +147,8 @@ def test_live_web_scan_flags_what_a_scan_of_the_log_so_far_would(run, sample_dir
 
 def test_live_web_scan_refits_only_after_growth(spark, tmp_path, monkeypatch):
     def visits(count, status=200):
-        return made_up.log_rows(made_up.log_line(f"c{no % 20}", status=status) for no in range(count))
+        lines = (made_up.log_line(f"c{no % 20}", status=status) for no in range(count))
+        return made_up.log_rows(lines)
 
     folder = made_up.write_tables(tmp_path, 1, access_log=visits(200) + visits(2, 404))
     watch = WebAnomalyWatch(spark, str(tmp_path / "out"))

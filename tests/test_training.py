@@ -8,11 +8,13 @@ from datetime import timedelta
 from functools import cache
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.sql import functions as F
 
+from flowsieve import cli
+from flowsieve.models import validation
 from flowsieve.models.training import fit_classifier
 from flowsieve.operators.flows import FEATURES, all_finite, training_flows
 from flowsieve.plans import model_training, monitoring
@@ -98,6 +100,27 @@ def test_boosting_on_cells_equals_a_pipeline_on_all_rows(spark, tmp_path):
     assert model.classify(unseen).first().predicted_label in LABELS
 
 
+def test_imported_pipeline_scores_as_it_did_in_mllib(spark, odd_dir, tmp_path):
+    usable = F.col("label_name").isin(*LABELS) & all_finite(FEATURES)
+    few_lengths = F.expr("double(array(8, 0)[int(label_name = 'DDoS' AND flow_id % 3 > 0)])")
+    rows = read_training_flows(spark, odd_dir).where(usable)
+    rows = rows.withColumn("bwd_pkt_len_mean", F.when(rows.flow_id % 7 > 0, few_lengths))
+    rows = rows.fillna(-5.0)
+    pipeline = _plain_pipeline(maxIter=3, maxDepth=4)
+    pipeline.getStages()[1].setInputCols(["bwd_pkt_len_mean", "bwd_packets"])
+    plain = pipeline.fit(rows)
+    plain.save(str(tmp_path / "pipeline"))
+    assert cli.main(["import-model", str(tmp_path / "pipeline"), "--model", str(tmp_path)]) == 0
+    model = load_classifier(spark, str(tmp_path))
+    assert model.labels == LABELS and model.category_maps == {"bwd_pkt_len_mean": (0, -5, 8)}
+    assert any(node.left_categories for node in model.trees[0].nodes.values())
+    both = plain.transform(rows).select("rawPrediction", model.margin())
+    assert all(raw[1] == pytest.approx(margin, abs=1e-8) for raw, margin in both.collect())
+
+    PipelineModel(plain.stages[:2]).save(str(tmp_path / "no_trees"))
+    assert cli.main(["import-model", str(tmp_path / "no_trees"), "--model", str(tmp_path)]) == 1
+
+
 @pytest.mark.parametrize("labels", [["DDoS"], ["b", "a"], ["BENIGN", "BENIGN", "DDoS"]])
 def test_rows_that_no_split_can_separate(spark, tmp_path, labels):
     flows = [made_up.flow(no, label_name=label) for no, label in enumerate(labels)]
@@ -118,6 +141,25 @@ def test_cross_validation_holds_out_whole_files(run, sample_dir):
     assert statistics.fmean(r["label_name"] == r["predicted_label"] for r in predictions) > 0.92
 
 
+def test_validation_copes_with_odd_rows(spark, odd_dir):
+    expected = _folds(odd_dir)
+    sizes = len(expected[0] + expected[1]), len(expected[2])
+    folds = validation.Folds(read_training_flows(spark, odd_dir))
+
+    predictions = rows_of(validation.cross_validate(folds))
+    assert Counter(row["fold"] for row in predictions) == {k: len(v) for k, v in expected.items()}
+    assert statistics.fmean(r["label_name"] == r["predicted_label"] for r in predictions) > 0.9
+
+    trials, best = validation.tune(folds, depths=(1, 2), round_counts=(1, 2))
+    (chosen,) = [trial for trial in trials if trial.is_best]
+    assert len(trials) == 4 and (chosen.n_fit, chosen.n_test) == sizes
+    assert chosen.accuracy == max(trial.accuracy for trial in trials) > 0.9
+    assert len(best.trees) == chosen.rounds
+
+    rounds, _ = validation.boost_until_stalled(folds, max_rounds=2)
+    assert [(r.n_fit, r.n_test, r.is_last) for r in rounds] == [(*sizes, False), (*sizes, True)]
+
+
 def test_validation_needs_both_labels(run, tmp_path):
     flows = [made_up.flow(no, no == 2, file_name=f"{no % 3}.csv") for no in range(9)]
     folder = made_up.write_tables(tmp_path, labelled_flows=flows)
@@ -175,10 +217,10 @@ def test_daily_models_know_only_earlier_days(spark, tmp_path):
     assert saved == [day.date().isoformat() for day in days[1:]]
 
 
-def test_monitor_uses_the_model_that_was_just_saved(spark, sample_dir, tmp_path):
-    verdicts = rows_of(monitoring.train_then_monitor(spark, sample_dir, str(tmp_path)))
+def test_monitor_uses_the_model_that_was_just_saved(spark, data_dir, tmp_path):
+    verdicts = rows_of(monitoring.train_then_monitor(spark, data_dir, str(tmp_path)))
     (model,) = brute_force.saved_models(tmp_path / "model")
-    scored = filter(brute_force.is_complete, table_rows(sample_dir, "flow_feed"))
+    scored = filter(brute_force.is_complete, table_rows(data_dir, "flow_feed"))
     expected = [
         (no, len(rows), rows[0]["label_name"], model.label(features(rows[0])), model.flags(rows[0]))
         for no, rows in group_by(scored, "record_id").items()
@@ -186,4 +228,4 @@ def test_monitor_uses_the_model_that_was_just_saved(spark, sample_dir, tmp_path)
     assert_same_rows(verdicts, expected)
     known = [row for row in verdicts if row["label_name"] in LABELS]
     accuracy = statistics.fmean(row["label_name"] == row["predicted_label"] for row in known)
-    assert accuracy > max(0.85, _plain_accuracies(spark, sample_dir)["flow_feed"] - 0.01)
+    assert accuracy > max(0.85, _plain_accuracies(spark, data_dir)["flow_feed"] - 0.01)

@@ -4,13 +4,14 @@ import csv
 import re
 import statistics
 from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 
 from flowsieve.operators.flows import HEADERS, SCAN_FEATURES, TRAINING_COLUMNS
 from flowsieve.plans.upload_intake import read_training_uploads
 from flowsieve.plans.upload_scan import export_forensics_packages
 from flowsieve.sources.filesystem import current_version
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.brute_force import group_by, uploads
 from tests.comparing import assert_same_rows, rows_of
 
@@ -134,6 +135,34 @@ def test_verdicts_follow_the_scored_rows(run, data_dir):
     assert_same_rows(run("scan_uploads", data_dir), expected)
 
 
+def test_each_log_gets_a_timeline_of_its_anomalies(run, tmp_path):
+    def visit(minute, ip="10.0.0.9", status=200):
+        return made_up.log_line(ip, made_up.START + timedelta(minutes=minute, seconds=59), status)
+
+    usual = [visit(minute) for minute in (-5, 0, 2, 9)] * 20
+    guesses = [visit(minute, "10.6.6.6", 401) for minute in (3, 0, 0)]
+    logs = [[*usual, "junk", *guesses], usual, [], [*usual, guesses[0]]]
+    files = made_up.upload_rows(("a.log", "\n".join(lines).encode()) for lines in logs)
+    counts = [(0, 0, 2, 22), (0, 1, 0, 0), (0, 2, 0, 20), (0, 3, 1, 1), (3, 3, 1, 1)]
+    assert_same_rows(
+        run("upload_attack_timelines", made_up.write_tables(tmp_path, uploads=files)),
+        [(no, made_up.START + timedelta(minutes=minute), *n) for no, minute, *n in counts],
+    )
+
+
+def test_each_flow_file_gets_a_histogram_of_its_anomalies(run, data_dir):
+    anomalous = _anomalous_row_nos(run, data_dir)
+    histograms = group_by(run("upload_iat_histograms", data_dir), "upload_id")
+    for upload in filter(lambda upload: upload.is_csv, uploads(data_dir)):
+        gaps = [upload.points[no][2] for no in anomalous.get(upload.id, [])]
+        bins = histograms.pop(upload.id, [])
+        end = max((row["bin_end"] for row in bins), default=None)
+        assert sum(row["count"] for row in bins) == len(gaps)
+        for *_, low, high, count in map(dict.values, bins):
+            assert count == sum(low <= gap < high or gap == high == end for gap in gaps)
+    assert not histograms
+
+
 def test_packages_hold_the_anomalous_rows(spark, run, data_dir, tmp_path):
     packages = rows_of(export_forensics_packages(spark, data_dir, str(tmp_path / "out é")))
     folder = Path(current_version(spark, str(tmp_path / "out é")))

@@ -71,12 +71,23 @@ def test_reports_agree_with_the_scan(run, data_dir):
     assert_same_rows(run("anomaly_status_breakdown", data_dir), statuses)
 
 
-def test_timeline_covers_every_minute_between_anomalies(run, sample_dir):
-    scanned = run("scan_web_log", sample_dir)
+@pytest.fixture(scope="module")
+def odd_year_dir(odd_dir, tmp_path_factory):
+    """The odd log without the clocks that are centuries off, so that its minutes can be listed."""
+    parsed = ((r, brute_force.request(r["line_text"])) for r in table_rows(odd_dir, "access_log"))
+    lines = [row for row, fields in parsed if not fields or fields["timestamp"].year == 2024]
+    return made_up.write_tables(tmp_path_factory.mktemp("year"), access_log=lines)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_year_dir"])
+def test_timeline_covers_every_minute_between_anomalies(run, request, tables):
+    folder = request.getfixturevalue(tables)
+    scanned = run("scan_web_log", folder)
     requests = Counter(row["timestamp"].replace(second=0) for row in scanned)
     anomalies = Counter(row["timestamp"].replace(second=0) for row in _anomalies(scanned))
     expected = [(at, anomalies[at], requests[at]) for at in brute_force.every_minute(anomalies)]
-    assert_same_rows(run("attack_timeline", sample_dir), expected)
+    assert expected
+    assert_same_rows(run("attack_timeline", folder), expected)
 
 
 def test_sites_are_scanned_separately(run, odd_dir, tmp_path):
