@@ -11,12 +11,13 @@ from flowsieve.errors import EmptyInputError
 from flowsieve.functions.log_lines import REQUEST_FIELDS
 from flowsieve.functions.numbers import rounded
 from flowsieve.models import isolation_forest
-from flowsieve.models.isolation_forest import DEFAULT_FOREST, Forest, ForestSettings
+from flowsieve.models.isolation_forest import DEFAULT_FOREST, Forest, ForestSettings, is_anomaly
 from flowsieve.operators.flows import SCAN_FEATURES, all_finite
 from flowsieve.operators.lookup import Lookup
 from flowsieve.operators.requests import WEB_FEATURES, count_addresses, split_by_outcome
+from flowsieve.sources import filesystem
 from flowsieve.sources.evidence import write_evidence
-from flowsieve.sources.storage import store
+from flowsieve.sources.storage import store, store_measured
 
 logger = logging.getLogger(__name__)
 
@@ -51,20 +52,26 @@ def scan_flows(
 ) -> DataFrame:
     """Score zero-filled flows, and export the anomalous ones with all their columns as evidence.
 
-    Features with infinite values are logged by name. Raises `EmptyInputError` without flows.
+    Flows with an infinite feature get no score. They are listed under `<output_dir>/unscored`,
+    with the names of those features. Raises `EmptyInputError` without flows.
     """
-    is_finite = all_finite(features)
-    infinite = (F.count_if(~all_finite([name])) for name in features)
-    n_flows, n_finite, *counts = flows.agg(F.count("*"), F.count_if(is_finite), *infinite).first()
-    if n_flows == 0:
+    infinite = F.array(*(F.when(~all_finite([name]), name) for name in features))
+    has_no_score = ~all_finite(features)
+    scored = score_flows(flows, features, row_id, settings)
+    notable, counts = store_measured(
+        scored.where(is_anomaly() | has_no_score),
+        {name: F.count_if(~all_finite([name])) for name in features},
+    )
+    if any(counts.values()):
+        unscored = notable.where(has_no_score).drop("isolation_score", "anomaly_score")
+        with filesystem.new_version(flows.sparkSession, f"{output_dir}/unscored") as folder:
+            unscored.withColumn("infinite_columns", F.array_compact(infinite)).write.parquet(folder)
+    elif flows.isEmpty():
         raise EmptyInputError(f"{target} holds no flow")
-    for name, count in zip(features, counts):
+    for name, count in counts.items():
         if count:
             logger.warning("%s: %d flows are not scored, as %s is infinite", target, count, name)
-    finite = flows.where(is_finite)
-    nodes = isolation_forest.grow_forest(finite, features, row_id, n_finite, settings)
-    scored = Forest.from_nodes(nodes, features).score(flows)
-    write_evidence(store(select_anomalies(scored)), output_dir, target)
+    write_evidence(select_anomalies(notable), output_dir, target)
     return scored
 
 
@@ -127,7 +134,7 @@ def grow_flow_forest(
 ) -> DataFrame:
     """The nodes of the forest over zero-filled flows, leaving out those with an infinite value."""
     finite = flows.where(all_finite(features))
-    return isolation_forest.grow_forest(finite, features, row_id, settings=settings)
+    return isolation_forest.grow_forest(finite, features, row_id, settings)
 
 
 def score_flows(

@@ -48,9 +48,9 @@ def join_fields(values: Column) -> Column:
     return F.array_join(F.transform(values, _quote), ",", "")
 
 
-def field_named(name: str, header: Column, fields: Column) -> Column:
-    """The field under the first header of that name; null if the header or record lacks it."""
-    return F.get(fields, F.array_position(header, name).cast("int") - 1)
+def position_of(name: str, header: Column) -> Column:
+    """Where a name first stands in a header, from 0; null if it is not there."""
+    return F.nullif(F.array_position(header, name).cast("int") - 1, F.lit(-1))
 
 
 def _unquote(field: Column) -> Column:

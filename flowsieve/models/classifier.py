@@ -1,11 +1,9 @@
 """The attack classifier: boosted trees over the five flow features, scored as SQL expressions.
 
-Each tree becomes a nested `if`. The trees stand in an array under a higher-order function, which
-Spark evaluates without compiling it. That is on purpose: as generated code, hundreds of branches
-make one method too large for the JVM to optimise, and scoring takes longer.
+Each tree becomes a nested `if`, so scoring needs no Python, no join and no shuffle.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
@@ -13,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.numbers import rounded, sql_double
-from flowsieve.operators.flows import ATTACK_LABEL, FEATURES, is_scorable
+from flowsieve.operators.flows import ATTACK_LABEL, FEATURES
 from flowsieve.operators.projection import compute_once
 
 
@@ -105,7 +103,7 @@ class Classifier:
 
         A flow that lacks a feature gets nulls, and is no alert. Streams work as well as tables.
         """
-        scored = compute_once(flows, {"margin": F.when(is_scorable(), self.margin())})
+        scored = compute_once(flows, {"margin": self.margin()})
         return scored.withColumns(self.verdict_at(F.col("margin")))
 
     def explain(self, flows: DataFrame) -> DataFrame:
@@ -132,13 +130,12 @@ class Classifier:
         }
 
     def margin(self) -> Column:
-        """The sum of the trees' weighted leaf values."""
-        outputs = self._each_tree(Tree.output_sql)
-        return rounded(F.aggregate(outputs, F.lit(0.0), lambda total, x: total + x))
+        """The sum of the trees' weighted leaf values; null for a flow that lacks a feature."""
+        return rounded(_if_scorable(_sum_sql(self._each_tree(Tree.output_sql))))
 
     def leaves(self) -> Column:
         """The node number of the leaf reached in each tree."""
-        return F.transform(self._each_tree(lambda _, node_no: str(node_no)), lambda leaf: leaf)
+        return _if_scorable(_array_sql(self._each_tree(lambda _, node_no: str(node_no))))
 
     def outputs_at(self, leaves: Column) -> Column:
         """What each tree adds to the margin, given the leaves of this model or a longer one."""
@@ -146,7 +143,7 @@ class Classifier:
             f"map({', '.join(f'{no}, {tree.output_sql(no)}' for no in tree.leaf_nos())})"
             for tree in self.trees
         )
-        outputs = F.expr(f"array({', '.join(tables)})").cast("array<map<int, double>>")
+        outputs = F.expr(_array_sql(tables)).cast("array<map<int, double>>")
         return F.transform(outputs, lambda output, position: output[leaves[position]])
 
     def sign_of(self, label: Column) -> Column:
@@ -169,16 +166,16 @@ class Classifier:
             totals = [0.0] * len(FEATURES)
             for feature_no, change in tree.credits(node_no):
                 totals[feature_no] += change
-            return f"array({', '.join(map(sql_double, totals))})"
+            return _array_sql(map(sql_double, totals))
 
         return F.aggregate(
-            self._each_tree(credits_sql),
+            F.expr(_array_sql(self._each_tree(credits_sql))),
             F.array_repeat(F.lit(0.0), len(FEATURES)),
             lambda totals, credits: F.zip_with(totals, credits, lambda a, b: a + b),
         )
 
-    def _each_tree(self, at_leaf: Callable[[Tree, int], str]) -> Column:
-        return F.expr(f"array({', '.join(tree.to_sql(at_leaf) for tree in self.trees)})")
+    def _each_tree(self, at_leaf: Callable[[Tree, int], str]) -> list[str]:
+        return [tree.to_sql(at_leaf) for tree in self.trees]
 
 
 def predicted_class(margin: Column) -> Column:
@@ -191,8 +188,8 @@ def classify_with_each(flows: DataFrame, models: Sequence[Classifier]) -> DataFr
     Besides the verdict there are `model_id` and `attack_margin`, which is the margin with its
     sign set so that positive means towards an attack.
     """
-    scored = compute_once(flows, {"margins": F.array(*(model.margin() for model in models))})
-    verdicts = (_verdict(model, F.col("margins")[no]) for no, model in enumerate(models))
+    scored = compute_once(flows, {f"_margin_{no}": m.margin() for no, m in enumerate(models)})
+    verdicts = (_verdict(model, F.col(f"_margin_{no}")) for no, model in enumerate(models))
     return scored.select(*flows.columns, F.inline(F.array(*verdicts)))
 
 
@@ -214,6 +211,26 @@ def classify_as_of(flows: DataFrame, models: Sequence[Classifier], time: Column)
     return scored.select(*flows.columns, F.inline(F.array(verdict)))
 
 
+def _if_scorable(trees_sql: str) -> Column:
+    """The value of some trees, for flows that have all five features.
+
+    Whole-stage code generation would put hundreds of branches into one method, which is too
+    large for the JVM to optimise. `forall` keeps the enclosing step out of it, and Spark then
+    compiles the trees into many small methods, which run several times as fast.
+    """
+    return F.expr(f"if(forall({_array_sql(FEATURES)}, x -> x IS NOT NULL), {trees_sql}, NULL)")
+
+
+def _array_sql(elements: Iterable[str]) -> str:
+    return f"array({', '.join(elements)})"
+
+
+def _sum_sql(terms: Sequence[str]) -> str:
+    """A sum in halves, so that the expression stays shallow however many trees there are."""
+    half = len(terms) // 2
+    return f"({_sum_sql(terms[:half])} + {_sum_sql(terms[half:])})" if half else terms[0]
+
+
 def _verdict(model: Classifier, margin: Column) -> Column:
     return F.struct(
         F.lit(model.model_id).cast("bigint").alias("model_id"),

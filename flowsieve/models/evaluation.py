@@ -15,6 +15,7 @@ from flowsieve.functions.numbers import DECIMALS, rounded, softplus
 from flowsieve.models.classifier import Classifier, classify_with_each
 from flowsieve.operators.flows import is_attack
 from flowsieve.operators.ordering import with_running_total
+from flowsieve.operators.projection import compute_once
 from flowsieve.sources.storage import small_table, store
 
 
@@ -74,19 +75,17 @@ def sweep_thresholds(classified: DataFrame) -> DataFrame:
 
 def compare_alerts(feed: DataFrame, current: Classifier, others: Sequence[Classifier]) -> DataFrame:
     """For each other model and `feed_date`, the records that both, one or neither alert on."""
-    alerting = F.array_compact(
-        F.array(*(F.when(m.alerts_at(m.margin()), m.model_id) for m in (*others, current)))
-    )
+    verdicts = F.array(*(model.alerts_at(model.margin()) for model in (*others, current)))
     # Copies are dropped after scoring, so that only ids and verdicts are shuffled.
-    records = feed.select("record_id", "feed_date", alerting.alias("alerting")).distinct()
+    records = compute_once(feed, {"alerts": verdicts}).select("record_id", "feed_date", "alerts")
     other_ids = F.lit([model.model_id for model in others]).cast("array<bigint>")
-    count = F.col("count")
-    now = F.array_contains("alerting", current.model_id)
-    before = F.array_contains("alerting", F.col("model_id"))
+    count, alerts = F.col("count"), F.col("alerts")
+    now, before = alerts[len(others)], alerts[F.col("model_no")]
     return (
-        records.groupBy("feed_date", "alerting")
+        records.distinct()
+        .groupBy("feed_date", "alerts")
         .count()
-        .withColumn("model_id", F.explode(other_ids))
+        .select("*", F.posexplode(other_ids).alias("model_no", "model_id"))
         .groupBy("model_id", "feed_date")
         .agg(
             total(count, now & before).alias("n_both"),
@@ -105,12 +104,13 @@ def loss_by_round(
         F.struct(
             F.lit(position).alias("model_no"),
             model.sign_of(F.col("label_name")).alias("sign"),
-            model.leaves().alias("leaves"),
+            F.col(f"_leaves_{position}").alias("leaves"),
         )
         for position, model in enumerate(models)
     )
     cells = (
-        flows.select(*by, F.inline(F.array(*paths)))
+        compute_once(flows, {f"_leaves_{no}": model.leaves() for no, model in enumerate(models)})
+        .select(*by, F.inline(F.array(*paths)))
         .where(F.col("sign").isNotNull())
         .groupBy(*by, "model_no", "sign", "leaves")
         .count()

@@ -20,7 +20,7 @@ from flowsieve.functions.numbers import rounded, uniform_hash
 from flowsieve.models import isolation_trees
 from flowsieve.models.isolation_trees import Nodes
 from flowsieve.operators.lookup import Lookup
-from flowsieve.operators.partitioning import spread
+from flowsieve.operators.partitioning import map_whole_groups
 from flowsieve.sources.storage import store_measured
 
 OUTLIER = -1
@@ -115,19 +115,17 @@ def grow_forest(
     rows: DataFrame,
     features: Sequence[str],
     row_id: str | None,
-    n_rows: int | None = None,
     settings: ForestSettings = DEFAULT_FOREST,
 ) -> DataFrame:
     """Grow one forest over rows with finite features, and return its table of nodes.
 
     The root of a tree is node 1. Values up to the threshold go from node k to 2k, others to
     2k + 1. Without a unique `row_id` to draw by, equal rows are counted first, at the cost of
-    a shuffle. Giving `n_rows` saves a pass over the rows.
+    a shuffle.
     """
     if row_id is None:
-        return grow_forest_on_tally(rows, features, F.lit(1), n_rows, settings)
-    n_rows = rows.count() if n_rows is None else n_rows
-    copies = _copies_in_pool([row_id], F.lit(1), F.lit(n_rows), settings)
+        return grow_forest_on_tally(rows, features, F.lit(1), settings=settings)
+    copies = _copies_in_pool([row_id], F.lit(1), F.lit(rows.count()), settings)
     return _grow_trees(rows, features, copies, settings)
 
 
@@ -193,19 +191,20 @@ def score_groups(
     )
     n_trees, sample_size, seed = settings.n_trees, settings.sample_size, settings.seed
 
-    def score_slice(table: pa.Table) -> pa.Table:
+    def score_slices(table: pa.Table, parts: list[slice]) -> pa.Table:
         points = np.column_stack([table[name].to_numpy() for name in features]).astype(float)
-        pool = np.repeat(points, table["_copies"].to_numpy(), axis=0)
-        own = table.select(names).filter(table["_is_own"])
-        if len(pool) == 0:
-            return own.append_column("isolation_score", pa.nulls(len(own), pa.float64()))
-        nodes = isolation_trees.grow(pool, n_trees, sample_size, [seed])
-        scores = isolation_trees.score(nodes, points[table["_is_own"].to_numpy()])
-        return own.append_column("isolation_score", pa.array(scores, from_pandas=True))
+        copies, is_own = table["_copies"].to_numpy(), table["_is_own"].to_numpy()
+        scores = np.full(len(table), np.nan)
+        for part in parts:
+            pool, own = np.repeat(points[part], copies[part], axis=0), is_own[part]
+            if len(pool):
+                nodes = isolation_trees.grow(pool, n_trees, sample_size, [seed])
+                scores[part][own] = isolation_trees.score(nodes, points[part][own])
+        scores = pa.array(scores[is_own], from_pandas=True)
+        return table.select(names).filter(is_own).append_column("isolation_score", scores)
 
     schema = StructType([*kept, StructField("isolation_score", DoubleType())])
-    grouped = spread(dealt, *by, "_slice").groupBy(*by, "_slice")
-    return with_verdict(grouped.applyInArrow(score_slice, schema))
+    return with_verdict(map_whole_groups(dealt, [*by, "_slice"], score_slices, schema))
 
 
 def _copies_in_pool(

@@ -31,7 +31,7 @@ MAX_DEPTH = 5
 MAX_BINS = 32
 SEED = 42
 
-CELLS_PER_TASK = 100_000
+CELLS_PER_TASK = 10_000
 MAX_PARALLEL_FITS = 8
 
 # Quantiles are taken more finely than the bins, so that tied values waste no bin.

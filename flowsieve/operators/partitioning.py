@@ -1,6 +1,12 @@
 """Partitioning for steps whose work is large compared with their input."""
 
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise, starmap
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -12,3 +18,35 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     settings = rows.sparkSession.conf
     initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return rows.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def map_whole_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table, list[slice]], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Call a function on tables that hold whole groups, with the rows of each group as a slice.
+
+    `applyInArrow` sends every group by itself, which costs several milliseconds apiece and
+    outweighs the work on a small one. As there, the caller must bound the size of a group.
+    """
+
+    def groups_in(table: pa.Table) -> list[slice]:
+        codes = [table[key].combine_chunks().dictionary_encode("encode").indices for key in keys]
+        starts = np.flatnonzero(np.diff(np.stack(codes)).any(axis=0)) + 1
+        return list(starmap(slice, pairwise([0, *starts.tolist(), len(table)])))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            table = pa.Table.from_batches([*unfinished, batch])
+            *finished, last = groups_in(table)
+            unfinished = table[last].to_batches()
+            if finished:
+                yield from function(table[: last.start], finished).to_batches()
+        if unfinished:
+            table = pa.Table.from_batches(unfinished)
+            yield from function(table, [slice(0, len(table))]).to_batches()
+
+    return spread(rows, *keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)

@@ -3,9 +3,8 @@
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from flowsieve.functions.names import column
+from flowsieve.functions.names import quoted
 
 
 def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -15,9 +14,10 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     parsed number that hundreds of tree nodes test, that multiplies the work. A generator of one
     row is a boundary that such filters stay above, while other filters still reach the scan.
     """
-    kept = [column(name) for name in rows.columns if name not in columns]
-    computed = F.struct(*(value.alias(name) for name, value in columns.items()))
-    extended = rows.select(*kept, F.inline(F.array(computed)))
-    if len(kept) == len(rows.columns):
-        return extended
-    return extended.select(*map(column, dict.fromkeys([*rows.columns, *columns])))
+    extended = rows.withColumns(dict(columns))
+    kept = [name for name in extended.columns if name not in columns]
+    boundary = f"inline(array(struct({', '.join(map(quoted, columns))})))"
+    passed = extended.selectExpr(*map(quoted, kept), boundary)
+    if extended.columns == [*kept, *columns]:
+        return passed
+    return passed.selectExpr(*map(quoted, extended.columns))

@@ -86,11 +86,9 @@ def flow_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     With `keep_empty`, a file without records stays as one row with a null `row_no`.
     """
-    fields = {
-        name: csv_text.field_named(header, F.col("header"), F.col("fields"))
-        for name, header in HEADERS.items()
-    }
-    records = _one_row_each(files, F.col("records"), "fields", keep_empty)
+    places = {name: csv_text.position_of(HEADERS[name], F.col("header")) for name in HEADERS}
+    records = _one_row_each(files.withColumns(places), F.col("records"), "fields", keep_empty)
+    fields = {name: F.get("fields", F.col(name)) for name in places}
     return records.withColumns(fields).drop("header", "records", "fields")
 
 
@@ -180,11 +178,8 @@ def _inspect_logs(uploads: DataFrame) -> DataFrame:
 
 
 def _inspect_csvs(uploads: DataFrame) -> DataFrame:
-    def position(names: Column, name: str) -> Column:
-        return F.nullif(F.array_position(names, name).cast("int") - 1, F.lit(-1))
-
     header = F.col("header")
-    address_position = F.coalesce(*(position(header, name) for name in ADDRESS_HEADERS))
+    address_position = F.coalesce(*(csv_text.position_of(name, header) for name in ADDRESS_HEADERS))
     # Missing columns are appended. No record reaches that far, so their fields read as null.
     completed = F.concat(
         header,
@@ -194,7 +189,7 @@ def _inspect_csvs(uploads: DataFrame) -> DataFrame:
     layout = {
         "address_position": address_position,
         "evidence_header": completed,
-        "feature_positions": F.array(*(position(completed, name) for name in _SCAN_HEADERS)),
+        "feature_positions": F.array(*(csv_text.position_of(h, completed) for h in _SCAN_HEADERS)),
     }
 
     def features_of(fields: Column) -> Column:

@@ -51,8 +51,8 @@ def monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the monitor at the worst moment, restart it, and count the alerts.
 
     The first run ends after it has written a batch's alerts but before the batch counts as
-    finished, and the rest of the feed arrives while it is down. Every record must then have as
-    many alerts as it had deliveries.
+    finished, and the rest of the feed arrives while it is down. A second run catches up, and a
+    third finds nothing new. Every record must then have as many alerts as it had deliveries.
     """
     folder = new_folder(spark, "drill")
     model = load_classifier(spark, data_dir)
@@ -60,7 +60,9 @@ def monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = replay.deliver_in_steps(feed, "written_at", scratch_path(spark), n_steps=2)
     _InterruptedMonitor(spark, model, folder, TRACEABLE_ALERT_SCHEMA).run(next(deliveries))
     monitor = FlowMonitor(spark, model, folder, TRACEABLE_ALERT_SCHEMA)
-    monitor.start(next(deliveries), UNTIL_CAUGHT_UP).awaitTermination()
+    arrivals = next(deliveries)
+    for _ in range(2):
+        monitor.start(arrivals, UNTIL_CAUGHT_UP).awaitTermination()
     alerts = monitor.alerts.read()
     return alerts.groupBy("record_id", "file_name").agg(F.count("*").alias("n_alerts"))
 

@@ -12,6 +12,7 @@ from flowsieve.models import isolation_forest
 from flowsieve.models.isolation_forest import Forest, ForestSettings, grow_forest
 from flowsieve.operators.flows import SCAN_FEATURES, zero_fill_features
 from flowsieve.plans.network_scan import scan_network_flows
+from flowsieve.sources.filesystem import current_version
 from flowsieve.sources.tables import read_table
 from tests import brute_force, made_up
 from tests.brute_force import group_by, is_finite, scan_point
@@ -104,10 +105,13 @@ def test_extreme_values_are_scored_and_infinite_ones_reported(spark, tmp_path, c
     texts = ["1.7e308", "-1.7e308", "5e-324", "0", "1", "1.0000000000000002", "inf"]
     captures = [made_up.flow(no, bwd_packets=text) for no, text in enumerate(texts)]
     folder = made_up.write_tables(tmp_path, flow_captures=captures)
-    scores = dict(scan_network_flows(spark, folder).select("flow_id", "isolation_score").collect())
+    scanned = scan_network_flows(spark, folder, str(tmp_path / "out"))
+    scores = dict(scanned.select("flow_id", "isolation_score").collect())
     assert scores.pop(6) is None and all(0 < score < 1 for score in scores.values())
     assert min(scores[0], scores[1]) > max(scores[no] for no in (2, 3, 4, 5))
     assert "1 flows are not scored, as bwd_packets is infinite" in caplog.text
+    (listed,) = spark.read.parquet(current_version(spark, f"{tmp_path}/out/unscored")).collect()
+    assert (listed.flow_id, listed.infinite_columns) == (6, ["bwd_packets"])
 
 
 def test_each_capture_file_gets_its_own_verdict(run, tmp_path):
