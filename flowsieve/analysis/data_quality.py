@@ -63,14 +63,14 @@ def check_flow_fields(flows: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def infer_column_types(csv_files: DataFrame) -> DataFrame:
+def infer_column_types(csv_pieces: DataFrame) -> DataFrame:
     """The name, narrowest type and missing values of every column of opened CSV uploads."""
     # One more record, empty and of full length, gives a row to columns that no record reaches.
     blank_record = F.array_repeat(F.lit(""), F.array_size("header"))
-    records = csv_files.select(
+    records = csv_pieces.select(
         "upload_id",
         "header",
-        F.array_size("records").alias("n_records"),
+        F.col("n_usable").alias("n_records"),
         F.explode(F.array_append("records", blank_record)).alias("fields"),
     )
     cells = records.select("*", F.posexplode("fields").alias("position", "text")).select(

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from flowsieve.models import isolation_forest
 from flowsieve.models.isolation_forest import DEFAULT_FOREST, Forest, ForestSettings, is_anomaly
 from flowsieve.operators.flows import SCAN_FEATURES, all_finite
 from flowsieve.operators.lookup import Lookup
-from flowsieve.operators.requests import WEB_FEATURES, count_addresses, split_by_outcome
+from flowsieve.operators.requests import WEB_FEATURES, count_addresses, is_failed, split_by_outcome
 from flowsieve.sources import filesystem
 from flowsieve.sources.evidence import write_evidence
 from flowsieve.sources.storage import store, store_measured
@@ -22,6 +23,51 @@ from flowsieve.sources.storage import store, store_measured
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class WebModel:
+    """What the web scan knows of a log: each address's counts, and the forest over all requests."""
+
+    addresses: Lookup
+    forest: Forest
+
+    @classmethod
+    def fit(cls, requests: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> "WebModel":
+        """Fit to requests, or to a tally of them, in a single pass."""
+        addresses = Lookup.build(count_addresses(requests), ["ip"], "ip_count")
+        nodes = grow_web_forest(addresses.table, addresses.n_rows, settings)
+        return cls(addresses, Forest.from_nodes(nodes, WEB_FEATURES))
+
+    def require_requests(self, target: str) -> None:
+        """Raise `EmptyInputError` for a log without requests, which must not pass for healthy."""
+        if self.addresses.n_rows == 0:
+            raise EmptyInputError(f"No line of {target} is a request in Combined Log Format")
+
+    def scored_tally(self) -> DataFrame:
+        """`n_requests` and their verdict for each `ip` and `error_flag`.
+
+        This is all that a report by address needs, and it does not read the log again.
+        """
+        return self.forest.score(split_by_outcome(self.addresses.table))
+
+    def score(self, requests: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Add `ip_count`, `isolation_score` and `anomaly_score` to requests or a tally of them.
+
+        Each address is scored for both outcomes, so the requests themselves stay in the JVM.
+        `spread_by` names columns that vary among the rows of one address.
+        """
+        scores = {
+            name: self.forest.score_of(F.col("ip_count"), F.lit(error_flag))
+            for error_flag, name in enumerate(("_if_served", "_if_failed"))
+        }
+        scored = self.addresses.extend(lambda table: table.withColumns(scores))
+        own_score = F.when(is_failed(), F.col("_if_failed")).otherwise(F.col("_if_served"))
+        return isolation_forest.with_verdict(
+            scored.attach(requests, spread_by).select(
+                *requests.columns, "ip_count", own_score.alias("isolation_score")
+            )
+        )
+
+
 def scan_requests(
     requests: DataFrame, output_dir: str, target: str, settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
@@ -29,11 +75,10 @@ def scan_requests(
 
     Raises `EmptyInputError` without requests.
     """
-    addresses, forest = _fit_to_requests(requests, settings)
-    if addresses.n_rows == 0:
-        raise EmptyInputError(f"No line of {target} is a request in Combined Log Format")
+    model = WebModel.fit(requests, settings)
+    model.require_requests(target)
     # On a large log this join shuffles every request, so it is done only once.
-    scored = attach_web_scores(requests, addresses, forest, spread_by=["timestamp"])
+    scored = model.score(requests, spread_by=["timestamp"])
     others = requests.drop(*REQUEST_FIELDS, *WEB_FEATURES).columns
     scored = store(
         scored.select(*others, *REQUEST_FIELDS, *WEB_FEATURES, "isolation_score", "anomaly_score")
@@ -55,22 +100,18 @@ def scan_flows(
     Flows with an infinite feature get no score. They are listed under `<output_dir>/unscored`,
     with the names of those features. Raises `EmptyInputError` without flows.
     """
-    infinite = F.array(*(F.when(~all_finite([name]), name) for name in features))
-    has_no_score = ~all_finite(features)
+    if flows.isEmpty():
+        raise EmptyInputError(f"{target} holds no flow")
     scored = score_flows(flows, features, row_id, settings)
-    notable, counts = store_measured(
-        scored.where(is_anomaly() | has_no_score),
+    notable, n_infinite = store_measured(
+        scored.where(is_anomaly() | ~all_finite(features)),
         {name: F.count_if(~all_finite([name])) for name in features},
     )
-    if any(counts.values()):
-        unscored = notable.where(has_no_score).drop("isolation_score", "anomaly_score")
-        with filesystem.new_version(flows.sparkSession, f"{output_dir}/unscored") as folder:
-            unscored.withColumn("infinite_columns", F.array_compact(infinite)).write.parquet(folder)
-    elif flows.isEmpty():
-        raise EmptyInputError(f"{target} holds no flow")
-    for name, count in counts.items():
+    for name, count in n_infinite.items():
         if count:
             logger.warning("%s: %d flows are not scored, as %s is infinite", target, count, name)
+    if any(n_infinite.values()):
+        _list_unscored(notable, features, f"{output_dir}/unscored")
     write_evidence(select_anomalies(notable), output_dir, target)
     return scored
 
@@ -84,42 +125,10 @@ def grow_web_forest(
     )
 
 
-def score_addresses(requests: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
-    """The web scan as a tally: `n_requests` and their verdict for each `ip` and `error_flag`.
-
-    This is all that a report by address needs, and it reads the requests only once.
-    """
-    addresses, forest = _fit_to_requests(requests, settings)
-    return forest.score(split_by_outcome(addresses.table))
-
-
-def score_requests(
-    requests: DataFrame, spread_by: Sequence[str], settings: ForestSettings = DEFAULT_FOREST
-) -> DataFrame:
-    """Add `ip_count`, `isolation_score` and `anomaly_score` to requests, or to a tally of them.
-
-    `spread_by` names columns that vary among the rows of one address.
-    """
-    addresses, forest = _fit_to_requests(requests, settings)
-    return attach_web_scores(requests, addresses, forest, spread_by)
-
-
-def attach_web_scores(
-    requests: DataFrame, addresses: Lookup, forest: Forest, spread_by: Sequence[str]
-) -> DataFrame:
-    """Score each address for both outcomes, so that the requests themselves stay in the JVM."""
-    scores = {f"_score_{flag}": forest.score_of(F.col("ip_count"), F.lit(flag)) for flag in (0, 1)}
-    scored = addresses.extend(lambda table: table.withColumns(scores)).attach(requests, spread_by)
-    own_score = F.when(F.col("error_flag") == 1, F.col("_score_1")).otherwise(F.col("_score_0"))
-    return isolation_forest.with_verdict(
-        scored.select(*requests.columns, "ip_count", own_score.alias("isolation_score"))
-    )
-
-
 def score_addresses_by(
     requests: DataFrame, group: str, settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
-    """Like `score_addresses`, with counts and a forest of its own for each value of `group`."""
+    """Like `WebModel.scored_tally`, with counts and a forest for each value of `group`."""
     tally = split_by_outcome(store(count_addresses(requests, [group])))
     row_id, weight = ["ip", "error_flag"], F.col("n_requests")
     sized = isolation_forest.with_group_size(tally, [group], row_id, weight)
@@ -179,7 +188,8 @@ def explain_outliers(anomalies: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def _fit_to_requests(requests: DataFrame, settings: ForestSettings) -> tuple[Lookup, Forest]:
-    addresses = Lookup.build(count_addresses(requests), ["ip"], "ip_count")
-    nodes = grow_web_forest(addresses.table, addresses.n_rows, settings)
-    return addresses, Forest.from_nodes(nodes, WEB_FEATURES)
+def _list_unscored(scored: DataFrame, features: Sequence[str], folder: str) -> None:
+    infinite = F.array_compact(F.array(*(F.when(~all_finite([name]), name) for name in features)))
+    unscored = scored.where(~all_finite(features)).drop("isolation_score", "anomaly_score")
+    with filesystem.new_version(scored.sparkSession, folder) as run:
+        unscored.withColumn("infinite_columns", infinite).write.parquet(run)

@@ -13,18 +13,12 @@ from flowsieve.models.isolation_forest import DEFAULT_FOREST, ForestSettings, sc
 from flowsieve.operators import uploads
 from flowsieve.operators.flows import SCAN_FEATURES
 from flowsieve.operators.requests import WEB_FEATURES
+from flowsieve.operators.uploads import Uploads
 from flowsieve.sources.evidence_names import EVIDENCE_NAME, REPORT_TEXT
 from flowsieve.sources.packages import write_packages
 from flowsieve.sources.storage import store
 
 
-def score_uploads(
-    files: DataFrame, columns: Sequence[str], settings: ForestSettings = DEFAULT_FOREST
-) -> DataFrame:
-    """Score the rows of every upload that can be scanned, keeping the given columns."""
-    return score_each_file(uploads.upload_rows(files), columns, settings)
-
-
 def score_each_file(
     rows: DataFrame, columns: Sequence[str], settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
@@ -45,14 +39,14 @@ class UploadScan:
 
     @classmethod
     def run(
-        cls, files: DataFrame, folder: str | None = None, settings: ForestSettings = DEFAULT_FOREST
+        cls, files: Uploads, folder: str | None = None, settings: ForestSettings = DEFAULT_FOREST
     ) -> "UploadScan":
         """Scan the files, and store the outcome in a new folder."""
         # What is known of a file rides along on its first row, so that it is opened only once.
         # Of a refused file only that row goes on, and gets no score.
         is_first = F.coalesce("row_no", F.lit(0)) == 0
         facts = F.struct("file_name", "n_usable", "outcome", "evidence_header")
-        rows = uploads.upload_rows(files).where(uploads.is_scannable() | is_first)
+        rows = files.rows().where(uploads.is_scannable() | is_first)
         rows = rows.withColumn("file", F.when(is_first, facts))
         columns = rows.drop("row_no", *uploads.FILE_COLUMNS).columns
         return cls.of_stored(store(_score(rows, ["mode", *columns], settings), folder))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.catalog import table_jobs
 from flowsieve.errors import InputError
+from flowsieve.operators.flows import ATTACK_LABEL
 from flowsieve.plans import file_jobs
 from flowsieve.session import build_session
 from flowsieve.streaming.runner import DEFAULT_INTERVAL, UNTIL_CAUGHT_UP
@@ -67,6 +68,7 @@ def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
         UNTIL_CAUGHT_UP if options.once else options.interval,
         options.score_unlabelled,
         options.mixed_sources,
+        options.attack_label,
     ).awaitTermination()
 
 
@@ -110,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("--once", action="store_true", help="stop when all files are done")
     monitor.add_argument("--score-unlabelled", action="store_true", help="need only the features")
     monitor.add_argument("--mixed-sources", action="store_true", help="quarantine other layouts")
+    monitor.add_argument("--attack-label", default=ATTACK_LABEL, help="the label to alert on")
     monitor.set_defaults(action=_monitor)
 
     run = commands.add_parser("run", help="run a job on a folder of tables")

@@ -19,6 +19,7 @@ _QUOTED_AND_REST = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 
 
 def drop_byte_order_mark(text: Column) -> Column:
+    """The text without the mark that some programs write before a UTF-8 file."""
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 

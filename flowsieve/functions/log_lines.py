@@ -93,6 +93,7 @@ def encoding_of(content: Column) -> Column:
 
 
 def decode(content: Column, encoding: Column) -> Column:
+    """The text of some bytes, in the encoding that `encoding_of` chose for them."""
     return F.when(encoding == "utf-8", content.cast("string")).otherwise(
         F.decode(content, "ISO-8859-1")
     )

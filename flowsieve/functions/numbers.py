@@ -47,6 +47,7 @@ def to_number(text: Column) -> Column:
 
 
 def is_finite(number: Column) -> Column:
+    """Whether a double is neither infinite nor NaN."""
     return F.abs(number) < math.inf
 
 
@@ -67,6 +68,7 @@ def rounded(number: Column) -> Column:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether every one of the conditions holds."""
     return reduce(and_, conditions)
 
 

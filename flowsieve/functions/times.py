@@ -14,6 +14,7 @@ _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def epoch_micros(timestamp: Column) -> Column:
+    """The microseconds from 1970 to the timestamp."""
     return F.call_function("div", timestamp - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 

@@ -33,10 +33,12 @@ class Curve:
 
     @property
     def slope(self) -> float | None:
+        """The slope on unscaled margins; None if there was only one margin to fit."""
         return float(self.trial[0] / self.radius) if self.radius else None
 
     @property
     def intercept(self) -> float | None:
+        """The intercept on unscaled margins; None if there was only one margin to fit."""
         return float(self.trial[1] - self.slope * self.centre) if self.radius else None
 
     def step(self, sums: Row) -> None:
@@ -50,6 +52,7 @@ class Curve:
         self.is_done = np.abs(move).max() <= TOLERANCE * (1 + np.abs(self.trial).max())
 
     def to_sql(self) -> str:
+        """The trial point, and all else that a step needs to know, as a struct."""
         # Targets are pulled in from 0 and 1, so that the optimum is finite for any data.
         values = {
             "centre": self.centre,

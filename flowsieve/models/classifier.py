@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.errors import InputError
 from flowsieve.functions.numbers import rounded, sql_double
 from flowsieve.operators.flows import ATTACK_LABEL, FEATURES
 from flowsieve.operators.projection import compute_once
@@ -29,6 +30,7 @@ class Node:
         return self.feature_no is None
 
     def goes_left_sql(self) -> str:
+        """The condition under which a flow goes to the left child."""
         feature = FEATURES[self.feature_no]
         if self.left_categories is None:
             return f"{feature} <= {sql_double(self.threshold)}"
@@ -81,19 +83,26 @@ class Classifier:
     labels: tuple[str, ...]
     trees: tuple[Tree, ...]
     category_maps: Mapping[str, tuple[float, ...]] = field(default_factory=dict)
+    attack_label: str = ATTACK_LABEL
     model_id: int | None = field(default=None, compare=False)
     saved_at: datetime | None = field(default=None, compare=False)
 
     @property
     def attack_class(self) -> int | None:
         """The class that means an attack. It depends on which label was commoner in training."""
-        return self.labels.index(ATTACK_LABEL) if ATTACK_LABEL in self.labels else None
+        return self.labels.index(self.attack_label) if self.attack_label in self.labels else None
 
     @property
     def attack_sign(self) -> int:
         """The factor that makes a margin positive towards an attack."""
         return -1 if self.attack_class == 0 else 1
 
+    def alerting_on(self, label: str) -> "Classifier":
+        """The model with a chosen one of its labels as the attack."""
+        if label not in self.labels:
+            raise InputError(f"The model knows {' and '.join(self.labels)}, but not {label}")
+        return replace(self, attack_label=label)
+
     def first_rounds(self, n_rounds: int) -> "Classifier":
         """The model as it stood after some rounds of boosting."""
         return replace(self, trees=self.trees[:n_rounds])
@@ -151,11 +160,13 @@ class Classifier:
         return F.when(label == self.labels[0], -1).when(label == self.labels[-1], 1)
 
     def alerts_at(self, margin: Column) -> Column:
+        """Whether a margin means an attack. A null margin does not."""
         if self.attack_class is None:
             return F.lit(False)
         return predicted_class(margin).eqNullSafe(self.attack_class)
 
     def attack_probability(self, margin: Column) -> Column:
+        """The probability of an attack at a margin; 0 for a model that knows no attack."""
         if self.attack_class is None:
             return F.when(margin.isNotNull(), 0.0)
         second_class = 1 / (1 + F.exp(-2 * margin))
@@ -179,6 +190,7 @@ class Classifier:
 
 
 def predicted_class(margin: Column) -> Column:
+    """1 for a margin above 0, else 0."""
     return (margin > 0).cast("int")
 
 

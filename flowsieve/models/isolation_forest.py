@@ -54,6 +54,7 @@ def with_verdict(scored: DataFrame) -> DataFrame:
 
 
 def is_anomaly() -> Column:
+    """Whether a scored row is an outlier."""
     return F.col("anomaly_score") == OUTLIER
 
 

@@ -41,6 +41,7 @@ class Nodes(NamedTuple):
         return np.count_nonzero(self.node_no == 1)
 
     def in_order(self) -> "Nodes":
+        """The nodes sorted as described above, after they were read in any order."""
         order = np.lexsort((self.node_no, self.tree_no, self.depth))
         return Nodes(*(values[order] for values in self))
 

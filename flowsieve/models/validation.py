@@ -68,9 +68,11 @@ class Folds:
         self._counts = self.rows.groupBy("fold", "label_name").count().collect()
 
     def held_out(self, fold: int) -> DataFrame:
+        """The rows of a fold."""
         return self.rows.where(F.col("fold") == fold)
 
     def without(self, fold: int) -> DataFrame:
+        """The rows of all other folds."""
         return self.rows.where(F.col("fold") != fold)
 
     def sizes(self, fold: int) -> tuple[int, int]:

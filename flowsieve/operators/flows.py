@@ -39,6 +39,7 @@ BENIGN_LABEL = "BENIGN"
 
 
 def zero_filled(text: Column) -> Column:
+    """The number that the text spells, or 0."""
     return F.coalesce(to_number(text), F.lit(0.0))
 
 
@@ -54,6 +55,7 @@ def zero_fill_features(flows: DataFrame, features: Sequence[str] = SCAN_FEATURES
 
 
 def all_finite(features: Sequence[str] = SCAN_FEATURES) -> Column:
+    """Whether none of a flow's numeric features is infinite."""
     return all_of(is_finite(column(name)) for name in features)
 
 

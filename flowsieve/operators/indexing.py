@@ -13,6 +13,7 @@ MAX_CATEGORIES = 4
 
 
 def count_labels(flows: DataFrame) -> DataFrame:
+    """The `n_rows` of each label."""
     return flows.groupBy("label_name").agg(F.count("*").alias("n_rows"))
 
 
@@ -33,6 +34,7 @@ def category_order(values: Iterable[float]) -> tuple[float, ...]:
 
 
 def assemble_features(flows: DataFrame) -> DataFrame:
+    """Add `features`: the five features in the order in which the classifier numbers them."""
     return flows.withColumn("features", F.array(*FEATURES))
 
 

@@ -45,6 +45,7 @@ class Lookup:
 
     @property
     def fits_broadcast(self) -> bool:
+        """Whether the table measured small enough to be sent to every executor."""
         return self.measures["n_bytes"] <= MAX_BROADCAST_BYTES
 
     def extend(self, add_columns: Callable[[DataFrame], DataFrame]) -> "Lookup":

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.sources.storage import store
+from flowsieve.sources.storage import store_measured
 
 
 def with_running_total(
@@ -18,9 +18,13 @@ def with_running_total(
     itself, starting from the total of the ranges before it: one collected number per range.
     """
     # Range bounds are sampled, so the assignment is stored before anything depends on it.
-    ranged = store(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    totals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
-    starts = accumulate((totals.get(no, 0) for no in range(max(totals, default=0))), initial=0)
+    ranged, found = store_measured(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()),
+        {"last_range": F.max("_range")},
+    )
+    earlier = range(found["last_range"] or 0)
+    totals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect()) if earlier else {}
+    starts = accumulate((totals.get(no, 0) for no in earlier), initial=0)
     start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})[_range]")
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return ranged.withColumn(name, start + F.sum(amount).over(so_far)).drop("_range")

@@ -38,10 +38,12 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def is_failed() -> Column:
+    """Whether a request has a status of 400 or more."""
     return F.col("error_flag") == 1
 
 
 def is_denied() -> Column:
+    """Whether a request was refused for want of valid credentials."""
     return F.col("status").isin(*log_lines.DENIED_STATUSES)
 
 

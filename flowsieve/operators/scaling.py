@@ -3,9 +3,8 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 from flowsieve.functions.names import column
 from flowsieve.operators.flows import all_finite
@@ -19,25 +18,31 @@ def standardize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     finite = all_finite(features)
     values = {name: column(name) for name in features}
-    moments = _moments(rows.where(finite), values)
-    if any(m.deviation is not None and not math.isfinite(m.deviation) for m in moments):
+    summary = _summarize(rows.where(finite), values)
+    if any(m.deviation is not None and not math.isfinite(m.deviation) for m in summary):
         # Squares overflowed. Scores don't depend on the unit, so measure in a larger one.
-        values = {name: value / (moments[name].largest or 1.0) for name, value in values.items()}
-        moments = _moments(rows.where(finite), values)
+        values = {name: value / (summary[name].largest or 1.0) for name, value in values.items()}
+        summary = _summarize(rows.where(finite), values)
     scores = {}
     for name, value in values.items():
-        mean, deviation, _ = moments[name]
+        mean, deviation, _ = summary[name]
         scores[f"{name}_z"] = F.when(finite, (value - mean) / deviation if deviation else 0.0)
     return rows.withColumns(scores)
 
 
-def standardized_over(value: Column, window: WindowSpec) -> Column:
-    """The value's z-score within its window partition, 0 where it is constant."""
-    distance = value - F.avg(value).over(window)
-    return F.coalesce(F.try_divide(distance, F.stddev_pop(value).over(window)), F.lit(0.0))
+def moments(features: Sequence[str]) -> dict[str, Column]:
+    """The aggregates that `z_score` needs beside each row, to scale within groups."""
+    means = {f"{name}_mean": F.avg(name) for name in features}
+    return means | {f"{name}_deviation": F.stddev_pop(name) for name in features}
 
 
-def _moments(rows: DataFrame, values: dict[str, Column]):
+def z_score(feature: str) -> Column:
+    """A feature's z-score by the `moments` of its group; 0 where it is constant."""
+    distance = F.col(feature) - F.col(f"{feature}_mean")
+    return F.coalesce(F.try_divide(distance, F.col(f"{feature}_deviation")), F.lit(0.0))
+
+
+def _summarize(rows: DataFrame, values: dict[str, Column]) -> Row:
     return rows.agg(
         *(
             F.struct(

@@ -1,10 +1,13 @@
 """Opening uploaded files, which arrive whole in the `file_bytes` column.
 
-Everything that concerns one file is worked out while the file is still one row: its encoding,
-whether it is readable, and the positions and number of its rows. None of it needs a shuffle.
-Files too large to be one value belong to `flowsieve.sources.files`, which splits them over tasks.
+A small file is parsed while it is still one row, so its encoding, its readability and the
+positions of its rows are known without a shuffle. A large file is only split into lines where it
+is read, and then parsed piece by piece in many tasks.
 """
 
+from collections.abc import Mapping, Sequence
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from flowsieve.functions import csv_text, log_lines
 from flowsieve.functions.numbers import is_finite, strip
 from flowsieve.operators import flows
 from flowsieve.operators.flows import ADDRESS_HEADERS, HEADERS, SCAN_FEATURES
+from flowsieve.operators.lookup import Lookup
+from flowsieve.operators.pieces import Step, inspect_in_pieces, inspect_whole
 from flowsieve.operators.projection import compute_once
 from flowsieve.operators.requests import WEB_FEATURES, with_request_fields
 
@@ -19,6 +24,9 @@ WEB = "web"
 NETWORK = "network"
 WEB_EVIDENCE_COLUMNS = (*log_lines.REQUEST_FIELDS, *WEB_FEATURES)
 
+# A file up to this size keeps one task busy for about a second.
+MAX_SMALL_BYTES = 8 * 1024**2
+
 # What is known of a file once it has been opened.
 FILE_COLUMNS = (
     "upload_id",
@@ -33,9 +41,130 @@ FILE_COLUMNS = (
 _SCAN_HEADERS = [HEADERS[name] for name in SCAN_FEATURES]
 
 
-def is_csv_upload() -> Column:
-    """The name alone decides what a file is taken for."""
-    return F.col("file_name").rlike(r"(?i)\.csv\z")
+class Uploads:
+    """A table of uploaded files. Those named `*.csv` are flow records, and all others logs."""
+
+    def __init__(self, table: DataFrame):
+        is_csv = F.col("file_name").rlike(r"(?i)\.csv\z")
+        self._table = table.withColumn("file_bytes", F.coalesce("file_bytes", F.lit(b"")))
+        self._logs, self._csvs = self._table.where(~is_csv), self._table.where(is_csv)
+
+    def routed(self) -> DataFrame:
+        """For each upload: its `mode`, rows read and usable, `outcome`, and `evidence_header`."""
+        logs, csvs = (
+            pieces.where(F.col("piece_no") == 0).select(*FILE_COLUMNS)
+            for pieces in (self._log_pieces(), self._flow_pieces())
+        )
+        return logs.union(csvs)
+
+    def log_lines(self) -> DataFrame:
+        """Every `line_text` of every log, with its `line_no` from 1 and the file's `encoding`."""
+        lines = _split_log(self._logs).select("*", F.posexplode("lines").alias("at", "line_text"))
+        line_no = (F.col("at") + 1).cast("bigint").alias("line_no")
+        return lines.select("upload_id", line_no, "encoding", "line_text")
+
+    def requests(self, keep_empty: bool = False) -> DataFrame:
+        """The requests of all logs, each with its `row_no` and the `FILE_COLUMNS` of its file."""
+        lines = _one_row_each(self._log_pieces(), F.col("lines"), "line_text", keep_empty)
+        return with_request_fields(lines.select(*FILE_COLUMNS, "row_no", "line_text"))
+
+    def counted_requests(self, keep_empty: bool = False) -> DataFrame:
+        """The `requests`, each with `ip_count`: how many its address has in the same file."""
+        count = {"ip_count": F.count("*")}
+        return self.with_aggregates(self.requests(keep_empty), ["ip"], count)
+
+    def csv_pieces(self) -> DataFrame:
+        """The CSV files, a large one in several rows, with `readable`, `header` and `records`.
+
+        A file is unreadable if it is not UTF-8, leaves a quote open, or has a record that is
+        longer than its header. Header and records are then null.
+        """
+        return _with_readable(self._open(self._csvs, _split_csv, "records", _parse_records))
+
+    def flow_records(self, accepted: Column) -> DataFrame:
+        """The raw flow columns, found by name, of CSV files whose `header` meets a condition.
+
+        Every other CSV file gives one row that is not `accepted`, with its `header` and
+        `file_bytes`. That row, and the one of an accepted file without records, has no `row_no`.
+        """
+        is_accepted, header = F.col("accepted"), F.col("header")
+        pieces = self.csv_pieces().withColumn("accepted", F.coalesce(accepted, F.lit(False)))
+        pieces = pieces.withColumns(
+            {
+                **{name: csv_text.position_of(HEADERS[name], header) for name in HEADERS},
+                **{name: F.when(is_accepted, F.col(name)) for name in ("records", "n_usable")},
+                **{name: F.when(~is_accepted, F.col(name)) for name in ("header", "file_bytes")},
+            }
+        )
+        records = _one_row_each(pieces, F.col("records"), "fields", keep_empty=True)
+        values = {name: F.get("fields", F.col(name)) for name in HEADERS}
+        return records.withColumns(values).drop("records", "fields")
+
+    def flows(self, keep_empty: bool = False) -> DataFrame:
+        """The records of readable CSV files: raw `fields`, an address and zero-filled features."""
+        zipped = F.arrays_zip("records", "features")
+        records = _one_row_each(self._flow_pieces(), zipped, "record", keep_empty)
+        fields, features = F.col("record.records"), F.col("record.features")
+        own_ip = F.nullif(F.get(fields, F.col("address_position")), F.lit(""))
+        ip_filled = F.col("address_position").isNull()
+        return records.select(
+            *FILE_COLUMNS,
+            "row_no",
+            F.when(ip_filled, flows.placeholder_ip(F.col("row_no"))).otherwise(own_ip).alias("ip"),
+            ip_filled.alias("ip_filled"),
+            *(features[no].alias(name) for no, name in enumerate(SCAN_FEATURES)),
+            fields.alias("fields"),
+        )
+
+    def rows(self) -> DataFrame:
+        """`counted_requests` and `flows` together. A file with neither has a null `row_no`."""
+        requests = self.counted_requests(keep_empty=True)
+        return requests.unionByName(self.flows(keep_empty=True), allowMissingColumns=True)
+
+    def with_aggregates(
+        self, rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]
+    ) -> DataFrame:
+        """Add aggregates over the rows that are of one file and agree in the columns `by`.
+
+        A window does that as long as all files are known to be small.
+        """
+        keys = ["upload_id", *by]
+        if not self._has_large_files:
+            window = Window.partitionBy(keys)
+            return rows.withColumns({name: each.over(window) for name, each in aggregates.items()})
+        named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+        groups = rows.groupBy(keys).agg(F.count("*").alias("_n_rows"), *named)
+        return Lookup.build(groups, keys, "_n_rows").attach(rows, ["row_no"]).drop("_n_rows")
+
+    @cached_property
+    def _has_large_files(self) -> bool:
+        return bool(self._table.agg(F.bool_or(_is_large())).first()[0])
+
+    def _open(self, files: DataFrame, split: Step, items: str, inspect: Step) -> DataFrame:
+        if not self._has_large_files:
+            return inspect_whole(split(files), inspect)
+        small = inspect_whole(split(files.where(~_is_large())), inspect)
+        return small.unionByName(inspect_in_pieces(split(files.where(_is_large())), items, inspect))
+
+    def _log_pieces(self) -> DataFrame:
+        return self._open(self._logs, _split_log, "lines", _keep_requests).withColumns(
+            {
+                "mode": F.lit(WEB),
+                "outcome": F.when(F.col("n_usable") == 0, "no_rows").otherwise("ok"),
+                "evidence_header": F.lit(list(WEB_EVIDENCE_COLUMNS)),
+            }
+        )
+
+    def _flow_pieces(self) -> DataFrame:
+        pieces = _with_readable(self._open(self._csvs, _split_csv, "records", _parse_features))
+        outcome = (
+            F.when(~F.col("readable"), "unreadable")
+            .when(F.col("n_usable") == 0, "no_rows")
+            .when(F.col("n_infinite") > 0, "infinite_feature")
+            .otherwise("ok")
+        )
+        n_read = F.when(F.col("readable"), F.col("n_usable"))
+        return pieces.withColumns({"mode": F.lit(NETWORK), "n_read": n_read, "outcome": outcome})
 
 
 def is_scannable() -> Column:
@@ -43,104 +172,8 @@ def is_scannable() -> Column:
     return F.col("outcome") == "ok"
 
 
-def open_logs(uploads: DataFrame) -> DataFrame:
-    """The uploads that are logs, each with its `encoding` and its `lines`."""
-    content, lines = _content(), F.col("lines")
-    logs = uploads.where(~is_csv_upload())
-    logs = compute_once(logs, {"encoding": log_lines.encoding_of(content)})
-    text = log_lines.decode(content, F.col("encoding"))
-    logs = compute_once(logs, {"lines": log_lines.split_at_line_ends(text)})
-    n_lines = F.array_size(lines) - (F.element_at(lines, -1) == "").cast("int")
-    return logs.withColumn("lines", F.slice(lines, 1, n_lines))
-
-
-def open_csvs(uploads: DataFrame) -> DataFrame:
-    """The uploads that are CSV files, each with `readable`, its `header` and its `records`.
-
-    A file is unreadable if it is not UTF-8, leaves a quote open, or has a record that is longer
-    than its header. Header and records are then null.
-    """
-    text, records = _content().cast("string"), F.col("records")
-    written = csv_text.split_records(csv_text.drop_byte_order_mark(text))
-    is_cut_off = csv_text.leaves_quote_open(F.try_element_at(records, F.lit(-1)))
-    fits_header = F.forall(records, lambda record: F.size(record) <= F.size(records[0]))
-    files = uploads.where(is_csv_upload())
-    for step in (
-        F.when(F.is_valid_utf8(text), written),
-        F.when(is_cut_off, None).otherwise(F.transform(records, csv_text.split_fields)),
-        F.when(fits_header, records),
-    ):
-        files = compute_once(files, {"records": step})
-    return compute_once(
-        files,
-        {
-            "readable": records.isNotNull(),
-            "header": F.transform(F.flatten(F.slice(records, 1, 1)), strip),
-            "records": F.slice(records, 2, F.array_size(records)),
-        },
-    )
-
-
-def flow_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per record of opened CSV files: `row_no`, and the flow columns found by header.
-
-    With `keep_empty`, a file without records stays as one row with a null `row_no`.
-    """
-    places = {name: csv_text.position_of(HEADERS[name], F.col("header")) for name in HEADERS}
-    records = _one_row_each(files.withColumns(places), F.col("records"), "fields", keep_empty)
-    fields = {name: F.get("fields", F.col(name)) for name in places}
-    return records.withColumns(fields).drop("header", "records", "fields")
-
-
-def route(uploads: DataFrame) -> DataFrame:
-    """For each upload: its `mode`, rows read and usable, `outcome`, and `evidence_header`."""
-    logs, csvs = _inspect_logs(uploads), _inspect_csvs(uploads)
-    return logs.select(*FILE_COLUMNS).union(csvs.select(*FILE_COLUMNS))
-
-
-def upload_requests(uploads: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """The requests of all logs, each with its `row_no` and the `FILE_COLUMNS` of its file."""
-    logs = _inspect_logs(uploads).select(*FILE_COLUMNS, "requests")
-    lines = _one_row_each(logs, F.col("requests"), "line_text", keep_empty)
-    return with_request_fields(lines.drop("requests"))
-
-
-def with_upload_ip_count(requests: DataFrame) -> DataFrame:
-    """Add `ip_count` within each upload.
-
-    A window is safe here, unlike on a log table: it holds part of one file, and the whole of
-    that file has already been a single value.
-    """
-    same_address = Window.partitionBy("upload_id", "ip")
-    return requests.withColumn("ip_count", F.count("*").over(same_address))
-
-
-def upload_flows(uploads: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """The records of all readable CSV files: raw `fields`, an address and zero-filled features."""
-    records = _one_row_each(
-        _inspect_csvs(uploads), F.arrays_zip("records", "features"), "record", keep_empty
-    )
-    fields, features = F.col("record.records"), F.col("record.features")
-    own_ip = F.nullif(F.get(fields, F.col("address_position")), F.lit(""))
-    ip_filled = F.col("address_position").isNull()
-    return records.select(
-        *FILE_COLUMNS,
-        "row_no",
-        F.when(ip_filled, flows.placeholder_ip(F.col("row_no"))).otherwise(own_ip).alias("ip"),
-        ip_filled.alias("ip_filled"),
-        *(features[no].alias(name) for no, name in enumerate(SCAN_FEATURES)),
-        fields.alias("fields"),
-    )
-
-
-def upload_rows(uploads: DataFrame) -> DataFrame:
-    """Requests and flow records with their features. A file with neither has a null `row_no`."""
-    requests = with_upload_ip_count(upload_requests(uploads, keep_empty=True))
-    return requests.unionByName(upload_flows(uploads, keep_empty=True), allowMissingColumns=True)
-
-
 def evidence_values() -> Column:
-    """The values of one of the `upload_rows` as an export shows them, under `evidence_header`."""
+    """The values of one of `Uploads.rows` as an export shows them, under `evidence_header`."""
 
     def shown(name: Column, position: Column) -> Column:
         is_first = F.array_position("evidence_header", name) == position + 1
@@ -153,62 +186,92 @@ def evidence_values() -> Column:
     return F.when(F.col("mode") == WEB, request).otherwise(F.transform("evidence_header", shown))
 
 
-def _one_row_each(files: DataFrame, items: Column, name: str, keep_empty: bool) -> DataFrame:
-    """A row for each item with its `row_no`; with `keep_empty`, one of nulls for no item."""
+def _is_large() -> Column:
+    return F.length("file_bytes") > MAX_SMALL_BYTES
+
+
+def _size(items: Column | str) -> Column:
+    return F.array_size(items).cast("bigint")
+
+
+def _one_row_each(pieces: DataFrame, items: Column, name: str, keep_empty: bool) -> DataFrame:
+    """A row for each item with its `row_no`; with `keep_empty`, one for a file that has none."""
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    rows = files.select("*", explode(items).alias("row_no", name))
-    return rows.withColumn("row_no", F.col("row_no").cast("bigint"))
+    rows = pieces.select("*", explode(items).alias("row_no", name))
+    if keep_empty:
+        stands_for_file = (F.col("piece_no") == 0) & (F.coalesce("n_usable", F.lit(0)) == 0)
+        rows = rows.where(F.col("row_no").isNotNull() | stands_for_file)
+    return rows.withColumn("row_no", F.col("first_row") + F.col("row_no"))
+
+
+def _split_log(logs: DataFrame) -> DataFrame:
+    """Add the `encoding`, the `lines` and their number `n_read`."""
+    content, lines = F.col("file_bytes"), F.col("lines")
+    logs = compute_once(logs, {"encoding": log_lines.encoding_of(content)})
+    text = log_lines.decode(content, F.col("encoding"))
+    logs = compute_once(logs, {"lines": log_lines.split_at_line_ends(text)})
+    n_lines = F.array_size(lines) - (F.element_at(lines, -1) == "").cast("int")
+    return logs.withColumns({"lines": F.slice(lines, 1, n_lines), "n_read": n_lines.cast("bigint")})
 
 
-def _content() -> Column:
-    return F.coalesce("file_bytes", F.lit(b""))
+def _keep_requests(pieces: DataFrame) -> DataFrame:
+    requests = compute_once(pieces, {"lines": F.filter("lines", log_lines.is_request)})
+    return requests.withColumn("n_usable", _size("lines"))
 
 
-def _inspect_logs(uploads: DataFrame) -> DataFrame:
-    logs = compute_once(open_logs(uploads), {"requests": F.filter("lines", log_lines.is_request)})
-    return logs.withColumns(
+def _split_csv(csvs: DataFrame) -> DataFrame:
+    """Add the trimmed `header` and the text of the `records`; nulls if they cannot be made out."""
+    text, records = F.col("file_bytes").cast("string"), F.col("records")
+    written = csv_text.split_records(csv_text.drop_byte_order_mark(text))
+    csvs = compute_once(csvs, {"records": F.when(F.is_valid_utf8(text), written)})
+    is_cut_off = csv_text.leaves_quote_open(F.try_element_at(records, F.lit(-1)))
+    names = F.flatten(F.transform(F.slice(records, 1, 1), csv_text.split_fields))
+    return compute_once(
+        csvs,
         {
-            "mode": F.lit(WEB),
-            "n_read": F.array_size("lines").cast("bigint"),
-            "n_usable": F.array_size("requests").cast("bigint"),
-            "outcome": F.when(F.array_size("requests") == 0, "no_rows").otherwise("ok"),
-            "evidence_header": F.lit(list(WEB_EVIDENCE_COLUMNS)),
-        }
+            "header": F.when(is_cut_off, None).otherwise(F.transform(names, strip)),
+            "records": F.slice(records, 2, F.array_size(records)),
+        },
     )
 
 
-def _inspect_csvs(uploads: DataFrame) -> DataFrame:
+def _parse_records(pieces: DataFrame) -> DataFrame:
+    """Split the `records` into fields, and count those that are longer than the header."""
+    pieces = compute_once(pieces, {"records": F.transform("records", csv_text.split_fields)})
+    overlong = F.filter("records", lambda fields: F.array_size(fields) > F.array_size("header"))
+    return compute_once(pieces, {"n_usable": _size("records"), "n_overlong": _size(overlong)})
+
+
+def _parse_features(pieces: DataFrame) -> DataFrame:
+    """Like `_parse_records`, and also add the zero-filled `features` and the file's layout."""
     header = F.col("header")
     address_position = F.coalesce(*(csv_text.position_of(name, header) for name in ADDRESS_HEADERS))
-    # Missing columns are appended. No record reaches that far, so their fields read as null.
-    completed = F.concat(
-        header,
-        F.array_repeat(F.lit("ip"), address_position.isNull().cast("int")),
-        F.array_except(F.lit(_SCAN_HEADERS), header),
-    )
     layout = {
         "address_position": address_position,
-        "evidence_header": completed,
-        "feature_positions": F.array(*(csv_text.position_of(h, completed) for h in _SCAN_HEADERS)),
+        "feature_positions": F.array(*(csv_text.position_of(h, header) for h in _SCAN_HEADERS)),
+        "evidence_header": F.concat(
+            header,
+            F.array_repeat(F.lit("ip"), address_position.isNull().cast("int")),
+            F.array_except(F.lit(_SCAN_HEADERS), header),
+        ),
     }
 
     def features_of(fields: Column) -> Column:
         return F.transform("feature_positions", lambda at: flows.zero_filled(F.get(fields, at)))
 
-    files = compute_once(open_csvs(uploads), layout)
-    files = compute_once(files, {"features": F.transform("records", features_of)})
-    n_records = F.array_size("records").cast("bigint")
-    outcome = (
-        F.when(~F.col("readable"), "unreadable")
-        .when(n_records == 0, "no_rows")
-        .when(F.forall(F.flatten("features"), is_finite), "ok")
-        .otherwise("infinite_feature")
-    )
-    return files.withColumns(
+    pieces = compute_once(_parse_records(pieces), layout)
+    pieces = compute_once(pieces, {"features": F.transform("records", features_of)})
+    infinite = F.filter(F.flatten("features"), lambda value: ~is_finite(value))
+    return pieces.withColumn("n_infinite", _size(infinite))
+
+
+def _with_readable(pieces: DataFrame) -> DataFrame:
+    readable = F.col("header").isNotNull() & (F.col("n_overlong") == 0)
+    return pieces.withColumns(
         {
-            "mode": F.lit(NETWORK),
-            "n_read": n_records,
-            "n_usable": F.coalesce(n_records, F.lit(0)),
-            "outcome": outcome,
+            "readable": readable,
+            "header": F.when(readable, F.col("header")),
+            "records": F.when(readable, F.col("records")),
+            "n_usable": F.when(readable, F.col("n_usable")).otherwise(0),
         }
     )

@@ -8,9 +8,9 @@ from flowsieve.analysis import reports, scans
 from flowsieve.analysis.upload_scan import UploadScan
 from flowsieve.models.mllib_models import import_pipeline
 from flowsieve.operators import flows
-from flowsieve.operators.flows import HEADERS, SCAN_FEATURES
+from flowsieve.operators.flows import ATTACK_LABEL, HEADERS, SCAN_FEATURES
 from flowsieve.operators.requests import parse_requests
-from flowsieve.operators.uploads import NETWORK, WEB
+from flowsieve.operators.uploads import NETWORK, WEB, Uploads
 from flowsieve.plans.model_training import train_and_save
 from flowsieve.sources import files, filesystem
 from flowsieve.sources.model_store import load_classifier, save_classifier
@@ -79,10 +79,12 @@ def write_scan_charts(mode: str, scored: DataFrame, folder: str) -> None:
 def scan_folder(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
     """Scan each file under a folder by itself, and export a package for each with anomalies.
 
-    Returns a verdict per file. Files are read whole, so give very large ones to `scan_path`.
+    Returns a verdict per file. Spark reads each file as one value, of 2 GB at most; give larger
+    ones to `scan_path`.
     """
+    uploads = Uploads(files.read_upload_folder(spark, folder))
     with filesystem.new_version(spark, output_dir) as run:
-        scan = UploadScan.run(files.read_upload_folder(spark, folder), f"{run}/scored_rows")
+        scan = UploadScan.run(uploads, f"{run}/scored_rows")
         scan.export(f"{run}/packages")
     return scan.verdicts()
 
@@ -105,13 +107,14 @@ def monitor_directory(
     interval: str | None = DEFAULT_INTERVAL,
     score_unlabelled: bool = False,
     mixed_sources: bool = False,
+    attack_label: str = ATTACK_LABEL,
 ) -> StreamingQuery:
     """Watch a folder for flow files, and write alerts until the query is stopped.
 
     A file with an unexpected header stops the monitor, unless it expects `mixed_sources` and
-    quarantines such files.
+    quarantines such files. A model that could never predict `attack_label` is refused.
     """
-    model = load_classifier(spark, model_dir)
+    model = load_classifier(spark, model_dir).alerting_on(attack_label)
     if mixed_sources:
         kind, arrivals = UploadMonitor, files.stream_upload_folder(spark, inbox)
     else:

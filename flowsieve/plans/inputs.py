@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.operators import flows, requests
+from flowsieve.operators.uploads import Uploads
 from flowsieve.sources.model_store import load_classifier
 from flowsieve.sources.tables import read_table
 
@@ -17,6 +18,11 @@ def read_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.parse_failed_requests(read_table(spark, data_dir, "access_log"))
 
 
+def read_uploads(spark: SparkSession, data_dir: str) -> Uploads:
+    """The files that were handed in for a scan."""
+    return Uploads(read_table(spark, data_dir, "uploads"))
+
+
 def read_zero_filled_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """All captured flows, with the four scan features as numbers."""
     return flows.zero_fill_features(read_table(spark, data_dir, "flow_captures"))

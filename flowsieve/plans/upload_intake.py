@@ -2,20 +2,19 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.analysis.data_quality import infer_column_types
 from flowsieve.functions.numbers import rounded
 from flowsieve.functions.times import MINUTE, period_no
-from flowsieve.operators import uploads
+from flowsieve.operators import scaling
 from flowsieve.operators.flows import HEADERS, SCAN_FEATURES, TRAINING_COLUMNS, training_flows
 from flowsieve.operators.requests import WEB_FEATURES, is_failed
-from flowsieve.operators.scaling import standardized_over
 from flowsieve.operators.timelines import fill_minutes
+from flowsieve.plans.inputs import read_uploads
 from flowsieve.sources import filesystem
 from flowsieve.sources.storage import new_folder, store_measured
-from flowsieve.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -25,21 +24,18 @@ def route_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The outcome is 'ok', 'unreadable', 'no_rows' or 'infinite_feature'.
     """
-    routed = uploads.route(read_table(spark, data_dir, "uploads"))
+    routed = read_uploads(spark, data_dir).routed()
     return routed.select("upload_id", "mode", "n_read", "n_usable", "outcome")
 
 
 def decode_log_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of the uploaded logs, each file read as UTF-8 or else as Latin-1."""
-    logs = uploads.open_logs(read_table(spark, data_dir, "uploads"))
-    lines = logs.select("*", F.posexplode("lines").alias("position", "line_text"))
-    line_no = (F.col("position") + 1).cast("bigint").alias("line_no")
-    return lines.select("upload_id", line_no, "encoding", "line_text")
+    return read_uploads(spark, data_dir).log_lines()
 
 
 def infer_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, narrowest type and missing values of every column in the uploaded CSV files."""
-    return infer_column_types(uploads.open_csvs(read_table(spark, data_dir, "uploads")))
+    return infer_column_types(read_uploads(spark, data_dir).csv_pieces())
 
 
 def read_training_uploads(
@@ -49,46 +45,42 @@ def read_training_uploads(
 
     Files that are unreadable or lack a needed column are listed in `output_dir`.
     """
-    needed = F.lit([HEADERS[name] for name in TRAINING_COLUMNS])
-    missing = F.array_except(needed, F.col("header"))
-    usable = F.array_size(missing).eqNullSafe(0)
-    files = uploads.open_csvs(read_table(spark, data_dir, "uploads"))
-    refused = files.where(~usable).select(
-        "upload_id", "file_name", "readable", missing.alias("missing_columns")
+    missing = F.array_except(F.lit([HEADERS[name] for name in TRAINING_COLUMNS]), "header")
+    records = read_uploads(spark, data_dir).flow_records(accepted=F.array_size(missing) == 0)
+    reason = F.struct("file_name", "readable", missing.alias("missing_columns"))
+    refusal = F.when(~F.col("accepted"), reason).alias("refusal")
+    records, found = store_measured(
+        records.select("upload_id", "row_no", *TRAINING_COLUMNS, refusal),
+        {"n_refused": F.count("refusal")},
     )
     with filesystem.new_version(spark, output_dir or new_folder(spark, "refused")) as folder:
-        _, found = store_measured(refused, {"n_files": F.count("*")}, folder)
-    if found["n_files"]:
-        logger.warning("%d CSV files cannot be trained on; see %s", found["n_files"], folder)
-    records = training_flows(uploads.flow_records(files.where(usable)))
-    return records.select("upload_id", "row_no", *TRAINING_COLUMNS)
+        records.dropna(subset="refusal").select("upload_id", "refusal.*").write.parquet(folder)
+    if found["n_refused"]:
+        logger.warning("%d CSV files cannot be trained on; see %s", found["n_refused"], folder)
+    return training_flows(records.drop("refusal"))
 
 
 def upload_flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the uploaded CSV files, with an address and zero-filled scan features."""
-    records = uploads.upload_flows(read_table(spark, data_dir, "uploads"))
+    """Every record of the uploaded CSV files, with an address and zero-filled scan features.
+
+    A file without an address column gets placeholder addresses, which `ip_filled` marks.
+    """
+    records = read_uploads(spark, data_dir).flows()
     return records.select("upload_id", "row_no", "ip", "ip_filled", *SCAN_FEATURES)
 
 
 def upload_web_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request of the uploaded logs, with its features as they are and as z-scores."""
-    requests = uploads.upload_requests(read_table(spark, data_dir, "uploads"))
-    # One shuffle serves both windows. Neither holds more than one file, which was one value.
-    counted = uploads.with_upload_ip_count(requests.repartition("upload_id"))
-    same_file = Window.partitionBy("upload_id")
-    scores = (
-        rounded(standardized_over(F.col(name), same_file)).alias(f"{name}_z")
-        for name in WEB_FEATURES
-    )
-    return counted.select("upload_id", "row_no", "ip", *WEB_FEATURES, *scores)
+    uploads = read_uploads(spark, data_dir)
+    moments = scaling.moments(WEB_FEATURES)
+    requests = uploads.with_aggregates(uploads.counted_requests(), by=[], aggregates=moments)
+    scores = (rounded(scaling.z_score(name)).alias(f"{name}_z") for name in WEB_FEATURES)
+    return requests.select("upload_id", "row_no", "ip", *WEB_FEATURES, *scores)
 
 
 def upload_error_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failed requests of each uploaded log per minute, quiet minutes included."""
-    minutes = (
-        uploads.upload_requests(read_table(spark, data_dir, "uploads"))
-        .where(is_failed())
-        .groupBy("upload_id", period_no(F.col("timestamp"), MINUTE).alias("minute_no"))
-        .agg(F.count("*").alias("n_errors"))
-    )
+    failed = read_uploads(spark, data_dir).requests().where(is_failed())
+    minute_no = period_no(F.col("timestamp"), MINUTE).alias("minute_no")
+    minutes = failed.groupBy("upload_id", minute_no).agg(F.count("*").alias("n_errors"))
     return fill_minutes(minutes, active="n_errors", by=["upload_id"])

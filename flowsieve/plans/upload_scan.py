@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.analysis import reports
-from flowsieve.analysis.upload_scan import UploadScan, score_each_file, score_uploads
-from flowsieve.operators import uploads
+from flowsieve.analysis.upload_scan import UploadScan, score_each_file
+from flowsieve.plans.inputs import read_uploads
 from flowsieve.sources import filesystem
 from flowsieve.sources.storage import new_folder
-from flowsieve.sources.tables import read_table
 
 
 def score_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every row of every upload, from a forest fitted to that file alone."""
-    return score_uploads(read_table(spark, data_dir, "uploads"), columns=["mode"])
+    return score_each_file(read_uploads(spark, data_dir).rows(), columns=["mode"])
 
 
 def scan_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -21,7 +20,7 @@ def scan_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = No
     A file without usable rows, or with an infinite feature, is refused and stops no other.
     """
     with filesystem.new_version(spark, output_dir or new_folder(spark, "scan")) as folder:
-        scan = UploadScan.run(read_table(spark, data_dir, "uploads"), f"{folder}/scored_rows")
+        scan = UploadScan.run(read_uploads(spark, data_dir), f"{folder}/scored_rows")
     return scan.verdicts().drop("file_name")
 
 
@@ -32,19 +31,18 @@ def export_forensics_packages(
 
     Packages lie in folders named by `upload_id`, so equal or hostile file names do no harm.
     """
-    scan = UploadScan.run(read_table(spark, data_dir, "uploads"))
+    scan = UploadScan.run(read_uploads(spark, data_dir))
     with filesystem.new_version(spark, output_dir or new_folder(spark, "packages")) as folder:
         return scan.export(folder)
 
 
 def upload_attack_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalous requests of each uploaded log per minute, quiet minutes included."""
-    requests = uploads.upload_requests(read_table(spark, data_dir, "uploads"))
-    scored = score_each_file(uploads.with_upload_ip_count(requests), ["timestamp"])
+    scored = score_each_file(read_uploads(spark, data_dir).counted_requests(), ["timestamp"])
     return reports.anomaly_timeline(scored, by=["upload_id"])
 
 
 def upload_iat_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalous flows of each uploaded CSV in round-numbered bins of inter-arrival time."""
-    flows = uploads.upload_flows(read_table(spark, data_dir, "uploads"))
-    return reports.iat_histogram(score_each_file(flows, ["flow_iat_mean"]), by=["upload_id"])
+    scored = score_each_file(read_uploads(spark, data_dir).flows(), ["flow_iat_mean"])
+    return reports.iat_histogram(scored, by=["upload_id"])

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.analysis import reports, scans
-from flowsieve.errors import EmptyInputError
+from flowsieve.analysis.scans import WebModel
 from flowsieve.functions.times import MINUTE, period_no, period_start
 from flowsieve.operators.requests import WEB_FEATURES, parse_requests, with_ip_count
 from flowsieve.plans.inputs import read_requests
-from flowsieve.sources.storage import new_folder, small_table, store
+from flowsieve.sources.storage import new_folder, store
 from flowsieve.sources.tables import read_table
 
 TARGET = "access_log"
@@ -35,31 +35,29 @@ def web_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_threat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scan in one row: threats, verdict and primary suspect. A log without requests fails."""
-    addresses = scans.score_addresses(read_requests(spark, data_dir))
-    summary = reports.web_threat_summary(addresses, TARGET)
-    report = summary.first()
-    if report.n_requests == 0:
-        raise EmptyInputError(f"No line of {TARGET} is a request in Combined Log Format")
-    return small_table(spark, [report], summary.schema)
+    model = WebModel.fit(read_requests(spark, data_dir))
+    model.require_requests(TARGET)
+    return reports.web_threat_summary(model.scored_tally(), TARGET)
 
 
 def rank_attacking_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses behind the anomalous requests, those with the most first."""
-    return reports.rank_addresses(scans.score_addresses(read_requests(spark, data_dir)))
+    return reports.rank_addresses(WebModel.fit(read_requests(spark, data_dir)).scored_tally())
 
 
 def anomaly_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The anomalous requests by HTTP status code."""
-    tally = _tally(read_requests(spark, data_dir), "status")
-    return reports.status_breakdown(scans.score_requests(tally, spread_by=["status"]))
+    """The anomalous requests by HTTP status code.
+
+    Many 401s point to password guessing, many 404s to scanning, and many 200s to a flood.
+    """
+    return reports.status_breakdown(_scored_tally(read_requests(spark, data_dir), "status"))
 
 
 def attack_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalous requests per minute, quiet minutes included."""
-    minute_no = period_no(F.col("timestamp"), MINUTE)
-    tally = _tally(read_requests(spark, data_dir).withColumn("minute_no", minute_no), "minute_no")
-    tally = tally.withColumn("timestamp", period_start(F.col("minute_no"), MINUTE))
-    return reports.anomaly_timeline(scans.score_requests(tally, spread_by=["minute_no"]))
+    minute = period_start(period_no(F.col("timestamp"), MINUTE), MINUTE)
+    requests = read_requests(spark, data_dir).withColumn("timestamp", minute)
+    return reports.anomaly_timeline(_scored_tally(requests, "timestamp"))
 
 
 def scan_web_log_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +67,8 @@ def scan_web_log_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _tally(requests: DataFrame, detail: str) -> DataFrame:
+def _scored_tally(requests: DataFrame, detail: str) -> DataFrame:
     """Count the requests as coarsely as a report allows, so that the log is parsed only once."""
-    return store(requests.groupBy("ip", "error_flag", detail).agg(F.count("*").alias("n_requests")))
+    counts = requests.groupBy("ip", "error_flag", detail).agg(F.count("*").alias("n_requests"))
+    tally = store(counts)
+    return WebModel.fit(tally).score(tally, spread_by=[detail])

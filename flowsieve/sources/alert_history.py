@@ -30,6 +30,7 @@ class AlertHistory:
             alerts.write.partitionBy("feed_date").parquet(run)
 
     def read(self) -> DataFrame:
+        """The alerts in force, for all dates."""
         history = small_table(self.spark, [], _SCHEMA)
         day, served = F.col("feed_date").cast("string"), []
         for run in filesystem.finished_versions(self.spark, self.folder):

@@ -21,6 +21,7 @@ LOSSLESS_CSV = {
 
 
 def lossless_csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    """A reader that gives back exactly what was written with `LOSSLESS_CSV`."""
     # With a null marker that cannot occur, only a bare empty field is null and "" stays empty.
     options = {**LOSSLESS_CSV, "multiLine": True, "nullValue": uuid.uuid4().hex}
     return spark.read.schema(schema).options(**options).format("csv")
@@ -53,4 +54,5 @@ def write_anomalies(anomalies: DataFrame, folder: str, target: str) -> str:
 
 
 def write_security_report(spark: SparkSession, n_threats: int, folder: str, target: str) -> None:
+    """Write the three-line report that names the target and counts its threats."""
     filesystem.write_text(spark, f"{folder}/{REPORT_NAME}", REPORT_TEXT % (target, n_threats))

@@ -29,6 +29,7 @@ class ScratchFolder:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
@@ -62,6 +63,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small UTF-8 file."""
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()

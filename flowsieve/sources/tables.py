@@ -39,10 +39,12 @@ MAX_BATCH_BYTES = 256 * 1024**3
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a folder of tables."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with its known schema, so that no file has to be opened for planning."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -38,6 +38,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 def flow_scores(spark: SparkSession, output_dir: str) -> BatchFolder:
+    """The output of `start_scoring`: a verdict for each arrival of a record."""
     schema = "record_id bigint, prediction double, attack_probability double, is_alert boolean"
     return BatchFolder(spark, f"{output_dir}/scores", schema)
 
@@ -52,10 +53,12 @@ def start_scoring(
 
 
 def accepted_flows(spark: SparkSession, output_dir: str) -> BatchFolder:
+    """The records in which `start_triage` found no fault, as they arrived."""
     return BatchFolder(spark, f"{output_dir}/accepted", SCHEMAS["flow_feed"])
 
 
 def rejected_flows(spark: SparkSession, output_dir: str) -> BatchFolder:
+    """The records that `start_triage` set aside, with the columns at fault."""
     schema = f"{SCHEMAS['flow_feed']}, bad_columns string, scorable boolean"
     return BatchFolder(spark, f"{output_dir}/quarantine", schema)
 
@@ -85,6 +88,7 @@ def start_triage(
 
 
 def unique_alerts(spark: SparkSession, output_dir: str) -> BatchFolder:
+    """The output of `start_unique_alerts`: one row for each flagged record."""
     return BatchFolder(spark, f"{output_dir}/alerts", f"{_RECORD}, {flows.FEATURES_SCHEMA}")
 
 
@@ -99,6 +103,7 @@ def start_unique_alerts(
 
 
 def alert_rates(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The output of `start_alert_rate`: one row for each window."""
     schema = (
         "window_start timestamp_ntz, n_rows bigint, n_scorable bigint, n_flagged bigint, "
         "alert_rate double"
@@ -127,6 +132,7 @@ def start_alert_rate(
 
 
 def live_confusion(spark: SparkSession, output_dir: str) -> CountTable:
+    """The output of `start_live_confusion`: records by date, label and prediction."""
     schema = "feed_date date, label_name string, predicted_label string, n_records bigint"
     keys = ["feed_date", "label_name", "predicted_label"]
     return CountTable(spark, f"{output_dir}/confusion", schema, keys)
@@ -149,10 +155,12 @@ def start_live_confusion(
 
 
 def outlier_scores(spark: SparkSession, output_dir: str) -> BatchFolder:
+    """Every record that `start_outlier_watch` has scored."""
     return BatchFolder(spark, f"{output_dir}/scores", f"{_SCORED_RECORD}, anomaly_score int")
 
 
 def outlier_alerts(spark: SparkSession, output_dir: str) -> CsvBatchFolder:
+    """The records that `start_outlier_watch` found anomalous."""
     return CsvBatchFolder(spark, f"{output_dir}/alerts", _SCORED_RECORD)
 
 

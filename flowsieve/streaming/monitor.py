@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowsieve.models.classifier import Classifier
-from flowsieve.operators import flows, uploads
+from flowsieve.operators import flows
+from flowsieve.operators.uploads import Uploads
 from flowsieve.sources import filesystem
 from flowsieve.sources.storage import small_table, store_measured
 from flowsieve.streaming.runner import DEFAULT_INTERVAL, run_checkpointed
@@ -56,9 +57,7 @@ class FlowMonitor:
 
     def start(self, feed: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Start monitoring, or resume after the last finished batch of an earlier run."""
-        kept = dict.fromkeys([*self.alerts.schema.names, *self.kept_columns])
-        scored = self.score(feed).select(*kept)
-        return run_checkpointed(scored, self._process_batch, self.output_dir, interval)
+        return run_checkpointed(feed, self._process_batch, self.output_dir, interval)
 
     def batch_status(self) -> DataFrame:
         """For each finished batch, its alerts and whether there were any."""
@@ -80,17 +79,19 @@ class FlowMonitor:
             )
         )
 
-    def score(self, feed: DataFrame) -> DataFrame:
-        """Classify the feed, keeping all its rows and marking them `is_scored` and `is_alert`."""
+    def score(self, batch: DataFrame) -> DataFrame:
+        """Classify a batch, keeping all its rows and marking them `is_scored` and `is_alert`."""
         is_scored = flows.is_scorable() if self.score_unlabelled else flows.is_complete_record()
-        return self.model.classify(flows.cast_features(feed)).withColumns(
+        return self.model.classify(flows.cast_features(batch)).withColumns(
             {"is_scored": is_scored, "is_alert": is_scored & F.col("is_alert")}
         )
 
     def write_rows(self, scored: DataFrame, batch_id: int) -> None:
+        """Write whatever is kept of single records."""
         self.alerts.append(scored.where("is_alert"), batch_id)
 
     def count_files(self, scored: DataFrame) -> DataFrame:
+        """The rows of `files` for a scored batch."""
         return scored.groupBy("file_name").agg(
             F.count("*").alias("n_rows"),
             F.count_if("is_scored").alias("n_scored"),
@@ -98,13 +99,16 @@ class FlowMonitor:
         )
 
     def record_status(self, batch_id: int, n_alerts: int) -> None:
+        """Mark a batch as finished. One that runs again replaces its status."""
         status = {"batch_id": batch_id, "n_alerts": n_alerts, "threat_detected": n_alerts > 0}
         for path in (f"status/batch-{batch_id}.json", f"alerts/{DONE_MARKER}"):
             filesystem.write_text(self.spark, f"{self.output_dir}/{path}", json.dumps(status))
         logger.info("Batch %d finished with %d alerts", batch_id, n_alerts)
 
     def _process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        scored, found = store_measured(batch, {"n_alerts": F.count_if("is_alert")})
+        kept = dict.fromkeys([*self.alerts.schema.names, *self.kept_columns])
+        scored = self.score(batch).select(*kept)
+        scored, found = store_measured(scored, {"n_alerts": F.count_if("is_alert")})
         self.write_rows(scored, batch_id)
         self.files.append(self.count_files(scored), batch_id)
         self.record_status(batch_id, found["n_alerts"])
@@ -117,6 +121,7 @@ class RecordingMonitor(FlowMonitor):
 
     @property
     def verdicts(self) -> BatchFolder:
+        """Each scored record with its own label and the predicted one."""
         schema = "record_id bigint, label_name string, predicted_label string, is_alert boolean"
         return BatchFolder(self.spark, f"{self.output_dir}/verdicts", schema)
 
@@ -137,21 +142,17 @@ class UploadMonitor(FlowMonitor):
 
     @property
     def quarantine(self) -> BatchFolder:
+        """The refused files, each with its content and the reason as `outcome`."""
         schema = "upload_id bigint, file_name string, outcome string, file_bytes binary"
         return BatchFolder(self.spark, f"{self.output_dir}/quarantine", schema)
 
-    def score(self, feed: DataFrame) -> DataFrame:
+    def score(self, batch: DataFrame) -> DataFrame:
         """One row per record of an accepted file, and one for each file that gives none."""
-        accepted = F.col("header") == F.lit(list(flows.HEADERS.values()))
+        has_feed_header = F.col("header") == F.lit(list(flows.HEADERS.values()))
         refusal = F.when(F.col("readable"), "wrong_header").otherwise("unreadable")
-        files = uploads.open_csvs(feed).withColumns(
-            {
-                "outcome": F.when(accepted, "scored").otherwise(refusal),
-                "records": F.when(accepted, F.col("records")),
-                "file_bytes": F.when(accepted, None).otherwise(F.col("file_bytes")),
-            }
-        )
-        return super().score(uploads.flow_records(files, keep_empty=True))
+        records = Uploads(batch).flow_records(accepted=has_feed_header)
+        outcome = F.when(F.col("accepted"), "scored").otherwise(refusal)
+        return super().score(records.withColumn("outcome", outcome))
 
     def write_rows(self, scored: DataFrame, batch_id: int) -> None:
         self.quarantine.append(scored.where(F.col("outcome") != "scored"), batch_id)

@@ -25,6 +25,7 @@ class BatchFolder:
         self.schema = StructType.fromDDL(schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Publish the rows of a batch, unless an earlier attempt at it already has."""
         target = f"{self.folder}/{_PREFIX}{batch_id}"
         if filesystem.exists(self.spark, target):
             # A repeated batch adds nothing, but must be computed for Spark to commit its state.
@@ -35,10 +36,12 @@ class BatchFolder:
         filesystem.rename(self.spark, pending, target)
 
     def batch_ids(self) -> list[int]:
+        """The numbers of the published batches, in order."""
         names = filesystem.names_in(self.spark, self.folder, _PREFIX)
         return sorted(int(name.removeprefix(_PREFIX)) for name in names)
 
     def read(self) -> DataFrame:
+        """The rows of all published batches."""
         return self.read_with_batch_id().drop("batch_id")
 
     def read_with_batch_id(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
@@ -83,6 +86,7 @@ class KeyedTable:
         self._keys = list(keys)
 
     def update(self, changes: DataFrame, batch_id: int) -> None:
+        """Apply a batch's changes, which have one row for each changed key."""
         if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
             latest = changes.withColumn("batch_id", F.lit(batch_id))
             changes = self._merge(latest.unionByName(self.versions(batch_id - 1)))

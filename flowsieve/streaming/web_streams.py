@@ -28,6 +28,7 @@ _RECEIVED_REQUEST = f"line_id bigint, received_at timestamp_ntz, {REQUEST_SCHEMA
 
 
 def address_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The output of `start_address_counts`: one row for each address."""
     schema = (
         "ip string, ip_count bigint, n_errors bigint, first_seen timestamp_ntz, "
         "last_seen timestamp_ntz, last_status int"
@@ -56,11 +57,13 @@ def start_address_counts(
 
 
 def error_timeline(spark: SparkSession, output_dir: str) -> CountTable:
+    """The requests that `start_error_timeline` found on time, counted by minute."""
     schema = "minute_start timestamp_ntz, n_requests bigint, n_errors bigint"
     return CountTable(spark, f"{output_dir}/timeline", schema, ["minute_start"])
 
 
 def untimely_requests(spark: SparkSession, output_dir: str) -> BatchFolder:
+    """The requests that `start_error_timeline` set aside."""
     return BatchFolder(spark, f"{output_dir}/not_on_time", _RECEIVED_REQUEST)
 
 
@@ -159,6 +162,7 @@ class WebAnomalyWatch:
         )
 
     def start(self, lines: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+        """Start watching, or resume after the last finished batch of an earlier run."""
         parsed = requests.parse_requests(lines.select("line_id", "received_at", "line_text"))
         return run_checkpointed(parsed, self._process_batch, self.output_dir, interval)
 
@@ -168,7 +172,7 @@ class WebAnomalyWatch:
         forest = self._forest_for(batch_id)
         so_far = self.counts.read(batch_id, keys=batch.select("ip").distinct())
         addresses = Lookup.build(so_far, ["ip"], "ip_count")
-        scored = scans.attach_web_scores(batch, addresses, forest, ["line_id"])
+        scored = scans.WebModel(addresses, forest).score(batch, spread_by=["line_id"])
         self.anomalies.append(scored.where(is_anomaly()), batch_id)
 
     def _forest_for(self, batch_id: int) -> Forest:

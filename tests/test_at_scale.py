@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.catalog import table_jobs
 from flowsieve.models import isolation_forest
+from flowsieve.operators import pieces, uploads
 from flowsieve.operators.lookup import Lookup
 from flowsieve.sources import request_table
 from flowsieve.sources.evidence import write_evidence
@@ -22,14 +23,21 @@ SIZE_AWARE_JOBS = (
     "botnet_groups",
     "ddos_episodes",
     "ddos_iat_histogram",
+    "export_forensics_packages",
     "index_feature_vectors",
+    "infer_upload_schemas",
     "merge_request_table",
     "model_quality",
+    "monitor_dropped_files",
     "network_threat_report",
     "rank_attacking_ips",
+    "read_training_uploads",
+    "route_uploads",
     "scan_uploads",
     "scan_web_log",
     "scan_web_log_by_site",
+    "upload_flow_features",
+    "upload_web_features",
     "web_request_features",
 )
 
@@ -65,6 +73,8 @@ def test_paths_for_large_input_give_the_same_result(
 ):
     monkeypatch.setattr(isolation_forest, "ROWS_PER_SLICE", 25)
     monkeypatch.setattr(request_table, "COMPARED_WHOLE_BYTES", 0)
+    monkeypatch.setattr(uploads, "MAX_SMALL_BYTES", 28)
+    monkeypatch.setattr(pieces, "ITEMS_PER_PIECE", 3)
     run_as_large.prepare(selected_jobs, odd_dir)
     assert_same_rows(run_as_large(job, odd_dir), run_as_small(job, odd_dir))
 

@@ -130,6 +130,10 @@ def test_command_line_trains_and_monitors(tmp_path):
         command = ["monitor", inbox, "--model", model, "--output", output, "--once", *flags]
         assert cli.main(command) == 0
         assert [row["fwd_packets"] for row in _csv_rows(output)] == expected
+    command = ["monitor", inbox, "--model", model, "--output", str(tmp_path / "other"), "--once"]
+    assert cli.main([*command, "--attack-label", "PortScan"]) == 1
+    assert cli.main([*command, "--attack-label", "BENIGN"]) == 0
+    assert [row["fwd_packets"] for row in _csv_rows(tmp_path / "other")] == ["3.0"]
 
 
 def test_command_line_scans_each_file_of_a_folder(spark, tmp_path, capsys):
