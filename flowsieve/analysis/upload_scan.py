@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from flowsieve.analysis import reports
 from flowsieve.functions.aggregates import commonest
 from flowsieve.functions.csv_text import join_fields
-from flowsieve.models.isolation_forest import DEFAULT_FOREST, ForestSettings, score_groups
+from flowsieve.models.isolation_forest import (
+    DEFAULT_FOREST,
+    ForestSettings,
+    score_groups,
+    slices_for,
+)
 from flowsieve.operators import uploads
 from flowsieve.operators.flows import SCAN_FEATURES
 from flowsieve.operators.requests import WEB_FEATURES
@@ -113,12 +118,11 @@ def _score(rows: DataFrame, columns: Sequence[str], settings: ForestSettings) ->
     for no, flow_feature in enumerate(SCAN_FEATURES):
         known = (name for name in (flow_feature, *WEB_FEATURES[no : no + 1]) if name in present)
         features[f"_feature_{no}"] = F.coalesce(*known, F.lit(0.0))
-    size = F.greatest("n_usable", F.lit(1))
     added = {
         **features,
         "_weight": uploads.is_scannable().cast("int"),
-        "group_rows": size,
-        "group_weight": size,
+        "group_slices": slices_for(F.col("n_usable")),
+        "group_weight": F.col("n_usable"),
     }
     sized = rows.withColumns(added).select("upload_id", "row_no", *columns, *added)
     weight = F.col("_weight")

@@ -6,6 +6,7 @@ from the pool. Every row is then scored. All draws come from hashes and a seed,
 order nor partitioning nor a retried task changes a score.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,14 +21,17 @@ from flowsieve.functions.numbers import rounded, uniform_hash
 from flowsieve.models import isolation_trees
 from flowsieve.models.isolation_trees import Nodes
 from flowsieve.operators.lookup import Lookup
-from flowsieve.operators.partitioning import map_whole_groups
+from flowsieve.operators.partitioning import map_whole_groups, shuffle_width
 from flowsieve.sources.storage import store_measured
 
 OUTLIER = -1
 NODE_SCHEMA = "tree_no int, node_no int, feature string, threshold double, n_rows bigint"
 
 TREES_PER_TASK = 25
-ROWS_PER_SLICE = 200_000
+
+# A group with a forest of its own is scored in slices, whose size lies between these two.
+ROWS_PER_SLICE = 100_000
+MIN_ROWS_PER_SLICE = 10_000
 
 
 @dataclass(frozen=True)
@@ -153,12 +157,21 @@ def grow_forest_on_tally(
 def with_group_size(
     rows: DataFrame, by: Sequence[str], row_id: Sequence[str], weight: Column | None = None
 ) -> DataFrame:
-    """Add the `group_rows` and `group_weight` that `score_groups` needs."""
+    """Add the `group_slices` and `group_weight` that `score_groups` needs."""
     sizes = rows.groupBy(*by).agg(
-        F.count("*").alias("group_rows"),
+        F.count("*").alias("_n_rows"),
         (F.count("*") if weight is None else F.sum(weight)).alias("group_weight"),
     )
-    return Lookup.build(sizes, by, "group_rows").attach(rows, row_id)
+    groups = Lookup.build(sizes, by, "_n_rows")
+    # Half of a task's even share is fine enough for a hot group not to hold up the rest.
+    even_share = groups.n_rows // shuffle_width(rows.sparkSession)
+    n_slices = slices_for(F.col("_n_rows"), max(even_share // 2, MIN_ROWS_PER_SLICE))
+    return groups.attach(rows, row_id).withColumn("group_slices", n_slices).drop("_n_rows")
+
+
+def slices_for(n_rows: Column, wanted_rows: float = math.inf) -> Column:
+    """Into how many slices a group is cut; always one at least."""
+    return F.greatest(F.ceil(n_rows / min(wanted_rows, ROWS_PER_SLICE)), F.lit(1))
 
 
 def score_groups(
@@ -171,19 +184,19 @@ def score_groups(
 ) -> DataFrame:
     """Score every row with a forest grown on its own group, in a single shuffle.
 
-    The rows carry `group_rows` and `group_weight`, and `row_id` is unique within a group. Rows
+    The rows carry `group_slices` and `group_weight`, and `row_id` is unique within a group. Rows
     with a feature that is not finite must have weight 0, and get no score.
 
     A large group is cut into slices for different tasks. Each slice also receives the group's
     pool and grows the same forest from it, which is quicker than joining forests to rows.
     """
     weight = F.lit(1) if weight is None else weight
-    n_slices = F.ceil(F.col("group_rows") / ROWS_PER_SLICE)
+    n_slices = F.col("group_slices")
     own_slice = F.pmod(F.xxhash64(*row_id), n_slices)
     slices = F.when(F.col("_copies") > 0, F.sequence(F.lit(0), n_slices - 1)).otherwise(
         F.array(own_slice)
     )
-    kept = rows.drop("group_rows", "group_weight").schema
+    kept = rows.drop("group_slices", "group_weight").schema
     names = kept.names
     dealt = (
         rows.withColumn("_copies", _copies_in_pool(row_id, weight, F.col("group_weight"), settings))

@@ -5,19 +5,23 @@ from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions with which the session starts a shuffle."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash the rows over the session's full number of shuffle partitions.
 
     Adaptive execution merges partitions by their bytes, which starves a step that makes much
     work out of few bytes. It leaves an explicit partition count alone.
     """
-    settings = rows.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
 def map_whole_groups(
