@@ -53,18 +53,32 @@ def network_threat_summary(scored: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def rank_addresses(scored: DataFrame) -> DataFrame:
+def web_charts(scored: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The tables that an analyst charts after a web scan, by name."""
+    return {
+        "attacking_ips": rank_addresses(scored, by),
+        "status_codes": status_breakdown(scored, by),
+        "timeline": anomaly_timeline(scored, by),
+    }
+
+
+def network_charts(scored: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The tables that an analyst charts after a network scan, by name."""
+    return {"packet_profile": packet_counts(scored, by), "iat_histogram": iat_histogram(scored, by)}
+
+
+def rank_addresses(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All addresses with an anomalous request, ranked by how many they have."""
     n_errors = total(request_weight(scored), is_failed()).alias("n_errors")
-    suspects = _count_by(scored, ["ip"], n_errors).where(F.col("n_anomalies") > 0)
-    return with_rank(suspects, [F.desc("n_anomalies"), F.asc("ip")])
+    suspects = _count_by(scored, [*by, "ip"], n_errors).where(F.col("n_anomalies") > 0)
+    return with_rank(suspects, [F.desc("n_anomalies"), F.asc("ip")], by)
 
 
-def status_breakdown(scored: DataFrame) -> DataFrame:
+def status_breakdown(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The anomalous requests for each status code, and their share of all anomalies."""
-    statuses = _count_by(scored, ["status"]).where(F.col("n_anomalies") > 0)
-    # A status has three digits, so the list holds a thousand entries at most.
-    listed = statuses.agg(
+    statuses = _count_by(scored, [*by, "status"]).where(F.col("n_anomalies") > 0)
+    # A status has three digits, so a list holds a thousand entries at most.
+    listed = statuses.groupBy(*by).agg(
         F.collect_list(F.struct("*")).alias("statuses"), F.sum("n_anomalies").alias("overall")
     )
     return listed.select(F.inline("statuses"), "overall").select(
@@ -80,11 +94,11 @@ def anomaly_timeline(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def packet_counts(scored: DataFrame) -> DataFrame:
+def packet_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Scored and anomalous flows for each pair of forward and backward packet counts."""
     return (
         scored.where(F.col("isolation_score").isNotNull())
-        .groupBy("fwd_packets", "bwd_packets")
+        .groupBy(*by, "fwd_packets", "bwd_packets")
         .agg(F.count("*").alias("n_flows"), F.count_if(is_anomaly()).alias("n_anomalies"))
     )
 

@@ -88,6 +88,14 @@ class UploadScan:
             "primary_suspect",
         )
 
+    def charts(self) -> dict[str, DataFrame]:
+        """The tables behind the usual charts, each with the rows of all files of its kind."""
+        is_web, per_file = F.col("mode") == uploads.WEB, ["upload_id"]
+        return {
+            **reports.web_charts(self.rows.where(is_web), per_file),
+            **reports.network_charts(self.rows.where(~is_web), per_file),
+        }
+
     def export(self, folder: str) -> DataFrame:
         """Write a package under `<folder>/<upload_id>` for each file with anomalies; list them."""
         values = F.array_append(uploads.evidence_values(), F.col("anomaly_score").cast("string"))

@@ -41,10 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _scan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if options.each_file and options.charts:
-        raise InputError("--charts is for the scan of one input, and cannot go with --each-file")
     if options.each_file:
-        return file_jobs.scan_folder(spark, options.path, options.output)
+        return file_jobs.scan_folder(spark, options.path, options.output, options.charts)
     mode, scored = file_jobs.scan_path(spark, options.path, options.output, options.fill_ip)
     if options.charts:
         file_jobs.write_scan_charts(mode, scored, options.charts)

@@ -45,8 +45,9 @@ class Lookup:
 
     @property
     def fits_broadcast(self) -> bool:
-        """Whether the table measured small enough to be sent to every executor."""
-        return self.measures["n_bytes"] <= MAX_BROADCAST_BYTES
+        """Whether the table measured small, and the session has not turned broadcasts off."""
+        threshold = self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        return self.measures["n_bytes"] <= MAX_BROADCAST_BYTES and not threshold.startswith("-")
 
     def extend(self, add_columns: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """The lookup with a few numeric columns derived from those it has."""

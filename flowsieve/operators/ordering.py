@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsieve.operators.lookup import Lookup
 from flowsieve.sources.storage import store_measured
 
 
@@ -30,6 +31,11 @@ def with_running_total(
     return ranged.withColumn(name, start + F.sum(amount).over(so_far)).drop("_range")
 
 
-def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str = "rank") -> DataFrame:
-    """Number the rows 1, 2, 3 and so on."""
-    return with_running_total(rows, name, F.lit(1), order)
+def with_rank(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
+    """Add `rank`: 1, 2, 3 and so on, over all rows or within each group of `by`."""
+    ranked = with_running_total(rows, "rank", F.lit(1), [*by, *order])
+    if not by:
+        return ranked
+    starts = ranked.groupBy(*by).agg(F.count("*").alias("_n_rows"), F.min("rank").alias("_start"))
+    with_start = Lookup.build(starts, by, "_n_rows").attach(ranked, spread_by=["rank"])
+    return with_start.select(*rows.columns, (F.col("rank") - F.col("_start") + 1).alias("rank"))

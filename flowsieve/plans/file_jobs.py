@@ -62,30 +62,28 @@ def summarize_scan(mode: str, scored: DataFrame, path: str) -> DataFrame:
 def write_scan_charts(mode: str, scored: DataFrame, folder: str) -> None:
     """Write the tables that an analyst charts after `scan_path`, each as CSV with a header."""
     if mode == WEB:
-        charts = {
-            "attacking_ips": reports.rank_addresses,
-            "status_codes": reports.status_breakdown,
-            "timeline": reports.anomaly_timeline,
-        }
+        charts = reports.web_charts(scored)
     else:
         features = (F.col(HEADERS[name]).alias(name) for name in SCAN_FEATURES)
-        scored = scored.select(*features, "isolation_score", "anomaly_score")
-        charts = {"packet_profile": reports.packet_counts, "iat_histogram": reports.iat_histogram}
-    with filesystem.new_version(scored.sparkSession, folder) as run:
-        for name, chart in charts.items():
-            chart(scored).write.options(**files.CSV_DIALECT).csv(f"{run}/{name}")
+        points = scored.select(*features, "isolation_score", "anomaly_score")
+        charts = reports.network_charts(points)
+    _write_tables(scored.sparkSession, charts, folder)
 
 
-def scan_folder(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+def scan_folder(
+    spark: SparkSession, folder: str, output_dir: str, charts_dir: str | None = None
+) -> DataFrame:
     """Scan each file under a folder by itself, and export a package for each with anomalies.
 
-    Returns a verdict per file. Spark reads each file as one value, of 2 GB at most; give larger
-    ones to `scan_path`.
+    Returns a verdict per file. Spark skips empty and hidden files, and reads the others as one
+    value each, of 2 GB at most; give larger ones to `scan_path`.
     """
     uploads = Uploads(files.read_upload_folder(spark, folder))
     with filesystem.new_version(spark, output_dir) as run:
         scan = UploadScan.run(uploads, f"{run}/scored_rows")
         scan.export(f"{run}/packages")
+    if charts_dir:
+        _write_tables(spark, scan.charts(), charts_dir)
     return scan.verdicts()
 
 
@@ -123,5 +121,11 @@ def monitor_directory(
     return monitor.start(arrivals, interval)
 
 
+def _write_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> None:
+    with filesystem.new_version(spark, folder) as run:
+        for name, table in tables.items():
+            table.write.options(**files.CSV_DIALECT).csv(f"{run}/{name}")
+
+
 def _input_name(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]

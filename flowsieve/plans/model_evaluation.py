@@ -1,6 +1,7 @@
 """How good the saved classifiers are, measured on the labelled flows and the feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowsieve.models import evaluation
 from flowsieve.models.calibration import Curve, calibrate
@@ -41,6 +42,8 @@ def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     models = load_classifiers(spark, data_dir)
     losses = evaluation.loss_by_round(read_training_flows(spark, data_dir), models)
     rounds = read_table(spark, data_dir, "model_trees").select("model_id", "tree_no")
+    # A save that was broken off leaves trees that belong to no model.
+    rounds = rounds.where(F.col("model_id").isin([model.model_id for model in models]))
     return rounds.join(losses, rounds.columns, "left").fillna({"n_rows": 0, "n_wrong": 0})
 
 

@@ -9,5 +9,5 @@ WITH partial_margins AS (
 )
 SELECT model_id, tree_no, count(y) AS n_rows, avg(2 * ln(1 + exp(-2 * y * f))) AS mean_loss,
     count(*) FILTER ((f > 0) <> (y > 0)) AS n_wrong
-FROM model_trees LEFT JOIN labelled USING (model_id, tree_no)
+FROM model_trees JOIN saved_models USING (model_id) LEFT JOIN labelled USING (model_id, tree_no)
 GROUP BY model_id, tree_no

@@ -36,6 +36,12 @@ def export_forensics_packages(
         return scan.export(folder)
 
 
+def upload_attacking_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses behind the anomalous requests of each uploaded log, ranked within it."""
+    requests = read_uploads(spark, data_dir).counted_requests()
+    return reports.rank_addresses(score_each_file(requests, ["ip", "error_flag"]), by=["upload_id"])
+
+
 def upload_attack_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalous requests of each uploaded log per minute, quiet minutes included."""
     scored = score_each_file(read_uploads(spark, data_dir).counted_requests(), ["timestamp"])

@@ -150,6 +150,8 @@ def models():
             tree(5, 1, 0.5, {1: (-0.1, 4, 0.0), 2: (-0.5,), 3: (0.3,)}),
             tree(4, 0, 1.0, {1: (0.0, 2, 100.0), 2: (0.7,), 3: (-0.6,)}),
             tree(4, 1, 0.1, {1: (0.4,)}),
+            # Left by a save that was broken off.
+            tree(7, 0, 1.0, by_packets),
         ],
     }
 

@@ -16,6 +16,7 @@ from flowsieve.streaming.runner import UNTIL_CAUGHT_UP
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import csv_bytes, flow, log_line
 
+# All log lines, flows and damaged files in these tests are made up.
 GUESSING = "\n".join([log_line()] * 60 + [log_line("10.6.6.6", status=401, url="/caf\xe9")])
 FLOWS = [flow(no, attack=no % 4 == 0) for no in range(40)]
 
@@ -139,8 +140,11 @@ def test_command_line_trains_and_monitors(tmp_path):
 def test_command_line_scans_each_file_of_a_folder(spark, tmp_path, capsys):
     contents = {"a.log": GUESSING.encode(), "b.csv": csv_bytes([flow(0)]), "c.csv": b'"open'}
     inbox, output = _folder(tmp_path / "in", contents), str(tmp_path / "out")
-    saved = str(tmp_path / "verdicts")
-    assert cli.main(["scan", inbox, "--each-file", "--output", output, "--save", saved]) == 0
+    saved, charts = str(tmp_path / "verdicts"), str(tmp_path / "charts")
+    options = ["--each-file", "--output", output, "--save", saved, "--charts", charts]
+    assert cli.main(["scan", inbox, *options]) == 0
+    (status,) = _csv_rows(f"{current_version(spark, charts)}/status_codes")
+    assert (status["status"], status["share"]) == ("401", "1.0")
     assert_same_rows(
         rows_of(spark.read.parquet(saved).select("file_name", "verdict", "primary_suspect")),
         [("a.log", "critical", "10.6.6.6"), ("b.csv", "healthy", None), ("c.csv", "error", None)],

@@ -135,6 +135,17 @@ def test_verdicts_follow_the_scored_rows(run, data_dir):
     assert_same_rows(run("scan_uploads", data_dir), expected)
 
 
+def test_addresses_are_ranked_within_each_log(run, data_dir):
+    anomalous, expected = _anomalous_row_nos(run, data_dir), []
+    for upload in filter(lambda upload: upload.requests, uploads(data_dir)):
+        found = Counter(upload.requests[no]["ip"] for no in anomalous.get(upload.id, []))
+        requests = group_by(upload.requests, "ip")
+        for rank, ip in enumerate(sorted(found, key=lambda ip: (-found[ip], ip)), start=1):
+            n_errors = sum(row["status"] >= 400 for row in requests[ip])
+            expected.append((upload.id, ip, found[ip], len(requests[ip]), n_errors, rank))
+    assert_same_rows(run("upload_attacking_ips", data_dir), expected)
+
+
 def test_each_log_gets_a_timeline_of_its_anomalies(run, tmp_path):
     def visit(minute, ip="10.0.0.9", status=200):
         return made_up.log_line(ip, made_up.START + timedelta(minutes=minute, seconds=59), status)
