@@ -86,10 +86,11 @@ def status_breakdown(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def anomaly_timeline(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Anomalous and all requests for every minute from the first anomaly to the last."""
-    minutes = _count_by(scored, [*by, period_no(F.col("timestamp"), MINUTE).alias("minute_no")])
-    return fill_minutes(minutes, active="n_anomalies", by=by).withColumnsRenamed(
+def anomaly_timeline(scored: DataFrame, by: Sequence[str] = (), step_minutes: int = 1) -> DataFrame:
+    """Anomalous and all requests for every step of time from the first anomaly to the last."""
+    step_no = period_no(F.col("timestamp"), step_minutes * MINUTE).alias("minute_no")
+    counts = _count_by(scored, [*by, step_no])
+    return fill_minutes(counts, "n_anomalies", by, step_minutes).withColumnsRenamed(
         {"minute_start": "timestamp", "n_anomalies": "count"}
     )
 
@@ -103,9 +104,9 @@ def packet_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def iat_histogram(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def iat_histogram(scored: DataFrame, by: Sequence[str] = (), max_bins: int = 10) -> DataFrame:
     """The anomalous flows in round-numbered bins of mean inter-arrival time."""
-    return round_histogram(select_anomalies(scored), "flow_iat_mean", by)
+    return round_histogram(select_anomalies(scored), "flow_iat_mean", by, max_bins)
 
 
 def findings_by(scored: DataFrame, key: str) -> DataFrame:

@@ -25,6 +25,7 @@ from flowsieve.operators.indexing import MAX_CATEGORIES, category_order, count_l
 from flowsieve.operators.quantiles import SKETCH_ACCURACY, for_sketching
 from flowsieve.sources.storage import store_measured
 
+# The default settings of boosting.
 ROUNDS = 10
 STEP_SIZE = 0.1
 MAX_DEPTH = 5
@@ -97,7 +98,7 @@ class TrainingSet:
         label = (F.col("label_name") != labels[0]).cast("double").alias("label")
         counted = bucketizer.transform(flows).groupBy(*_BIN_COLUMNS, label).count()
         cells, measured = store_measured(counted, {"n_cells": F.count("*")})
-        # A fixed layout makes the fit repeatable, and few tasks keep its many small jobs short.
+        # A layout that depends only on the cells makes the fit repeatable.
         cells = cells.repartition(
             math.ceil(measured["n_cells"] / CELLS_PER_TASK), *_BIN_COLUMNS
         ).sortWithinPartitions(*_BIN_COLUMNS, "label")

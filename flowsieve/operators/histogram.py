@@ -1,5 +1,6 @@
 """Histograms with round-numbered bins, as charts draw them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 from flowsieve.operators.lookup import Lookup
 from flowsieve.sources.storage import store
 
-MAX_BINS = 10
 
-
-def round_histogram(rows: DataFrame, measure: str, by: Sequence[str] = ()) -> DataFrame:
-    """Count a finite measure in about ten bins, whose width is 1, 2 or 5 times a power of ten.
+def round_histogram(
+    rows: DataFrame, measure: str, by: Sequence[str] = (), max_bins: int = 10
+) -> DataFrame:
+    """Count a finite measure in about `max_bins` bins, each 1, 2 or 5 times a power of ten wide.
 
     Every group of `by` gets bins that fit its own range. A bin includes its start, and the last
     one its end too. The result has `bin_no`, `bin_start`, `bin_end` and `count` for the bins that
@@ -22,10 +23,10 @@ def round_histogram(rows: DataFrame, measure: str, by: Sequence[str] = ()) -> Da
     extremes = [F.min("value").alias("low"), F.max("value").alias("high")]
     if by:
         ranges = values.groupBy(*by).agg(*extremes, F.count("*").alias("n_values"))
-        bins = Lookup.build(_choose_bins(ranges), by, "n_values")
+        bins = Lookup.build(_choose_bins(ranges, max_bins), by, "n_values")
         binned = bins.attach(values, spread_by=["value"])
     else:
-        chosen = _choose_bins(values.agg(*extremes)).first().asDict()
+        chosen = _choose_bins(values.agg(*extremes), max_bins).first().asDict()
         binned = values.withColumns({name: F.lit(x).cast("double") for name, x in chosen.items()})
     step, first_edge = F.col("step"), F.col("first_edge")
     bin_no = F.least(_floor(F.col("value") / step) - first_edge, F.col("n_bins") - 1)
@@ -42,17 +43,17 @@ def round_histogram(rows: DataFrame, measure: str, by: Sequence[str] = ()) -> Da
     )
 
 
-def _choose_bins(ranges: DataFrame) -> DataFrame:
+def _choose_bins(ranges: DataFrame, max_bins: int) -> DataFrame:
     """Replace `low` and `high` by the bin width, the first edge in widths, and the bin count."""
     low, high, span, step = map(F.col, ("low", "high", "span", "step"))
     ranges = ranges.withColumn(
         "span", F.when(high > low, high - low).when(low != 0, F.abs(low)).otherwise(1.0)
     )
-    # The first guess gives 32 bins at most, so it never has to grow twice.
+    # The first guess gives under 32 times too many bins, so it has to grow twice at most.
     guesses = [
-        F.pow(10.0, F.round(F.log10(span)) - 1),
-        F.when(span / step > MAX_BINS, step * 10).otherwise(step),
-        *(F.when(span / (step / d) <= MAX_BINS, step / d).otherwise(step) for d in (5, 2)),
+        F.pow(10.0, F.round(F.log10(span)) - math.ceil(math.log10(max_bins))),
+        *[F.when(span / step > max_bins, step * 10).otherwise(step)] * 2,
+        *(F.when(span / (step / d) <= max_bins, step / d).otherwise(step) for d in (5, 2)),
     ]
     for guess in guesses:
         ranges = ranges.withColumn("step", guess)

@@ -17,11 +17,14 @@ from flowsieve.sources.storage import store
 PERIODS_PER_BLOCK = 4_096
 
 
-def fill_minutes(counts: DataFrame, active: str, by: Sequence[str] = ()) -> DataFrame:
+def fill_minutes(
+    counts: DataFrame, active: str, by: Sequence[str] = (), step_minutes: int = 1
+) -> DataFrame:
     """One row per minute from the first to the last in which the count `active` is positive.
 
     `counts` has the non-null keys `by`, a `minute_no` and any counts. The result has
-    `minute_start` in place of the number, and zeros in the minutes that were missing.
+    `minute_start` in place of the number, and zeros in the minutes that were missing. With
+    `step_minutes`, numbers and rows stand for that many minutes each.
     """
     counts = store(counts)
     minute_no, block = F.col("minute_no"), F.col("_block")
@@ -52,7 +55,7 @@ def fill_minutes(counts: DataFrame, active: str, by: Sequence[str] = ()) -> Data
         .withColumn("_filled", F.explode(F.sequence(minute_no, "_until")))
         .select(
             *by,
-            period_start(F.col("_filled"), MINUTE).alias("minute_start"),
+            period_start(F.col("_filled"), step_minutes * MINUTE).alias("minute_start"),
             *(
                 F.coalesce(F.when(F.col("_filled") == minute_no, F.col(name)), F.lit(0)).alias(name)
                 for name in measures

@@ -18,6 +18,8 @@ from flowsieve.streaming.sinks import BatchFolder, CsvBatchFolder
 ALERT_SCHEMA = f"{flows.FEATURES_SCHEMA}, prediction double"
 TRACEABLE_ALERT_SCHEMA = f"record_id bigint, file_name string, {ALERT_SCHEMA}"
 STATUS_SCHEMA = "batch_id bigint, n_alerts bigint, threat_detected boolean"
+
+# The file in the alert folder that tells other tools that a batch has finished.
 DONE_MARKER = "_STATUS_DONE.txt"
 
 _COUNTS_SCHEMA = "n_rows bigint, n_scored bigint, n_alerts bigint"

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowsieve.sources.storage import temporary_tables
 
+# How often a stream looks for new input.
 DEFAULT_INTERVAL = "15 seconds"
 
 # In place of an interval: work off all input that is there now, and then stop.

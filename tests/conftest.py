@@ -1,6 +1,4 @@
 import os
-from concurrent.futures import ThreadPoolExecutor, wait
-from functools import cache
 
 import pytest
 
@@ -8,24 +6,7 @@ from flowsieve.catalog import table_jobs
 from flowsieve.operators import lookup
 from flowsieve.session import build_session
 from tests import made_up
-from tests.comparing import rows_of
-
-
-class JobRunner:
-    """Runs a job on a folder of tables once, and gives its rows as dicts."""
-
-    def __init__(self, spark, jobs):
-        pool = ThreadPoolExecutor(6)
-        self._start = cache(
-            lambda job, folder: pool.submit(lambda: rows_of(jobs[job](spark, folder)))
-        )
-
-    def __call__(self, job, folder):
-        return self._start(job, folder).result()
-
-    def prepare(self, jobs, folder):
-        """Run jobs side by side, since on small tables each leaves most cores idle."""
-        wait([self._start(job, folder) for job in jobs])
+from tests.running import JobRunner
 
 
 @pytest.fixture(scope="session")

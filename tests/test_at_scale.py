@@ -11,11 +11,11 @@ from flowsieve.catalog import table_jobs
 from flowsieve.models import isolation_forest
 from flowsieve.operators import pieces, uploads
 from flowsieve.operators.lookup import Lookup
-from flowsieve.sources import request_table
+from flowsieve.sources import filesystem, request_table
 from flowsieve.sources.evidence import write_evidence
 from flowsieve.sources.storage import shared_folder, store, temporary_tables
 from tests.comparing import assert_same_rows, rows_of
-from tests.conftest import JobRunner
+from tests.running import JobRunner
 
 # The jobs that choose their joins, or cut their groups, by the size of their input.
 SIZE_AWARE_JOBS = (
@@ -110,11 +110,17 @@ def test_a_block_removes_its_own_intermediate_tables_only(spark, tmp_path):
     assert [len(rows_of(table)) for table in (before, named, after)] == [1, 3, 4]
 
 
-def test_a_stream_leaves_no_intermediate_table_behind(spark, odd_dir, tmp_path):
-    shared = _folder_of(store(spark.range(1))).parents[1]
-    before = set(shared.iterdir())
+def test_a_stream_leaves_no_intermediate_table_behind(spark, odd_dir, tmp_path, monkeypatch):
+    made = []
+
+    class WatchedFolder(filesystem.ScratchFolder):
+        def __init__(self, *arguments):
+            super().__init__(*arguments)
+            made.append(self.path)
+
+    monkeypatch.setattr(filesystem, "ScratchFolder", WatchedFolder)
     assert rows_of(table_jobs()["monitor_file_status"](spark, odd_dir, str(tmp_path)))
-    assert set(shared.iterdir()) == before
+    assert made and not any(filesystem.exists(spark, path) for path in made)
 
 
 @pytest.mark.parametrize(

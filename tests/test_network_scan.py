@@ -138,6 +138,18 @@ def test_each_capture_file_gets_its_own_verdict(run, tmp_path):
     )
 
 
+def test_counts_per_file_are_close_to_those_of_plain_forests(run, odd_dir):
+    reports = group_by(run("network_threat_report", odd_dir), "file_name")
+    for name, rows in group_by(table_rows(odd_dir, "flow_captures"), "file_name").items():
+        (report,) = reports.pop(name)
+        points = list(filter(is_finite, map(scan_point, rows)))
+        average = brute_force.average_scores(points) if points else {}
+        fewest, most = (sum(average[point] > limit for point in points) for limit in (0.55, 0.45))
+        assert (report["n_flows"], report["n_infinite"]) == (len(rows), len(rows) - len(points))
+        assert fewest <= report["n_anomalies"] <= most
+    assert not reports
+
+
 def test_charts_agree_with_the_scan(run, data_dir):
     scored = [row for row in run("scan_network_flows", data_dir) if row["anomaly_score"]]
     points = group_by(scored, "fwd_packets", "bwd_packets")

@@ -9,6 +9,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from flowsieve.analysis.reports import anomaly_timeline
 from flowsieve.operators import timelines
 from flowsieve.operators.components import connected_components
 from flowsieve.operators.flows import fill_missing_ip
@@ -125,6 +126,22 @@ def test_histogram_bins_are_round(spark, values, expected):
     assert_same_rows(rows_of(round_histogram(rows, "x")), expected)
 
 
+@pytest.mark.parametrize(("max_bins", "width"), [(2, 200), (5, 100), (20, 20), (100, 5)])
+def test_histogram_takes_a_number_of_bins(spark, max_bins, width):
+    rows = small_table(spark, [(0.0,), (310.0,)], "x double")
+    bins = rows_of(round_histogram(rows, "x", max_bins=max_bins))
+    assert [row["bin_end"] - row["bin_start"] for row in bins] == [width, width]
+
+
+def test_timeline_takes_a_longer_step(spark):
+    times = [datetime(2024, 3, 1, 10, minute) for minute in (0, 14, 15, 30, 45, 59)]
+    scored = zip(times, (1, -1, 1, 1, 1, -1))
+    table = small_table(spark, scored, "timestamp timestamp_ntz, anomaly_score int")
+    timeline = anomaly_timeline(table.where(F.minute("timestamp") != 30), step_minutes=15)
+    expected = [(times[0], 1, 2), (times[2], 0, 1), (times[3], 0, 0), (times[4], 1, 2)]
+    assert_same_rows(rows_of(timeline), expected)
+
+
 def test_scaling_uses_the_population_deviation_at_any_magnitude(spark):
     values = [(k, 0.1, k * 1e300) for k in (1.0, 2.0, 3.0)] + [(9.0, 9.0, math.inf)]
     rows = small_table(spark, values, "x double, constant double, huge double")
