@@ -92,12 +92,9 @@ class KeyedTable:
             changes = self._merge(latest.unionByName(self.versions(batch_id - 1)))
         self._batches.append(changes, batch_id)
 
-    def read(self, up_to_batch: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table after a given batch or the last one, optionally for some keys only."""
-        versions = self.versions(up_to_batch)
-        if keys is not None:
-            versions = versions.join(keys, self._keys, "left_semi")
-        return self._merge(versions)
+    def read(self, up_to_batch: int | None = None) -> DataFrame:
+        """The table after a given batch, or after the last one."""
+        return self._merge(self.versions(up_to_batch))
 
     def versions(self, up_to_batch: int | None = None) -> DataFrame:
         """The last snapshot and the changes since, not yet merged."""

@@ -8,13 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowsieve.analysis import scans
-from flowsieve.functions.aggregates import total
 from flowsieve.functions.log_lines import NOT_FOUND_STATUS, REQUEST_SCHEMA
 from flowsieve.functions.times import MINUTE, epoch_micros, period_no, period_start
-from flowsieve.models.isolation_forest import NODE_SCHEMA, Forest, is_anomaly
 from flowsieve.operators import requests
-from flowsieve.operators.lookup import Lookup
 from flowsieve.operators.timelines import with_session_start
 from flowsieve.sources.storage import store
 from flowsieve.streaming.runner import DEFAULT_INTERVAL, run_checkpointed
@@ -22,9 +18,6 @@ from flowsieve.streaming.sinks import BatchFolder, CountTable, KeyedTable
 
 ON_TIME = 10 * MINUTE
 SESSION_GAP = 5 * MINUTE
-REFIT_GROWTH = 1.25
-
-_RECEIVED_REQUEST = f"line_id bigint, received_at timestamp_ntz, {REQUEST_SCHEMA}"
 
 
 def address_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -64,7 +57,8 @@ def error_timeline(spark: SparkSession, output_dir: str) -> CountTable:
 
 def untimely_requests(spark: SparkSession, output_dir: str) -> BatchFolder:
     """The requests that `start_error_timeline` set aside."""
-    return BatchFolder(spark, f"{output_dir}/not_on_time", _RECEIVED_REQUEST)
+    schema = f"line_id bigint, received_at timestamp_ntz, {REQUEST_SCHEMA}"
+    return BatchFolder(spark, f"{output_dir}/not_on_time", schema)
 
 
 def start_error_timeline(
@@ -139,49 +133,3 @@ def _error_spans(spark: SparkSession, output_dir: str) -> KeyedTable:
         "n_errors bigint, n_denied bigint, n_not_found bigint"
     )
     return KeyedTable(spark, f"{output_dir}/spans", schema, ["ip", "period_no"])
-
-
-class WebAnomalyWatch:
-    """Flags requests as they arrive, by the features of the web scan as they stand so far.
-
-    The forest is grown again whenever the log is `REFIT_GROWTH` times as long as at the last fit.
-    In between, a batch only merges the counts of its own addresses. Counts and forests are stored
-    by batch, so a batch that runs again reaches the same verdicts.
-    """
-
-    def __init__(self, spark: SparkSession, output_dir: str):
-        self.output_dir = output_dir
-        self.counts = CountTable(
-            spark, f"{output_dir}/counts", "ip string, ip_count bigint, n_errors bigint", ["ip"]
-        )
-        self.forests = BatchFolder(spark, f"{output_dir}/forests", f"{NODE_SCHEMA}, n_seen bigint")
-        self.anomalies = BatchFolder(
-            spark,
-            f"{output_dir}/anomalies",
-            f"{_RECEIVED_REQUEST}, ip_count bigint, error_flag int, isolation_score double",
-        )
-
-    def start(self, lines: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        """Start watching, or resume after the last finished batch of an earlier run."""
-        parsed = requests.parse_requests(lines.select("line_id", "received_at", "line_text"))
-        return run_checkpointed(parsed, self._process_batch, self.output_dir, interval)
-
-    def _process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = store(batch)
-        self.counts.update(requests.count_addresses(batch), batch_id)
-        forest = self._forest_for(batch_id)
-        so_far = self.counts.read(batch_id, keys=batch.select("ip").distinct())
-        addresses = Lookup.build(so_far, ["ip"], "ip_count")
-        scored = scans.WebModel(addresses, forest).score(batch, spread_by=["line_id"])
-        self.anomalies.append(scored.where(is_anomaly()), batch_id)
-
-    def _forest_for(self, batch_id: int) -> Forest:
-        n_seen = self.counts.versions(batch_id).agg(total(F.col("ip_count"))).first()[0]
-        fitted = self._latest_forest().select("n_seen").first()
-        if fitted is None or n_seen >= REFIT_GROWTH * fitted.n_seen:
-            nodes = scans.grow_web_forest(self.counts.read(batch_id), n_seen)
-            self.forests.append(nodes.withColumn("n_seen", F.lit(n_seen).cast("bigint")), batch_id)
-        return Forest.from_nodes(self._latest_forest(), requests.WEB_FEATURES)
-
-    def _latest_forest(self) -> DataFrame:
-        return self.forests.read_with_batch_id(self.forests.batch_ids()[-1:])

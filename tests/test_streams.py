@@ -14,7 +14,8 @@ from flowsieve.sources.tables import stream_table
 from flowsieve.streaming import sinks
 from flowsieve.streaming.monitor import DONE_MARKER, FlowMonitor
 from flowsieve.streaming.runner import UNTIL_CAUGHT_UP
-from flowsieve.streaming.web_streams import WebAnomalyWatch, untimely_requests
+from flowsieve.streaming.web_anomalies import WebAnomalyWatch
+from flowsieve.streaming.web_streams import untimely_requests
 from tests import brute_force, made_up
 from tests.brute_force import group_by
 from tests.comparing import assert_same_rows, rows_of, stated_rows, table_rows
