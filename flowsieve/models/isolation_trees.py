@@ -2,7 +2,7 @@
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +40,10 @@ class Nodes(NamedTuple):
     def n_trees(self) -> int:
         return np.count_nonzero(self.node_no == 1)
 
+    def edges(self) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of all nodes below the roots, and of their parents."""
+        return np.arange(self.n_trees, len(self.node_no)), np.flatnonzero(self.is_split).repeat(2)
+
     def in_order(self) -> "Nodes":
         """The nodes sorted as described above, after they were read in any order."""
         order = np.lexsort((self.node_no, self.tree_no, self.depth))
@@ -92,8 +96,7 @@ def attribute(nodes: Nodes, points: np.ndarray) -> np.ndarray:
     expected path. The result is indexed by row, feature and side (0 low, 1 high).
     """
     remaining = _expected_depth(nodes.n_rows)
-    child = np.arange(nodes.n_trees, len(remaining))
-    parent = np.flatnonzero(nodes.is_split).repeat(2)
+    child, parent = nodes.edges()
     credited = child, nodes.feature[parent], nodes.node_no[child] % 2
     saved = np.zeros((len(remaining), points.shape[1], 2))
     for _ in range(nodes.depth[-1]):
@@ -133,21 +136,70 @@ def _expected_depth(n_rows: np.ndarray) -> np.ndarray:
 
 
 def _mean_over_trees(nodes: Nodes, outcome: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Average the outcomes of the leaves that each row reaches. Equal rows walk once."""
+    """Average the outcomes of the leaves that each row reaches. Equal rows are handled once."""
     distinct, point_no = _distinct(points)
+    # Tables take time to build for each node, and then find leaves three times as fast.
+    pays_off = 4 * len(distinct) >= len(outcome)
+    find_leaves = _by_tables(nodes, points.shape[1]) if pays_off else _by_walking(nodes)
+    or_nothing = np.concatenate([outcome, np.zeros_like(outcome[:1])])
+    sums = np.empty((len(distinct), *outcome.shape[1:]))
+    for start in range(0, len(distinct), ROWS_PER_BLOCK):
+        block = slice(start, start + ROWS_PER_BLOCK)
+        sums[block] = or_nothing.take(find_leaves(distinct[block]), axis=0).sum(axis=0)
+    return sums[point_no] / nodes.n_trees
+
+
+def _by_walking(nodes: Nodes) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives each row's leaves, by moving down all trees a level at a time."""
     roots, max_depth = np.arange(nodes.n_trees)[:, None], nodes.depth[-1]
     # A leaf is its own left child, so a row that has reached one stays there.
-    left = np.arange(len(outcome))
-    left[nodes.is_split] = np.arange(len(roots), len(outcome), 2)
-    means = np.empty((len(distinct), *outcome.shape[1:]))
-    for start in range(0, len(distinct), ROWS_PER_BLOCK):
-        block = distinct[start : start + ROWS_PER_BLOCK]
-        row_starts, at = np.arange(0, block.size, block.shape[1]), roots
+    left = np.arange(len(nodes.node_no))
+    left[nodes.is_split] = np.arange(len(roots), len(left), 2)
+
+    def find_leaves(rows: np.ndarray) -> np.ndarray:
+        row_starts, at = np.arange(0, rows.size, rows.shape[1]), roots
         for _ in range(max_depth):
-            tested = block.take(row_starts + nodes.feature.take(at))
+            tested = rows.take(row_starts + nodes.feature.take(at))
             at = left.take(at) + (tested > nodes.threshold.take(at))
-        means[start : start + ROWS_PER_BLOCK] = outcome.take(at, axis=0).mean(axis=0)
-    return means[point_no]
+        return at
+
+    return find_leaves
+
+
+def _by_tables(nodes: Nodes, n_features: int) -> Callable[[np.ndarray], np.ndarray]:
+    """Like `_by_walking`, with a look-up per feature (after Lucchese et al., "QuickScorer", 2015).
+
+    Every leaf is one bit in a 64-bit word of its tree. A feature's table tells, for each stretch
+    between its thresholds, which leaves admit such a value. Only a row's own leaves admit all its
+    values. A word in which no bit is left gives -1.
+    """
+    child, parent = nodes.edges()
+    narrowed = child, nodes.feature[parent], 1 - nodes.node_no[child] % 2
+    ranges = np.tile([-np.inf, np.inf], (len(nodes.node_no), n_features, 1))
+    for _ in range(nodes.depth[-1]):
+        ranges[child] = ranges[parent]
+        ranges[narrowed] = nodes.threshold[parent]
+    leaves = np.flatnonzero(~nodes.is_split)
+    leaves = leaves[np.argsort(nodes.tree_no[leaves])]
+    tree_no = nodes.tree_no[leaves]
+    bit = (np.arange(len(leaves)) - np.searchsorted(tree_no, tree_no)) % 64
+    word, mask = np.cumsum(bit == 0) - 1, np.uint64(1) << bit.astype(np.uint64)
+    leaf_at = np.full((word[-1] + 1, 65), -1)
+    leaf_at[word, bit] = leaves
+    tables = []
+    for feature in range(n_features):
+        ends, stretch = np.unique(ranges[leaves, feature].ravel(), return_inverse=True)
+        changes = np.zeros((len(ends), len(leaf_at)), np.uint64)
+        np.bitwise_xor.at(changes, (stretch, word.repeat(2)), mask.repeat(2))
+        tables.append((ends[1:], np.bitwise_xor.accumulate(changes)))
+
+    def find_leaves(rows: np.ndarray) -> np.ndarray:
+        admitted = ~np.uint64(0)
+        for values, (ends, table) in zip(rows.T, tables):
+            admitted &= table.take(np.searchsorted(ends, values), axis=0)
+        return leaf_at.take(65 * np.arange(len(leaf_at)) + np.bitwise_count(admitted - 1)).T
+
+    return find_leaves
 
 
 def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

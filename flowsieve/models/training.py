@@ -11,10 +11,11 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.errors import EmptyInputError
@@ -86,10 +87,15 @@ class TrainingSet:
     cells: DataFrame
 
     @classmethod
-    def build(cls, flows: DataFrame, labels: Sequence[str]) -> "TrainingSet":
-        """Prepare the training flows that have one of the labels, for classes 0 and 1."""
+    def build(
+        cls, flows: DataFrame, labels: Sequence[str], sketches: Sequence[Row] | None = None
+    ) -> "TrainingSet":
+        """Prepare the training flows that have one of the labels, for classes 0 and 1.
+
+        A pass is saved if `sketch_features` has already covered just these flows, in any parts.
+        """
         flows = flows.where(F.col("label_name").isin(*labels))
-        bins = _find_bins(flows)
+        bins = _find_bins(flows, sketches or sketch_features(flows))
         bucketizer = Bucketizer(
             splitsArray=[feature.splits() for feature in bins],
             inputCols=list(FEATURES),
@@ -154,7 +160,8 @@ def fit_in_parallel(spark: SparkSession, fit: Callable, cases: Iterable) -> list
         return [run.result() for run in runs]
 
 
-def _find_bins(flows: DataFrame) -> tuple[FeatureBins, ...]:
+def sketch_features(flows: DataFrame, *by: str) -> list[Row]:
+    """For each of a few groups: `n_rows`, and each feature's quantiles and number of values."""
     sketches = (
         F.struct(
             F.percentile_approx(name, _QUANTILES, SKETCH_ACCURACY).alias("quantiles"),
@@ -162,21 +169,36 @@ def _find_bins(flows: DataFrame) -> tuple[FeatureBins, ...]:
         ).alias(name)
         for name in FEATURES
     )
-    summary = for_sketching(flows).agg(*sketches).first()
-    if summary[0].quantiles is None:
+    groups = for_sketching(flows).groupBy(*by).agg(F.count("*").alias("n_rows"), *sketches)
+    return groups.where(F.col("n_rows") > 0).collect()
+
+
+def _find_bins(flows: DataFrame, sketches: Sequence[Row]) -> tuple[FeatureBins, ...]:
+    if not sketches:
         raise EmptyInputError("There is no flow to train on")
-    # Values are only listed for the features in which the sketch found few.
-    sets = [F.collect_set(n).alias(n) for n in FEATURES if summary[n].n_values <= 2 * MAX_BINS]
+    # Values are only listed for the features in which every sketch found few.
+    sets = [
+        F.collect_set(name).alias(name)
+        for name in FEATURES
+        if all(sketch[name].n_values <= 2 * MAX_BINS for sketch in sketches)
+    ]
     listed = flows.agg(*sets).first().asDict() if sets else {}
     few = {name: set(values) for name, values in listed.items() if len(set(values)) <= MAX_BINS}
     return tuple(
         FeatureBins.of_values(few[name])
         if name in few
-        else FeatureBins.of_quantiles(summary[name].quantiles)
+        else FeatureBins.of_quantiles(_joint_quantiles(sketches, name))
         for name in FEATURES
     )
 
 
+def _joint_quantiles(sketches: Sequence[Row], feature: str) -> list[float]:
+    """The quantiles of several parts together, each part's own weighted by its rows."""
+    values = np.concatenate([sketch[feature].quantiles for sketch in sketches])
+    weights = np.repeat([sketch.n_rows for sketch in sketches], len(_QUANTILES))
+    return np.quantile(values, _QUANTILES, weights=weights, method="inverted_cdf").tolist()
+
+
 def _usable_edges(edges: Iterable[float]) -> tuple[float, ...]:
     """Finite edges that cut in the same places, so that saved thresholds are finite too."""
     largest = sys.float_info.max

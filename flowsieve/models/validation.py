@@ -9,12 +9,12 @@ from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowsieve.models.classifier import Classifier
 from flowsieve.models.evaluation import loss_by_round
-from flowsieve.models.training import TrainingSet, fit_in_parallel
+from flowsieve.models.training import TrainingSet, fit_in_parallel, sketch_features
 from flowsieve.operators.flows import ATTACK_LABEL, BENIGN_LABEL, TRAINING_COLUMNS, is_attack
 from flowsieve.operators.indexing import with_file_folds
 from flowsieve.sources.storage import store
@@ -65,25 +65,28 @@ class Folds:
         stored = store(flows.select("flow_id", "file_name", *TRAINING_COLUMNS))
         self.numbers = range(n_folds)
         self.rows = with_file_folds(stored, n_folds).where(F.col("label_name").isin(*LABELS))
-        self._counts = self.rows.groupBy("fold", "label_name").count().collect()
+        self._sketches = sketch_features(self.rows, "fold", "label_name")
 
     def held_out(self, fold: int) -> DataFrame:
         """The rows of a fold."""
         return self.rows.where(F.col("fold") == fold)
 
-    def without(self, fold: int) -> DataFrame:
-        """The rows of all other folds."""
-        return self.rows.where(F.col("fold") != fold)
+    def training_set(self, held_out: int | None) -> TrainingSet:
+        """The rows of all other folds, prepared for fitting."""
+        rows = self.rows.where(~F.col("fold").eqNullSafe(held_out))
+        return TrainingSet.build(rows, LABELS, self._outside(held_out))
 
     def sizes(self, fold: int) -> tuple[int, int]:
         """The rows outside and inside a fold."""
-        inside = sum(n for own, _, n in self._counts if own == fold)
-        return sum(n for _, _, n in self._counts) - inside, inside
+        outside = _count(self._outside(fold))
+        return outside, _count(self._sketches) - outside
 
     def can_validate(self, fold: int) -> bool:
         """Whether the fold has rows, and the others have both labels between them."""
-        labels = {label for own, label, _ in self._counts if own != fold}
-        return self.sizes(fold)[1] > 0 and labels == set(LABELS)
+        return self.sizes(fold)[1] > 0 and _has_both_labels(self._outside(fold))
+
+    def _outside(self, fold: int | None) -> list[Row]:
+        return [sketch for sketch in self._sketches if sketch.fold != fold]
 
 
 def cross_validate(folds: Folds) -> DataFrame:
@@ -96,7 +99,7 @@ def cross_validate(folds: Folds) -> DataFrame:
     def predict(fold: int) -> DataFrame:
         rows = folds.held_out(fold)
         if folds.can_validate(fold):
-            rows = _prepare(folds.without(fold)).fit().classify(rows)
+            rows = folds.training_set(fold).fit().classify(rows)
         else:
             rows = rows.withColumns(no_verdict)
         return rows.select("flow_id", "fold", "label_name", *no_verdict)
@@ -114,7 +117,7 @@ def tune(
     spark, test_fold = folds.rows.sparkSession, folds.numbers[-1]
     if not folds.can_validate(test_fold):
         return [], None
-    training, everything = fit_in_parallel(spark, _prepare, [folds.without(test_fold), folds.rows])
+    training, everything = fit_in_parallel(spark, folds.training_set, [test_fold, None])
     n_fit, n_test = folds.sizes(test_fold)
 
     def try_depth(depth: int) -> list[Trial]:
@@ -144,7 +147,7 @@ def boost_until_stalled(
     test_fold = folds.numbers[-1]
     if not folds.can_validate(test_fold):
         return [], None
-    training = _prepare(folds.without(test_fold))
+    training = folds.training_set(test_fold)
     rows = folds.rows.withColumn("is_test", F.col("fold") == test_fold)
     for budget in sorted({min(SHORT_RUN_ROUNDS, max_rounds), max_rounds}):
         model = training.fit(budget)
@@ -173,25 +176,30 @@ def retrain_by_day(
         .where(F.col("label_name").isin(*LABELS))
     )
     feed_date = F.col("feed_date")
-    counts = rows.groupBy(feed_date, "label_name").count().collect()
+    sketches = sketch_features(rows, "feed_date", "label_name")
 
     def test_day(day: date) -> DayResult:
-        known = [(label, n) for seen, label, n in counts if seen is None or seen < day]
-        today = {label: n for seen, label, n in counts if seen == day}
-        sizes = sum(n for _, n in known), sum(today.values()), today.get(ATTACK_LABEL, 0)
-        if {label for label, _ in known} != set(LABELS):
+        known = [part for part in sketches if part.feed_date is None or part.feed_date < day]
+        today = {part.label_name: part.n_rows for part in sketches if part.feed_date == day}
+        sizes = _count(known), sum(today.values()), today.get(ATTACK_LABEL, 0)
+        if not _has_both_labels(known):
             return DayResult(day, *sizes)
-        model = _prepare(rows.where(feed_date.isNull() | (feed_date < day))).fit()
+        earlier = rows.where(feed_date.isNull() | (feed_date < day))
+        model = TrainingSet.build(earlier, LABELS, known).fit()
         save(day, model)
         right = rows.where(feed_date == day).where(_is_right(model))
         return DayResult(day, *sizes, *right.agg(F.count("*"), F.count_if(is_attack())).first())
 
-    days = sorted({seen for seen, _, _ in counts if seen is not None})
+    days = sorted({part.feed_date for part in sketches} - {None})
     return fit_in_parallel(rows.sparkSession, test_day, days)
 
 
-def _prepare(flows: DataFrame) -> TrainingSet:
-    return TrainingSet.build(flows, LABELS)
+def _count(sketches: Sequence[Row]) -> int:
+    return sum(sketch.n_rows for sketch in sketches)
+
+
+def _has_both_labels(sketches: Sequence[Row]) -> bool:
+    return {sketch.label_name for sketch in sketches} == set(LABELS)
 
 
 def _is_right(model: Classifier) -> Column:

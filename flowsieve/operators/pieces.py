@@ -44,4 +44,4 @@ def inspect_in_pieces(files: DataFrame, items: str, inspect: Step) -> DataFrame:
         first_row.alias("first_row"),
         *(F.sum(name).over(same_file).alias(name) for name in counts),
     )
-    return pieces.drop(*counts).join(totals, _PIECE, "left")
+    return pieces.drop(*counts).join(store(totals), _PIECE, "left")

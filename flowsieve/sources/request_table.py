@@ -1,24 +1,28 @@
 """A stored table of requests with one row per log line, into which loads are merged.
 
-A load only appends: the requests whose key is new, and those that beat the stored copy. Each of
-the latter names the row that it replaces. Of the stored rows only the keys are read and nothing is
+A load adds a folder with the requests whose key is new, and those that beat the stored copy. Each
+of the latter names the row that it replaces. Of the stored rows only keys are read and nothing is
 rewritten, so a load that is repeated, late or broken off half-way can simply be run again.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.log_lines import REQUEST_FIELDS, REQUEST_SCHEMA
-from flowsieve.operators.lookup import Lookup
+from flowsieve.functions.numbers import floor_div
 from flowsieve.sources import filesystem
-from flowsieve.sources.storage import small_table
+from flowsieve.sources.storage import small_table, store
 
 KEY = ["file_name", "line_no"]
 
-# Up to this size, comparing a load with all stored keys is quicker than narrowing them first.
-COMPARED_WHOLE_BYTES = 1024**3
+# Up to this size a load is compared with all stored keys. From then on, each load lists the blocks
+# of lines that it holds, and is only read again for a load that shares one of them.
+COMPARED_WHOLE_BYTES = 32 * 1024**2
+LINES_PER_BLOCK = 1_024
 
 _RECEIPT = ["received_at", "line_id"]
 _SCHEMA = (
@@ -41,40 +45,49 @@ class RequestTable:
         line before the shuffle.
         """
         new = requests.select(*KEY, F.struct(*_RECEIPT, *REQUEST_FIELDS).alias("new"))
-        stored = self._rivals_of(requests).select(*KEY, F.struct(*_RECEIPT).alias("stored"))
-        latest = (
+        rivals = self._rows_of(self.loads_touched_by(requests))
+        stored = rivals.select(*KEY, F.struct(*_RECEIPT).alias("stored"))
+        changes = (
             new.unionByName(stored, allowMissingColumns=True)
             .groupBy(KEY)
             .agg(F.max("new").alias("new"), F.max("stored").alias("stored"))
             .where(F.col("new").isNotNull())
             .select(*KEY, "new.*", "stored")
+            .where(F.col("stored").isNull() | (F.struct(*_RECEIPT) > F.col("stored")))
+            .withColumn("replaces", F.col("stored.line_id"))
+            .drop("stored")
         )
-        changes = latest.where(F.col("stored").isNull() | (F.struct(*_RECEIPT) > F.col("stored")))
-        changes = changes.withColumn("replaces", F.col("stored.line_id")).drop("stored")
-        changes.write.mode("append").parquet(self.folder)
+        with filesystem.new_version(self.spark, self.folder) as load:
+            written = store(changes, f"{load}/requests")
+            if filesystem.size_of(self.spark, self.folder) > COMPARED_WHOLE_BYTES:
+                listed = _blocks_of(written).withColumn("load", F.lit(basename(load)))
+                listed.write.parquet(f"{load}/blocks")
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        versions = self._all_versions()
-        replaced = versions.select(F.col("replaces").alias("line_id")).dropna()
-        current = versions.join(replaced, "line_id", "left_anti")
-        return current.select(*KEY, "line_id", *REQUEST_FIELDS)
-
-    def _rivals_of(self, requests: DataFrame) -> DataFrame:
-        """The stored rows that may share a key with the requests."""
-        stored = self._all_versions()
-        if filesystem.size_of(self.spark, self.folder) <= COMPARED_WHOLE_BYTES:
-            return stored
-        ranges = requests.groupBy("file_name").agg(
-            F.count("*").alias("n"), F.min("line_no").alias("first"), F.max("line_no").alias("last")
-        )
-        files = Lookup.build(ranges, ["file_name"], "n")
-        if not files.fits_broadcast:
-            return stored
-        in_range = F.col("line_no").between(F.col("first"), F.col("last"))
-        return files.attach(stored, spread_by=["line_no"]).where(in_range)
-
-    def _all_versions(self) -> DataFrame:
-        if not filesystem.exists(self.spark, self.folder):
+        rows = self._rows_of(list(filesystem.finished_versions(self.spark, self.folder)))
+        # Once it is stored Spark knows the size of this list, and shuffles no row if it is short.
+        replaced = store(rows.select(F.col("replaces").alias("line_id")).dropna())
+        return rows.join(replaced, "line_id", "left_anti").select(*KEY, "line_id", *REQUEST_FIELDS)
+
+    def loads_touched_by(self, requests: DataFrame) -> list[str]:
+        """The folders of the earlier loads that may hold one of the requests' keys."""
+        loads = list(filesystem.finished_versions(self.spark, self.folder))
+        listed = [load for load in loads if filesystem.exists(self.spark, f"{load}/blocks")]
+        if not listed:
+            return loads
+        reader = self.spark.read.schema("block bigint, load string")
+        blocks = reader.parquet(*(f"{load}/blocks" for load in listed))
+        shared = blocks.join(_blocks_of(requests), "block", "left_semi")
+        touched = {row.load for row in shared.select("load").distinct().collect()}
+        return [load for load in loads if load not in listed or basename(load) in touched]
+
+    def _rows_of(self, loads: Sequence[str]) -> DataFrame:
+        if not loads:
             return small_table(self.spark, [], _SCHEMA)
-        return self.spark.read.schema(_SCHEMA).parquet(self.folder)
+        return self.spark.read.schema(_SCHEMA).parquet(*(f"{load}/requests" for load in loads))
+
+
+def _blocks_of(requests: DataFrame) -> DataFrame:
+    block = F.xxhash64("file_name", floor_div(F.col("line_no"), LINES_PER_BLOCK))
+    return requests.select(block.alias("block")).distinct()

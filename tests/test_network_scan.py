@@ -4,11 +4,12 @@ import math
 import random
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from flowsieve.analysis import scans
-from flowsieve.models import isolation_forest
+from flowsieve.models import isolation_forest, isolation_trees
 from flowsieve.models.isolation_forest import Forest, ForestSettings, grow_forest
 from flowsieve.operators.flows import SCAN_FEATURES, zero_fill_features
 from flowsieve.plans.network_scan import scan_network_flows
@@ -89,6 +90,18 @@ def test_pool_stands_for_a_table_far_larger_than_itself(spark, row_id):
     assert all(score == pytest.approx(average[x,], abs=0.04) for x, score in scores)
 
 
+@pytest.mark.parametrize("tail", [0.1, 5.0])
+def test_many_rows_at_once_score_exactly_like_few_at_a_time(tail):
+    points = np.random.default_rng(1).lognormal(3, tail, (8000, 3)).round(1)
+    nodes = isolation_trees.grow(points, n_trees=30, sample_size=512, seed=[1])
+    on_thresholds = np.repeat(nodes.threshold[nodes.is_split, None], 3, axis=1)
+    points = np.concatenate([points, on_thresholds, [[0, -np.inf, 0], [np.inf, 0, np.nan]]])
+    cases = {isolation_trees.score: points, isolation_trees.attribute: points[:-2]}
+    for compute, rows in cases.items():
+        in_parts = np.concatenate([compute(nodes, part) for part in np.array_split(rows, 200)])
+        assert np.array_equal(compute(nodes, rows), in_parts, equal_nan=True)
+
+
 def test_slicing_a_large_group_changes_no_score(spark, odd_dir, monkeypatch):
     flows = zero_fill_features(read_table(spark, odd_dir, "flow_captures"))
     flows = flows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(9)))).select(

@@ -21,6 +21,7 @@ from flowsieve.operators.requests import parse_requests
 from flowsieve.operators.scaling import standardize
 from flowsieve.plans.log_intake import merge_request_table
 from flowsieve.sources import request_table
+from flowsieve.sources.filesystem import current_version
 from flowsieve.sources.request_table import RequestTable
 from flowsieve.sources.storage import small_table
 from flowsieve.sources.tables import read_table
@@ -187,13 +188,26 @@ def test_request_loads_can_be_repeated_in_any_order(
     loads = [requests.where(F.col("line_id") % 3 == no) for no in range(3)]
     for load in loads:
         table.merge(load)
-    n_written = spark.read.parquet(table.folder).count()
+    n_written = spark.read.parquet(f"{table.folder}/*/requests").count()
     table.merge(loads[0])
     table.merge(requests)
-    assert spark.read.parquet(table.folder).count() == n_written
+    assert spark.read.parquet(f"{table.folder}/*/requests").count() == n_written
     assert_same_rows(rows_of(table.read()), stated_rows("merge_request_table", odd_dir))
 
 
+def test_a_load_is_compared_only_with_loads_that_hold_nearby_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(request_table, "COMPARED_WHOLE_BYTES", 0)
+    monkeypatch.setattr(request_table, "LINES_PER_BLOCK", 10)
+    folder = made_up.write_tables(tmp_path, access_log=made_up.log_rows([made_up.log_line()] * 39))
+    requests = parse_requests(read_table(spark, folder, "access_log"))
+    table = RequestTable(spark, str(tmp_path / "requests"))
+    for lines in ("line_no < 10", "line_no BETWEEN 10 AND 25"):
+        table.merge(requests.where(lines))
+    (touched,) = table.loads_touched_by(requests.where("line_no > 25"))
+    assert touched == current_version(spark, table.folder)
+    assert table.loads_touched_by(requests.withColumn("file_name", F.lit("b.log"))) == []
+
+
 def test_days_can_be_loaded_one_run_at_a_time(spark, odd_dir, tmp_path):
     lines = table_rows(odd_dir, "access_log")
     *earlier, last = sorted({row["received_at"].date() for row in lines})
