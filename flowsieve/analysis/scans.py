@@ -110,8 +110,10 @@ def scan_flows(
     for name, count in n_infinite.items():
         if count:
             logger.warning("%s: %d flows are not scored, as %s is infinite", target, count, name)
-    if any(n_infinite.values()):
-        _list_unscored(notable, features, f"{output_dir}/unscored")
+    listing = f"{output_dir}/unscored"
+    # An earlier list is replaced even by an empty one, or it would still pass for current.
+    if any(n_infinite.values()) or filesystem.exists(flows.sparkSession, listing):
+        _list_unscored(notable, features, listing)
     write_evidence(select_anomalies(notable), output_dir, target)
     return scored
 

@@ -125,6 +125,9 @@ def test_extreme_values_are_scored_and_infinite_ones_reported(spark, tmp_path, c
     assert "1 flows are not scored, as bwd_packets is infinite" in caplog.text
     (listed,) = spark.read.parquet(current_version(spark, f"{tmp_path}/out/unscored")).collect()
     assert (listed.flow_id, listed.infinite_columns) == (6, ["bwd_packets"])
+    clean = made_up.write_tables(tmp_path / "clean", flow_captures=captures[:6])
+    scan_network_flows(spark, clean, str(tmp_path / "out"))
+    assert spark.read.parquet(current_version(spark, f"{tmp_path}/out/unscored")).isEmpty()
 
 
 def test_each_capture_file_gets_its_own_verdict(run, tmp_path):
