@@ -21,7 +21,7 @@ KEY = ["file_name", "line_no"]
 
 # Up to this size a load is compared with all stored keys. From then on, each load lists the blocks
 # of lines that it holds, and is only read again for a load that shares one of them.
-COMPARED_WHOLE_BYTES = 32 * 1024**2
+COMPARED_WHOLE_BYTES = 256 * 1024**2
 LINES_PER_BLOCK = 1_024
 
 _RECEIPT = ["received_at", "line_id"]
