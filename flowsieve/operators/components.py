@@ -3,28 +3,41 @@
 Large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond",
 2014) rewire every component into a star around its smallest node. The number of steps grows with
 the logarithm of the longest chain. Between them, each task merges the edges that it happens to
-hold, which settles most components early.
+hold, which settles most components early, and all of them once few enough edges are left.
 """
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.operators.lookup import Lookup
-from flowsieve.sources.storage import store
+from flowsieve.sources.storage import store, store_measured
+
+# The edges that one task merges at a time.
+MAX_TASK_EDGES = 250_000
+
+# Executors get this module with each task, and need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each `node` that is linked to another, the smallest node of its `component`.
 
-    `links` has two string columns, in either order and with any repeats.
+    `links` has two string or two integer columns, in either order and with any repeats.
     """
     edges = _downward(links)
     while True:
-        edges = store(_merge_nearby(edges))
+        edges, found = store_measured(edges, {"n_edges": F.count("*")})
+        if found["n_edges"] <= MAX_TASK_EDGES:
+            stars = _merge_nearby(edges.coalesce(1))
+            members = F.explode(F.array("node", "neighbour")).alias("node")
+            return store(stars.select(members, F.col("neighbour").alias("component")).distinct())
+        edges = store(_merge_nearby(edges).distinct())
         both_ways = edges.union(edges.select("neighbour", "node"))
         # In a finished star, only the centre has more than one edge.
         unsettled = F.count_if((F.col("lowest") < F.col("node")) & (F.col("degree") > 1))
@@ -34,6 +47,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = _small_star(store(_large_star(edges, around)))
 
 
+def to_stars(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For edges given as rows of two names: each name but the smallest of its component, and that.
+
+    A task uses it to pass on fewer edges than it has nodes, however densely they are linked.
+    """
+    codes, names = pd.factorize(edges.ravel(), sort=True)
+    ends = codes.reshape(-1, 2)
+    root = np.arange(len(names))
+    while ((roots := root[ends])[:, 0] != roots[:, 1]).any():
+        np.minimum.at(root, roots.max(axis=1), roots.min(axis=1))
+        while (root[root] != root).any():
+            root = root[root]
+    moved = root != np.arange(len(names))
+    return names[moved], names[root[moved]]
+
+
 def _downward(links: DataFrame) -> DataFrame:
     """Each distinct link once, from its greater `node` to its smaller `neighbour`."""
     ends = links.columns
@@ -63,20 +92,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _merge_nearby(edges: DataFrame) -> DataFrame:
-    """Replace the edges of each Arrow batch by stars that connect the same nodes."""
+    """Replace the edges of each task, a bounded number at a time, by stars of the same nodes."""
+    limit = MAX_TASK_EDGES
 
-    def to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            codes, names = pd.factorize(batch.to_numpy().ravel(), sort=True)
-            ends = codes.reshape(-1, 2)
-            root = np.arange(len(names))
-            while ((roots := root[ends])[:, 0] != roots[:, 1]).any():
-                np.minimum.at(root, roots.max(axis=1), roots.min(axis=1))
-                while (root[root] != root).any():
-                    root = root[root]
-            moved = root != np.arange(len(names))
-            yield pd.DataFrame({"node": names[moved], "neighbour": names[root[moved]]})
+            held, n_held = [batch], len(batch)
+            while n_held < limit and (batch := next(batches, None)) is not None:
+                held.append(batch)
+                n_held += len(batch)
+            nodes, centres = to_stars(pd.concat(held).to_numpy())
+            yield pd.DataFrame({"node": nodes, "neighbour": centres})
 
     # Sorting fixes the batches. A task that is run again must give the very same stars, as later
     # tasks may hold parts of both attempts.
-    return edges.sortWithinPartitions(edges.columns).mapInPandas(to_stars, edges.schema).distinct()
+    return edges.sortWithinPartitions(edges.columns).mapInPandas(merge, edges.schema)

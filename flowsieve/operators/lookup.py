@@ -45,9 +45,12 @@ class Lookup:
 
     @property
     def fits_broadcast(self) -> bool:
-        """Whether the table measured small, and the session has not turned broadcasts off."""
-        threshold = self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        return self.measures["n_bytes"] <= MAX_BROADCAST_BYTES and not threshold.startswith("-")
+        """Whether the table measured small, also by any limit that the session has set."""
+        spark = self.table.sparkSession
+        limit = MAX_BROADCAST_BYTES
+        if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None:
+            limit = min(limit, spark._jconf.autoBroadcastJoinThreshold())
+        return self.measures["n_bytes"] <= limit
 
     def extend(self, add_columns: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """The lookup with a few numeric columns derived from those it has."""

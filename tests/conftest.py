@@ -3,7 +3,7 @@ import os
 import pytest
 
 from flowsieve.catalog import table_jobs
-from flowsieve.operators import lookup
+from flowsieve.operators import components, lookup
 from flowsieve.session import build_session
 from tests import made_up
 from tests.running import JobRunner
@@ -29,9 +29,16 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    """A week of sample traffic."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tables_root():
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def sample_dir(tables_root):
+    """The sample tables."""
+    return os.path.join(tables_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -70,12 +77,15 @@ def configure(spark):
 
     def change(settings):
         for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -83,6 +93,7 @@ def like_a_cluster(configure, monkeypatch):
     """Keep small data in many partitions and batches, and broadcast nothing by its size."""
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(lookup, "MIN_SLICE_ROWS", 50)
+    monkeypatch.setattr(components, "MAX_TASK_EDGES", 20)
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
