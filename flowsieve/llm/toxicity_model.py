@@ -31,7 +31,9 @@ TEXTS_PER_STEP = 32
 NETWORK_RATE = 0.01
 VECTOR_RATE = 0.3
 VECTOR_SHRINKAGE = 0.0005
-WORD_DROPOUT = 0.1
+MAX_VECTOR_STEP = 0.1
+# Noise in training makes the network ignore faint vectors, of which a long text has many.
+INPUT_NOISE = 0.3
 # For this share of training only the network learns, so that its early errors blame no word.
 VECTORS_FROZEN_FOR = 0.25
 # A feature starts with a weight if it is five standard deviations too common in toxic texts.
@@ -149,8 +151,7 @@ class ToxicityModel:
     ) -> None:
         rows = self.features.get_indexer(windows.features)
         inputs = self._inputs(rows, windows.n_grams)
-        is_shown = random.random((len(inputs), 1)) >= WORD_DROPOUT
-        inputs *= is_shown
+        inputs[:-1] += INPUT_NOISE * random.standard_normal(inputs[:-1].shape, np.float32)
         by_logit = np.lexsort((self._logits(windows, inputs), windows.text_no))
         worst = by_logit[np.cumsum(windows.per_text[windows.per_text > 0]) - 1]
 
@@ -161,18 +162,19 @@ class ToxicityModel:
         optimiser.step(d_network, NETWORK_RATE * pace)
         if progress >= VECTORS_FROZEN_FOR:
             d_steps = d_steps.mT.reshape(codes.size, -1)
-            d_inputs = sum_by_row(codes.ravel() % len(inputs), d_steps, len(inputs)) * is_shown
+            d_inputs = sum_by_row(codes.ravel() % len(inputs), d_steps, len(inputs))
             d_words, d_spelling = np.hsplit(d_inputs[:-1], 2)
             d_grams = np.repeat(d_spelling * _gram_scale(windows.n_grams), windows.n_grams, axis=0)
             self._move_vectors(rows, np.vstack([d_words, *[d_grams] * len(GRAM_LENGTHS)]), pace)
 
     def _move_vectors(self, rows: np.ndarray, gradients: np.ndarray, pace: float) -> None:
-        """A plain gradient step, after which the vectors seen shrink a little towards zero.
+        """A short gradient step, after which the vectors seen shrink a little towards zero.
 
         A word thus gains weight only by counting in many texts, and cannot memorise a single one.
         """
         position, distinct = pd.factorize(rows[rows >= 0])
         step = VECTOR_RATE * pace * sum_by_row(position, gradients[rows >= 0], len(distinct))
+        step /= np.maximum(np.linalg.norm(step, axis=1, keepdims=True) / MAX_VECTOR_STEP, 1)
         moved = self.vectors[distinct] - step
         length = np.linalg.norm(moved, axis=1, keepdims=True) + 1e-12
         self.vectors[distinct] = moved * np.maximum(1 - VECTOR_SHRINKAGE * pace / length, 0)
