@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.operators.lookup import Lookup
+from flowsieve.operators.projection import compute_once
 from flowsieve.sources.storage import store
 
 
@@ -26,26 +27,26 @@ def round_histogram(
         bins = Lookup.build(_choose_bins(ranges, max_bins), by, "n_values")
         binned = bins.attach(values, spread_by=["value"])
     else:
-        chosen = _choose_bins(values.agg(*extremes), max_bins).first().asDict()
-        binned = values.withColumns({name: F.lit(x).cast("double") for name, x in chosen.items()})
-    step, first_edge = F.col("step"), F.col("first_edge")
-    bin_no = F.least(_floor(F.col("value") / step) - first_edge, F.col("n_bins") - 1)
+        edges = _choose_bins(values.agg(*extremes), max_bins).first().edges or []
+        binned = values.withColumn("edges", F.lit(edges).cast("array<double>"))
+    # Values are placed by the very edges that are reported.
+    edges, bin_no = F.col("edges"), F.col("bin_no")
+    n_reached = F.size(F.filter(edges, lambda edge: edge <= F.col("value")))
     return (
-        binned.groupBy(*by, "step", "first_edge", bin_no.cast("int").alias("bin_no"))
+        binned.withColumn("bin_no", F.greatest(F.least(n_reached, F.size(edges) - 1) - 1, F.lit(0)))
+        .groupBy(*by, bin_no, edges[bin_no].alias("bin_start"), edges[bin_no + 1].alias("bin_end"))
         .count()
-        .select(
-            *by,
-            "bin_no",
-            ((first_edge + F.col("bin_no")) * step).alias("bin_start"),
-            ((first_edge + F.col("bin_no") + 1) * step).alias("bin_end"),
-            "count",
-        )
     )
 
 
 def _choose_bins(ranges: DataFrame, max_bins: int) -> DataFrame:
-    """Replace `low` and `high` by the bin width, the first edge in widths, and the bin count."""
+    """Replace `low` and `high` by the `edges` of the bins.
+
+    A step is held as 1, 2 or 5 with a power of ten, and each edge is the double nearest to its
+    decimal value. Multiplying by 0.1 instead would make 0.3 into 0.30000000000000004.
+    """
     low, high, span, step = map(F.col, ("low", "high", "span", "step"))
+    kept = ranges.drop("low", "high").columns
     ranges = ranges.withColumn(
         "span", F.when(high > low, high - low).when(low != 0, F.abs(low)).otherwise(1.0)
     )
@@ -57,11 +58,14 @@ def _choose_bins(ranges: DataFrame, max_bins: int) -> DataFrame:
     ]
     for guess in guesses:
         ranges = ranges.withColumn("step", guess)
-    first_edge, last_edge = _floor(low / step), -_floor(-high / step)
-    return ranges.withColumns(
-        {"first_edge": first_edge, "n_bins": F.greatest(last_edge - first_edge, F.lit(1.0))}
-    ).drop("low", "high", "span")
+    power = F.floor(F.log10(step * 1.5))
+    ranges = compute_once(ranges, {"power": power, "digit": F.round(step / F.pow(10.0, power))})
 
+    def edge(number: Column) -> Column:
+        multiple = number * F.col("digit").cast("bigint")
+        return F.concat(multiple.cast("string"), F.lit("E"), "power").cast("double")
 
-def _floor(number: Column) -> Column:
-    return F.floor(number).cast("double")
+    first, last = (F.round(extreme / step).cast("bigint") for extreme in (low, high))
+    first, last = first - (edge(first) > low).cast("int"), last + (edge(last) < high).cast("int")
+    edges = F.transform(F.sequence(first, F.greatest(last, first + 1)), edge)
+    return ranges.select(*kept, edges.alias("edges"))
