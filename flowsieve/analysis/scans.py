@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowsieve.analysis.reports import select_anomalies
 from flowsieve.errors import EmptyInputError
 from flowsieve.functions.log_lines import REQUEST_FIELDS
+from flowsieve.functions.names import column
 from flowsieve.functions.numbers import rounded
 from flowsieve.models import isolation_forest
 from flowsieve.models.isolation_forest import DEFAULT_FOREST, Forest, ForestSettings, is_anomaly
@@ -94,27 +95,34 @@ def scan_flows(
     features: Sequence[str] = SCAN_FEATURES,
     row_id: str | None = None,
     settings: ForestSettings = DEFAULT_FOREST,
+    returned: Sequence[str] | None = None,
 ) -> DataFrame:
     """Score zero-filled flows, and export the anomalous ones with all their columns as evidence.
 
     Flows with an infinite feature get no score. They are listed under `<output_dir>/unscored`,
     with the names of those features. Raises `EmptyInputError` without flows.
+
+    Flows are scored once, and stored. If only the columns `returned` are wanted back beside the
+    scores, the others are stored for the exported rows alone.
     """
-    if flows.isEmpty():
-        raise EmptyInputError(f"{target} holds no flow")
     scored = score_flows(flows, features, row_id, settings)
-    notable, n_infinite = store_measured(
-        scored.where(is_anomaly() | ~all_finite(features)),
-        {name: F.count_if(~all_finite([name])) for name in features},
+    returned = [*(returned or flows.columns), "isolation_score", "anomaly_score"]
+    is_notable = is_anomaly() | ~all_finite(features)
+    spare = set(scored.columns) - {*returned, *features}
+    scored, n_infinite = store_measured(
+        scored.withColumns({name: F.when(is_notable, column(name)) for name in spare}),
+        {"n_flows": F.count("*"), **{name: F.count_if(~all_finite([name])) for name in features}},
     )
+    if n_infinite.pop("n_flows") == 0:
+        raise EmptyInputError(f"{target} holds no flow")
     for name, count in n_infinite.items():
         if count:
             logger.warning("%s: %d flows are not scored, as %s is infinite", target, count, name)
     listing = f"{output_dir}/unscored"
     # An earlier list is replaced even by an empty one, or it would still pass for current.
     if any(n_infinite.values()) or filesystem.exists(flows.sparkSession, listing):
-        _list_unscored(notable, features, listing)
-    write_evidence(select_anomalies(notable), output_dir, target)
+        _list_unscored(scored, features, listing)
+    write_evidence(select_anomalies(scored), output_dir, target)
     return scored
 
 

@@ -1,7 +1,7 @@
 """Isolation forests on Spark: one for a whole table, or one for each group of its rows.
 
 A forest only ever looks at trees x sample size rows, whatever the size of the input. Spark
-therefore thins the rows to a pool of about that size with a hash filter, and tasks grow the trees
+therefore thins the rows to a pool of about that size by their hashes, and tasks grow the trees
 from the pool. Every row is then scored. All draws come from hashes and a seed, so neither row
 order nor partitioning nor a retried task changes a score.
 """
@@ -28,6 +28,8 @@ OUTLIER = -1
 NODE_SCHEMA = "tree_no int, node_no int, feature string, threshold double, n_rows bigint"
 
 TREES_PER_TASK = 25
+# So many tasks at most hand in their candidates for the pool.
+MAX_POOL_TASKS = 4096
 
 # A group with a forest of its own is scored in slices, whose size lies between these two.
 ROWS_PER_SLICE = 100_000
@@ -130,8 +132,11 @@ def grow_forest(
     """
     if row_id is None:
         return grow_forest_on_tally(rows, features, F.lit(1), settings=settings)
-    copies = _copies_in_pool([row_id], F.lit(1), F.lit(rows.count()), settings)
-    return _grow_trees(rows, features, copies, settings)
+    # The rows with the smallest hashes are a uniform sample, found in one pass and without a count.
+    order = [uniform_hash(settings.seed, row_id).alias("_draw"), *map(column, features)]
+    drawn = rows.select(*order).coalesce(MAX_POOL_TASKS)
+    pool = drawn.orderBy(*map(column, drawn.columns)).limit(settings.pool_size)
+    return _grow_trees(pool, features, F.lit(1), settings)
 
 
 def grow_forest_on_tally(

@@ -26,8 +26,8 @@ def scan_network_flows(
     """
     flows = read_zero_filled_captures(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "evidence")
-    scored = scans.scan_flows(flows, output_dir, "flow_captures", row_id="flow_id")
-    return scored.select("flow_id", "source_ip", *SCAN_FEATURES, "isolation_score", "anomaly_score")
+    returned = ["flow_id", "source_ip", *SCAN_FEATURES]
+    return scans.scan_flows(flows, output_dir, "flow_captures", row_id="flow_id", returned=returned)
 
 
 def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
