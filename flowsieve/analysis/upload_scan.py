@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.analysis import reports
@@ -19,8 +19,8 @@ from flowsieve.operators import uploads
 from flowsieve.operators.flows import SCAN_FEATURES
 from flowsieve.operators.requests import WEB_FEATURES
 from flowsieve.operators.uploads import Uploads
-from flowsieve.sources.evidence_names import EVIDENCE_NAME, REPORT_TEXT
-from flowsieve.sources.packages import write_packages
+from flowsieve.sources.evidence_names import EVIDENCE_NAME, REPORT_NAME, REPORT_TEXT, safe_names
+from flowsieve.sources.packages import PackageWriter
 from flowsieve.sources.storage import store
 
 
@@ -86,8 +86,20 @@ class UploadScan:
             n_anomalies.alias("n_anomalies"),
             reports.verdict(scanned, n_anomalies).alias("verdict"),
             "primary_suspect",
+            "outcome",
         )
 
+    def including(self, listing: DataFrame) -> "UploadScan":
+        """Add as refused the listed files that were never opened, being empty, hidden or broken."""
+        unopened = listing.join(self.files, "upload_id", "anti").withColumns(
+            {
+                "n_usable": F.lit(0),
+                "outcome": F.when(F.col("length") == 0, "no_rows").otherwise("not_opened"),
+            }
+        )
+        files = self.files.unionByName(unopened.drop("length"), allowMissingColumns=True)
+        return UploadScan(files, self.rows)
+
     def charts(self) -> dict[str, DataFrame]:
         """The tables behind the usual charts, each with the rows of all files of its kind."""
         is_web, per_file = F.col("mode") == uploads.WEB, ["upload_id"]
@@ -96,28 +108,35 @@ class UploadScan:
             **reports.network_charts(self.rows.where(~is_web), per_file),
         }
 
-    def export(self, folder: str) -> DataFrame:
-        """Write a package under `<folder>/<upload_id>` for each file with anomalies; list them."""
+    def export(self, writer: PackageWriter) -> DataFrame:
+        """Write a package for each file with anomalies, and the `index` of them that is returned."""
+        anomalies = reports.select_anomalies(self.rows)
+        row_nos = F.sort_array(F.collect_list("row_no")).alias("row_nos")
+        evidence_name = F.format_string(EVIDENCE_NAME, "file_name")
+        packages = self.files.join(anomalies.groupBy("upload_id").agg(row_nos), "upload_id").select(
+            "upload_id",
+            evidence_name.alias("evidence_name"),
+            safe_names(evidence_name).alias("stored_name"),
+            F.array_append("evidence_header", "anomaly_score").alias("header"),
+            "row_nos",
+            F.format_string(REPORT_TEXT, "file_name", F.size("row_nos")).alias("report"),
+        )
+        packages = store(packages, f"{writer.records}/index")
+
+        def lines(rows: DataFrame, number: Column, values: Column) -> DataFrame:
+            text = F.concat(join_fields(values), F.lit("\n"))
+            return rows.select("upload_id", "stored_name", number, text)
+
+        shown = F.slice("header", 1, F.size("header") - 1).alias("evidence_header")
+        records = anomalies.join(packages.select("upload_id", "stored_name", shown), "upload_id")
         values = F.array_append(uploads.evidence_values(), F.col("anomaly_score").cast("string"))
-        header = F.array_append("evidence_header", "anomaly_score").alias("header")
-        text = F.concat_ws("\n", join_fields(F.col("header")), "anomalies.record", F.lit(""))
-        packages = (
-            reports.select_anomalies(self.rows)
-            .join(self.files.drop("mode"), "upload_id")
-            .select("upload_id", "file_name", header, "row_no", join_fields(values).alias("record"))
-            .groupBy("upload_id", "file_name", "header")
-            # A package holds part of one file, and the whole of that was a single value before.
-            .agg(F.sort_array(F.collect_list(F.struct("row_no", "record"))).alias("anomalies"))
-            .select(
-                "upload_id",
-                F.format_string(EVIDENCE_NAME, "file_name").alias("evidence_name"),
-                "header",
-                F.col("anomalies.row_no").alias("row_nos"),
-                F.format_string(REPORT_TEXT, "file_name", F.size("anomalies")).alias("report"),
-                text.alias("evidence_text"),
-            )
+        parts = (
+            packages.select("upload_id", F.lit(REPORT_NAME), F.lit(0), "report")
+            .union(lines(packages, F.lit(-1), F.col("header")))
+            .union(lines(records, F.col("row_no"), values))
         )
-        return write_packages(packages, folder)
+        writer.write(parts.toDF("upload_id", "name", "part_no", "text"))
+        return packages
 
 
 def _score(rows: DataFrame, columns: Sequence[str], settings: ForestSettings) -> DataFrame:

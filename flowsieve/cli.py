@@ -14,6 +14,7 @@ from flowsieve.errors import InputError
 from flowsieve.operators.flows import ATTACK_LABEL
 from flowsieve.plans import file_jobs
 from flowsieve.session import build_session
+from flowsieve.sources.files import FEED_HEADER
 from flowsieve.streaming.runner import DEFAULT_INTERVAL, UNTIL_CAUGHT_UP
 
 PREVIEW_ROWS = 50
@@ -65,7 +66,7 @@ def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
         options.output,
         UNTIL_CAUGHT_UP if options.once else options.interval,
         options.score_unlabelled,
-        options.mixed_sources,
+        options.header.split(","),
         options.attack_label,
     ).awaitTermination()
 
@@ -109,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between batches")
     monitor.add_argument("--once", action="store_true", help="stop when all files are done")
     monitor.add_argument("--score-unlabelled", action="store_true", help="need only the features")
-    monitor.add_argument("--mixed-sources", action="store_true", help="quarantine other layouts")
+    monitor.add_argument("--header", default=",".join(FEED_HEADER), help="the files' column names")
     monitor.add_argument("--attack-label", default=ATTACK_LABEL, help="the label to alert on")
     monitor.set_defaults(action=_monitor)
 

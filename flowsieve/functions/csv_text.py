@@ -13,8 +13,8 @@ BYTE_ORDER_MARK = "\ufeff"
 _INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+[^,\r\n]*'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*'
-_OPEN_RECORD = rf'\A(?:{_CLOSED_FIELD},)*+"{_INSIDE_QUOTES}\z'
+_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\r\n]*'
+_OPEN_RECORD = rf'\A(?:{_CLOSED_FIELD}[,\r\n])*+"{_INSIDE_QUOTES}\z'
 _QUOTED_AND_REST = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 
 

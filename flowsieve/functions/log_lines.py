@@ -37,7 +37,7 @@ _WITH_ANY_TIME = _LAYOUT.format(time=".+?")
 _WITH_VALID_TIME = _LAYOUT.format(time=f"{_DATE}:{_CLOCK} {_OFFSET}")
 
 # Everything that ends a line in an uploaded log, apart from the pair CR LF.
-_LINE_END = r"[\n-\r\x1c-\x1e\x85\u2028\u2029]"
+_LINE_ENDS = r"\n-\r\x1c-\x1e\x85\u2028\u2029"
 
 
 def is_request(line: Column) -> Column:
@@ -99,9 +99,10 @@ def decode(content: Column, encoding: Column) -> Column:
     )
 
 
-def split_at_line_ends(text: Column) -> Column:
-    """The pieces between line ends. The last is empty if the text ends in a line end."""
-    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), _LINE_END)
+def lines_of(text: Column) -> Column:
+    """The lines of a text. A line end at its very end starts no further line."""
+    unified = F.replace(text, F.lit("\r\n"), F.lit("\n"))
+    return F.regexp_extract_all(unified, F.lit(rf"(?!\z)([^{_LINE_ENDS}]*+)[{_LINE_ENDS}]?"), 1)
 
 
 def _word(line: Column, position: int) -> Column:

@@ -103,6 +103,10 @@ class Classifier:
             raise InputError(f"The model knows {' and '.join(self.labels)}, but not {label}")
         return replace(self, attack_label=label)
 
+    def was_saved_by(self, time: Column) -> Column:
+        """Whether the model had been saved at a time."""
+        return time >= F.lit(self.saved_at.isoformat()).cast("timestamp_ntz")
+
     def first_rounds(self, n_rounds: int) -> "Classifier":
         """The model as it stood after some rounds of boosting."""
         return replace(self, trees=self.trees[:n_rounds])
@@ -214,8 +218,7 @@ def classify_as_of(flows: DataFrame, models: Sequence[Classifier], time: Column)
     def of_model_in_force(value_of: Callable[[Classifier], Column]) -> Column:
         value = F.lit(None)
         for model in models:
-            saved_at = F.lit(model.saved_at.isoformat()).cast("timestamp_ntz")
-            value = F.when(time >= saved_at, value_of(model)).otherwise(value)
+            value = F.when(model.was_saved_by(time), value_of(model)).otherwise(value)
         return value
 
     scored = compute_once(flows, {"margin": of_model_in_force(Classifier.margin)})

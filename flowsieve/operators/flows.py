@@ -100,7 +100,7 @@ def placeholder_ip(position: Column) -> Column:
 
 
 def fill_missing_ip(flows: DataFrame, position: Column) -> DataFrame:
-    """Add a placeholder `ip` if the flows have no address column."""
-    if any(name in flows.columns for name in ADDRESS_HEADERS):
+    """Add a placeholder `ip` if the flows have no address column, in whatever letter case."""
+    if {name.lower() for name in flows.columns} & {name.lower() for name in ADDRESS_HEADERS}:
         return flows
     return flows.withColumn("ip", placeholder_ip(position))

@@ -1,8 +1,7 @@
-"""Sharing out the work on a file that is held in one row, as an array of its lines or records.
+"""Sharing out the work on uploaded files, whose lines or records are held in arrays of `items`.
 
-Both functions apply a step `inspect` to the array. It adds counts, whose names start with `n_`,
-among them `n_usable`: the rows that the array will give. The result has one row per piece, with
-its `piece_no`, the number `first_row` of its first usable row, and the counts of its whole file.
+A small file is one piece and `is_whole`. A large one is many, in the order of their `piece_no`,
+which starts at 0.
 """
 
 from collections.abc import Callable
@@ -15,27 +14,48 @@ from flowsieve.sources.storage import store
 
 ITEMS_PER_PIECE = 10_000
 
+# A step adds counts, whose names start with `n_`, among them `n_usable`: the rows of a piece.
 Step = Callable[[DataFrame], DataFrame]
 
 _PIECE = ["upload_id", "piece_no"]
 
 
-def inspect_whole(files: DataFrame, inspect: Step) -> DataFrame:
-    """Treat each file as its only piece, which needs no shuffle."""
-    return inspect(files).withColumns({"piece_no": F.lit(0), "first_row": F.lit(0).cast("bigint")})
-
-
-def inspect_in_pieces(files: DataFrame, items: str, inspect: Step) -> DataFrame:
-    """Cut the array `items` into pieces for different tasks. Only the first keeps `file_bytes`."""
-    starts = F.sequence(F.lit(1), F.greatest(F.array_size(items), F.lit(1)), F.lit(ITEMS_PER_PIECE))
-    cut = files.select("*", F.posexplode(starts).alias("piece_no", "_start")).withColumns(
-        {
-            items: F.slice(items, F.col("_start"), ITEMS_PER_PIECE),
-            "file_bytes": F.when(F.col("piece_no") == 0, F.col("file_bytes")),
-        }
+def cut(files: DataFrame) -> DataFrame:
+    """A row for each piece of each file. Only the first keeps `file_bytes`."""
+    n_items = F.greatest(F.array_size("items"), F.lit(1))
+    length = F.when(F.col("is_whole"), n_items).otherwise(ITEMS_PER_PIECE)
+    starts = F.posexplode(F.sequence(F.lit(1), n_items, length)).alias("piece_no", "_start")
+    own = {
+        "items": F.slice("items", F.col("_start"), length),
+        "file_bytes": F.when(F.col("piece_no") == 0, F.col("file_bytes")),
+    }
+    return files.select("*", starts).withColumns(own).drop("_start")
+
+
+def gather(rows: DataFrame) -> DataFrame:
+    """Each `file`'s pieces from 1 on, given an `item_no` that counts up in each `split` of it.
+
+    A split is named by its first byte, and has no more items than bytes.
+    """
+    in_split = Window.partitionBy("file", "split")
+    block = F.floor((F.col("item_no") - F.min("item_no").over(in_split)) / ITEMS_PER_PIECE)
+    return (
+        rows.withColumn("piece_no", 1 + F.col("split") + block)
+        .groupBy("file", "split", "piece_no")
+        .agg(F.sort_array(F.collect_list(F.struct("item_no", "item")))["item"].alias("items"))
+        .drop("split")
     )
-    pieces = store(inspect(spread(cut.drop("_start"), *_PIECE)))
-    counts = [name for name in pieces.drop(*files.columns).columns if name.startswith("n_")]
+
+
+def inspect_whole(files: DataFrame, inspect: Step) -> DataFrame:
+    """Apply a step to files of one piece, which needs no shuffle."""
+    return inspect(files).withColumn("first_row", F.lit(0).cast("bigint"))
+
+
+def inspect_in_pieces(pieces: DataFrame, inspect: Step) -> DataFrame:
+    """Apply a step in many tasks. Each piece gets its file's counts, and its own `first_row`."""
+    pieces = store(inspect(spread(pieces, *_PIECE)))
+    counts = [name for name in pieces.columns if name.startswith("n_")]
     # Only the counts of a file's pieces meet in one task, never their contents.
     same_file = Window.partitionBy("upload_id")
     first_row = F.sum("n_usable").over(same_file.orderBy("piece_no")) - F.col("n_usable")

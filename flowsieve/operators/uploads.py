@@ -1,8 +1,8 @@
 """Opening uploaded files, which arrive whole in the `file_bytes` column.
 
-A small file is parsed while it is still one row, so its encoding, its readability and the
-positions of its rows are known without a shuffle. A large file is only split into lines where it
-is read, and then parsed piece by piece in many tasks.
+One pass over the table splits every file into lines or records, and stores them in pieces. A small
+file is one piece, so its readability and the positions of its rows are known without a shuffle.
+The pieces of a large file are parsed in many tasks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,9 +16,10 @@ from flowsieve.functions.numbers import is_finite, strip
 from flowsieve.operators import flows
 from flowsieve.operators.flows import ADDRESS_HEADERS, HEADERS, SCAN_FEATURES
 from flowsieve.operators.lookup import Lookup
-from flowsieve.operators.pieces import Step, inspect_in_pieces, inspect_whole
+from flowsieve.operators.pieces import Step, cut, inspect_in_pieces, inspect_whole
 from flowsieve.operators.projection import compute_once
 from flowsieve.operators.requests import WEB_FEATURES, with_request_fields
+from flowsieve.sources.storage import store_measured
 
 WEB = "web"
 NETWORK = "network"
@@ -42,12 +43,18 @@ _SCAN_HEADERS = [HEADERS[name] for name in SCAN_FEATURES]
 
 
 class Uploads:
-    """A table of uploaded files. Those named `*.csv` are flow records, and all others logs."""
+    """A table of uploaded files. Those named `*.csv` are flow records, and all others logs.
 
-    def __init__(self, table: DataFrame):
-        is_csv = F.col("file_name").rlike(r"(?i)\.csv\z")
-        self._table = table.withColumn("file_bytes", F.coalesce("file_bytes", F.lit(b"")))
-        self._logs, self._csvs = self._table.where(~is_csv), self._table.where(is_csv)
+    `large_files` may add files that were read in splits, as the `header` and `items` of numbered
+    pieces. With `keep_bytes`, `flow_records` returns the content of the files that it refuses.
+    """
+
+    def __init__(
+        self, table: DataFrame, large_files: DataFrame | None = None, keep_bytes: bool = False
+    ):
+        content = F.coalesce("file_bytes", F.lit(b"")).alias("file_bytes")
+        self._table = table.select("upload_id", "file_name", content)
+        self._large_files, self._keep_bytes = large_files, keep_bytes
 
     def routed(self) -> DataFrame:
         """For each upload: its `mode`, rows read and usable, `outcome`, and `evidence_header`."""
@@ -59,14 +66,15 @@ class Uploads:
 
     def log_lines(self) -> DataFrame:
         """Every `line_text` of every log, with its `line_no` from 1 and the file's `encoding`."""
-        lines = _split_log(self._logs).select("*", F.posexplode("lines").alias("at", "line_text"))
+        logs = _with_encoding(self._table.where(mode_of(F.col("file_name")) == WEB))
+        lines = logs.select("*", F.posexplode(_log_lines()).alias("at", "line_text"))
         line_no = (F.col("at") + 1).cast("bigint").alias("line_no")
         return lines.select("upload_id", line_no, "encoding", "line_text")
 
     def requests(self, keep_empty: bool = False) -> DataFrame:
         """The requests of all logs, each with its `row_no` and the `FILE_COLUMNS` of its file."""
         lines = _one_row_each(self._log_pieces(), F.col("lines"), "line_text", keep_empty)
-        return with_request_fields(lines.select(*FILE_COLUMNS, "row_no", "line_text"))
+        return with_request_fields(lines.select(*FILE_COLUMNS, "is_whole", "row_no", "line_text"))
 
     def counted_requests(self, keep_empty: bool = False) -> DataFrame:
         """The `requests`, each with `ip_count`: how many its address has in the same file."""
@@ -79,7 +87,7 @@ class Uploads:
         A file is unreadable if it is not UTF-8, leaves a quote open, or has a record that is
         longer than its header. Header and records are then null.
         """
-        return _with_readable(self._open(self._csvs, _split_csv, "records", _parse_records))
+        return _with_readable(self._open(NETWORK, _parse_records))
 
     def flow_records(self, accepted: Column) -> DataFrame:
         """The raw flow columns, found by name, of CSV files whose `header` meets a condition.
@@ -118,45 +126,62 @@ class Uploads:
 
     def rows(self) -> DataFrame:
         """`counted_requests` and `flows` together. A file with neither has a null `row_no`."""
-        requests = self.counted_requests(keep_empty=True)
+        requests = self.counted_requests(keep_empty=True).drop("is_whole")
         return requests.unionByName(self.flows(keep_empty=True), allowMissingColumns=True)
 
     def with_aggregates(
         self, rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]
     ) -> DataFrame:
-        """Add aggregates over the rows that are of one file and agree in the columns `by`.
+        """Add aggregates over the `requests` that are of one file and agree in the columns `by`.
 
-        A window does that as long as all files are known to be small.
+        A window does that for small files. The rows of large ones stay spread over tasks.
         """
-        keys = ["upload_id", *by]
-        if not self._has_large_files:
-            window = Window.partitionBy(keys)
-            return rows.withColumns({name: each.over(window) for name, each in aggregates.items()})
+        keys, is_whole = ["upload_id", *by], F.col("is_whole")
+        window = Window.partitionBy(keys)
+        over_file = {name: aggregate.over(window) for name, aggregate in aggregates.items()}
+        small, large = rows.where(is_whole).withColumns(over_file), rows.where(~is_whole)
+        if WEB not in self._pieces[1]:
+            return small
         named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-        groups = rows.groupBy(keys).agg(F.count("*").alias("_n_rows"), *named)
-        return Lookup.build(groups, keys, "_n_rows").attach(rows, ["row_no"]).drop("_n_rows")
+        groups = large.groupBy(keys).agg(F.count("*").alias("_n_rows"), *named)
+        large = Lookup.build(groups, keys, "_n_rows").attach(large, ["row_no"])
+        return small.unionByName(large.drop("_n_rows"))
 
     @cached_property
-    def _has_large_files(self) -> bool:
-        return bool(self._table.agg(F.bool_or(_is_large())).first()[0])
+    def _pieces(self) -> tuple[DataFrame, list[str]]:
+        """The stored pieces, and the modes that turned out to have large files."""
+        pieces = cut(_split(self._table))
+        if not self._keep_bytes:
+            pieces = pieces.withColumn("file_bytes", F.lit(None).cast("binary"))
+        if self._large_files is not None:
+            large = self._large_files.withColumn("is_whole", F.lit(False))
+            pieces = pieces.unionByName(large, allowMissingColumns=True)
+        # Each later branch reads only the folder of its own mode and size.
+        stored, found = store_measured(
+            pieces.withColumn("mode", mode_of(F.col("file_name"))),
+            {"with_large": F.collect_set(F.when(~F.col("is_whole"), F.col("mode")))},
+            partition_by=["mode", "is_whole"],
+        )
+        return stored, found["with_large"]
 
-    def _open(self, files: DataFrame, split: Step, items: str, inspect: Step) -> DataFrame:
-        if not self._has_large_files:
-            return inspect_whole(split(files), inspect)
-        small = inspect_whole(split(files.where(~_is_large())), inspect)
-        return small.unionByName(inspect_in_pieces(split(files.where(_is_large())), items, inspect))
+    def _open(self, mode: str, inspect: Step) -> DataFrame:
+        pieces, with_large = self._pieces
+        pieces = pieces.where(F.col("mode") == mode)
+        small = inspect_whole(pieces.where("is_whole"), inspect)
+        if mode not in with_large:
+            return small
+        return small.unionByName(inspect_in_pieces(pieces.where(~F.col("is_whole")), inspect))
 
     def _log_pieces(self) -> DataFrame:
-        return self._open(self._logs, _split_log, "lines", _keep_requests).withColumns(
+        return self._open(WEB, _keep_requests).withColumns(
             {
-                "mode": F.lit(WEB),
                 "outcome": F.when(F.col("n_usable") == 0, "no_rows").otherwise("ok"),
                 "evidence_header": F.lit(list(WEB_EVIDENCE_COLUMNS)),
             }
         )
 
     def _flow_pieces(self) -> DataFrame:
-        pieces = _with_readable(self._open(self._csvs, _split_csv, "records", _parse_features))
+        pieces = _with_readable(self._open(NETWORK, _parse_features))
         outcome = (
             F.when(~F.col("readable"), "unreadable")
             .when(F.col("n_usable") == 0, "no_rows")
@@ -164,7 +189,12 @@ class Uploads:
             .otherwise("ok")
         )
         n_read = F.when(F.col("readable"), F.col("n_usable"))
-        return pieces.withColumns({"mode": F.lit(NETWORK), "n_read": n_read, "outcome": outcome})
+        return pieces.withColumns({"n_read": n_read, "outcome": outcome})
+
+
+def mode_of(file_name: Column) -> Column:
+    """Whether a file is taken for flow records or for a log."""
+    return F.when(file_name.rlike(r"(?i)\.csv\z"), NETWORK).otherwise(WEB)
 
 
 def is_scannable() -> Column:
@@ -186,10 +216,6 @@ def evidence_values() -> Column:
     return F.when(F.col("mode") == WEB, request).otherwise(F.transform("evidence_header", shown))
 
 
-def _is_large() -> Column:
-    return F.length("file_bytes") > MAX_SMALL_BYTES
-
-
 def _size(items: Column | str) -> Column:
     return F.array_size(items).cast("bigint")
 
@@ -204,40 +230,46 @@ def _one_row_each(pieces: DataFrame, items: Column, name: str, keep_empty: bool)
     return rows.withColumn("row_no", F.col("first_row") + F.col("row_no"))
 
 
-def _split_log(logs: DataFrame) -> DataFrame:
-    """Add the `encoding`, the `lines` and their number `n_read`."""
-    content, lines = F.col("file_bytes"), F.col("lines")
-    logs = compute_once(logs, {"encoding": log_lines.encoding_of(content)})
-    text = log_lines.decode(content, F.col("encoding"))
-    logs = compute_once(logs, {"lines": log_lines.split_at_line_ends(text)})
-    n_lines = F.array_size(lines) - (F.element_at(lines, -1) == "").cast("int")
-    return logs.withColumns({"lines": F.slice(lines, 1, n_lines), "n_read": n_lines.cast("bigint")})
+def _with_encoding(files: DataFrame) -> DataFrame:
+    return compute_once(files, {"encoding": log_lines.encoding_of(F.col("file_bytes"))})
 
 
-def _keep_requests(pieces: DataFrame) -> DataFrame:
-    requests = compute_once(pieces, {"lines": F.filter("lines", log_lines.is_request)})
-    return requests.withColumn("n_usable", _size("lines"))
+def _log_lines() -> Column:
+    return log_lines.lines_of(log_lines.decode(F.col("file_bytes"), F.col("encoding")))
+
 
+def _split(files: DataFrame) -> DataFrame:
+    """Add the `items`: a log's lines, or the text of a CSV's records after its trimmed `header`.
 
-def _split_csv(csvs: DataFrame) -> DataFrame:
-    """Add the trimmed `header` and the text of the `records`; nulls if they cannot be made out."""
-    text, records = F.col("file_bytes").cast("string"), F.col("records")
-    written = csv_text.split_records(csv_text.drop_byte_order_mark(text))
-    csvs = compute_once(csvs, {"records": F.when(F.is_valid_utf8(text), written)})
-    is_cut_off = csv_text.leaves_quote_open(F.try_element_at(records, F.lit(-1)))
-    names = F.flatten(F.transform(F.slice(records, 1, 1), csv_text.split_fields))
+    The header is null if it or the records cannot be made out.
+    """
+    is_log, items = mode_of(F.col("file_name")) == WEB, F.col("items")
+    text = csv_text.drop_byte_order_mark(F.col("file_bytes").cast("string"))
+    records = F.when(F.col("encoding") == "utf-8", csv_text.split_records(text))
+    files = _with_encoding(files)
+    files = compute_once(files, {"items": F.when(is_log, _log_lines()).otherwise(records)})
+    is_cut_off = csv_text.leaves_quote_open(F.try_element_at(items, F.lit(-1)))
+    names = F.flatten(F.transform(F.slice(items, 1, 1), csv_text.split_fields))
     return compute_once(
-        csvs,
+        files,
         {
-            "header": F.when(is_cut_off, None).otherwise(F.transform(names, strip)),
-            "records": F.slice(records, 2, F.array_size(records)),
+            "header": F.when(is_log | is_cut_off, None).otherwise(F.transform(names, strip)),
+            "items": F.when(is_log, items).otherwise(F.slice(items, 2, F.array_size(items))),
+            "is_whole": F.length("file_bytes") <= MAX_SMALL_BYTES,
         },
     )
 
 
+def _keep_requests(pieces: DataFrame) -> DataFrame:
+    requests = compute_once(pieces, {"lines": F.filter("items", log_lines.is_request)})
+    counts = {"n_read": _size("items"), "n_usable": _size("lines")}
+    return requests.withColumns(counts).drop("items")
+
+
 def _parse_records(pieces: DataFrame) -> DataFrame:
-    """Split the `records` into fields, and count those that are longer than the header."""
-    pieces = compute_once(pieces, {"records": F.transform("records", csv_text.split_fields)})
+    """Split the items into `records` of fields, and count those that are longer than the header."""
+    records = F.transform("items", csv_text.split_fields)
+    pieces = compute_once(pieces, {"records": records}).drop("items")
     overlong = F.filter("records", lambda fields: F.array_size(fields) > F.array_size("header"))
     return compute_once(pieces, {"n_usable": _size("records"), "n_overlong": _size(overlong)})
 

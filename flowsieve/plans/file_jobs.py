@@ -1,5 +1,7 @@
 """Scanning, training and monitoring straight from raw files, without loading them into tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,12 +12,13 @@ from flowsieve.models.mllib_models import import_pipeline
 from flowsieve.operators import flows
 from flowsieve.operators.flows import ATTACK_LABEL, HEADERS, SCAN_FEATURES
 from flowsieve.operators.requests import parse_requests
-from flowsieve.operators.uploads import NETWORK, WEB, Uploads
+from flowsieve.operators.uploads import NETWORK, WEB
 from flowsieve.plans.model_training import train_and_save
 from flowsieve.sources import files, filesystem
 from flowsieve.sources.model_store import load_classifier, save_classifier
-from flowsieve.sources.storage import store
-from flowsieve.streaming.monitor import FlowMonitor, UploadMonitor
+from flowsieve.sources.packages import PackageWriter
+from flowsieve.sources.upload_folder import UploadFolder
+from flowsieve.streaming.monitor import CsvMonitor
 from flowsieve.streaming.runner import DEFAULT_INTERVAL
 
 
@@ -30,15 +33,17 @@ def scan_flow_files(
 ) -> DataFrame:
     """Scan a file, folder or pattern of flow CSVs as one capture, and export the evidence.
 
-    With `fill_ip`, flows without an address column get a placeholder `ip` by their position.
+    With `fill_ip`, flows without an address column get a placeholder `ip` by their position. A
+    damaged file raises an `InputError`. An input column that is named like one which the scan adds
+    gets its position appended, so that none is overwritten.
     """
-    # The scan passes over the flows several times, so the CSV text is parsed once and stored.
+    features = [HEADERS[name] for name in SCAN_FEATURES]
+    added = [*features, "isolation_score", "anomaly_score", "infinite_columns"]
     if fill_ip:
-        numbered = files.read_flows_numbered(spark, path, "_row_no")
+        numbered = files.read_flows_numbered(spark, path, "_row_no", reserved=added)
         records = flows.fill_missing_ip(numbered, F.col("_row_no")).drop("_row_no")
     else:
-        records = store(files.read_flows_raw(spark, path))
-    features = [HEADERS[name] for name in SCAN_FEATURES]
+        records = files.read_flows_raw(spark, path, reserved=added)
     zero_filled = flows.zero_fill_features(records, features)
     return scans.scan_flows(zero_filled, output_dir, _input_name(path), features)
 
@@ -75,16 +80,17 @@ def scan_folder(
 ) -> DataFrame:
     """Scan each file under a folder by itself, and export a package for each with anomalies.
 
-    Returns a verdict per file. Spark skips empty and hidden files, and reads the others as one
-    value each, of 2 GB at most; give larger ones to `scan_path`.
+    Returns a verdict for every file, of any size. An empty one is an 'error', and so is one that
+    Spark does not open: its name, or its subfolder's, starts with `_` or `.`, or it cannot be read.
     """
-    uploads = Uploads(files.read_upload_folder(spark, folder))
+    found = UploadFolder.open(spark, folder)
     with filesystem.new_version(spark, output_dir) as run:
-        scan = UploadScan.run(uploads, f"{run}/scored_rows")
-        scan.export(f"{run}/packages")
+        writer = PackageWriter(spark, f"{run}/packages")
+        scan = UploadScan.run(found.uploads, f"{run}/scored_rows")
+        scan.export(writer)
     if charts_dir:
         _write_tables(spark, scan.charts(), charts_dir)
-    return scan.verdicts()
+    return scan.including(found.listing).verdicts()
 
 
 def train_from_csv(spark: SparkSession, path: str, model_dir: str) -> DataFrame:
@@ -104,21 +110,18 @@ def monitor_directory(
     output_dir: str,
     interval: str | None = DEFAULT_INTERVAL,
     score_unlabelled: bool = False,
-    mixed_sources: bool = False,
+    header: Sequence[str] = files.FEED_HEADER,
     attack_label: str = ATTACK_LABEL,
 ) -> StreamingQuery:
     """Watch a folder for flow files, and write alerts until the query is stopped.
 
-    A file with an unexpected header stops the monitor, unless it expects `mixed_sources` and
-    quarantines such files. A model that could never predict `attack_label` is refused.
+    `header` lists the columns of the files, among which the flow columns are found by name. A file
+    that is damaged or has another header is set aside. Names that start with `_` or `.` are taken
+    for files still being written. A model that could never predict `attack_label` is refused.
     """
     model = load_classifier(spark, model_dir).alerting_on(attack_label)
-    if mixed_sources:
-        kind, arrivals = UploadMonitor, files.stream_upload_folder(spark, inbox)
-    else:
-        kind, arrivals = FlowMonitor, files.read_flow_stream(spark, inbox)
-    monitor = kind(spark, model, output_dir, score_unlabelled=score_unlabelled)
-    return monitor.start(arrivals, interval)
+    monitor = CsvMonitor(spark, model, output_dir, score_unlabelled=score_unlabelled, header=header)
+    return monitor.start(files.read_flow_stream(spark, inbox), interval)
 
 
 def _write_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.operators import flows, requests
-from flowsieve.operators.uploads import Uploads
+from flowsieve.operators.uploads import Uploads, mode_of
 from flowsieve.sources.model_store import load_classifier
 from flowsieve.sources.tables import read_table
 
@@ -18,9 +18,10 @@ def read_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.parse_failed_requests(read_table(spark, data_dir, "access_log"))
 
 
-def read_uploads(spark: SparkSession, data_dir: str) -> Uploads:
-    """The files that were handed in for a scan."""
-    return Uploads(read_table(spark, data_dir, "uploads"))
+def read_uploads(spark: SparkSession, data_dir: str, mode: str | None = None) -> Uploads:
+    """The files that were handed in for a scan, or only those of one mode."""
+    table = read_table(spark, data_dir, "uploads")
+    return Uploads(table.where(mode_of(table["file_name"]) == mode) if mode else table)
 
 
 def read_zero_filled_captures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,29 +1,33 @@
 """How good the saved classifiers are, measured on the labelled flows and the feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowsieve.models import evaluation
 from flowsieve.models.calibration import Curve, calibrate
-from flowsieve.models.classifier import classify_with_each
+from flowsieve.models.classifier import Classifier, classify_with_each
 from flowsieve.models.importance import shuffle_importance
 from flowsieve.plans.inputs import read_scorable_feed, read_training_flows
-from flowsieve.sources.model_store import load_classifier, load_classifiers
+from flowsieve.sources.model_store import for_saved_models, load_classifier
 from flowsieve.sources.storage import small_table
 from flowsieve.sources.tables import read_table
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled flows by true label and prediction, for every saved classifier."""
-    models = load_classifiers(spark, data_dir)
-    classified = classify_with_each(read_training_flows(spark, data_dir), models)
-    return evaluation.count_confusion(classified, by=["model_id"])
+    flows = read_training_flows(spark, data_dir)
+
+    def count(models: list[Classifier]) -> DataFrame:
+        return evaluation.count_confusion(classify_with_each(flows, models), by=["model_id"])
+
+    return for_saved_models(spark, data_dir, count)
 
 
 def model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall and area under the ROC curve of every saved classifier."""
-    models = load_classifiers(spark, data_dir)
-    margins = evaluation.count_margins(read_training_flows(spark, data_dir), models)
+    count_margins = partial(evaluation.count_margins, read_training_flows(spark, data_dir))
+    margins = for_saved_models(spark, data_dir, count_margins)
     saved = read_table(spark, data_dir, "saved_models").select("model_id")
     return saved.join(evaluation.rate_models(margins), "model_id", "left").fillna({"n_rows": 0})
 
@@ -39,30 +43,38 @@ def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A curve that still falls at its end says that more rounds would have helped.
     """
-    models = load_classifiers(spark, data_dir)
-    losses = evaluation.loss_by_round(read_training_flows(spark, data_dir), models)
+    loss_by_round = partial(evaluation.loss_by_round, read_training_flows(spark, data_dir))
+    losses = for_saved_models(spark, data_dir, loss_by_round)
     rounds = read_table(spark, data_dir, "model_trees").select("model_id", "tree_no")
     # A save that was broken off leaves trees that belong to no model.
-    rounds = rounds.where(F.col("model_id").isin([model.model_id for model in models]))
+    rounds = rounds.join(read_table(spark, data_dir, "saved_models"), "model_id", "semi")
     return rounds.join(losses, rounds.columns, "left").fillna({"n_rows": 0, "n_wrong": 0})
 
 
 def calibrate_alert_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each saved classifier, the logistic curve from its margin to the true attack rate."""
-    models = load_classifiers(spark, data_dir)
-    fitted = calibrate(evaluation.count_margins(read_training_flows(spark, data_dir), models))
-    curves = {model.model_id: fitted.get(model.model_id, Curve(0, 0)) for model in models}
-    return small_table(
-        spark,
-        [(key, c.n_attacks, c.n_others, c.slope, c.intercept) for key, c in curves.items()],
-        "model_id bigint, n_attacks bigint, n_others bigint, slope double, intercept double",
-    )
+
+    def fit_curves(models: list[Classifier]) -> DataFrame:
+        fitted = calibrate(evaluation.count_margins(read_training_flows(spark, data_dir), models))
+        curves = {model.model_id: fitted.get(model.model_id, Curve(0, 0)) for model in models}
+        return small_table(
+            spark,
+            [(key, c.n_attacks, c.n_others, c.slope, c.intercept) for key, c in curves.items()],
+            "model_id bigint, n_attacks bigint, n_others bigint, slope double, intercept double",
+        )
+
+    return for_saved_models(spark, data_dir, fit_curves)
 
 
 def compare_model_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the feed alerts that the current model gains or loses against each other one."""
-    *others, current = load_classifiers(spark, data_dir)
-    return evaluation.compare_alerts(read_scorable_feed(spark, data_dir), current, others)
+    feed, current = read_scorable_feed(spark, data_dir), load_classifier(spark, data_dir)
+
+    def compare(models: list[Classifier]) -> DataFrame:
+        others = [model for model in models if model.model_id != current.model_id]
+        return evaluation.compare_alerts(feed, current, others)
+
+    return for_saved_models(spark, data_dir, compare)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,22 +6,23 @@ input, start it from `flowsieve.streaming` instead.
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import chain, pairwise, starmap
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.models.classifier import classify_as_of
+from flowsieve.models.classifier import Classifier, classify_as_of
 from flowsieve.models.isolation_forest import NODE_SCHEMA, Forest
 from flowsieve.models.training import fit_classifier
 from flowsieve.operators import flows
+from flowsieve.plans.file_jobs import monitor_directory
 from flowsieve.plans.inputs import read_training_flows
 from flowsieve.plans.network_scan import fit_isolation_forest
 from flowsieve.sources import filesystem
-from flowsieve.sources.alert_history import AlertHistory
-from flowsieve.sources.files import read_flow_stream
-from flowsieve.sources.model_store import load_classifier, load_classifiers, save_classifier
-from flowsieve.sources.storage import new_folder, scratch_path, store
+from flowsieve.sources.alert_history import HISTORY_SCHEMA, AlertHistory
+from flowsieve.sources.model_store import load_classifier, load_classifier_groups, save_classifier
+from flowsieve.sources.storage import new_folder, scratch_path, small_table, stack, store
 from flowsieve.sources.tables import read_table, stream_table
 from flowsieve.streaming import flow_streams, replay
 from flowsieve.streaming.monitor import (
@@ -29,22 +30,26 @@ from flowsieve.streaming.monitor import (
     FlowMonitor,
     RecordingMonitor,
     UploadMonitor,
+    alert_folder,
 )
 from flowsieve.streaming.runner import UNTIL_CAUGHT_UP
 
 
-def monitor_flow_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Play the feed to the monitor as CSV files, and return the content of its alert folder.
+def monitor_flow_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Play the feed to `monitor_directory` as CSV files, and return the content of its alert folder.
 
-    This shows what the monitor would have raised on the recorded traffic. To watch a real folder,
-    use `file_jobs.monitor_directory`.
+    This shows what the monitor would have raised on the recorded traffic. The feed is delivered
+    once for each `output_dir`, so a run that was stopped can be resumed.
     """
-    monitor = FlowMonitor(spark, load_classifier(spark, data_dir), new_folder(spark, "monitor"))
-    inbox = scratch_path(spark)
-    replay.deliver_as_csv(read_table(spark, data_dir, "flow_feed"), inbox)
-    arrivals = read_flow_stream(spark, inbox, multi_line=True)
-    monitor.start(arrivals, UNTIL_CAUGHT_UP).awaitTermination()
-    return monitor.alerts.read()
+    inboxes = f"{output_dir}/inbox" if output_dir else scratch_path(spark)
+    output_dir = output_dir or new_folder(spark, "monitor")
+    if (inbox := filesystem.current_version(spark, inboxes)) is None:
+        with filesystem.new_version(spark, inboxes) as inbox:
+            replay.deliver_as_csv(read_table(spark, data_dir, "flow_feed"), inbox)
+    monitor_directory(spark, inbox, data_dir, output_dir, UNTIL_CAUGHT_UP).awaitTermination()
+    return alert_folder(spark, output_dir).read()
 
 
 def monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,14 +201,23 @@ def backfill_alerts(
     if dates is not None:
         feed = feed.where(F.col("feed_date").isin(list(dates)))
     records = flows.cast_features(feed).where(flows.is_complete_record())
-    alerts = (
-        classify_as_of(records, load_classifiers(spark, data_dir), F.col("written_at"))
-        .where("is_alert")
-        .select("record_id", "feed_date", "model_id", "prediction", "attack_probability")
-        .distinct()
-    )
+    written_at = F.col("written_at")
+
+    def alerts_of(models: list[Classifier], later: list[Classifier] | None) -> DataFrame:
+        is_own = models[0].was_saved_by(written_at)
+        if later:
+            is_own &= ~later[0].was_saved_by(written_at)
+        return (
+            classify_as_of(records.where(is_own), models, written_at)
+            .where("is_alert")
+            .select("record_id", "feed_date", "model_id", "prediction", "attack_probability")
+            .distinct()
+        )
+
+    groups = pairwise(chain(load_classifier_groups(spark, data_dir, dates), [None]))
+    alerts = stack(starmap(alerts_of, groups))
     history = AlertHistory(spark, output_dir or new_folder(spark, "history"))
-    history.replace(alerts, dates)
+    history.replace(small_table(spark, [], HISTORY_SCHEMA) if alerts is None else alerts, dates)
     return history.read()
 
 

@@ -12,6 +12,7 @@ from flowsieve.operators import scaling
 from flowsieve.operators.flows import HEADERS, SCAN_FEATURES, TRAINING_COLUMNS, training_flows
 from flowsieve.operators.requests import WEB_FEATURES, is_failed
 from flowsieve.operators.timelines import fill_minutes
+from flowsieve.operators.uploads import NETWORK, WEB
 from flowsieve.plans.inputs import read_uploads
 from flowsieve.sources import filesystem
 from flowsieve.sources.storage import new_folder, store_measured
@@ -35,7 +36,7 @@ def decode_log_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, narrowest type and missing values of every column in the uploaded CSV files."""
-    return infer_column_types(read_uploads(spark, data_dir).csv_pieces())
+    return infer_column_types(read_uploads(spark, data_dir, NETWORK).csv_pieces())
 
 
 def read_training_uploads(
@@ -46,7 +47,8 @@ def read_training_uploads(
     Files that are unreadable or lack a needed column are listed in `output_dir`.
     """
     missing = F.array_except(F.lit([HEADERS[name] for name in TRAINING_COLUMNS]), "header")
-    records = read_uploads(spark, data_dir).flow_records(accepted=F.array_size(missing) == 0)
+    uploads = read_uploads(spark, data_dir, NETWORK)
+    records = uploads.flow_records(accepted=F.array_size(missing) == 0)
     reason = F.struct("file_name", "readable", missing.alias("missing_columns"))
     refusal = F.when(~F.col("accepted"), reason).alias("refusal")
     records, found = store_measured(
@@ -65,13 +67,13 @@ def upload_flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A file without an address column gets placeholder addresses, which `ip_filled` marks.
     """
-    records = read_uploads(spark, data_dir).flows()
+    records = read_uploads(spark, data_dir, NETWORK).flows()
     return records.select("upload_id", "row_no", "ip", "ip_filled", *SCAN_FEATURES)
 
 
 def upload_web_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request of the uploaded logs, with its features as they are and as z-scores."""
-    uploads = read_uploads(spark, data_dir)
+    uploads = read_uploads(spark, data_dir, WEB)
     moments = scaling.moments(WEB_FEATURES)
     requests = uploads.with_aggregates(uploads.counted_requests(), by=[], aggregates=moments)
     scores = (rounded(scaling.z_score(name)).alias(f"{name}_z") for name in WEB_FEATURES)
@@ -80,7 +82,7 @@ def upload_web_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_error_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failed requests of each uploaded log per minute, quiet minutes included."""
-    failed = read_uploads(spark, data_dir).requests().where(is_failed())
+    failed = read_uploads(spark, data_dir, WEB).requests().where(is_failed())
     minute_no = period_no(F.col("timestamp"), MINUTE).alias("minute_no")
     minutes = failed.groupBy("upload_id", minute_no).agg(F.count("*").alias("n_errors"))
     return fill_minutes(minutes, active="n_errors", by=["upload_id"])

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.analysis import reports
 from flowsieve.analysis.upload_scan import UploadScan, score_each_file
+from flowsieve.operators.uploads import NETWORK, WEB
 from flowsieve.plans.inputs import read_uploads
 from flowsieve.sources import filesystem
+from flowsieve.sources.packages import PackageWriter
 from flowsieve.sources.storage import new_folder
 
 
@@ -21,7 +23,7 @@ def scan_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     with filesystem.new_version(spark, output_dir or new_folder(spark, "scan")) as folder:
         scan = UploadScan.run(read_uploads(spark, data_dir), f"{folder}/scored_rows")
-    return scan.verdicts().drop("file_name")
+    return scan.verdicts().drop("file_name", "outcome")
 
 
 def export_forensics_packages(
@@ -29,26 +31,27 @@ def export_forensics_packages(
 ) -> DataFrame:
     """Write the anomalous rows and a report for every upload in which the scan finds any.
 
-    Packages lie in folders named by `upload_id`, so equal or hostile file names do no harm.
+    Packages lie in folders named by `upload_id`, so equal or hostile file names do no harm. The
+    table `_<run>/index` has each `stored_name`, which differs where a name cannot be a file's.
     """
-    scan = UploadScan.run(read_uploads(spark, data_dir))
     with filesystem.new_version(spark, output_dir or new_folder(spark, "packages")) as folder:
-        return scan.export(folder)
+        writer = PackageWriter(spark, folder)
+        return UploadScan.run(read_uploads(spark, data_dir)).export(writer).drop("stored_name")
 
 
 def upload_attacking_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses behind the anomalous requests of each uploaded log, ranked within it."""
-    requests = read_uploads(spark, data_dir).counted_requests()
+    requests = read_uploads(spark, data_dir, WEB).counted_requests()
     return reports.rank_addresses(score_each_file(requests, ["ip", "error_flag"]), by=["upload_id"])
 
 
 def upload_attack_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalous requests of each uploaded log per minute, quiet minutes included."""
-    scored = score_each_file(read_uploads(spark, data_dir).counted_requests(), ["timestamp"])
+    scored = score_each_file(read_uploads(spark, data_dir, WEB).counted_requests(), ["timestamp"])
     return reports.anomaly_timeline(scored, by=["upload_id"])
 
 
 def upload_iat_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalous flows of each uploaded CSV in round-numbered bins of inter-arrival time."""
-    scored = score_each_file(read_uploads(spark, data_dir).flows(), ["flow_iat_mean"])
+    scored = score_each_file(read_uploads(spark, data_dir, NETWORK).flows(), ["flow_iat_mean"])
     return reports.iat_histogram(scored, by=["upload_id"])

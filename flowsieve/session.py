@@ -16,7 +16,10 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A sketch per site and day makes more than the 128 groups beyond which Spark starts sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # State per address or record outgrows the heap, so it is kept on disk.
+}
+
+# State per address or record outgrows the heap, so streams keep it on disk.
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -27,7 +30,12 @@ SQL_DEFAULTS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session that suits these jobs, with any further Spark `settings`."""
     spark = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
+    apply_defaults(spark, SQL_DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Make those of these settings that the session does not have yet."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark

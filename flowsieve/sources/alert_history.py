@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowsieve.sources import filesystem
 from flowsieve.sources.storage import small_table
 
-_SCHEMA = (
+HISTORY_SCHEMA = (
     "record_id bigint, feed_date date, model_id bigint, prediction double, "
     "attack_probability double"
 )
@@ -31,11 +31,11 @@ class AlertHistory:
 
     def read(self) -> DataFrame:
         """The alerts in force, for all dates."""
-        history = small_table(self.spark, [], _SCHEMA)
+        history = small_table(self.spark, [], HISTORY_SCHEMA)
         day, served = F.col("feed_date").cast("string"), []
         for run in filesystem.finished_versions(self.spark, self.folder):
             covered = filesystem.version_notes(self.spark, run)["dates"]
-            alerts = self.spark.read.schema(_SCHEMA).parquet(run).where(~day.isin(served))
+            alerts = self.spark.read.schema(HISTORY_SCHEMA).parquet(run).where(~day.isin(served))
             if covered is None:
                 return history.unionByName(alerts)
             history = history.unionByName(alerts.where(day.isin(covered)))

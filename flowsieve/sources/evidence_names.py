@@ -3,14 +3,18 @@
 import re
 import sys
 
+import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Names and text of an export. The placeholders are the scanned target and the number of threats.
 EVIDENCE_NAME = "anomalies_%s.csv"
 REPORT_NAME = "security_report.txt"
 REPORT_TEXT = "AI Analysis Report\nTarget: %s\nThreats: %s"
 
-MAX_NAME_BYTES = 200
+# The longest name that common file systems take.
+MAX_NAME_BYTES = 255
 
 # Executors get this module with each task, and need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,3 +26,13 @@ def safe_file_name(name: str) -> str:
     if len(cleaned) > MAX_NAME_BYTES:
         cleaned = cleaned[: MAX_NAME_BYTES // 2] + cleaned[-MAX_NAME_BYTES // 2 :]
     return cleaned.decode(errors="ignore")
+
+
+def safe_names(names: Column) -> Column:
+    """`safe_file_name` for a column."""
+
+    @F.arrow_udf("string")
+    def made_safe(batch: pa.Array) -> pa.Array:
+        return pa.array(map(safe_file_name, batch.to_pylist()), batch.type)
+
+    return made_safe(names)

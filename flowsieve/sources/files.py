@@ -1,25 +1,20 @@
-"""Reading raw files: access logs, flow CSVs, and folders of mixed uploads."""
+"""Reading raw access logs and flow CSVs, of any size, from a file, a folder or a pattern."""
 
-import csv
-import re
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import reduce
-from urllib.parse import unquote
+from collections.abc import Collection, Mapping, Sequence
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from flowsieve.errors import EmptyInputError, MissingColumnError
-from flowsieve.functions import csv_text, log_lines
+from flowsieve.errors import EmptyInputError, InputError, MissingColumnError
+from flowsieve.functions import log_lines
 from flowsieve.functions.names import column
 from flowsieve.functions.numbers import VALUE_TYPES, WHITE_SPACE, to_number, value_type_rank
 from flowsieve.operators.flows import HEADERS, TRAINING_COLUMNS
 from flowsieve.operators.lookup import Lookup
 from flowsieve.operators.ordering import with_running_total
 from flowsieve.operators.projection import compute_once
-from flowsieve.sources.storage import store
+from flowsieve.sources.csv_files import LINE_FEED, CsvFiles, decoded_path, located_lines
 from flowsieve.sources.tables import MAX_BATCH_BYTES
 
 # Sensors write a space before each name in the header.
@@ -28,7 +23,7 @@ FEED_HEADER = tuple(f" {header}" for header in HEADERS.values())
 # Spark's own default escapes a quote with a backslash; RFC 4180 doubles it.
 CSV_DIALECT = {"header": True, "escape": '"'}
 
-_COLUMN_NAMES = {header: name for name, header in HEADERS.items()}
+Layout = TypeVar("Layout")
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -41,32 +36,31 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return compute_once(spark.read.text(path), {"line_text": text}).drop("value")
 
 
-def read_flows_raw(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
-    """Read CSV files as text, by trimmed header name; a column that a file lacks is null.
+def read_flows_raw(
+    spark: SparkSession, path: str, required: Sequence[str] = (), reserved: Collection[str] = ()
+) -> DataFrame:
+    """Read CSV files as text, by trimmed header name. Empty fields and absent columns are null.
 
-    Spark alone would apply the first file's header to all files by position. So the files are
-    first grouped by header, and by whether a quoted field spans lines: only those that have such
-    a field are read whole, and all others are split over tasks.
+    An `InputError` names any file that is not UTF-8, leaves a quote open, has a record longer
+    than its header, or lacks a `required` column. For `reserved`, see `name_columns`.
     """
-    return _union(_read_each_layout(spark, path, required))
+    records, columns = _read_by_name(spark, path, required, reserved)
+    return records.select(*columns)
 
 
-def read_flows_numbered(spark: SparkSession, path: str, name: str = "row_no") -> DataFrame:
+def read_flows_numbered(
+    spark: SparkSession, path: str, name: str = "row_no", reserved: Collection[str] = ()
+) -> DataFrame:
     """Like `read_flows_raw`, with each record's position from 0; files count in order of name.
 
     Records are counted within each split of a file, and only the splits are put in order.
     """
-    split = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
-    records = _union([table.withColumns(split) for table in _read_each_layout(spark, path)])
-    records = store(records.withColumn("_id", F.monotonically_increasing_id()))
-    splits = records.groupBy(*split).agg(F.count("*").alias("_n"), F.max("_id").alias("_last_id"))
-    ends = with_running_total(splits, "_end", F.col("_n"), list(split))
-    return (
-        Lookup.build(ends, list(split), "_n")
-        .attach(records, spread_by=["_id"])
-        .withColumn(name, F.col("_end") - 1 - (F.col("_last_id") - F.col("_id")))
-        .drop("_id", *ends.columns)
-    )
+    records, columns = _read_by_name(spark, path, (), [name, *reserved])
+    split = ["file", "split"]
+    splits = records.groupBy(split).agg(F.count("*").alias("n"), F.max("record_no").alias("last"))
+    ends = Lookup.build(with_running_total(splits, "end", F.col("n"), split), split, "n")
+    position = F.col("end") - 1 - (F.col("last") - F.col("record_no"))
+    return ends.attach(records, spread_by=["record_no"]).select(*columns, position.alias(name))
 
 
 def read_flows_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -88,103 +82,70 @@ def read_labelled_flows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_flow_stream(
-    spark: SparkSession,
-    folder: str,
-    header: Sequence[str] = FEED_HEADER,
-    max_batch_bytes: int = MAX_BATCH_BYTES,
-    multi_line: bool = False,
+    spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The CSV files that arrive in a folder, as text columns and `file_name`.
-
-    A file with another header stops the stream instead of being misread by position. Large files
-    are split over tasks, unless `multi_line` says that a quoted field may span lines.
-    """
-    reader = spark.readStream.schema(_text_schema(header))
-    reader = reader.options(**CSV_DIALECT, maxBytesPerTrigger=max_batch_bytes)
-    names = [_COLUMN_NAMES.get(name, name) for name in strip_headers(header)]
-    return reader.csv(folder, multiLine=multi_line, enforceSchema=False).select(
-        "_metadata.file_name", *(column(raw).alias(name) for raw, name in zip(header, names))
-    )
+    """The lines of the CSV files that arrive in a folder, for `CsvFiles.parse` in each batch."""
+    reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+    return located_lines(reader.text(folder, lineSep=LINE_FEED))
 
 
-def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files under a folder, in the shape of the `uploads` table."""
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    return _as_uploads(files)
-
+def strip_headers(names: Sequence[str]) -> list[str]:
+    """The column names for one header, as `name_columns` gives them."""
+    return list(name_columns({0: [name.strip(WHITE_SPACE) for name in names]}))
 
-def stream_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that arrive in a folder, in the shape of the `uploads` table."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return _as_uploads(spark.readStream.format("binaryFile").schema(schema).load(folder))
 
+def name_columns(
+    headers: Mapping[Layout, Sequence[str]], reserved: Collection[str] = ()
+) -> dict[str, dict[Layout, int]]:
+    """A name for each column of some headers, with its position in each header that has it.
 
-def strip_headers(names: Sequence[str]) -> list[str]:
-    """Trim header names and make them unique; a repeat gets its position appended.
-
-    Spark takes names that differ only in case for the same. Of those, a flow header in its exact
-    spelling keeps its name, and otherwise the first one does.
+    A column gets its position appended only if its name is empty or really taken: by an earlier
+    column, by a flow header in its exact spelling, or by one of the `reserved` columns, which the
+    caller will add. Spark takes names that differ only in case for the same.
     """
-    known = {header.lower(): header for header in _COLUMN_NAMES}
-    unique: dict[str, str] = {}
-    for position, written in enumerate(names):
-        name = written.strip(WHITE_SPACE)
-        while not name or name.lower() in unique or known.get(name.lower(), name) != name:
-            name = f"{name}_{position}"
-        unique[name.lower()] = name
-    return list(unique.values())
-
-
-def _read_each_layout(
-    spark: SparkSession, path: str, required: Sequence[str] = ()
-) -> list[DataFrame]:
-    tables = []
-    for (header_line, spans_lines), files in sorted(_files_by_layout(spark, path).items()):
-        names = strip_headers(next(csv.reader([header_line])))
-        if missing := [name for name in required if name not in names]:
-            raise MissingColumnError(f"{files[0]} has no column {', '.join(missing)}")
-        reader = spark.read.schema(_text_schema(names)).options(**CSV_DIALECT)
-        patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
-        tables.append(reader.csv(patterns, multiLine=spans_lines))
-    if not tables:
+    positions: dict[tuple[str, int], dict[Layout, int]] = {}
+    for layout, names in headers.items():
+        for position, name in enumerate(names):
+            positions.setdefault((name, names[:position].count(name)), {})[layout] = position
+    exact = {(header, 0) for header in HEADERS.values()} & positions.keys()
+    taken = {"", *(name.lower() for name in reserved), *(name.lower() for name, _ in exact)}
+    columns = {}
+    for (name, repeat), found in positions.items():
+        if (name, repeat) not in exact:
+            while name.lower() in taken:
+                name = f"{name}_{min(found.values())}"
+        taken.add(name.lower())
+        columns[name] = found
+    return columns
+
+
+def field_at(position: Column | int) -> Column:
+    """One of a record's `fields`; null if it is empty or the record is too short."""
+    return F.nullif(F.get("fields", position), F.lit(""))
+
+
+def _read_by_name(
+    spark: SparkSession, path: str, required: Sequence[str], reserved: Collection[str]
+) -> tuple[DataFrame, list[Column]]:
+    """The records of sound files, and the expressions that give their columns."""
+    parsed = CsvFiles.parse(located_lines(spark.read.text(path, lineSep=LINE_FEED)))
+    files = parsed.files.table.withColumn("file", decoded_path(F.col("file"))).orderBy("file")
+    if parsed.n_damaged:
+        damaged = files.where(F.isnotnull("fault")).first()
+        raise InputError(f"{damaged.file} {damaged.fault}")
+    if not parsed.headers:
         raise EmptyInputError(f"{path} holds no CSV file with a header")
-    return tables
-
-
-def _union(tables: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-
-
-def _files_by_layout(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
-    """One entry per file comes back, as in the listing that Spark itself holds."""
-    lines = spark.read.text(path).select(
-        "value",
-        "_metadata.file_path",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-    )
-    files = (
-        lines.where(F.col("value") != "")
-        .groupBy("file_path")
-        .agg(
-            F.min_by("value", "position"),
-            # A set, unlike bool_or, lets Spark hash the lines instead of sorting them.
-            F.array_max(F.collect_set(csv_text.leaves_quote_open(F.col("value")))),
-        )
-    )
-    layouts = defaultdict(list)
-    for file_path, header_line, spans_lines in files.toLocalIterator():
-        layouts[header_line, spans_lines].append(unquote(file_path))
-    return layouts
-
-
-def _text_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
-
+    for layout, names in parsed.headers.items():
+        if missing := [name for name in required if name not in names]:
+            lacking = files.where(F.col("layout") == layout).first()
+            raise MissingColumnError(f"{lacking.file} has no column {', '.join(missing)}")
 
-def _as_uploads(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.shiftrightunsigned(F.xxhash64("path"), 1).alias("upload_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
-        F.col("content").alias("file_bytes"),
+    layouts = list(parsed.headers)
+    records = parsed.records().withColumn(
+        "layout_no", F.array_position(F.lit(layouts), F.col("layout")).cast("int") - 1
     )
+    columns = []
+    for name, found in name_columns(parsed.headers, reserved).items():
+        by_layout = F.lit([found.get(layout) for layout in layouts])
+        columns.append(field_at(by_layout[F.col("layout_no")]).alias(name))
+    return records, columns

@@ -55,6 +55,18 @@ def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def files_under(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The path and length of every file under a folder or pattern, empty and hidden ones too."""
+    system, location = _locate(spark, folder)
+    pending = [system.globStatus(location) or []]
+    while pending:
+        for entry in pending.pop():
+            if entry.isDirectory():
+                pending.append(system.listStatus(entry.getPath()))
+            else:
+                yield entry.getPath().toString(), entry.getLen()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file under exactly this name."""
     system, location = _locate(spark, path)
@@ -76,6 +88,23 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> bool:
+    """Move whatever files a folder still has to another, and tell whether there were any.
+
+    On an object store a move is a copy that can break off anywhere. Calling again completes it.
+    """
+    names = names_in(spark, source)
+    if names and not exists(spark, target):
+        system, location = _locate(spark, target)
+        system.mkdirs(location.getParent())
+        rename(spark, source, target)
+        return True
+    left = sorted(set(names) - set(names_in(spark, target))) if names else []
+    for name in left:
+        rename(spark, f"{source}/{name}", f"{target}/{name}")
+    return bool(left)
+
+
 @contextmanager
 def new_version(spark: SparkSession, folder: str, **notes) -> Iterator[str]:
     """Yield the next numbered subfolder, which replaces the earlier ones once the block ends.

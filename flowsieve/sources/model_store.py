@@ -5,19 +5,21 @@ models and rebuilding the alert history need them.
 """
 
 from collections import defaultdict
-from datetime import UTC, datetime
+from collections.abc import Callable, Iterator, Sequence
+from datetime import UTC, date, datetime, time
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.errors import EmptyInputError, InputError
+from flowsieve.errors import EmptyInputError
 from flowsieve.models.classifier import Classifier, Node, Tree
 from flowsieve.sources import filesystem
-from flowsieve.sources.storage import small_table
+from flowsieve.sources.storage import small_table, stack
 from flowsieve.sources.tables import SCHEMAS, read_table, table_path
 
-# Models travel with every task, so loading more trees than this at once is refused.
-MAX_TREES = 10_000
+# Trees are compiled into a job's code, so models are scored in groups of at most so many trees.
+MAX_TREES = 200
 
 
 def load_classifier(spark: SparkSession, folder: str) -> Classifier:
@@ -29,10 +31,35 @@ def load_classifier(spark: SparkSession, folder: str) -> Classifier:
     return _with_trees(spark, folder, latest)[0]
 
 
-def load_classifiers(spark: SparkSession, folder: str) -> list[Classifier]:
-    """All saved models from oldest to newest, so that the current one comes last."""
-    models = _collect_checked(read_table(spark, folder, "saved_models"))
-    return _with_trees(spark, folder, sorted(models, key=lambda m: (m.saved_at, m.model_id)))
+def load_classifier_groups(
+    spark: SparkSession, folder: str, dates: Sequence[date] | None = None
+) -> Iterator[list[Classifier]]:
+    """The saved models from oldest to newest, in groups. One with too many trees stands alone.
+
+    With `dates`, only the models that were the current one at some time on those days are loaded.
+    """
+    n_trees = read_table(spark, folder, "model_trees").groupBy("model_id").count()
+    saved = read_table(spark, folder, "saved_models").join(n_trees, "model_id")
+    in_order = saved.orderBy("saved_at", "model_id").toLocalIterator()
+    group = []
+    for model, successor in pairwise(chain(in_order, [None])):
+        if dates is None or any(_is_in_force(model, successor, day) for day in dates):
+            if group and sum(each["count"] for each in (*group, model)) > MAX_TREES:
+                yield _with_trees(spark, folder, group)
+                group = []
+            group.append(model)
+    if group:
+        yield _with_trees(spark, folder, group)
+
+
+def for_saved_models(
+    spark: SparkSession, folder: str, compute: Callable[[list[Classifier]], DataFrame]
+) -> DataFrame:
+    """The rows that `compute` gives for all saved models, however many, a group at a time."""
+    results = stack(map(compute, load_classifier_groups(spark, folder)))
+    if results is None:
+        raise EmptyInputError(f"No classifier has been saved in {folder}")
+    return results
 
 
 def save_classifier(spark: SparkSession, model: Classifier, folder: str) -> None:
@@ -55,9 +82,14 @@ def save_classifier(spark: SparkSession, model: Classifier, folder: str) -> None
         table.coalesce(1).write.mode("append").parquet(table_path(folder, name))
 
 
+def _is_in_force(model: Row, successor: Row | None, day: date) -> bool:
+    replaced_at = successor.saved_at if successor else datetime.max
+    return model.saved_at.date() <= day and datetime.combine(day, time.min) < replaced_at
+
+
 def _with_trees(spark: SparkSession, folder: str, models: list[Row]) -> list[Classifier]:
     wanted = F.col("model_id").isin([model.model_id for model in models])
-    rows = _collect_checked(read_table(spark, folder, "model_trees").where(wanted))
+    rows = read_table(spark, folder, "model_trees").where(wanted).collect()
     trees = defaultdict(list)
     for row in sorted(rows, key=lambda row: (row.tree_no, row.tree_id)):
         nodes = {node.node_no: _node(node) for node in row.nodes}
@@ -86,13 +118,6 @@ def _node_rows(tree: Tree) -> list[tuple]:
     ]
 
 
-def _collect_checked(table: DataFrame) -> list[Row]:
-    rows = table.take(MAX_TREES + 1)
-    if len(rows) > MAX_TREES:
-        raise InputError(f"The models to load have more than {MAX_TREES} trees")
-    return rows
-
-
 def _maxima(spark: SparkSession, folder: str, table: str, *columns: str) -> tuple:
     if not filesystem.exists(spark, table_path(folder, table)):
         return (None,) * len(columns)

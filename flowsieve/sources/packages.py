@@ -1,41 +1,68 @@
 """Writing one small evidence package for each of very many uploads.
 
 Spark's writers choose their own file names and rename every folder on commit, which does not suit
-millions of two-file packages. Here each task writes its packages directly. A retried task writes
-the same bytes to the same names, and the export only counts once all tasks are done.
+millions of two-file packages. Here tasks write through Arrow's file systems. Each attempt writes
+under a name of its own and moves only finished files, so a retried or speculative task replaces a
+whole file by the same bytes.
 """
 
+import uuid
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.sources import evidence_names, filesystem
-from flowsieve.sources.storage import store
+from flowsieve.errors import InputError
+from flowsieve.operators.partitioning import spread
+from flowsieve.sources import filesystem
 
 
-def write_packages(packages: DataFrame, folder: str) -> DataFrame:
-    """Write `<upload_id>/<evidence_name>` and the report beside it for each row.
+class PackageWriter:
+    """Refuses at once a folder that Arrow cannot reach, or sees otherwise than the session does.
 
-    The rows have `upload_id`, `evidence_name`, and the contents `evidence_text` and `report`.
-    They are returned without the evidence text.
+    Arrow knows nothing of the session's Hadoop file systems or credentials. So the session leaves
+    a token, which must then be found through Arrow: here, and again by every task. The folder
+    holds packages only. All else goes to `records`, its sibling with a leading underscore.
     """
-    uri = filesystem.to_uri(packages.sparkSession, folder).replace("s3a://", "s3://", 1)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = pyarrow.fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            contents = batch.select(["upload_id", "evidence_name", "evidence_text", "report"])
-            for upload_id, evidence_name, evidence, report in zip(*contents.to_pydict().values()):
-                system.create_dir(f"{root}/{upload_id}")
-                files = {
-                    evidence_names.safe_file_name(evidence_name): evidence,
-                    evidence_names.REPORT_NAME: report,
-                }
-                for name, text in files.items():
-                    with system.open_output_stream(f"{root}/{upload_id}/{name}") as file:
+
+    def __init__(self, spark: SparkSession, folder: str):
+        parent, _, name = folder.rstrip("/").rpartition("/")
+        self._name, self.records = name, f"{parent}/_{name}"
+        uri = filesystem.to_uri(spark, parent).replace("s3a://", "s3://", 1)
+        token = f"_{name}/token-{uuid.uuid4().hex}"
+        filesystem.write_text(spark, f"{parent}/{token}", "")
+
+        def connect() -> tuple[pyarrow.fs.FileSystem, str]:
+            system, root = pyarrow.fs.FileSystem.from_uri(uri)
+            if not system.get_file_info(f"{root}/{token}").is_file:
+                raise OSError(f"{uri} is not the same folder here as for the Spark session")
+            return system, root
+
+        try:
+            connect()
+        except (OSError, pa.ArrowException) as error:
+            raise InputError(f"Packages cannot be written to {folder}: {error}") from error
+        self._connect = connect
+
+    def write(self, parts: DataFrame) -> None:
+        """Write the file `<upload_id>/<name>` from its rows' `text`, in the order of `part_no`."""
+        connect, packages = self._connect, self._name
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = connect()
+            attempt = f"{root}/_{packages}/attempt-{uuid.uuid4().hex}"
+            rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+            for (upload_id, name), same_file in groupby(rows, itemgetter(0, 1)):
+                with system.open_output_stream(attempt, buffer_size=1024**2) as file:
+                    for *_, text in same_file:
                         file.write(text.encode())
-            yield batch.drop_columns(["evidence_text"])
+                system.create_dir(f"{root}/{packages}/{upload_id}")
+                system.move(attempt, f"{root}/{packages}/{upload_id}/{name}")
+            yield from ()
 
-    return store(packages.mapInArrow(write, packages.drop("evidence_text").schema))
+        in_order = spread(parts, "upload_id").sortWithinPartitions("upload_id", "name", "part_no")
+        written = in_order.select("upload_id", "name", "text").mapInArrow(write, "nothing int")
+        written.write.format("noop").mode("append").save()

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -65,7 +66,7 @@ def temporary_tables() -> Iterator[None]:
 def store(
     rows: DataFrame,
     folder: str | None = None,
-    partition_by: str | None = None,
+    partition_by: str | list[str] | None = None,
     compression: str | None = None,
 ) -> DataFrame:
     """Compute the rows now, write them to a new folder, and return the written table."""
@@ -76,12 +77,27 @@ def store(
 
 
 def store_measured(
-    rows: DataFrame, measures: dict[str, Column], folder: str | None = None
+    rows: DataFrame, measures: dict[str, Column], folder: str | None = None, **options
 ) -> tuple[DataFrame, dict]:
     """Like `store`, and also return some aggregates of the rows, taken in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return store(observed, folder), observation.get
+    return store(observed, folder, **options), observation.get
+
+
+def stack(tables: Iterator[DataFrame]) -> DataFrame | None:
+    """The rows of tables with one schema; None if there are no tables.
+
+    Several are stored one by one, so that no plan or job has to hold all of them.
+    """
+    first = list(islice(tables, 2))
+    if len(first) < 2:
+        return first[0] if first else None
+    spark = first[0].sparkSession
+    folder = scratch_path(spark)
+    for table in chain(first, tables):
+        table.write.mode("append").parquet(folder)
+    return spark.read.schema(first[0].schema).parquet(folder)
 
 
 def small_table(

@@ -3,6 +3,8 @@
 None uses a watermark, because files can come days late and must still count.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,19 +24,24 @@ _SCORED_RECORD = ", ".join(
 )
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives. Needs update mode.
+def run_on_first_arrivals(
+    records: DataFrame, sink: Callable[[DataFrame, int], None], output_dir: str, interval: str | None
+) -> StreamingQuery:
+    """Hand each record to `sink` once, in the batch in which it first arrives.
 
-    `dropDuplicates` would shuffle every copy of a row to one task. An aggregate merges the copies
-    before the shuffle, and a row is new exactly when all its arrivals are from one batch.
+    The state holds nothing of a record but its `record_id`. `dropDuplicates` would shuffle every
+    copy of a record to one task. An aggregate merges the copies before the shuffle, and a record
+    is new exactly when all its arrivals are from one batch.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    ids = records.withColumn("batch_time", F.current_timestamp()).groupBy("record_id").agg(is_new)
+    both = records.unionByName(ids, allowMissingColumns=True)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        merged = (F.any_value(name, True).alias(name) for name in both.drop("record_id").columns)
+        sink(batch.groupBy("record_id").agg(*merged).where("is_new").drop("is_new"), batch_id)
+
+    return run_checkpointed(both, process, output_dir, interval, "update")
 
 
 def flow_scores(spark: SparkSession, output_dir: str) -> BatchFolder:
@@ -98,8 +105,8 @@ def start_unique_alerts(
     """Alert once for each flagged record, however often and however late it is delivered again."""
     alerts = unique_alerts(feed.sparkSession, output_dir)
     flagged = model.classify(flows.cast_features(feed)).where("is_alert")
-    unseen = first_arrivals(flagged.select(alerts.schema.names))
-    return run_checkpointed(unseen, alerts.append, output_dir, interval, "update")
+    records = flagged.select(alerts.schema.names)
+    return run_on_first_arrivals(records, alerts.append, output_dir, interval)
 
 
 def alert_rates(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -151,7 +158,7 @@ def start_live_confusion(
         cells = unseen.groupBy("feed_date", "label_name", "predicted_label")
         table.update(cells.agg(F.count("*").alias("n_records")), batch_id)
 
-    return run_checkpointed(first_arrivals(records), write, output_dir, interval, "update")
+    return run_on_first_arrivals(records, write, output_dir, interval)
 
 
 def outlier_scores(spark: SparkSession, output_dir: str) -> BatchFolder:

@@ -2,15 +2,20 @@
 
 import json
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flowsieve.errors import MissingColumnError
+from flowsieve.functions.numbers import WHITE_SPACE
 from flowsieve.models.classifier import Classifier
 from flowsieve.operators import flows
-from flowsieve.operators.uploads import Uploads
+from flowsieve.operators.uploads import NETWORK, Uploads, mode_of
 from flowsieve.sources import filesystem
+from flowsieve.sources.csv_files import CsvFiles, decoded_path
+from flowsieve.sources.files import FEED_HEADER, field_at
 from flowsieve.sources.storage import small_table, store_measured
 from flowsieve.streaming.runner import DEFAULT_INTERVAL, run_checkpointed
 from flowsieve.streaming.sinks import BatchFolder, CsvBatchFolder
@@ -27,6 +32,11 @@ _COUNTS_SCHEMA = "n_rows bigint, n_scored bigint, n_alerts bigint"
 logger = logging.getLogger(__name__)
 
 
+def alert_folder(spark: SparkSession, output_dir: str, schema: str = ALERT_SCHEMA) -> CsvBatchFolder:
+    """The alerts that a monitor has written under `output_dir`."""
+    return CsvBatchFolder(spark, f"{output_dir}/alerts", schema)
+
+
 class FlowMonitor:
     """Turns a stream of flow records into these folders under `output_dir`:
 
@@ -54,7 +64,7 @@ class FlowMonitor:
         self.model = model
         self.output_dir = output_dir
         self.score_unlabelled = score_unlabelled
-        self.alerts = CsvBatchFolder(spark, f"{output_dir}/alerts", alert_schema)
+        self.alerts = alert_folder(spark, output_dir, alert_schema)
         self.files = BatchFolder(spark, f"{output_dir}/files", self.files_schema)
 
     def start(self, feed: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
@@ -116,6 +126,39 @@ class FlowMonitor:
         self.record_status(batch_id, found["n_alerts"])
 
 
+class CsvMonitor(FlowMonitor):
+    """A monitor for the lines of raw CSV files, as `read_flow_stream` gives them.
+
+    A file is scored if it is undamaged and, padding aside, has the expected `header`. Any other is
+    left where it is and listed in `quarantine` with the reason, and the stream goes on.
+    """
+
+    def __init__(self, *arguments, header: Sequence[str] = FEED_HEADER, **options):
+        super().__init__(*arguments, **options)
+        self.header = [name.strip(WHITE_SPACE) for name in header]
+        needed = flows.FEATURES if self.score_unlabelled else flows.HEADERS
+        if missing := [flows.HEADERS[n] for n in needed if flows.HEADERS[n] not in self.header]:
+            raise MissingColumnError(f"The expected header has no column {', '.join(missing)}")
+        folder = f"{self.output_dir}/quarantine"
+        self.quarantine = BatchFolder(self.spark, folder, "path string, reason string")
+
+    def _process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        parsed = CsvFiles.parse(batch)
+        expected = [layout for layout, names in parsed.headers.items() if names == self.header]
+        reason = F.coalesce("fault", F.when(~F.col("layout").isin(expected), "has another header"))
+        if parsed.n_damaged or len(expected) < len(parsed.headers):
+            logger.warning("Batch %d sets files aside; see %s", batch_id, self.quarantine.folder)
+            listed = {"path": decoded_path(F.col("file")), "reason": reason}
+            refused = parsed.files.table.where(reason.isNotNull()).withColumns(listed)
+            self.quarantine.append(refused, batch_id)
+        at = {name: position for position, name in reversed(list(enumerate(self.header)))}
+        records = parsed.records().where(reason.isNull()).select(
+            decoded_path(F.substring_index("file", "/", -1)).alias("file_name"),
+            *(field_at(at.get(header, -1)).alias(name) for name, header in flows.HEADERS.items()),
+        )
+        super()._process_batch(records, batch_id)
+
+
 class RecordingMonitor(FlowMonitor):
     """A monitor that also keeps its verdict on every scored record, in `verdicts`."""
 
@@ -152,7 +195,8 @@ class UploadMonitor(FlowMonitor):
         """One row per record of an accepted file, and one for each file that gives none."""
         has_feed_header = F.col("header") == F.lit(list(flows.HEADERS.values()))
         refusal = F.when(F.col("readable"), "wrong_header").otherwise("unreadable")
-        records = Uploads(batch).flow_records(accepted=has_feed_header)
+        files = Uploads(batch.where(mode_of(F.col("file_name")) == NETWORK), keep_bytes=True)
+        records = files.flow_records(accepted=has_feed_header)
         outcome = F.when(F.col("accepted"), "scored").otherwise(refusal)
         return super().score(records.withColumn("outcome", outcome))
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from flowsieve.session import STATE_DEFAULTS, apply_defaults
 from flowsieve.sources.storage import temporary_tables
 
 # How often a stream looks for new input.
@@ -25,8 +26,10 @@ def run_checkpointed(
 
     After a stop, the unfinished batch runs again with the same number and rows, and finished
     ones do not. A sink that writes each batch number once thus has every row exactly once.
-    Intermediate tables that the sink stores are removed after each batch.
+    Intermediate tables that the sink stores are removed after each batch. State is kept in
+    RocksDB, unless the session has chosen a store.
     """
+    apply_defaults(stream.sparkSession, STATE_DEFAULTS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with temporary_tables():

@@ -11,13 +11,21 @@ from flowsieve.sources import filesystem
 from flowsieve.sources.evidence import LOSSLESS_CSV, lossless_csv_reader
 from flowsieve.sources.storage import small_table
 
+# So often a keyed table considers writing itself whole.
 SNAPSHOT_EVERY = 32
+# Beyond so many batches, a reader is given their parent folder instead of a path for each.
+MAX_BATCH_PATHS = 64
 
 _PREFIX = "batch_id="
 
 
 class BatchFolder:
-    """Parquet rows in a subfolder per batch, which appears whole or not at all, and only once."""
+    """Parquet rows in a subfolder per batch, which is published whole, and only once.
+
+    No step relies on an atomic rename. A batch is written to a hidden folder, a marker names that
+    attempt as finished, its files are moved into place, and a second marker publishes them. A run
+    that breaks off anywhere is completed by the next, with the files of the very same attempt.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark = spark
@@ -25,20 +33,33 @@ class BatchFolder:
         self.schema = StructType.fromDDL(schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Publish the rows of a batch, unless an earlier attempt at it already has."""
-        target = f"{self.folder}/{_PREFIX}{batch_id}"
-        if filesystem.exists(self.spark, target):
+        """Publish the rows of a batch, unless an earlier attempt at it has already written them."""
+        spark, target = self.spark, self.path_of(batch_id)
+        written = self._marker(batch_id, "written")
+        if attempt := filesystem.exists(spark, written) and filesystem.read_text(spark, written):
             # A repeated batch adds nothing, but must be computed for Spark to commit its state.
             rows.write.format("noop").mode("append").save()
-            return
-        pending = f"{self.folder}/_pending-{uuid.uuid4().hex}"
-        self._write(rows.select(self.schema.names), pending)
-        filesystem.rename(self.spark, pending, target)
+        else:
+            attempt = f"_attempt-{uuid.uuid4().hex}"
+            self._write(rows.select(self.schema.names), f"{self.folder}/{attempt}")
+            if filesystem.exists(spark, target):
+                # No marker vouches for these files, so they are set aside.
+                filesystem.rename(spark, target, f"{self.folder}/_before{attempt}")
+            filesystem.write_text(spark, written, attempt)
+        filesystem.move_files(spark, f"{self.folder}/{attempt}", target)
+        filesystem.write_text(spark, self._marker(batch_id, "published"), attempt)
 
     def batch_ids(self) -> list[int]:
-        """The numbers of the published batches, in order."""
+        """The numbers of the published batches, in order. Only the last one can be unfinished."""
         names = filesystem.names_in(self.spark, self.folder, _PREFIX)
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names)
+        numbers = sorted(int(name.removeprefix(_PREFIX)) for name in names)
+        if numbers and not filesystem.exists(self.spark, self._marker(numbers[-1], "published")):
+            numbers.pop()
+        return numbers
+
+    def path_of(self, batch_id: int) -> str:
+        """The folder of one batch."""
+        return f"{self.folder}/{_PREFIX}{batch_id}"
 
     def read(self) -> DataFrame:
         """The rows of all published batches."""
@@ -50,9 +71,15 @@ class BatchFolder:
         batch_ids = self.batch_ids() if batch_ids is None else batch_ids
         if not batch_ids:
             return small_table(self.spark, [], schema)
-        paths = [f"{self.folder}/{_PREFIX}{batch_id}" for batch_id in batch_ids]
+        if len(batch_ids) > MAX_BATCH_PATHS:
+            listed = F.expr(f"batch_id IN ({', '.join(map(str, batch_ids))})")
+            return self._reader(schema).load(self.folder).where(listed)
+        paths = list(map(self.path_of, batch_ids))
         return self._reader(schema).option("basePath", self.folder).load(paths)
 
+    def _marker(self, batch_id: int, state: str) -> str:
+        return f"{self.folder}/_markers/{batch_id}.{state}"
+
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
 
@@ -77,19 +104,22 @@ class CsvBatchFolder(BatchFolder):
 class KeyedTable:
     """A stored table with one row per key, in which a batch replaces the rows that it changed.
 
-    A batch writes only its changes, and reading merges them. Every so often a batch writes the
-    whole table instead, so a reader never goes further back than that.
+    A batch writes only its changes, and reading merges them. Once the changes rival the table in
+    size, a batch writes the whole table instead, and readers go no further back than that. Writing
+    thus costs a bounded multiple of the changes, however large the table grows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
         self._batches = BatchFolder(spark, folder, schema)
+        self._snapshots = f"{folder}/_snapshots"
         self._keys = list(keys)
 
     def update(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a batch's changes, which have one row for each changed key."""
-        if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
+        if self._is_due_for_snapshot(batch_id):
             latest = changes.withColumn("batch_id", F.lit(batch_id))
             changes = self._merge(latest.unionByName(self.versions(batch_id - 1)))
+            filesystem.write_text(self._batches.spark, f"{self._snapshots}/{batch_id}", "")
         self._batches.append(changes, batch_id)
 
     def read(self, up_to_batch: int | None = None) -> DataFrame:
@@ -98,11 +128,23 @@ class KeyedTable:
 
     def versions(self, up_to_batch: int | None = None) -> DataFrame:
         """The last snapshot and the changes since, not yet merged."""
+        return self._batches.read_with_batch_id(self._since_snapshot(up_to_batch))
+
+    def _since_snapshot(self, up_to_batch: int | None) -> list[int]:
         written = self._batches.batch_ids()
         if up_to_batch is not None:
             written = [no for no in written if no <= up_to_batch]
-        snapshot = max((no for no in written if no % SNAPSHOT_EVERY == 0), default=0)
-        return self._batches.read_with_batch_id([no for no in written if no >= snapshot])
+        snapshots = map(int, filesystem.names_in(self._batches.spark, self._snapshots))
+        last = max(set(written).intersection(snapshots), default=0)
+        return [no for no in written if no >= last]
+
+    def _is_due_for_snapshot(self, batch_id: int) -> bool:
+        """Only earlier batches count, so a batch that runs again decides the same."""
+        if batch_id == 0 or batch_id % SNAPSHOT_EVERY:
+            return False
+        folders = map(self._batches.path_of, self._since_snapshot(batch_id - 1))
+        sizes = [filesystem.size_of(self._batches.spark, folder) for folder in folders]
+        return sum(sizes[1:]) >= sum(sizes[:1])
 
     def _merge(self, versions: DataFrame) -> DataFrame:
         values = [name for name in self._batches.schema.names if name not in self._keys]

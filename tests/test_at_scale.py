@@ -11,7 +11,8 @@ from flowsieve.catalog import table_jobs
 from flowsieve.models import isolation_forest
 from flowsieve.operators import pieces, uploads
 from flowsieve.operators.lookup import Lookup
-from flowsieve.sources import filesystem, request_table
+from flowsieve.plans import inputs
+from flowsieve.sources import filesystem, model_store, request_table
 from flowsieve.sources.evidence import write_evidence
 from flowsieve.sources.storage import shared_folder, store, temporary_tables
 from tests.comparing import assert_same_rows, rows_of
@@ -20,7 +21,12 @@ from tests.running import JobRunner
 # The jobs that choose their joins, or cut their groups, by the size of their input.
 SIZE_AWARE_JOBS = (
     "anomaly_status_breakdown",
+    "backfill_alerts",
+    "boosting_loss_curve",
     "botnet_groups",
+    "calibrate_alert_probability",
+    "compare_model_alerts",
+    "confusion_counts",
     "ddos_episodes",
     "ddos_iat_histogram",
     "export_forensics_packages",
@@ -72,6 +78,7 @@ def test_paths_for_large_input_give_the_same_result(
     run_as_small, run_as_large, selected_jobs, odd_dir, monkeypatch, job
 ):
     monkeypatch.setattr(isolation_forest, "ROWS_PER_SLICE", 25)
+    monkeypatch.setattr(model_store, "MAX_TREES", 2)
     monkeypatch.setattr(request_table, "COMPARED_WHOLE_BYTES", 0)
     monkeypatch.setattr(uploads, "MAX_SMALL_BYTES", 28)
     monkeypatch.setattr(pieces, "ITEMS_PER_PIECE", 3)
@@ -79,6 +86,30 @@ def test_paths_for_large_input_give_the_same_result(
     assert_same_rows(run_as_large(job, odd_dir), run_as_small(job, odd_dir))
 
 
+@pytest.mark.parametrize(
+    ("job", "max_small_bytes", "n_passes"),
+    [("scan_uploads", 10**9, 1), ("scan_uploads", 28, 1), ("scan_network_flows", 0, 2)],
+)
+def test_scans_pass_over_their_table_no_more_than_needed(
+    spark, odd_dir, monkeypatch, job, max_small_bytes, n_passes
+):
+    n_read, tables, read_table = spark.sparkContext.accumulator(0), [], inputs.read_table
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def read_counting(*arguments):
+        tables.append(read_table(*arguments))
+        return tables[-1].mapInArrow(counting, tables[-1].schema)
+
+    monkeypatch.setattr(uploads, "MAX_SMALL_BYTES", max_small_bytes)
+    monkeypatch.setattr(inputs, "read_table", read_counting)
+    assert rows_of(table_jobs()[job](spark, odd_dir))
+    assert n_read.value == n_passes * tables[0].count()
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_exact_copies_of_one_row_are_joined_in_several_tasks(spark):
     copies = spark.range(9000, numPartitions=32).select(F.lit("hot").alias("key"))

@@ -1,20 +1,21 @@
 """Working straight from raw files, through the library and the command line."""
 
 import csv
+import io
+import random
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from flowsieve import cli
-from flowsieve.errors import EmptyInputError, MissingColumnError
+from flowsieve.errors import EmptyInputError, InputError, MissingColumnError
 from flowsieve.operators.flows import HEADERS
 from flowsieve.plans import file_jobs
-from flowsieve.sources import files
+from flowsieve.sources import csv_files, files
 from flowsieve.sources.filesystem import current_version
 from flowsieve.streaming.runner import UNTIL_CAUGHT_UP
 from tests.comparing import assert_same_rows, rows_of
-from tests.made_up import csv_bytes, flow, log_line
+from tests.made_up import ODD_NOTES, csv_bytes, flow, log_line
 
 # All log lines, flows and damaged files in these tests are made up.
 GUESSING = "\n".join([log_line()] * 60 + [log_line("10.6.6.6", status=401, url="/caf\xe9")])
@@ -53,6 +54,59 @@ def test_columns_are_matched_by_name_across_files(spark, tmp_path):
     assert_same_rows(rows_of(typed.select("a", "d")), [(1.0, None), (4.5, 7), (None, None)])
 
 
+@pytest.mark.parametrize("max_named_files", [10, 0])
+def test_quoted_line_breaks_are_read_across_splits(
+    spark, tmp_path, configure, monkeypatch, max_named_files
+):
+    configure({"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.maxPartitionNum": "8"})
+    monkeypatch.setattr(csv_files, "MAX_NAMED_FILES", max_named_files)
+    monkeypatch.setattr(csv_files, "RECORDS_PER_BLOCK", 40)
+    draw, notes = random.Random(4), [*ODD_NOTES[2:-1], "many\n\n" * 90]
+    rows = [(*draw.choices(notes, k=2), no) for no in range(300)]
+    text = io.StringIO()
+    csv.writer(text).writerows([("a", "b"), *(row[:2] for row in rows)])
+    contents = {"a.csv": text.getvalue().encode(), "b.csv": b'a,b\r5",x\r'}
+    read = files.read_flows_numbered(spark, _folder(tmp_path, contents))
+    assert_same_rows(rows_of(read), [*rows, ('5"', "x", 300)])
+
+
+@pytest.mark.parametrize(
+    ("damage", "fault"),
+    [
+        (b'1,12,5,3,3,10,"BENIGN\n', "leaves a quoted field open"),
+        (b"1,12,5,3,3,10,10,DDoS\n", "has a record with more fields"),
+        (b"1,12,5,3,3,10,caf\xe9\n", "is not UTF-8"),
+    ],
+)
+def test_damaged_file_is_named_and_never_half_read(spark, tmp_path, damage, fault):
+    rest = csv_bytes(FLOWS).partition(b"\n")[2]
+    contents = {"a.csv": csv_bytes(FLOWS), "b 2.csv": csv_bytes(FLOWS[:10]) + damage + rest}
+    folder = _folder(tmp_path / "in.csv", contents)
+    for job in (file_jobs.scan_path, file_jobs.train_from_csv):
+        with pytest.raises(InputError, match=f"b 2.csv {fault}"):
+            job(spark, folder, str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize(
+    ("header", "names"),
+    [
+        ([" label"], ["label"]),
+        (["label", " Label", "Label"], ["label_0", "Label", "Label_2"]),
+        (["a", "A", ""], ["a", "A_1", "_2"]),
+    ],
+)
+def test_only_colliding_headers_are_renamed(header, names):
+    assert files.strip_headers(header) == names
+
+
+def test_scan_overwrites_no_input_column(spark, tmp_path):
+    content = b"IP,label,total fwd packets,anomaly_score\n8.8.8.8,mine,7,old\n"
+    path = _folder(tmp_path / "in", {"a.csv": content}) + "/a.csv"
+    (row,) = rows_of(file_jobs.scan_path(spark, path, str(tmp_path / "out"), fill_ip=True)[1])
+    kept = {"IP": "8.8.8.8", "label": "mine", "total fwd packets_2": "7", "anomaly_score_3": "old"}
+    assert kept.items() <= row.items()
+
+
 def test_records_are_numbered_across_splits_and_files(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"})
     contents = {
@@ -100,23 +154,60 @@ def test_training_file_must_have_every_column(spark, tmp_path):
         file_jobs.train_from_csv(spark, _folder(tmp_path, contents), str(tmp_path / "model"))
 
 
-def test_reordered_file_is_never_misread(spark, odd_dir, tmp_path):
+def test_monitor_sets_bad_files_aside_and_loses_no_alert(spark, odd_dir, tmp_path):
     contents = {
         "good.csv": csv_bytes(FLOWS, pad=" "),
+        "unpadded.csv": csv_bytes([flow(0, True), flow(1, True, fwd_packets="40\n")]),
         "reordered.csv": csv_bytes(FLOWS, tuple(HEADERS)[::-1], pad=" "),
+        "open.csv": csv_bytes(FLOWS) + b'"',
     }
-    inbox = _folder(tmp_path / "in", contents)
+    for arriving, n_alerts in ((contents, 12), ({"later.csv": contents["good.csv"]}, 22)):
+        arguments = spark, _folder(tmp_path / "in", arriving), odd_dir, str(tmp_path / "out")
+        file_jobs.monitor_directory(*arguments, UNTIL_CAUGHT_UP).awaitTermination()
+        assert len(_csv_rows(tmp_path / "out/alerts")) == n_alerts
+    refused = spark.read.parquet(str(tmp_path / "out/quarantine")).collect()
+    assert {Path(row.path).name: row.reason for row in refused} == {
+        "reordered.csv": "has another header",
+        "open.csv": "leaves a quoted field open",
+    }
+
 
-    def monitor(output, **options):
-        arguments = spark, inbox, odd_dir, str(output), UNTIL_CAUGHT_UP
-        file_jobs.monitor_directory(*arguments, **options).awaitTermination()
+def test_monitor_takes_the_files_column_list(spark, odd_dir, tmp_path):
+    columns = ("sensor_note", *reversed(HEADERS))
+    inbox = _folder(tmp_path / "in", {"wide.csv": csv_bytes(FLOWS, columns)})
+    arguments = spark, inbox, odd_dir, str(tmp_path / "out"), UNTIL_CAUGHT_UP
+    header = [HEADERS.get(name, name) for name in columns]
+    file_jobs.monitor_directory(*arguments, header=header).awaitTermination()
+    assert len(_csv_rows(tmp_path / "out/alerts")) == 10
+    with pytest.raises(MissingColumnError):
+        file_jobs.monitor_directory(*arguments, header=header[:3])
+
+
+def test_every_file_of_a_folder_gets_the_same_verdict_at_any_size(spark, tmp_path, configure):
+    strange = [*FLOWS, flow(40, fwd_packets="9e5", label_name="two\nlines")]
+    contents = {
+        "a+b %.log": GUESSING.encode("latin-1").replace(b"\n", b"\x85", 5),
+        "b.csv": csv_bytes(strange),
+        "damaged.csv": csv_bytes(FLOWS) + b'"',
+        "one.log": log_line().encode(),
+        **dict.fromkeys(["empty.log", "empty.csv"], b""),
+        **dict.fromkeys(["_b.log", ".c.log"], GUESSING.encode()),
+    }
+    inbox = _folder(tmp_path / "in", contents)
 
-    with pytest.raises(StreamingQueryException, match="reordered.csv"):
-        monitor(tmp_path / "strict")
-    monitor(tmp_path / "mixed", mixed_sources=True)
-    assert len(_csv_rows(tmp_path / "mixed/alerts")) == 10
-    (refused,) = spark.read.parquet(str(tmp_path / "mixed/quarantine")).collect()
-    assert (refused.outcome, refused.file_bytes) == ("wrong_header", contents["reordered.csv"])
+    def scan(output):
+        verdicts = rows_of(file_jobs.scan_folder(spark, inbox, str(tmp_path / output)))
+        evidence = (tmp_path / output).rglob("anomalies_*")
+        return verdicts, {path.name: path.read_bytes() for path in evidence}
+
+    verdicts, evidence = scan("whole")
+    expected = ["critical", "critical", "error", "healthy", *["error"] * 4]
+    assert {row["file_name"]: row["verdict"] for row in verdicts} == dict(zip(contents, expected))
+    configure({"spark.sql.sources.binaryFile.maxLength": 200})
+    configure({"spark.sql.files.maxPartitionBytes": 700})
+    split_verdicts, split_evidence = scan("split")
+    assert_same_rows(split_verdicts, verdicts)
+    assert split_evidence == evidence and len(evidence) == 2
 
 
 @pytest.mark.usefixtures("spark")

@@ -1,17 +1,22 @@
 """Streams give the same result however their input is cut, ordered, repeated or interrupted."""
 
 import random
-from datetime import timedelta
+import shutil
+from datetime import datetime, timedelta
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from flowsieve.catalog import table_jobs
+from flowsieve.plans.live_web import stream_web_anomalies
+from flowsieve.plans.monitoring import stream_unique_alerts
+from flowsieve.sources import filesystem
 from flowsieve.sources.model_store import load_classifier
 from flowsieve.sources.storage import small_table
 from flowsieve.sources.tables import stream_table
-from flowsieve.streaming import sinks
+from flowsieve.streaming import replay, sinks
 from flowsieve.streaming.monitor import DONE_MARKER, FlowMonitor
 from flowsieve.streaming.runner import UNTIL_CAUGHT_UP
 from flowsieve.streaming.web_anomalies import WebAnomalyWatch
@@ -129,6 +134,62 @@ def test_snapshots_bound_what_a_reader_merges(spark, tmp_path, monkeypatch, kind
     assert {row.batch_id for row in table.versions().collect()} == {3, 4}
 
 
+def test_a_large_table_is_not_rewritten_for_small_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(sinks, "MAX_BATCH_PATHS", 2)
+    table = sinks.KeyedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"])
+    for batch_id, n_changed in enumerate([50_000, 1, 1, 1]):
+        table.update(spark.range(n_changed).selectExpr("id", f"{batch_id}L AS n"), batch_id)
+    assert dict(table.versions().groupBy("batch_id").count().collect())[2] == 1
+    assert dict(table.read().groupBy("n").count().collect()) == {0: 49_999, 3: 1}
+
+
+def test_a_half_published_batch_is_completed(spark, tmp_path, monkeypatch):
+    def copy_one_file_and_crash(_, source, target):
+        Path(target).mkdir()
+        shutil.copy(next(Path(source).glob("part-*")), target)
+        raise OSError("made-up crash in the middle of an object store's rename")
+
+    folder = sinks.CsvBatchFolder(spark, str(tmp_path), "id bigint")
+    rows = spark.range(90, numPartitions=3)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(filesystem, "rename", copy_one_file_and_crash)
+        folder.append(rows, 0)
+    assert folder.read().count() == 0
+    for _ in range(2):
+        folder.append(rows, 0)
+        assert_same_rows(rows_of(folder.read()), rows_of(rows))
+
+
+def test_a_plain_session_keeps_only_record_ids_in_rocksdb(spark, odd_dir, tmp_path):
+    stream_unique_alerts(spark.newSession(), odd_dir, str(tmp_path))
+    assert "RocksDB" in (tmp_path / "progress/offsets/0").read_text()
+    state = spark.read.format("statestore").load(str(tmp_path / "progress"))
+    assert state.select("key.*").columns == ["record_id"]
+
+
+def test_replay_delivers_every_row_whatever_its_time(spark, tmp_path):
+    times = [(made_up.START,), (datetime(2300, 1, 1, microsecond=1),), (datetime.min,), (None,)]
+    rows = small_table(spark, times, "time timestamp_ntz")
+    assert len(list(replay.deliver_in_steps(rows, "time", str(tmp_path), 3))) == 3
+    delivered = spark.read.parquet(str(tmp_path / "inbox"), recursiveFileLookup=True)
+    assert_same_rows(rows_of(delivered), times)
+
+
+def test_live_web_scan_resumes_from_its_output(spark, tmp_path, monkeypatch):
+    lines = made_up.log_rows([made_up.log_line()] * 60 + [made_up.log_line("10.6.6.6", status=401)] * 2)
+    folder = made_up.write_tables(tmp_path, 1, access_log=lines[:-1])
+
+    def catch_up():
+        flagged = stream_web_anomalies(spark, folder, str(tmp_path / "out"), n_steps=1)
+        return rows_of(flagged.select("line_id", "ip_count", "batch_id"))
+
+    _crash_after_first_write(monkeypatch, catch_up)
+    made_up.add_part(folder, "access_log", lines[-1:])
+    for _ in range(2):
+        assert_same_rows(catch_up(), [(60, 1, 0), (61, 2, 1)])
+
+
 def test_live_web_scan_flags_what_a_scan_of_the_log_so_far_would(run, sample_dir, tmp_path):
     lines = table_rows(sample_dir, "access_log")
     for no, row in enumerate(lines):

@@ -7,9 +7,13 @@ from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
+import pytest
+
+from flowsieve.errors import InputError
 from flowsieve.operators.flows import HEADERS, SCAN_FEATURES, TRAINING_COLUMNS
 from flowsieve.plans.upload_intake import read_training_uploads
 from flowsieve.plans.upload_scan import export_forensics_packages
+from flowsieve.sources import filesystem
 from flowsieve.sources.filesystem import current_version
 from tests import brute_force, made_up
 from tests.brute_force import group_by, uploads
@@ -195,6 +199,28 @@ def test_packages_hold_the_anomalous_rows(spark, run, data_dir, tmp_path):
             check(upload, row_no, header[:-1], record[:-1])
 
 
+def test_evidence_names_are_only_shortened_where_they_cannot_fit(spark, tmp_path):
+    log = "\n".join([made_up.log_line()] * 60 + [made_up.log_line("10.6.6.6", status=401)]).encode()
+    files = made_up.upload_rows(("n" * length, log) for length in (241, 242))
+    export_forensics_packages(spark, made_up.write_tables(tmp_path, uploads=files), f"{tmp_path}/o")
+    folder = Path(current_version(spark, f"{tmp_path}/o"))
+    index = spark.read.parquet(f"{tmp_path}/o/_{folder.name}/index")
+    fitting, too_long = index.orderBy("upload_id").collect()
+    assert fitting.stored_name == fitting.evidence_name and len(fitting.stored_name) == 255
+    assert (folder / "0" / fitting.stored_name).is_file()
+    assert (folder / "1" / too_long.stored_name).is_file()
+
+
+@pytest.mark.parametrize("seen_by_arrow", ["viewfs://cluster/out", "file:///made-up/other/disk"])
+def test_export_refuses_a_folder_that_tasks_cannot_reach(
+    spark, odd_dir, tmp_path, monkeypatch, seen_by_arrow
+):
+    monkeypatch.setattr(filesystem, "to_uri", lambda *_: seen_by_arrow)
+    with pytest.raises(InputError, match="Packages cannot be written"):
+        export_forensics_packages(spark, odd_dir, str(tmp_path))
+    assert current_version(spark, str(tmp_path)) is None
+
+
 def _check_log_evidence(upload, row_no, header, record):
     assert header == "ip timestamp method url status size user_agent ip_count error_flag".split()
     written = dict(zip(header, record))
