@@ -71,20 +71,30 @@ def drop_near_duplicates(
     It is the row with the smallest id, null last. A hash of the whole row settles ties, and of
     identical rows one stays.
     """
-    whole_row = F.struct(*map(column, docs.columns))
-    identity = column(id_column).alias("id"), F.xxhash64(F.to_json(whole_row)).alias("row_hash")
+    values = (column(name).cast("string") for name in docs.columns)
+    row_hash = F.xxhash64(*(part for value in values for part in (value.isNull(), value)))
+    key, identity = ["id", "row_hash"], (column(id_column).alias("id"), row_hash.alias("row_hash"))
     rows = _grouped(docs.select(*identity, _fingerprint(text_column, shingle_words)), radius)
-    # Rows without an id may make up a group without a name, which its root still tells apart.
-    first = F.min(F.struct(F.isnull("id"), "id", "row_hash")).alias("first")
-    chosen = rows.groupBy("root").agg(first, F.count("*").alias("n_rows"))
-    key = ["id", "row_hash"]
-    keepers = Lookup.build(chosen.select("first.id", "first.row_hash", "n_rows"), key, "n_rows")
-    kept = keepers.attach(docs.select(*identity, whole_row.alias("row")), spread_by=key)
-    return kept.dropDuplicates(key).select("row.*")
+    rows = store(rows.groupBy("root", *key).agg(F.count("*").alias("n_copies")))
+
+    order = F.struct(F.isnull("id").alias("is_unnamed"), *key)
+    groups = rows.groupBy("root").agg(F.min(order).alias("first"), F.sum("n_copies").alias("size"))
+    groups = Lookup.build(groups.where(F.col("size") > 1), ["root"], "size")
+    stays, is_repeated = F.col("first").eqNullSafe(order), F.col("n_copies") > 1
+    # Only the rows that go are looked up, and the few that stay but have identical twins.
+    listed = groups.attach(rows, spread_by=key).where(~stays | is_repeated)
+    listed = listed.select(*key, "n_copies", stays.alias("stays"))
+    listed = Lookup.build(listed, key, "n_copies", n_staying=F.count_if("stays"))
+
+    docs = listed.attach(docs.select(*identity, F.struct("*").alias("row")), key, how="left")
+    kept = docs.where(F.isnull("stays"))
+    if listed.measures["n_staying"]:
+        kept = kept.union(docs.where("stays").dropDuplicates(key))
+    return kept.select("row.*")
 
 
 def fingerprint_links(fingerprints: DataFrame, n_fingerprints: int, radius: int) -> DataFrame:
-    """Edges that connect the distinct fingerprints in `node` just as all links within `radius` do."""
+    """Edges that connect the distinct fingerprints in `node` as all links within `radius` do."""
     n_shards = n_fingerprints // SHARD_SIZE + 1
     placed = fingerprints.select("node", F.explode(_shards(n_shards, radius)).alias("shard"))
     sizes = Lookup.build(placed.groupBy("shard").count(), ["shard"], "count")
