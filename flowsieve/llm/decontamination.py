@@ -183,8 +183,8 @@ def _bounded_parts(benchmark: DataFrame) -> Iterator[pa.Table]:
     items = benchmark.select("item_id", text_bytes("text")).distinct()
     n_bytes = items.select(total(F.coalesce(F.length("text"), F.lit(0)) + 16)).first()[0]
     n_parts = max(1, math.ceil(n_bytes / MAX_INDEXED_BYTES))
-    for part_no in range(n_parts):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part_no).toArrow()
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
+    return (items.where(part == part_no).toArrow() for part_no in range(n_parts))
 
 
 def _normalised(texts: pa.Array) -> Words:

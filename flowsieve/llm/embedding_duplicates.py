@@ -48,7 +48,8 @@ def group_similar_vectors(
 
     A row links with nothing if its `within` is null, or if its vector is null, empty or zero or
     has a null or non-finite component. Vectors of different lengths never link. Repeated rows link
-    with each other, and each gets a result row. A null id names no group. Other columns are ignored.
+    with each other, and each gets a result row. A null id names no group. Other columns are
+    ignored.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must be in (0, 1] and the recall in (0, 1)")
@@ -143,7 +144,8 @@ def _cell_entries(
         cells = tables.cells(vectors / norms[:, None])
         row, table, probe = np.indices(cells.shape, np.int32).reshape(3, -1)
         known = {name: batch[name].take(row) for name in ("node", "scope")}
-        yield pa.record_batch(known | {"table": table, "cell": cells.ravel(), "is_home": probe == 0})
+        found = {"table": table, "cell": cells.ravel(), "is_home": probe == 0}
+        yield pa.record_batch(known | found)
 
 
 def _verify_tiles(

@@ -26,7 +26,7 @@ T = TypeVar("T")
 
 
 class Shared(Generic[T]):
-    """A broadcast value that, unlike Spark's own, may be of a class that executors cannot import."""
+    """A broadcast value whose class, unlike with Spark's own, executors need not have."""
 
     def __init__(self, spark: SparkSession, value: T):
         self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
@@ -71,7 +71,9 @@ def map_text_chunks(
     arrow_schema, chunk_bytes = to_arrow_schema(StructType.fromDDL(schema)), CHUNK_BYTES
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = (batch[part] for batch in batches for part in chunks_of(batch["text"], chunk_bytes))
+        chunks = (
+            batch[part] for batch in batches for part in chunks_of(batch["text"], chunk_bytes)
+        )
         for columns in compute(chunks):
             yield pa.record_batch(columns, arrow_schema)
 

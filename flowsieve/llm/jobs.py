@@ -125,9 +125,7 @@ def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     rest = remove_repeated_passages(read_corpus_table(spark, data_dir), PASSAGE_WINDOW)
     # Single blanks are left unmatched, as they are most of the white space.
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s(?:\s+|(?<! ))", " "))
-    return rest.select(
-        "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256")
-    )
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
 def group_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,8 +119,9 @@ def _with_targets(
 
     target = F.least(weight * level, ceiling)
     whole_copies = F.coalesce(F.floor(F.try_divide(target, size)), F.lit(0))
+    sample_size = target - whole_copies * size
     return sources.withColumns(
-        {"target": target, "whole_copies": whole_copies, "sample_size": target - whole_copies * size}
+        {"target": target, "whole_copies": whole_copies, "sample_size": sample_size}
     )
 
 

@@ -212,8 +212,9 @@ class CalendarDate(Format):
         return self._in_style(value, lambda style: F.date_format(day, style))
 
     def _in_style(self, value: Column, apply) -> Column:
-        cases = (F.when(value.rlike(f"^{pattern}$"), apply(style)) for pattern, style in _DATE_STYLES)
-        return F.coalesce(*cases)
+        return F.coalesce(
+            *(F.when(value.rlike(f"^{pattern}$"), apply(style)) for pattern, style in _DATE_STYLES)
+        )
 
 
 # Where several match at one place, the first counts.

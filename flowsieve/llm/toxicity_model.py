@@ -191,7 +191,8 @@ def _first_evidence(clean_texts: pa.Array, toxic_texts: pa.Array) -> pd.Series:
         counts = pd.concat(_Windows(texts[part]).texts_per_feature() for part in parts)
         return counts.groupby(level=0).sum()
 
-    clean, toxic = texts_per_feature(clean_texts).align(texts_per_feature(toxic_texts), fill_value=0)
+    clean, toxic = map(texts_per_feature, (clean_texts, toxic_texts))
+    clean, toxic = clean.align(toxic, fill_value=0)
     share = len(toxic_texts) / (len(clean_texts) + len(toxic_texts))
     log_ratio = np.log(np.maximum(toxic / share * (1 - share) / (clean + 1), 1))
     deviance = sum(

@@ -47,7 +47,7 @@ def read_warc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
-    """Give each revisit these columns of the record that it refers to, or nulls if none is there."""
+    """Give each revisit these columns of the record that it refers to; nulls if that is absent."""
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = records.where(is_revisit).drop(*columns)
     referred = revisits.groupBy("refers_to").agg(F.count("*").alias("n_revisits"))
@@ -100,8 +100,7 @@ def _with_positions(pieces: DataFrame) -> DataFrame:
     """Add where in its file each piece starts, where the next one does, and its `successor`."""
 
     def sum_before(order: str, *group: str) -> Column:
-        earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("n_bytes").over(earlier) - F.col("n_bytes")
+        return F.sum("n_bytes").over(Window.partitionBy(*group).orderBy(order)) - F.col("n_bytes")
 
     splits = pieces.groupBy("file", "split").agg(F.sum("n_bytes").alias("n_bytes"))
     # The last piece has kept its line feed, which the cut after any other piece includes.
@@ -140,7 +139,8 @@ def _parse(records: DataFrame) -> DataFrame:
     content, header, block = F.col("content"), F.col("header"), F.col("block")
 
     def after(data: Column, head: Column, n_bytes: Column) -> Column:
-        return F.substring(data, F.octet_length(head) + len(BLANK_LINE) + 1, n_bytes.try_cast("int"))
+        start = F.octet_length(head) + len(BLANK_LINE) + 1
+        return F.substring(data, start, n_bytes.try_cast("int"))
 
     records = records.withColumn("header", _first_header(content))
     records = records.withColumn("block", after(content, header, _block_bytes(header)))

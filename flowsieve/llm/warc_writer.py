@@ -102,7 +102,8 @@ def _header(first_line: str, fields: dict[str, Column | str]) -> Column:
 def _record_id(page_id: str) -> Column:
     """A name-based UUID, so that a revisit can tell the id of its response by itself."""
     digest = F.md5(F.concat_ws(":", F.hex("content"), F.col(page_id).cast("string")))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digest, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _on_one_line(name: str) -> Column:

@@ -21,7 +21,7 @@ def prose(seed, n_words, n_distinct=5000):
 
 
 def odd_documents():
-    """Nulls, blanks, odd white space, other scripts, repeated rows and ids, and a very long text."""
+    """Nulls, blanks, odd white space, other scripts, repeated rows and ids, and a long text."""
     repeated = (905, prose("repeated", 60))
     return [
         (900, None),

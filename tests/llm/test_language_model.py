@@ -43,7 +43,8 @@ def test_probabilities_of_all_symbols_add_up_to_one():
 
 def test_gradients_are_those_of_the_contrastive_loss():
     network, chooser = random_network(), np.random.default_rng(2)
-    weights = network.weights = {name: value.astype(float) for name, value in network.weights.items()}
+    weights = {name: value.astype(float) for name, value in network.weights.items()}
+    network.weights = weights
     symbols, positions, noise = chooser.integers(7, size=30), np.arange(3, 30), np.array([1, 6, 6])
 
     def loss():

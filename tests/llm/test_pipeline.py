@@ -24,10 +24,15 @@ def write_tables(spark, folder, docs):
     return folder
 
 
+def n_words(docs):
+    return sum(len(corpus.words_of(row["text"])) for row in rows_of(docs))
+
+
 def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     rows = [(no, corpus.prose(no, 80) + " grobnak" * 2 * (no % 4 == 0)) for no in range(200)]
     rows += [(300, rows[1][1].upper()), (301, f"Quiz: {QUESTION}?"), (302, "Ask jo@example.org")]
-    rows = [(*row, ["a", "b", None][no % 3]) for no, row in enumerate(rows + corpus.odd_documents())]
+    rows += corpus.odd_documents()
+    rows = [(*row, ["a", "b", None][no % 3]) for no, row in enumerate(rows)]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows, SCHEMA))
     folder = write_tables(spark, str(tmp_path), docs)
 
@@ -41,9 +46,8 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     assert docs.where("doc_id = 905").count() == 1
     assert docs.where("doc_id = 302 AND text LIKE 'Ask %' AND text NOT LIKE '%jo@example%'").count()
 
-    n_words = sum(len(corpus.words_of(row["text"])) for row in rows_of(docs.where("doc_id >= 0")))
-    mix = rows_of(mixing(spark, docs.where("doc_id >= 0"), folder))
-    assert sum(len(corpus.words_of(row["text"])) for row in mix) == pytest.approx(1.5 * n_words, 0.01)
+    short = docs.where("doc_id >= 0")
+    assert n_words(mixing(spark, short, folder)) == pytest.approx(1.5 * n_words(short), rel=0.01)
 
 
 def test_empty_corpus(spark, tmp_path):

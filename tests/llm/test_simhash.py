@@ -14,8 +14,8 @@ from tests.llm import corpus
 def plain_fingerprint(text, shingle_words):
     words = corpus.words_of(corpus.folded(text))
     starts = range(max(len(words) - shingle_words + 1, 1) if words else 0)
-    hashes = [xxh64_intdigest(" ".join(words[at : at + shingle_words]).encode(), 42) for at in starts]
-    hashes = np.array(hashes, np.uint64)
+    shingles = (" ".join(words[at : at + shingle_words]) for at in starts)
+    hashes = np.array([xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -46,7 +46,8 @@ def test_groups_equal_comparing_all_pairs(spark, in_small_pieces, shingle_words,
 
 def test_sample_corpus(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
-    assert_same_rows(rows_of(jobs.group_documents_by_simhash(spark, sample_dir)), plain_groups(rows))
+    found = jobs.group_documents_by_simhash(spark, sample_dir)
+    assert_same_rows(rows_of(found), plain_groups(rows))
 
 
 @pytest.mark.parametrize("radius", [0, 2, 3])

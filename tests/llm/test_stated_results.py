@@ -14,9 +14,10 @@ from tests.llm import corpus
 def odd_corpus_dir(spark, tmp_path_factory):
     folder, docs = str(tmp_path_factory.mktemp("corpus")), corpus.odd_documents()
     items = [(10, docs[5][1]), (9, docs[5][1]), (None, "one"), (1, None), (2, "字字 😀")]
+    pages = [(no, None, text) for no, text in docs]
     for name, rows, schema in [
         ("documents", docs, corpus.DOCUMENTS),
-        ("pages", [(no, None, text) for no, text in docs], "page_id bigint, url string, html string"),
+        ("pages", pages, "page_id bigint, url string, html string"),
         ("benchmark", items, "item_id bigint, text string"),
     ]:
         corpus.documents(spark, rows, schema).write.parquet(table_path(folder, name))

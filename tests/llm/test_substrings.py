@@ -24,7 +24,10 @@ def plain_removal(rows, window):
         yield doc_id, kept, len(words), len(gone)
 
 
-@given(st.lists(st.lists(st.integers(0, 3), min_size=1, max_size=30), min_size=1), st.integers(1, 20))
+@given(
+    parts=st.lists(st.lists(st.integers(0, 3), min_size=1, max_size=30), min_size=1),
+    window=st.integers(1, 20),
+)
 @settings(deadline=None, database=None)
 def test_equal_windows_get_equal_anchors(parts, window):
     words = [word for part in parts for word in parts[0] + part]

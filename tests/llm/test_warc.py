@@ -19,7 +19,8 @@ SCHEMA = "page_id bigint, url string, html binary"
 
 def record(block, claimed=None):
     length = len(block) if claimed is None else claimed
-    return b"WARC/1.0\r\nwarc-type: resource\r\ncontent-length: %d\r\n\r\n%b\r\n\r\n" % (length, block)
+    header = b"WARC/1.0\r\nwarc-type: resource\r\ncontent-length: %d" % length
+    return b"\r\n\r\n".join([header, block, b""])
 
 
 def treacherous_payloads():
@@ -57,7 +58,7 @@ def test_only_records_on_the_chain_are_read(spark, configure, tmp_path, split_by
 
 
 def test_round_trip(spark, like_a_cluster, tmp_path):
-    rows = [(no, f"http://example.org/{no}", html) for no, html in enumerate(treacherous_payloads())]
+    rows = [(no, f"http://a.example/{no}", html) for no, html in enumerate(treacherous_payloads())]
     rows += [(200, None, None), (None, "http://example.org/é\r\nWARC/1.0\r\n", b"x" * 90)]
     rows += [(201, "http://example.org/twice", "é".encode())] * 2
     write_warc(corpus.with_clashing_columns(corpus.documents(spark, rows, SCHEMA)), f"{tmp_path}/w")
