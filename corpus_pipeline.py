@@ -1,8 +1,9 @@
 """From raw documents to a training mix, in five stages.
 
-Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of tables, and works on all that
-the stage before it kept. All but the last return the columns that they were given, whatever their
-names. An empty table stays empty, and texts of any length are judged whole.
+Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of tables, and works on all
+that the stage before it kept. All but the last return the columns that they were given, whatever
+their names. An empty table stays empty, and texts of any length are judged whole. Repeated rows
+share their fate, except that one of them outlasts the removal of duplicates.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and read back."""
+    """Apply the stages to `documents`. Each result is stored in the shared folder and reread."""
     docs = jobs.read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
         folder = scratch_path(spark)
