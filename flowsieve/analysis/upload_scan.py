@@ -109,7 +109,7 @@ class UploadScan:
         }
 
     def export(self, writer: PackageWriter) -> DataFrame:
-        """Write a package for each file with anomalies, and the `index` of them that is returned."""
+        """Write a package for each file with anomalies, and return the stored index of them."""
         anomalies = reports.select_anomalies(self.rows)
         row_nos = F.sort_array(F.collect_list("row_no")).alias("row_nos")
         evidence_name = F.format_string(EVIDENCE_NAME, "file_name")

@@ -38,7 +38,7 @@ from flowsieve.streaming.runner import UNTIL_CAUGHT_UP
 def monitor_flow_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Play the feed to `monitor_directory` as CSV files, and return the content of its alert folder.
+    """Play the feed to `monitor_directory` as CSV files, and return what its alert folder holds.
 
     This shows what the monitor would have raised on the recorded traffic. The feed is delivered
     once for each `output_dir`, so a run that was stopped can be resumed.

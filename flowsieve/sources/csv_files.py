@@ -6,6 +6,7 @@ faults are then found from the narrow columns of that table. Only files in which
 spans lines are read again, and those too are split over tasks.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -28,7 +29,7 @@ RECORDS_PER_BLOCK = 100_000
 
 
 def located_lines(text: DataFrame) -> DataFrame:
-    """The rows of Spark's text reader as `line`, with their `file` and the start of their `split`."""
+    """The rows of Spark's text reader as `line`, with `file` and the start of their `split`."""
     return text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -43,7 +44,7 @@ def decoded_path(uri: Column) -> Column:
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """Parsed files. `files` has each `file` with its `layout`, a hash of its header, and `fault`."""
+    """Parsed files. `files` has each `file` with its `fault` and `layout`, its header's hash."""
 
     files: Lookup
     _parsed: DataFrame
@@ -54,11 +55,10 @@ class CsvFiles:
         is_open = F.col("is_open")
         parsed, found = store_measured(_records(lines), {"n_open": F.count_if(is_open)})
         if found["n_open"]:
-            spanning = store(parsed.where(is_open).select("file").distinct())
-            is_spanning, with_flag = _membership(spanning)
-            joined = _join_quoted_lines(with_flag(lines).where(is_spanning).select(lines.columns))
-            plain = with_flag(parsed).where(~is_spanning).select(parsed.columns)
-            parsed = plain.union(store(_records(joined)))
+            spanning = _marking(store(parsed.where(is_open).select("file").distinct()))
+            joined = _join_quoted_lines(spanning(lines).where("is_marked").drop("is_marked"))
+            plain = spanning(parsed).where(~F.col("is_marked")).drop("is_marked")
+            parsed = plain.unionByName(store(_records(joined)))
         files = Lookup.build(_summarize(parsed), ["file"], "n_records", n_damaged=F.count("fault"))
         return cls(files, parsed)
 
@@ -78,19 +78,16 @@ class CsvFiles:
         in_order = sorted(examples, key=examples.get)
         return {layout: [name.strip(WHITE_SPACE) for name in names[layout]] for layout in in_order}
 
-    def records(self, with_headers: bool = False) -> DataFrame:
-        """Each record's `fields` and the columns of its file. `record_no` counts up in a `split`."""
-        records = self.files.attach(self._parsed, spread_by=["record_no"])
-        records = records.withColumn("is_header", F.col("record_no") == F.col("header_no"))
-        return records if with_headers else records.where(~F.col("is_header"))
+    def records(self) -> DataFrame:
+        """Each record's `fields` and its file's columns. `record_no` counts up in a `split`."""
+        with_headers = self.files.attach(self._parsed, spread_by=["record_no"])
+        return with_headers.where(F.col("record_no") != F.col("header_no"))
 
 
 def _records(lines: DataFrame) -> DataFrame:
     record, fields = F.col("record"), F.col("fields")
-    written = csv_text.split_records(F.make_valid_utf8("line"))
-    records = lines.select(
-        "file", "split", F.is_valid_utf8("line").alias("is_utf8"), F.explode(written).alias("record")
-    )
+    written = F.explode(csv_text.split_records(F.make_valid_utf8("line"))).alias("record")
+    records = lines.select("file", "split", F.is_valid_utf8("line").alias("is_utf8"), written)
     return records.withColumn("fields", csv_text.split_fields(record)).select(
         "file",
         "split",
@@ -126,13 +123,13 @@ def _summarize(parsed: DataFrame) -> DataFrame:
     return files.select("file", "header_no", "layout", "n_records", fault.alias("fault"))
 
 
-def _membership(files: DataFrame):
-    """A test for rows of these files, and the step that prepares a table for that test."""
-    named = files.take(MAX_NAMED_FILES + 1)
+def _marking(files: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds `is_marked`: whether a row is from one of these files."""
+    named = [row.file for row in files.take(MAX_NAMED_FILES + 1)]
     if len(named) <= MAX_NAMED_FILES:
-        return F.col("file").isin([row.file for row in named]), lambda rows: rows
-    flagged = files.withColumn("is_listed", F.lit(True))
-    return F.isnotnull("is_listed"), lambda rows: rows.join(flagged, "file", "left")
+        return lambda rows: rows.withColumn("is_marked", F.col("file").isin(named))
+    marked = files.withColumn("is_marked", F.lit(True))
+    return lambda rows: rows.join(marked, "file", "left").fillna(False, "is_marked")
 
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
@@ -143,7 +140,7 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """
     line, cases = F.col("line"), ("if_outside", "if_inside")
     ends_inside = map(csv_text.leaves_quote_open, (line, F.concat(F.lit('"'), line)))
-    lines = lines.withColumns({"no": F.monotonically_increasing_id(), **dict(zip(cases, ends_inside))})
+    lines = lines.withColumns(dict(zip(cases, ends_inside), no=F.monotonically_increasing_id()))
     lines = store(_chain(lines, ["file", "split"], "no"))
 
     splits = lines.groupBy("file", "split").agg(

@@ -45,7 +45,8 @@ class UploadFolder:
 
         text = spark.read.text(folder, lineSep=LINE_FEED, recursiveFileLookup=True)
         lines = located_lines(text.where(F.col("_metadata.file_size") > limit))
-        logs, csvs = (lines.where(uploads.mode_of(F.col("file")) == mode) for mode in (WEB, NETWORK))
+        mode = uploads.mode_of(F.col("file"))
+        logs, csvs = lines.where(mode == WEB), lines.where(mode == NETWORK)
         return cls(listing, Uploads(table, large_files=_log_pieces(logs).union(_csv_pieces(csvs))))
 
 
@@ -76,7 +77,7 @@ def _log_pieces(lines: DataFrame) -> DataFrame:
     text = F.concat(log_lines.decode(F.col("line").cast("binary"), encoding), F.lit(LINE_FEED))
     numbered = lines.withColumn("item_no", F.monotonically_increasing_id())
     items = files.attach(numbered, spread_by=["item_no"]).withColumn("item", text)
-    gathered = _as_pieces(items, files.table.withColumn("header", F.lit(None).cast("array<string>")))
+    gathered = _as_pieces(items, files.table.withColumn("header", F.lit(None)))
     return gathered.withColumn("items", log_lines.lines_of(F.array_join("items", "")))
 
 

@@ -25,7 +25,10 @@ _SCORED_RECORD = ", ".join(
 
 
 def run_on_first_arrivals(
-    records: DataFrame, sink: Callable[[DataFrame, int], None], output_dir: str, interval: str | None
+    records: DataFrame,
+    sink: Callable[[DataFrame, int], None],
+    output_dir: str,
+    interval: str | None,
 ) -> StreamingQuery:
     """Hand each record to `sink` once, in the batch in which it first arrives.
 

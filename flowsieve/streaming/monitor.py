@@ -32,7 +32,7 @@ _COUNTS_SCHEMA = "n_rows bigint, n_scored bigint, n_alerts bigint"
 logger = logging.getLogger(__name__)
 
 
-def alert_folder(spark: SparkSession, output_dir: str, schema: str = ALERT_SCHEMA) -> CsvBatchFolder:
+def alert_folder(spark: SparkSession, output_dir: str, schema: str = ALERT_SCHEMA) -> BatchFolder:
     """The alerts that a monitor has written under `output_dir`."""
     return CsvBatchFolder(spark, f"{output_dir}/alerts", schema)
 

@@ -39,13 +39,15 @@ def result_of(run, tmp_path):
 def test_a_burst_leaves_out_what_is_exactly_a_minute_old(result_of):
     lines = denied("inside", 0, *[59] * 9) + denied("outside", 0, *[60] * 9)
     lines += denied("twice", *[200] * 10, *[100] * 10)
-    found = result_of("brute_force_bursts", "ip peak_load peak_at", access_log=made_up.log_rows(lines))
+    log = made_up.log_rows(lines)
+    found = result_of("brute_force_bursts", "ip peak_load peak_at", access_log=log)
     assert_same_rows(found, [("inside", 10, at(59)), ("twice", 10, at(100))])
 
 
 def test_a_session_survives_a_gap_of_exactly_five_minutes(result_of):
     log = made_up.log_rows(denied("a", 0, 300, 601))
-    found = result_of("stream_attack_sessions", "session_start session_end n_errors", access_log=log)
+    columns = "session_start session_end n_errors"
+    found = result_of("stream_attack_sessions", columns, access_log=log)
     assert_same_rows(found, [(at(0), at(300), 2), (at(601), at(601), 1)])
 
 
@@ -66,7 +68,8 @@ def test_a_line_received_after_exactly_ten_minutes_is_on_time(result_of):
 
 
 def test_a_flow_exactly_a_minute_from_a_failure_coincides_with_it(result_of):
-    flows = [flow(no, True, started_at=at(s)) for no, s in enumerate((-60 - TICK, -60, 60, 60 + TICK))]
+    starts = -60 - TICK, -60, 60, 60 + TICK
+    flows = [flow(no, True, started_at=at(start)) for no, start in enumerate(starts)]
     tables = dict(flow_captures=flows, access_log=made_up.log_rows(denied("10.0.0.9", 0, 0)))
     found = result_of("cross_source_suspects", "n_errors n_flagged n_coinciding", **tables)
     assert found == [(2, 4, 2)]
@@ -84,7 +87,8 @@ def test_a_probability_right_at_a_threshold_does_not_alert(result_of):
         "model_trees": [dict(undecided, nodes=[dict(node_no=1, node_value=0.0)])],
         "labelled_flows": [flow(0, True), flow(1), flow(2)],
     }
-    found = result_of("alert_threshold_sweep", "threshold_percent true_alerts false_alerts", **tables)
+    columns = "threshold_percent true_alerts false_alerts"
+    found = result_of("alert_threshold_sweep", columns, **tables)
     assert_same_rows(found, [(n, 1, 2) if n < 50 else (n, 0, 0) for n in range(1, 100)])
 
 

@@ -177,7 +177,8 @@ def test_replay_delivers_every_row_whatever_its_time(spark, tmp_path):
 
 
 def test_live_web_scan_resumes_from_its_output(spark, tmp_path, monkeypatch):
-    lines = made_up.log_rows([made_up.log_line()] * 60 + [made_up.log_line("10.6.6.6", status=401)] * 2)
+    guess = made_up.log_line("10.6.6.6", status=401)
+    lines = made_up.log_rows([made_up.log_line()] * 60 + [guess] * 2)
     folder = made_up.write_tables(tmp_path, 1, access_log=lines[:-1])
 
     def catch_up():
