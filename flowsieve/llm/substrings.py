@@ -2,8 +2,8 @@
 
 All windows of words start out suspected, and are cleared in two steps:
 
-1. Recompression gives each window an anchor, a high-level symbol that equal windows share. A
-   dozen neighbouring windows have the same one. An anchor that occurs once clears its windows.
+1. Recompression gives each window an anchor, a high-level symbol that equal windows share. Many
+   neighbouring windows have the same one. An anchor that occurs once clears its windows.
 2. Windows of shared anchors are verified by a 128-bit digest of their words. A digest that occurs
    once clears its window. The windows left over are the repeated ones.
 
@@ -16,11 +16,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from flowsieve.functions.names import column
+from flowsieve.functions.numbers import floor_div
 from flowsieve.llm import ragged
 from flowsieve.llm.frames import Columns, map_text_chunks, text_bytes, text_function
 from flowsieve.llm.recompression import window_anchors
@@ -28,7 +29,8 @@ from flowsieve.llm.words import SPANS_TYPE, Words
 
 # Rows are told apart by their id and their text. Rows equal in both share their fate.
 _ROW_KEY = ["id_hash", "text_hash"]
-_PLACE = "id_hash bigint, text_hash int, start int, stop int"
+# A span has no more starts than a window has words, so its start and length fit one number.
+_PLACE = "span bigint, id_hash bigint, text_hash int"
 
 
 def remove_repeated_passages(
@@ -51,11 +53,11 @@ def remove_repeated_passages(
     anchors = map_text_chunks(
         rows, partial(_anchor_occurrences, window=window_words), f"anchor bigint, {_PLACE}"
     )
-    rows = rows.join(_occurring_once(anchors, ["anchor"], "by_anchor"), _ROW_KEY, "left")
+    rows = _with_cleared(rows, "by_anchor", anchors.groupBy("anchor"), window_words)
     digests = map_text_chunks(
         rows, partial(_suspect_digests, window=window_words), f"high bigint, low bigint, {_PLACE}"
     )
-    rows = rows.join(_occurring_once(digests, ["high", "low"], "by_digest"), _ROW_KEY, "left")
+    rows = _with_cleared(rows, "by_digest", digests.groupBy("high", "low"), window_words)
 
     cut = text_function(
         partial(_cut_repeats, window=window_words),
@@ -71,12 +73,17 @@ def remove_repeated_passages(
     )
 
 
-def _occurring_once(occurrences: DataFrame, key: list[str], name: str) -> DataFrame:
-    """For each row, its spans of window starts whose key stands nowhere else."""
-    place = [F.min(part).alias(part) for part in (*_ROW_KEY, "start", "stop")]
-    counted = occurrences.groupBy(*key).agg(F.count("*").alias("n_places"), *place)
-    lone = counted.where(F.col("n_places") == 1)
-    return lone.groupBy(*_ROW_KEY).agg(F.collect_list(F.struct("start", "stop")).alias(name))
+def _with_cleared(rows: DataFrame, name: str, by_key: GroupedData, window: int) -> DataFrame:
+    """Add each row's spans of window starts whose key stands nowhere else."""
+    counted = by_key.agg(
+        F.min("span").alias("span"),
+        F.count("*").alias("n_places"),
+        *(F.min(part).alias(part) for part in _ROW_KEY),
+    )
+    start = floor_div(F.col("span"), window)
+    span = F.struct(start.alias("start"), (start + F.col("span") % window + 1).alias("stop"))
+    lone = counted.where(F.col("n_places") == 1).groupBy(*_ROW_KEY)
+    return rows.join(lone.agg(F.collect_list(span).alias(name)), _ROW_KEY, "left")
 
 
 def _anchor_occurrences(chunks: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
@@ -94,7 +101,7 @@ def _anchor_occurrences(chunks: Iterator[pa.RecordBatch], window: int) -> Iterat
             changes = (np.diff(names) != 0) | (np.diff(places) != 0) | (np.diff(starts) != 1)
             edges = np.flatnonzero(np.pad(changes, 1, constant_values=True))
             first = edges[:-1]
-            place = _place(chunk, words, starts[first], np.diff(edges))
+            place = _place(chunk, words, starts[first], np.diff(edges), window)
             yield {"anchor": names[first].view(np.int64), **place}
 
 
@@ -104,7 +111,7 @@ def _suspect_digests(chunks: Iterator[pa.RecordBatch], window: int) -> Iterator[
         starts = _suspects(words, window, chunk["by_anchor"])
         digests = np.fromiter(map(xxh3_128_digest, words.phrases(starts, starts + window)), "S16")
         high, low = digests.view(np.int64).reshape(-1, 2).T
-        yield {"high": high, "low": low, **_place(chunk, words, starts, 1)}
+        yield {"high": high, "low": low, **_place(chunk, words, starts, 1, window)}
 
 
 def _cut_repeats(texts: pa.Array, *cleared: pa.ListArray, window: int) -> Columns:
@@ -126,8 +133,9 @@ def _suspects(words: Words, window: int, *cleared: pa.ListArray) -> np.ndarray:
     return starts
 
 
-def _place(chunk: pa.RecordBatch, words: Words, starts: np.ndarray, lengths) -> Columns:
+def _place(
+    chunk: pa.RecordBatch, words: Words, starts: np.ndarray, lengths: np.ndarray | int, window: int
+) -> Columns:
     text_no = words.text_of(starts)
-    start = starts - words.bounds[text_no]
     row_key = {part: chunk[part].take(text_no) for part in _ROW_KEY}
-    return {**row_key, "start": start, "stop": start + lengths}
+    return {"span": (starts - words.bounds[text_no]) * window + lengths - 1, **row_key}
