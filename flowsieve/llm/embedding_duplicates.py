@@ -8,6 +8,7 @@ the pairs, and a pair that meets in several tables counts in the first.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -139,21 +140,36 @@ def _tiles_of_entry() -> Column:
 def _cell_entries(
     batches: Iterator[pa.RecordBatch], tables: LatticeTables
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        vectors, norms = _matrix(batch["vector"])
-        cells = tables.cells(vectors / norms[:, None])
-        row, table, probe = np.indices(cells.shape, np.int32).reshape(3, -1)
-        known = {name: batch[name].take(row) for name in ("node", "scope")}
-        found = {"table": table, "cell": cells.ravel(), "is_home": probe == 0}
-        yield pa.record_batch(known | found)
+    for mixed in batches:
+        lengths = mixed["vector"].value_lengths().to_numpy()
+        for batch in (mixed.filter(lengths == length) for length in np.unique(lengths)):
+            vectors, norms = _matrix(batch["vector"])
+            cells = tables.cells(vectors / norms[:, None])
+            row, table, probe = np.indices(cells.shape, np.int32).reshape(3, -1)
+            known = {name: batch[name].take(row) for name in ("node", "scope")}
+            found = {"table": table, "cell": cells.ravel(), "is_home": probe == 0}
+            yield pa.record_batch(known | found)
 
 
 def _verify_tiles(
     entries: pa.Table, tiles: list[slice], tables: LatticeTables, threshold: float
 ) -> pa.Table:
+    lengths = entries["vector"].combine_chunks().value_lengths().to_numpy()
+    found = [np.empty((3, 0), np.int64)]
+    for _, alike in groupby(tiles, lambda tile: lengths[tile.start]):
+        alike = list(alike)
+        first = alike[0].start
+        shifted = [slice(tile.start - first, tile.stop - first) for tile in alike]
+        found += _counts_and_stars(entries[first : alike[-1].stop], shifted, tables, threshold)
+    return pa.table(list(np.hstack(found)), names=["node", "centre", "n_links"])
+
+
+def _counts_and_stars(
+    entries: pa.Table, tiles: list[slice], tables: LatticeTables, threshold: float
+) -> Iterator[np.ndarray]:
+    """Three rows, of nodes, centres and links, at a time, for tiles of equally long vectors."""
     vectors, norms = _matrix(entries["vector"].combine_chunks())
     nodes, n_copies, table = (entries[name].to_numpy() for name in ("node", "n_copies", "table"))
-    found = [np.empty((3, 0), np.int64)]
     for pairs in _close_pairs(entries, tiles, vectors, norms, threshold):
         pairs = pairs[nodes[pairs[:, 0]] != nodes[pairs[:, 1]]]
         linked = np.flatnonzero(np.bincount(pairs.ravel()))
@@ -165,8 +181,7 @@ def _verify_tiles(
         centre = np.arange(len(nodes))
         members, centres = to_stars(pairs)
         centre[members] = centres
-        found.append(np.stack([nodes, nodes[centre], n_links.astype(np.int64)])[:, n_links > 0])
-    return pa.table(list(np.hstack(found)), names=["node", "centre", "n_links"])
+        yield np.stack([nodes, nodes[centre], n_links.astype(np.int64)])[:, n_links > 0]
 
 
 def _close_pairs(
@@ -203,12 +218,10 @@ def _first_meetings(pairs: np.ndarray, cells: np.ndarray, table: np.ndarray, nod
 
 
 def _matrix(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors as rows padded with zeros, and their norms.
+    """Vectors of one length as rows, and their norms.
 
     Each is scaled by a power of two, which changes no cosine and keeps squares from overflowing.
     """
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=1)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    matrix = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1))[1][:, None])
     return matrix, np.linalg.norm(matrix, axis=1)
