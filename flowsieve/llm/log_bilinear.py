@@ -13,7 +13,7 @@ CONTEXT = 3
 VECTOR_SIZE = 16
 NOISE_SYMBOLS = 32
 TOKENS_PER_STEP = 1024
-TOKENS_PER_PRODUCT = 256
+TOKENS_PER_PRODUCT = 192
 
 
 class LogBilinearModel:
@@ -46,15 +46,13 @@ class LogBilinearModel:
         offsets = self.weights["bias"] + np.log(self.unigram, dtype=np.float32)[:, None]
         outputs = np.ascontiguousarray(np.hstack([self.weights["target"], offsets]).T)
         predicted = np.ones((TOKENS_PER_PRODUCT, VECTOR_SIZE + 1), np.float32)
-        ones = np.ones(len(self.unigram), np.float32)
         result = np.empty(len(positions))
         for first in range(0, len(positions), TOKENS_PER_PRODUCT):
             batch = positions[first : first + TOKENS_PER_PRODUCT]
             predicted[: len(batch), :-1] = self._predict(symbols, batch)[0]
             scores = predicted[: len(batch)] @ outputs
             own = scores[np.arange(len(batch)), symbols[batch]]
-            # Training keeps the total near 1, far from overflow.
-            result[first : first + len(batch)] = own - np.log(np.exp(scores, out=scores) @ ones)
+            result[first : first + len(batch)] = own - _log_totals(scores)
         return result
 
     def gradients(
@@ -104,3 +102,12 @@ class LogBilinearModel:
         before = symbols[positions - np.arange(1, CONTEXT + 1)[:, None]]
         vectors = self.weights["context"].take(before, axis=0)
         return np.einsum("cbd,cd->bd", vectors, self.weights["position"][:, 0]), before, vectors
+
+
+def _log_totals(scores: np.ndarray) -> np.ndarray:
+    """The logarithm of each row's sum of exponentials. Training keeps most near 0."""
+    with np.errstate(all="ignore"):
+        totals = np.log(np.exp(scores) @ np.ones(scores.shape[1], scores.dtype))
+    out_of_range = ~(np.abs(totals) < 50)
+    totals[out_of_range] = np.logaddexp.reduce(scores[out_of_range], axis=1)
+    return totals

@@ -29,15 +29,16 @@ def plain_counts(training, scored):
         yield doc_id, len(seen), sum(n > 0 for n in seen), base_score
 
 
-def random_network():
+def random_network(spread=0.4):
     network = LogBilinearModel(np.arange(1, 8) / 28, seed=0)
-    network.parameters = np.random.default_rng(1).normal(0, 0.4, len(network.parameters))
+    network.parameters = np.random.default_rng(1).normal(0, spread, len(network.parameters))
     return network
 
 
-def test_probabilities_of_all_symbols_add_up_to_one():
+@pytest.mark.parametrize("spread", [0.4, 9])
+def test_probabilities_of_all_symbols_add_up_to_one(spread):
     symbols = np.array([[3, 1, 4, last] for last in range(7)]).ravel()
-    logarithms = random_network().log_probabilities(symbols, np.arange(3, 28, 4))
+    logarithms = random_network(spread).log_probabilities(symbols, np.arange(3, 28, 4))
     assert np.exp(logarithms).sum() == pytest.approx(1, rel=1e-5)
 
 
