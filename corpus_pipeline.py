@@ -6,6 +6,8 @@ their names. An empty table stays empty, and texts of any length are judged whol
 share their fate, except that one of them outlasts the removal of duplicates.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from flowsieve.llm.pseudonyms import pseudonymized
 from flowsieve.llm.simhash import drop_near_duplicates
 from flowsieve.llm.toxicity import drop_toxic
 from flowsieve.llm.words import word_count
+from flowsieve.session import build_session
 from flowsieve.sources.storage import scratch_path, store, temporary_tables
 
 
@@ -65,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with temporary_tables():
             docs = store(stage(spark, docs, sf_dir), folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the mix")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
