@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from flowsieve.functions.aggregates import commonest, estimate_distinct, total
 from flowsieve.functions.numbers import rounded
 from flowsieve.functions.times import MINUTE, SECOND, period_no, period_start
-from flowsieve.operators.quantiles import for_sketching
 from flowsieve.operators.requests import is_denied, is_failed
 from flowsieve.operators.timelines import with_trailing_sums
 
 # The sketch of frequent addresses holds this many, and errs by under 0.025% of all requests.
 HEAVY_CAPACITY = 10_000
+SKETCH_BRANCHES = 512
 
 # HyperLogLog sketches with 2**14 registers have a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -131,13 +131,19 @@ def find_heavy_hitters(requests: DataFrame, min_share: float = 0.0045) -> DataFr
     """The addresses whose estimated share of all requests is `min_share` or more.
 
     The default leaves the sketch room on both sides, to include every address above 0.5% and
-    none below 0.4%. Only the sketches are shuffled.
+    none below 0.4%. Only the sketches are shuffled, and they are merged in two steps.
     """
     most = math.ceil(2 / min_share)
-    sketch = F.call_function("approx_top_k", F.col("ip"), F.lit(most), F.lit(HEAVY_CAPACITY))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("ip"), F.lit(HEAVY_CAPACITY))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(HEAVY_CAPACITY))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(most))
     return (
-        for_sketching(requests)
-        .agg(sketch.alias("top"), F.count("*").alias("total_requests"))
+        requests.withColumn("branch", F.spark_partition_id() % SKETCH_BRANCHES)
+        .groupBy("branch")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_requests"))
+        # Spark cannot combine no sketches. With a key, a task that has none makes no group.
+        .groupBy(F.col("branch") >= 0)
+        .agg(top.alias("top"), F.sum("n_requests").alias("total_requests"))
         .select(F.inline("top").alias("ip", "estimated_requests"), "total_requests")
         .where(F.col("estimated_requests") >= min_share * F.col("total_requests"))
     )

@@ -30,6 +30,7 @@ SIZE_AWARE_JOBS = (
     "ddos_episodes",
     "ddos_iat_histogram",
     "export_forensics_packages",
+    "heavy_hitter_addresses",
     "index_feature_vectors",
     "infer_upload_schemas",
     "merge_request_table",
