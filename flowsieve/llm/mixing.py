@@ -28,8 +28,8 @@ class Mixer:
     and negative values of either count as 0, and such documents get whole copies only.
 
     A null source is a source like any other. Draws are hashes of the seed, the id and the size, so
-    reruns agree under any partitioning. Rows that tie in rank, as repeated rows do, are taken or
-    left together. An empty corpus gives an empty mix.
+    reruns agree under any partitioning. Of rows that tie in rank, as repeated rows do, as many are
+    taken as fit. An empty corpus gives an empty mix.
     """
 
     def __init__(
@@ -72,17 +72,22 @@ class Mixer:
         The sources share `total_share` times the size of the corpus by the `weight` that `weights`
         gives each `source`, or else 0. A target stops at `max_epochs` times its source's size, and
         the excess goes to the others by weight. A source misses its target by at most half the
-        size of the rows at its cut-off. Columns with the names of the added ones are replaced.
+        size of one document. Columns with the names of the added ones are replaced.
         """
         targets = _with_targets(self._sources, weights, total_share, max_epochs)
         quotas = Lookup.build(targets, ["source"], "n_docs")
         ranked = _with_rank(quotas.attach(self._measured, spread_by=["id"]), seed)
         cutoffs = _cutoffs(ranked).withColumnRenamed("source", "sampled")
         settled = quotas.table.join(cutoffs, F.col("source").eqNullSafe(F.col("sampled")), "left")
-        settled = Lookup.build(settled.drop("sampled"), ["source"], "n_docs")
+        n_ties = F.count_if("is_tied")
+        settled = Lookup.build(settled.drop("sampled"), ["source"], "n_docs", n_ties=n_ties)
 
         docs = _with_rank(settled.attach(self._docs, spread_by=["id"]), seed)
-        is_sampled = F.coalesce(F.col("rank") <= F.col("cutoff"), F.lit(False))
+        docs = _with_size_before_at_cutoff(docs, any_ties=settled.measures["n_ties"] > 0)
+        # A row brings the sample nearer to its size if the row's middle lies within that size.
+        fits = F.col("before") + F.col("size") / 2 <= F.col("room")
+        rank, cutoff = F.col("rank"), F.col("cutoff")
+        is_sampled = F.coalesce((rank < cutoff) | (rank == cutoff) & fits, F.lit(False))
         n_copies = (F.col("whole_copies") + is_sampled.cast("bigint")).alias("n_copies")
         added = F.struct("size", "source_size", "target", "inclusion", n_copies)
         return with_fields(docs, added, keep="row")
@@ -146,23 +151,41 @@ def _with_rank(docs: DataFrame, seed: int) -> DataFrame:
 
 
 def _cutoffs(ranked: DataFrame) -> DataFrame:
-    """For each source that samples anything, the last rank that it takes."""
-    units = ranked.where(F.isnotnull("rank")).groupBy("source", "rank", "sample_size")
-    units = store(units.agg(F.sum("size").alias("size")))
-    running = store(with_running_total(units, "through", F.col("size"), ["source", "rank"]))
-    starts = running.groupBy("source").agg(
-        F.min(F.col("through") - F.col("size")).alias("start"), F.count("*").alias("n_units")
-    )
-    # A row brings the sample nearer to its size if the row's middle lies within that size.
-    middle = F.col("through") - F.col("start") - F.col("size") / 2
+    """For each source that samples, the rank at which its sample fills up, and the `room` there."""
+    ranks = ranked.where(F.isnotnull("rank")).groupBy("source", "rank", "sample_size")
+    ranks = store(ranks.agg(F.sum("size").alias("size"), (F.count("*") > 1).alias("is_tied")))
     return (
-        Lookup.build(starts, ["source"], "n_units")
-        .attach(running, spread_by=["rank"])
-        .where(middle <= F.col("sample_size"))
+        _with_size_before(ranks, ["rank"])
+        .withColumn("room", F.col("sample_size") - F.col("before"))
+        .where(F.col("room") > 0)
         .groupBy("source")
-        .agg(F.max("rank").alias("cutoff"))
+        .agg(
+            F.max("rank").alias("cutoff"),
+            F.min("room").alias("room"),
+            F.max_by("is_tied", "rank").alias("is_tied"),
+        )
     )
 
 
+def _with_size_before_at_cutoff(docs: DataFrame, any_ties: bool) -> DataFrame:
+    """Add `before`, which is 0 except among rows that tie at their source's cut-off."""
+    if not any_ties:
+        return docs.withColumn("before", F.lit(0))
+    is_tied = F.coalesce(F.col("is_tied") & (F.col("rank") == F.col("cutoff")), F.lit(False))
+    content = F.xxhash64(F.col("row").cast("string"))
+    order = {"content": content, "row_no": F.monotonically_increasing_id()}
+    tied = _with_size_before(store(docs.where(is_tied).withColumns(order)), list(order))
+    return docs.where(~is_tied).withColumn("before", F.lit(0)).unionByName(tied.drop(*order))
+
+
+def _with_size_before(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Add `before`: the size of all rows of the same source that come earlier in a unique order."""
+    running = store(with_running_total(rows, "through", F.col("size"), ["source", *order]))
+    earlier = F.col("through") - F.col("size")
+    starts = running.groupBy("source").agg(F.min(earlier).alias("start"), F.count("*").alias("n"))
+    placed = Lookup.build(starts, ["source"], "n").attach(running, spread_by=["through"])
+    return placed.select(*rows.columns, (earlier - F.col("start")).alias("before"))
+
+
 def _not_negative(value: Column) -> Column:
     return F.greatest(F.nanvl(value.cast("double"), F.lit(0.0)), F.lit(0.0))

@@ -56,6 +56,7 @@ def test_odd_rows_and_a_hot_source(spark, like_a_cluster):
     names = chooser.choices(["hot", "hot", "hot", "Zed", "ärger", "", None], k=300)
     rows = [(no, corpus.prose(no, chooser.randrange(200)), name) for no, name in enumerate(names)]
     rows += [(*row, "odd") for row in corpus.odd_documents()] + [(999, None, "wordless")]
+    rows += [(500, "one row in many copies", "repeats")] * 200 + [(None, "a b c", "hot")] * 3000
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows, SCHEMA))
     plan = jobs.plan_mix(docs, word_count(F.col("text")))
     planned = rows_of(plan)
