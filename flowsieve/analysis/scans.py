@@ -123,7 +123,7 @@ def scan_flows(
     if any(n_infinite.values()) or filesystem.exists(flows.sparkSession, listing):
         _list_unscored(scored, features, listing)
     write_evidence(select_anomalies(scored), output_dir, target)
-    return scored
+    return scored.select(*map(column, returned))
 
 
 def grow_web_forest(

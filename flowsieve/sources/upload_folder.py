@@ -22,6 +22,8 @@ MAX_WHOLE_BYTES = 64 * 1024**2
 FILES_PER_PAGE = 100_000
 
 _LISTING_SCHEMA = "path string, length bigint"
+# The text reader would unpack such files, and a broken one would stop all others.
+_PACKED_NAME = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|snappy|zstd?)\z"
 
 
 @dataclass(frozen=True)
@@ -44,14 +46,15 @@ class UploadFolder:
             return cls(listing, Uploads(table))
 
         text = spark.read.text(folder, lineSep=LINE_FEED, recursiveFileLookup=True)
-        lines = located_lines(text.where(F.col("_metadata.file_size") > limit))
+        is_packed = F.col("_metadata.file_name").rlike(_PACKED_NAME)
+        lines = located_lines(text.where((F.col("_metadata.file_size") > limit) & ~is_packed))
         mode = uploads.mode_of(F.col("file"))
         logs, csvs = lines.where(mode == WEB), lines.where(mode == NETWORK)
         return cls(listing, Uploads(table, large_files=_log_pieces(logs).union(_csv_pieces(csvs))))
 
 
 def _list(spark: SparkSession, folder: str) -> DataFrame:
-    """The listing is written page by page, so that the driver holds one page at a time."""
+    """The listing is written page by page, so that only one page is held at a time."""
     found, path = filesystem.files_under(spark, folder), scratch_path(spark)
     while True:
         page = list(islice(found, FILES_PER_PAGE))
