@@ -56,18 +56,22 @@ class Lookup:
         """The lookup with a few numeric columns derived from those it has."""
         return replace(self, table=add_columns(self.table))
 
-    def attach(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+    def attach(
+        self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner", shuffle: bool = False
+    ) -> DataFrame:
         """Add the lookup's columns to `rows`. A null key matches a null key.
 
         A lookup that measured small is broadcast. A larger one is joined by shuffle, with the
         rows of each hot key dealt over several tasks by the hash of the `spread_by` columns and
-        of the partition they come from, which parts even exact copies.
+        of the partition they come from, which parts even exact copies. With `shuffle`, that is
+        the plan at every size, and the rows are not sorted.
         """
         keys = list(self.keys)
-        if self.fits_broadcast:
+        if self.fits_broadcast and not shuffle:
             table = F.broadcast(self.table)
         else:
             rows, table = self._salt(rows, spread_by)
+            table = table.hint("shuffle_hash") if shuffle else table
             keys.append("_slice")
         own_keys = {key: f"_lookup_{key}" for key in keys}
         match = all_of(F.col(key).eqNullSafe(F.col(own)) for key, own in own_keys.items())
