@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions import csv_text
-from flowsieve.functions.numbers import WHITE_SPACE
+from flowsieve.functions.numbers import WHITE_SPACE, strip
 from flowsieve.operators.lookup import Lookup
 from flowsieve.operators.partitioning import spread
 from flowsieve.sources.storage import store, store_measured
@@ -27,6 +27,9 @@ LINE_FEED = "\n"
 MAX_NAMED_FILES = 10_000
 RECORDS_PER_BLOCK = 100_000
 
+# What is known of a record besides its `fields`.
+RECORD_COLUMNS = ("file", "split", "record_no", "n_fields", "digest", "is_open", "is_utf8")
+
 
 def located_lines(text: DataFrame) -> DataFrame:
     """The rows of Spark's text reader as `line`, with `file` and the start of their `split`."""
@@ -50,22 +53,35 @@ class CsvFiles:
     _parsed: DataFrame
 
     @classmethod
-    def parse(cls, lines: DataFrame) -> "CsvFiles":
-        """Parse `located_lines` that were cut at `LINE_FEED`."""
-        is_open = F.col("is_open")
-        parsed, found = store_measured(_records(lines), {"n_open": F.count_if(is_open)})
+    def parse(
+        cls,
+        lines: DataFrame,
+        header: list[str] | None = None,
+        prepare: Callable[[DataFrame], DataFrame] = lambda records: records,
+    ) -> "CsvFiles":
+        """Parse `located_lines` that were cut at `LINE_FEED`.
+
+        If a `header` is expected, any other is a fault, and layouts are not told apart further. The
+        positions of the fields are then known, and `prepare` can work on them in the same pass. It
+        must keep all rows and the `RECORD_COLUMNS`.
+        """
+        parsed, is_open = prepare(_records(lines, header)), F.col("is_open")
+        parsed, found = store_measured(parsed, {"n_open": F.count_if(is_open)})
         if found["n_open"]:
             spanning = _marking(store(parsed.where(is_open).select("file").distinct()))
             joined = _join_quoted_lines(spanning(lines).where("is_marked").drop("is_marked"))
             plain = spanning(parsed).where(~F.col("is_marked")).drop("is_marked")
-            parsed = plain.unionByName(store(_records(joined)))
-        files = Lookup.build(_summarize(parsed), ["file"], "n_records", n_damaged=F.count("fault"))
-        return cls(files, parsed)
+            parsed = plain.unionByName(store(prepare(_records(joined, header))))
+        files = _summarize(parsed)
+        if header:
+            other_header = F.when(F.col("layout") == 0, "has another header")
+            files = files.withColumn("fault", F.coalesce("fault", other_header))
+        return cls(Lookup.build(files, ["file"], "n_records", n_faulty=F.count("fault")), parsed)
 
     @property
-    def n_damaged(self) -> int:
+    def n_faulty(self) -> int:
         """The number of files that have a fault."""
-        return self.files.measures["n_damaged"]
+        return self.files.measures["n_faulty"]
 
     @cached_property
     def headers(self) -> dict[int, list[str]]:
@@ -84,8 +100,12 @@ class CsvFiles:
         return with_headers.where(F.col("record_no") != F.col("header_no"))
 
 
-def _records(lines: DataFrame) -> DataFrame:
+def _records(lines: DataFrame, header: list[str] | None) -> DataFrame:
     record, fields = F.col("record"), F.col("fields")
+    digest = F.xxhash64(record)
+    if header:
+        starts_alike = strip(fields[0]) == header[0]
+        digest = (starts_alike & (F.transform(fields, strip) == F.lit(header))).cast("bigint")
     written = F.explode(csv_text.split_records(F.make_valid_utf8("line"))).alias("record")
     records = lines.select("file", "split", F.is_valid_utf8("line").alias("is_utf8"), written)
     return records.withColumn("fields", csv_text.split_fields(record)).select(
@@ -94,7 +114,7 @@ def _records(lines: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("record_no"),
         fields,
         F.array_size(fields).alias("n_fields"),
-        F.xxhash64(record).alias("digest"),
+        digest.alias("digest"),
         csv_text.leaves_quote_open(record).alias("is_open"),
         "is_utf8",
     )

@@ -130,7 +130,7 @@ def _read_by_name(
     """The records of sound files, and the expressions that give their columns."""
     parsed = CsvFiles.parse(located_lines(spark.read.text(path, lineSep=LINE_FEED)))
     files = parsed.files.table.withColumn("file", decoded_path(F.col("file"))).orderBy("file")
-    if parsed.n_damaged:
+    if parsed.n_faulty:
         damaged = files.where(F.isnotnull("fault")).first()
         raise InputError(f"{damaged.file} {damaged.fault}")
     if not parsed.headers:

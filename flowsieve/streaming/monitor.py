@@ -4,19 +4,21 @@ import json
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowsieve.errors import MissingColumnError
+from flowsieve.functions.aggregates import total
 from flowsieve.functions.numbers import WHITE_SPACE
 from flowsieve.models.classifier import Classifier
 from flowsieve.operators import flows
+from flowsieve.operators.projection import compute_once
 from flowsieve.operators.uploads import NETWORK, Uploads, mode_of
 from flowsieve.sources import filesystem
-from flowsieve.sources.csv_files import CsvFiles, decoded_path
+from flowsieve.sources.csv_files import RECORD_COLUMNS, CsvFiles, decoded_path
 from flowsieve.sources.files import FEED_HEADER, field_at
-from flowsieve.sources.storage import small_table, store_measured
+from flowsieve.sources.storage import small_table, store
 from flowsieve.streaming.runner import DEFAULT_INTERVAL, run_checkpointed
 from flowsieve.streaming.sinks import BatchFolder, CsvBatchFolder
 
@@ -118,12 +120,17 @@ class FlowMonitor:
         logger.info("Batch %d finished with %d alerts", batch_id, n_alerts)
 
     def _process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        kept = dict.fromkeys([*self.alerts.schema.names, *self.kept_columns])
-        scored = self.score(batch).select(*kept)
-        scored, found = store_measured(scored, {"n_alerts": F.count_if("is_alert")})
+        scored, counted = self._score_and_store(batch, batch_id), Observation()
         self.write_rows(scored, batch_id)
-        self.files.append(self.count_files(scored), batch_id)
-        self.record_status(batch_id, found["n_alerts"])
+        n_alerts = total(F.col("n_alerts")).alias("n_alerts")
+        self.files.append(self.count_files(scored).observe(counted, n_alerts), batch_id)
+        self.record_status(batch_id, counted.get["n_alerts"])
+
+    def _score_and_store(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return store(self._keep(self.score(batch)))
+
+    def _keep(self, scored: DataFrame) -> DataFrame:
+        return scored.select(*dict.fromkeys([*self.alerts.schema.names, *self.kept_columns]))
 
 
 class CsvMonitor(FlowMonitor):
@@ -133,6 +140,8 @@ class CsvMonitor(FlowMonitor):
     left where it is and listed in `quarantine` with the reason, and the stream goes on.
     """
 
+    kept_columns = (*RECORD_COLUMNS, "is_scored", "is_alert")
+
     def __init__(self, *arguments, header: Sequence[str] = FEED_HEADER, **options):
         super().__init__(*arguments, **options)
         self.header = [name.strip(WHITE_SPACE) for name in header]
@@ -142,21 +151,24 @@ class CsvMonitor(FlowMonitor):
         folder = f"{self.output_dir}/quarantine"
         self.quarantine = BatchFolder(self.spark, folder, "path string, reason string")
 
-    def _process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = CsvFiles.parse(batch)
-        expected = [layout for layout, names in parsed.headers.items() if names == self.header]
-        reason = F.coalesce("fault", F.when(~F.col("layout").isin(expected), "has another header"))
-        if parsed.n_damaged or len(expected) < len(parsed.headers):
-            logger.warning("Batch %d sets files aside; see %s", batch_id, self.quarantine.folder)
-            listed = {"path": decoded_path(F.col("file")), "reason": reason}
-            refused = parsed.files.table.where(reason.isNotNull()).withColumns(listed)
+    def score(self, batch: DataFrame) -> DataFrame:
+        """Score records by the positions of the expected header, before their files are judged."""
+        at = {name: self.header.index(name) for name in self.header}
+        columns = {name: field_at(at.get(header, -1)) for name, header in flows.HEADERS.items()}
+        return super().score(compute_once(batch, columns))
+
+    def count_files(self, scored: DataFrame) -> DataFrame:
+        counts = super().count_files(scored.withColumnRenamed("file", "file_name"))
+        return counts.withColumn("file_name", decoded_path(F.substring_index("file_name", "/", -1)))
+
+    def _score_and_store(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        parsed = CsvFiles.parse(batch, self.header, lambda records: self._keep(self.score(records)))
+        if parsed.n_faulty:
+            logger.warning("%d files are set aside in %s", parsed.n_faulty, self.quarantine.folder)
+            listed = {"path": decoded_path(F.col("file")), "reason": F.col("fault")}
+            refused = parsed.files.table.where(F.isnotnull("fault")).withColumns(listed)
             self.quarantine.append(refused, batch_id)
-        at = {name: position for position, name in reversed(list(enumerate(self.header)))}
-        records = parsed.records().where(reason.isNull()).select(
-            decoded_path(F.substring_index("file", "/", -1)).alias("file_name"),
-            *(field_at(at.get(header, -1)).alias(name) for name, header in flows.HEADERS.items()),
-        )
-        super()._process_batch(records, batch_id)
+        return parsed.records().where(F.isnull("fault"))
 
 
 class RecordingMonitor(FlowMonitor):
