@@ -11,6 +11,7 @@ from functools import partial
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +19,16 @@ from pyspark.sql.types import StructType
 
 from flowsieve.functions.names import column
 from flowsieve.llm.classes import with_component_id
-from flowsieve.llm.lattice import LatticeTables, visits
+from flowsieve.llm.lattice import LatticeTables
 from flowsieve.operators.components import to_stars
 from flowsieve.operators.lookup import Lookup
 from flowsieve.operators.partitioning import map_whole_groups
 from flowsieve.sources.storage import store
 
-# One task compares about this many visitors of a cell with as many residents.
-TILE_VECTORS = 1024
-# Close pairs are held until there are this many, and then reduced to counts and stars.
-MAX_HELD_PAIRS = 250_000
+# A cell is cut into four tiles a side, but none with fewer vectors or more components than this.
+MIN_TILE_VECTORS = 128
+MAX_TILE_COMPONENTS = 1024**2
+PAIRS_PER_STRIP = 262_144
 
 _CELL = ["scope", "table", "cell"]
 
@@ -121,7 +122,9 @@ def _verified_links(classes: DataFrame, tables: LatticeTables, threshold: float)
 
 def _tiles_of_entry() -> Column:
     """A cell is a grid of tiles. Everyone visits along one row, and residents fill one column."""
-    n_rows, n_columns = (F.ceil(F.col(n) / TILE_VECTORS) for n in ("n_visitors", "n_residents"))
+    wanted = F.greatest(F.col("n_visitors") / 4, F.lit(MIN_TILE_VECTORS))
+    side = F.least(wanted, MAX_TILE_COMPONENTS / F.greatest(F.size("vector"), F.lit(64)))
+    n_rows, n_columns = (F.ceil(F.col(n) / side) for n in ("n_visitors", "n_residents"))
     own_row, own_column = F.pmod(F.xxhash64("node"), n_rows), F.pmod(F.hash("node"), n_columns)
 
     def tile(row: Column, place: Column) -> Column:
@@ -155,66 +158,68 @@ def _verify_tiles(
     entries: pa.Table, tiles: list[slice], tables: LatticeTables, threshold: float
 ) -> pa.Table:
     lengths = entries["vector"].combine_chunks().value_lengths().to_numpy()
-    found = [np.empty((3, 0), np.int64)]
+    found = []
     for _, alike in groupby(tiles, lambda tile: lengths[tile.start]):
         alike = list(alike)
         first = alike[0].start
         shifted = [slice(tile.start - first, tile.stop - first) for tile in alike]
-        found += _counts_and_stars(entries[first : alike[-1].stop], shifted, tables, threshold)
+        found.append(_counts_and_stars(entries[first : alike[-1].stop], shifted, tables, threshold))
     return pa.table(list(np.hstack(found)), names=["node", "centre", "n_links"])
 
 
 def _counts_and_stars(
     entries: pa.Table, tiles: list[slice], tables: LatticeTables, threshold: float
-) -> Iterator[np.ndarray]:
-    """Three rows, of nodes, centres and links, at a time, for tiles of equally long vectors."""
+) -> np.ndarray:
+    """Three rows, of nodes, centres and links, for tiles of equally long vectors."""
     vectors, norms = _matrix(entries["vector"].combine_chunks())
     nodes, n_copies, table = (entries[name].to_numpy() for name in ("node", "n_copies", "table"))
-    for pairs in _close_pairs(entries, tiles, vectors, norms, threshold):
-        pairs = pairs[nodes[pairs[:, 0]] != nodes[pairs[:, 1]]]
-        linked = np.flatnonzero(np.bincount(pairs.ravel()))
-        cells = tables.cells(vectors[linked] / norms[linked, None])
-        pairs = linked[
-            _first_meetings(np.searchsorted(linked, pairs), cells, table[linked], nodes[linked])
-        ]
-        n_links = np.bincount(pairs.ravel(), n_copies[pairs[:, ::-1]].ravel(), len(nodes))
-        centre = np.arange(len(nodes))
-        members, centres = to_stars(pairs)
-        centre[members] = centres
-        yield np.stack([nodes, nodes[centre], n_links.astype(np.int64)])[:, n_links > 0]
-
-
-def _close_pairs(
-    entries: pa.Table, tiles: list[slice], vectors: np.ndarray, norms: np.ndarray, threshold: float
-) -> Iterator[np.ndarray]:
-    """Bounded batches of (visitor, resident) positions whose cosine reaches the threshold."""
+    _, first, node_no = np.unique(nodes, return_index=True, return_inverse=True)
+    cells = tables.cells(vectors[first] / norms[first, None])
+    # Small numbers compare faster than hashes.
+    cells = pd.factorize(cells.ravel())[0].astype(np.int32).reshape(cells.shape)[node_no]
+
+    n_links, centre = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     roles = entries["is_visitor"].to_numpy(), entries["is_resident"].to_numpy()
-    held, n_held = [], 0
     for tile in tiles:
-        visitors, residents = (tile.start + np.flatnonzero(role[tile]) for role in roles)
-        cosines = vectors[visitors] @ vectors[residents].T
-        cosines /= norms[visitors, None] * norms[residents]
-        row, place = np.nonzero(cosines >= threshold)
-        held.append(np.column_stack([visitors[row], residents[place]]))
-        n_held += len(row)
-        if n_held >= MAX_HELD_PAIRS or tile is tiles[-1]:
-            pairs = np.concatenate(held)
-            yield from np.split(pairs, range(MAX_HELD_PAIRS, n_held, MAX_HELD_PAIRS))
-            held, n_held = [], 0
-
-
-def _first_meetings(pairs: np.ndarray, cells: np.ndarray, table: np.ndarray, nodes: np.ndarray):
-    """The pairs that met in no earlier table. Of two that visit each other, one visit counts."""
-    for table_no in range(table.max(initial=-1) + 1):
-        visitor, resident = pairs.T
-        there, back = (
-            visits(cells[one, table_no], cells[other, table_no])
-            for one, other in ((visitor, resident), (resident, visitor))
-        )
-        met_before = (table_no < table[visitor]) & (there | back)
-        is_return = (table_no == table[visitor]) & back & (nodes[visitor] < nodes[resident])
-        pairs = pairs[~(met_before | is_return)]
-    return pairs
+        everyone, residents = (tile.start + np.flatnonzero(role[tile]) for role in roles)
+        so_far = cells[:, : table[tile.start] + 1]
+        homes, resident_cells = vectors[residents].T, _by_table(so_far[residents])
+        height = PAIRS_PER_STRIP // (len(residents) + 1) + 1
+        for visitors in np.split(everyone, range(height, len(everyone), height)):
+            cosines = vectors[visitors] @ homes / np.outer(norms[visitors], norms[residents])
+            if (linked := cosines >= threshold).any():
+                is_later = nodes[visitors, None] > nodes[residents]
+                linked &= _meet_first(_by_table(so_far[visitors]), resident_cells, is_later)
+                n_links[visitors] += np.einsum("vr,r->v", linked, n_copies[residents])
+                n_links[residents] += np.einsum("vr,v->r", linked, n_copies[visitors])
+                _unite(centre, tile, visitors, residents, linked)
+    return np.stack([nodes, nodes[centre], n_links])[:, n_links > 0]
+
+
+def _by_table(cells: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(np.moveaxis(cells, 0, -1))
+
+
+def _meet_first(visitors: np.ndarray, residents: np.ndarray, is_later: np.ndarray) -> np.ndarray:
+    """Which pairs met in no table before the last of their cells, given by table, probe and vector.
+
+    Where two visit each other, only the visit of the later one counts. A vector's own does not.
+    """
+    there = visitors[:-1, :, :, None] == residents[:-1, :1, None, :]
+    back = (visitors[:, :1, :, None] == residents[:, :, None, :]).any(axis=1)
+    return ~there.any(axis=(0, 1)) & ~back[:-1].any(axis=0) & (is_later | ~back[-1])
+
+
+def _unite(
+    centre: np.ndarray, tile: slice, visitors: np.ndarray, residents: np.ndarray, linked: np.ndarray
+) -> None:
+    """Give linked entries of a tile one centre, following one link per entry at a time."""
+    while (apart := linked & (centre[visitors, None] != centre[residents])).any():
+        outward = np.column_stack([visitors, residents[apart.argmax(axis=1)]])[apart.any(axis=1)]
+        inward = np.column_stack([residents, visitors[apart.argmax(axis=0)]])[apart.any(axis=0)]
+        old, new = to_stars(centre[np.vstack([outward, inward])])
+        centre[old] = new
+        centre[tile] = centre[centre[tile]]
 
 
 def _matrix(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

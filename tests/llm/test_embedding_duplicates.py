@@ -52,8 +52,8 @@ def test_tables_reach_their_recall_at_any_size(threshold, n_vectors):
 
 
 def test_groups_equal_comparing_all_pairs(spark, like_a_cluster, monkeypatch):
-    monkeypatch.setattr(embedding_duplicates, "TILE_VECTORS", 25)
-    monkeypatch.setattr(embedding_duplicates, "MAX_HELD_PAIRS", 200)
+    monkeypatch.setattr(embedding_duplicates, "MAX_TILE_COMPONENTS", 25 * 64)
+    monkeypatch.setattr(embedding_duplicates, "PAIRS_PER_STRIP", 200)
     chooser = np.random.default_rng(1)
     crowd = chooser.normal(size=16) + chooser.normal(0, 0.12, (120, 16))
     arc = [[math.cos(step * 0.15), math.sin(step * 0.15)] for step in range(15)]
