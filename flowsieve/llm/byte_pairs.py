@@ -19,12 +19,17 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _NO_MERGE = np.iinfo(np.int32).max
 
 
+def load_encoding(tokenizer_json: str) -> "BytePairEncoding":
+    """Read the text of a `tokenizers` JSON file. Settings that would change counts are refused."""
+    settings = json.loads(tokenizer_json)
+    _check_supported(settings)
+    return BytePairEncoding(settings)
+
+
 class BytePairEncoding:
-    """The merges of a `tokenizers` JSON file. Settings that would change counts are refused."""
+    """The ranked merges and the added tokens of a vocabulary."""
 
-    def __init__(self, tokenizer_json: str):
-        settings = json.loads(tokenizer_json)
-        _check_supported(settings)
+    def __init__(self, settings: dict):
         ids, merges = settings["model"]["vocab"], settings["model"]["merges"]
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
         self._byte_ids = np.array([ids[symbol] for symbol in _byte_symbols()], np.int64)

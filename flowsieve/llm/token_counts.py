@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.names import column
-from flowsieve.llm.byte_pairs import BytePairEncoding
+from flowsieve.llm.byte_pairs import load_encoding
 from flowsieve.llm.frames import Columns, Shared, text_bytes, text_function, with_fields
 from flowsieve.sources import filesystem
 
@@ -21,7 +21,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_column: str = "text"
     itself. Invalid UTF-8 counts as U+FFFD. Columns with the names of the added ones are replaced.
     """
     spark = docs.sparkSession
-    encoding = Shared(spark, BytePairEncoding(filesystem.read_text(spark, tokenizer_path)))
+    encoding = Shared(spark, load_encoding(filesystem.read_text(spark, tokenizer_path)))
 
     def count(texts: pa.Array) -> Columns:
         return {

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from flowsieve.errors import InputError
 from flowsieve.llm import jobs
-from flowsieve.llm.byte_pairs import BytePairEncoding
+from flowsieve.llm.byte_pairs import load_encoding
 from flowsieve.llm.token_counts import count_tokens
 from tests.comparing import assert_same_rows, rows_of, table_rows
 from tests.llm import corpus
@@ -24,7 +24,7 @@ def path(tokenizer_dir):
 
 @pytest.fixture(scope="module")
 def encoding(path):
-    return BytePairEncoding(Path(path).read_text())
+    return load_encoding(Path(path).read_text())
 
 
 @pytest.fixture(scope="module")
@@ -64,4 +64,4 @@ def test_sample_corpus(spark, sample_dir, library_count):
 
 def test_another_kind_of_tokenizer_is_refused(tokenizer_dir):
     with pytest.raises(InputError):
-        BytePairEncoding(Path(tokenizer_dir, "word_bpe_49k.json").read_text())
+        load_encoding(Path(tokenizer_dir, "word_bpe_49k.json").read_text())
