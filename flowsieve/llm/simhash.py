@@ -86,7 +86,9 @@ def drop_near_duplicates(
     listed = listed.select(*key, "n_copies", stays.alias("stays"))
     listed = Lookup.build(listed, key, "n_copies", n_staying=F.count_if("stays"))
 
-    docs = listed.attach(docs.select(*identity, F.struct("*").alias("row")), key, how="left")
+    # That list grows with the corpus, so it is never broadcast.
+    docs = docs.select(*identity, F.struct("*").alias("row"))
+    docs = listed.attach(docs, spread_by=key, how="left", shuffle=True)
     kept = docs.where(F.isnull("stays"))
     if listed.measures["n_staying"]:
         kept = kept.union(docs.where("stays").dropDuplicates(key))
