@@ -46,10 +46,9 @@ def fit_toxicity_model(
     sizes = sizes[sizes.n_bytes <= max_bytes_per_label].sort_values("key")
     fitting = sizes[sizes.groupby("label").n_bytes.cumsum() <= max_bytes_per_label]
     keys = docs.sparkSession.createDataFrame(pa.table({"key": fitting.key}))
-    sample = sample.join(F.broadcast(keys), "key").distinct().toArrow().sort_by("key")
+    texts, verdicts = _fetch(sample.join(F.broadcast(keys), "key").distinct())
 
-    n_steps = min(max(MAX_EPOCHS * len(sample) // TEXTS_PER_STEP, MIN_STEPS), max_steps)
-    texts, verdicts = sample["text"].combine_chunks(), np.asarray(sample["label"])
+    n_steps = min(max(MAX_EPOCHS * len(texts) // TEXTS_PER_STEP, MIN_STEPS), max_steps)
     return ToxicityModel.fit(texts, verdicts, n_steps, seed)
 
 
@@ -72,6 +71,15 @@ def drop_toxic(
     return score_toxicity(rows, model).where(F.col("score") < threshold).select("row.*")
 
 
+def _fetch(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The texts and labels in a fixed order, with no other copy of them left in memory."""
+    table = sample.toArrow().sort_by("key")
+    texts, labels = table["text"].combine_chunks(), np.array(table["label"])
+    del table
+    pa.default_memory_pool().release_unused()
+    return texts, labels
+
+
 def _first_per_label(rows: DataFrame, key: str, limit: int, seed: int) -> DataFrame:
     """The rows of either label whose keys have the lowest hashes."""
     clean, toxic = (

@@ -40,7 +40,7 @@ VECTORS_FROZEN_FOR = 0.25
 MIN_DEVIANCE = 5**2
 
 _WINDOWS_PER_PASS = 512
-_BYTES_PER_COUNT = 1024**2
+_BYTES_PER_COUNT = 1536 * 1024
 
 
 class _Windows:
@@ -80,7 +80,7 @@ class _Windows:
         per_word = 1 + len(GRAM_LENGTHS) * self.n_grams
         used = feature_no[ragged.ranges(ragged.bounds_of(per_word)[codes], per_word[codes])]
         _, used = ragged.distinct_pairs(np.repeat(text_no, per_word[codes]), used)
-        return pd.Series(np.bincount(used).astype(np.int32), features)
+        return pd.Series(np.bincount(used), features, np.float32).sort_index()
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,7 @@ class ToxicityModel:
             network["output_bias"] += np.log((len(toxic) + 1) / (len(clean) + 1))
             return cls(pd.Index([], np.int64), np.zeros((1, VECTOR_SIZE), np.float32), network)
 
-        evidence = _first_evidence(texts.take(clean), texts.take(toxic))
+        evidence = _first_evidence(texts, labels)
         model = cls(evidence.index, np.zeros((len(evidence) + 1, VECTOR_SIZE), np.float32), network)
         model.vectors[:-1, 0] = evidence / 2
         optimiser = Adam(network)
@@ -180,28 +180,30 @@ class ToxicityModel:
         self.vectors[distinct] = moved * np.maximum(1 - VECTOR_SHRINKAGE * pace / length, 0)
 
 
-def _first_evidence(clean_texts: pa.Array, toxic_texts: pa.Array) -> pd.Series:
+def _first_evidence(texts: pa.Array, labels: np.ndarray) -> pd.Series:
     """The features that get a vector, with how much likelier each is in toxic texts, if clearly so.
 
     These log-count ratios (Wang and Manning, 2012) point at the right window from the first step.
     """
 
-    def texts_per_feature(texts: pa.Array) -> pd.Series:
-        parts = chunks_of(texts, _BYTES_PER_COUNT)
-        counts = pd.concat(_Windows(texts[part]).texts_per_feature() for part in parts)
-        return counts.groupby(level=0).sum()
-
-    clean, toxic = map(texts_per_feature, (clean_texts, toxic_texts))
-    clean, toxic = clean.align(toxic, fill_value=0)
-    share = len(toxic_texts) / (len(clean_texts) + len(toxic_texts))
+    def texts_per_feature(label: int) -> pd.Series:
+        total = pd.Series([], pd.Index([], np.int64), np.float32)
+        for part in chunks_of(texts, _BYTES_PER_COUNT):
+            windows = _Windows(texts[part].filter(labels[part] == label))
+            total = total.add(windows.texts_per_feature(), fill_value=0)
+        return total
+
+    clean, toxic = texts_per_feature(0).align(texts_per_feature(1), fill_value=0)
+    n_texts = clean + toxic
+    features = n_texts[n_texts >= MIN_TEXTS_PER_FEATURE].nlargest(MAX_FEATURES).index
+    is_feature = n_texts.index.isin(features)
+    clean, toxic, share = clean[is_feature], toxic[is_feature], labels.mean()
     log_ratio = np.log(np.maximum(toxic / share * (1 - share) / (clean + 1), 1))
     deviance = sum(
         2 * seen * np.log(np.maximum(seen, 1) / (clean + toxic) / due)
         for seen, due in ((clean, 1 - share), (toxic, share))
     )
-    commonest = (clean + toxic).nlargest(MAX_FEATURES)
-    features = commonest.index[commonest >= MIN_TEXTS_PER_FEATURE]
-    return (log_ratio * (deviance > MIN_DEVIANCE))[features]
+    return log_ratio * (deviance > MIN_DEVIANCE)
 
 
 def _features_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
