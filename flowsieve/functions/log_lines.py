@@ -37,7 +37,7 @@ _WITH_ANY_TIME = _LAYOUT.format(time=".+?")
 _WITH_VALID_TIME = _LAYOUT.format(time=f"{_DATE}:{_CLOCK} {_OFFSET}")
 
 # Everything that ends a line in an uploaded log, apart from the pair CR LF.
-_LINE_ENDS = r"\n-\r\x1c-\x1e\x85\u2028\u2029"
+_LINE_END = r"[\n-\r\x1c-\x1e\x85\u2028\u2029]"
 
 
 def is_request(line: Column) -> Column:
@@ -101,8 +101,12 @@ def decode(content: Column, encoding: Column) -> Column:
 
 def lines_of(text: Column) -> Column:
     """The lines of a text. A line end at its very end starts no further line."""
-    unified = F.replace(text, F.lit("\r\n"), F.lit("\n"))
-    return F.regexp_extract_all(unified, F.lit(rf"(?!\z)([^{_LINE_ENDS}]*+)[{_LINE_ENDS}]?"), 1)
+
+    def without_empty_last(pieces: Column) -> Column:
+        return F.slice(pieces, 1, F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int"))
+
+    pieces = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), _LINE_END)
+    return F.transform(F.array(pieces), without_empty_last)[0]
 
 
 def _word(line: Column, position: int) -> Column:
