@@ -44,6 +44,13 @@ def split_fields(record: Column) -> Column:
     )
 
 
+def count_fields(record: Column) -> Column:
+    """The number of values that `split_fields` gives, but 0 for empty text."""
+    n_commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    n_written = F.regexp_count(F.concat(F.lit(","), record), F.lit(f",{_FIELD}"))
+    return F.when(record == "", 0).when(record.contains('"'), n_written).otherwise(n_commas + 1)
+
+
 def join_fields(values: Column) -> Column:
     """The record that holds an array of values; the inverse of `split_fields`."""
     return F.array_join(F.transform(values, _quote), ",", "")

@@ -1,9 +1,9 @@
 """Parsing CSV files in splits, each file by its own header, and finding those that are damaged.
 
 Spark's own reader applies one header to all files, and cuts or drops damaged records in silence.
-Here the files are read once as text, and their records are stored as arrays of fields. Headers and
-faults are then found from the narrow columns of that table. Only files in which a quoted field
-spans lines are read again, and those too are split over tasks.
+Here the files are read once as text, and each record is stored with a few facts about it. Headers
+and faults are then found from those narrow columns. A quoted field that spans lines is first stored
+in parts, and only such parts are joined afterwards.
 """
 
 from collections.abc import Callable
@@ -16,19 +16,20 @@ from pyspark.sql import functions as F
 from flowsieve.functions import csv_text
 from flowsieve.functions.numbers import WHITE_SPACE, strip
 from flowsieve.operators.lookup import Lookup
-from flowsieve.operators.partitioning import spread
 from flowsieve.sources.storage import store, store_measured
 
 # Files are cut at line feeds alone, so that a quoted carriage return is kept. A file that has no
 # line feed at all is therefore read by one task.
 LINE_FEED = "\n"
 
-# Up to so many files with multi-line records are named in a filter, which spares reading the rest.
-MAX_NAMED_FILES = 10_000
-RECORDS_PER_BLOCK = 100_000
+# What is stored of a record.
+RECORD_COLUMNS = (
+    *("file", "split", "record_no", "text", "starts_line"),
+    *("n_fields", "digest", "is_open", "is_utf8"),
+)
 
-# What is known of a record besides its `fields`.
-RECORD_COLUMNS = ("file", "split", "record_no", "n_fields", "digest", "is_open", "is_utf8")
+_SPLIT = ["file", "split"]
+_CASES = ("if_outside", "if_inside")
 
 
 def located_lines(text: DataFrame) -> DataFrame:
@@ -45,6 +46,22 @@ def decoded_path(uri: Column) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
+def record_text() -> Column:
+    """A record's `text` without the line ends around it."""
+    text = F.col("text")
+    # Trimming decodes every character, so it is spared where one byte at most has to go.
+    n_bytes = F.octet_length(text) - text.endswith("\r").cast("int")
+    is_unusual = text.startswith("\r") | text.startswith("\n") | text.endswith("\r\r")
+    return F.when(is_unusual, F.btrim(F.make_valid_utf8(text), F.lit("\r\n"))).otherwise(
+        F.substring(text.cast("binary"), 1, n_bytes).cast("string")
+    )
+
+
+def record_fields() -> Column:
+    """The values in a record's `text`."""
+    return csv_text.split_fields(record_text())
+
+
 @dataclass(frozen=True)
 class CsvFiles:
     """Parsed files. `files` has each `file` with its `fault` and `layout`, its header's hash."""
@@ -65,13 +82,14 @@ class CsvFiles:
         positions of the fields are then known, and `prepare` can work on them in the same pass. It
         must keep all rows and the `RECORD_COLUMNS`.
         """
-        parsed, is_open = prepare(_records(lines, header)), F.col("is_open")
-        parsed, found = store_measured(parsed, {"n_open": F.count_if(is_open)})
+        parsed = prepare(_with_facts(_cut_at_returns(lines), header))
+        parsed, found = store_measured(parsed, {"n_open": F.count_if("is_open")})
         if found["n_open"]:
-            spanning = _marking(store(parsed.where(is_open).select("file").distinct()))
-            joined = _join_quoted_lines(spanning(lines).where("is_marked").drop("is_marked"))
-            plain = spanning(parsed).where(~F.col("is_marked")).drop("is_marked")
-            parsed = plain.unionByName(store(prepare(_records(joined, header))))
+            parts = _spanning_parts(parsed)
+            joined = store(prepare(_with_facts(_join(parts.attach(parsed, ["file"])), header)))
+            whole = parts.attach(parsed, ["file"], how="anti")
+            parsed = whole.unionByName(joined)
+        parsed = parsed.where(F.col("n_fields") > 0)
         files = _summarize(parsed)
         if header:
             other_header = F.when(F.col("layout") == 0, "has another header")
@@ -89,37 +107,42 @@ class CsvFiles:
         first = F.min(F.struct("file", "header_no")).alias("first")
         examples = dict(self.files.table.groupBy("layout").agg(first).collect())
         is_example = F.col("record_no").isin([each.header_no for each in examples.values()])
-        found = self._parsed.where(is_example & F.col("digest").isin(*examples))
-        names = dict(found.select("digest", "fields").collect())
+        names = dict(self._parsed.where(is_example).select("digest", record_fields()).collect())
         in_order = sorted(examples, key=examples.get)
         return {layout: [name.strip(WHITE_SPACE) for name in names[layout]] for layout in in_order}
 
     def records(self) -> DataFrame:
-        """Each record's `fields` and its file's columns. `record_no` counts up in a `split`."""
+        """The records with their files' columns. They are in order by `split` and `record_no`."""
         with_headers = self.files.attach(self._parsed, spread_by=["record_no"])
         return with_headers.where(F.col("record_no") != F.col("header_no"))
 
 
-def _records(lines: DataFrame, header: list[str] | None) -> DataFrame:
-    record, fields = F.col("record"), F.col("fields")
-    digest = F.xxhash64(record)
-    if header:
-        starts_alike = strip(fields[0]) == header[0]
-        digest = (starts_alike & (F.transform(fields, strip) == F.lit(header))).cast("bigint")
-    written = F.explode(csv_text.split_records(F.make_valid_utf8("line"))).alias("record")
-    records = lines.select("file", "split", F.is_valid_utf8("line").alias("is_utf8"), written)
-    return records.withColumn("fields", csv_text.split_fields(record)).select(
-        "file",
-        "split",
+def _cut_at_returns(lines: DataFrame) -> DataFrame:
+    """Cut the lines after carriage returns as well, leaving nothing of them out."""
+    line = F.col("line")
+    is_whole = ~line.contains("\r") | ~line.rlike(r"\r[^\r]")
+    parts = F.when(is_whole, F.array(line)).otherwise(F.split(line, r"(?<=\r)(?=[^\r])"))
+    texts = F.posexplode(parts).alias("at", "text")
+    return lines.select(*_SPLIT, F.is_valid_utf8("line").alias("is_utf8"), texts).select(
+        *_SPLIT,
         F.monotonically_increasing_id().alias("record_no"),
-        fields,
-        F.array_size(fields).alias("n_fields"),
-        digest.alias("digest"),
-        csv_text.leaves_quote_open(record).alias("is_open"),
+        "text",
+        (F.col("at") == 0).alias("starts_line"),
         "is_utf8",
     )
 
 
+def _with_facts(records: DataFrame, header: list[str] | None) -> DataFrame:
+    text = F.col("text")
+    digest = F.xxhash64(text)
+    if header:
+        is_expected = F.transform(record_fields(), strip) == F.lit(header)
+        digest = (text.contains(header[0]) & is_expected).cast("bigint")
+    n_fields = csv_text.count_fields(record_text())
+    is_open = csv_text.leaves_quote_open(text)
+    return records.withColumns({"n_fields": n_fields, "digest": digest, "is_open": is_open})
+
+
 def _summarize(parsed: DataFrame) -> DataFrame:
     def merge(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
         first = (F.min_by(name, order).alias(name) for name in ("header_no", "layout", "width"))
@@ -133,7 +156,7 @@ def _summarize(parsed: DataFrame) -> DataFrame:
 
     as_header = {"header_no": "record_no", "layout": "digest", "width": "n_fields"}
     records = parsed.withColumns({new: F.col(old) for new, old in as_header.items()})
-    splits = merge(records.withColumn("n_records", F.lit(1)), ["file", "split"], "record_no")
+    splits = merge(records.withColumn("n_records", F.lit(1)), _SPLIT, "record_no")
     fault = (
         F.when(~F.col("is_utf8"), "is not UTF-8")
         .when(F.col("is_open"), "leaves a quoted field open")
@@ -143,65 +166,64 @@ def _summarize(parsed: DataFrame) -> DataFrame:
     return files.select("file", "header_no", "layout", "n_records", fault.alias("fault"))
 
 
-def _marking(files: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A step that adds `is_marked`: whether a row is from one of these files."""
-    named = [row.file for row in files.take(MAX_NAMED_FILES + 1)]
-    if len(named) <= MAX_NAMED_FILES:
-        return lambda rows: rows.withColumn("is_marked", F.col("file").isin(named))
-    marked = files.withColumn("is_marked", F.lit(True))
-    return lambda rows: rows.join(marked, "file", "left").fillna(False, "is_marked")
+def _spanning_parts(parsed: DataFrame) -> Lookup:
+    """The `record_no` of every part of a multi-line record, with that record's `owner` in its file.
+
+    Whether a part ends inside quotes depends only on whether it starts there. Each split works that
+    out for both cases, and a pass over the splits of a file tells which is the true one. Only parts
+    with a quote can change anything, so just they and the ends of each split are looked at. A field
+    that never closes is not joined, and remains a fault.
+    """
+    text, record_no = F.col("text"), F.col("record_no")
+    ends = parsed.groupBy(_SPLIT).agg(
+        F.min(record_no).alias("first"), F.max(record_no).alias("last"), F.count("*").alias("n")
+    )
+    steps = (
+        Lookup.build(ends, _SPLIT, "n")
+        .attach(parsed, spread_by=["record_no"])
+        .where(text.contains('"') | record_no.isin(F.col("first"), F.col("last")))
+        .select(
+            *_SPLIT,
+            record_no,
+            F.col("is_open").alias("if_outside"),
+            csv_text.leaves_quote_open(F.concat(F.lit('"'), text)).alias("if_inside"),
+        )
+    )
+    steps = store(_chain(steps, _SPLIT, "record_no"))
 
+    in_split, ends_inside = Window.partitionBy(_SPLIT).orderBy(record_no), _true_case("")
+    is_end = (~ends_inside).cast("int")
+    steps = steps.join(_split_starts(steps), _SPLIT).withColumns(
+        {
+            "owner": F.col("n_earlier") + F.sum(is_end).over(in_split) - is_end,
+            "goes_on": F.coalesce(F.lag(ends_inside).over(in_split), "starts_inside"),
+            "since": F.coalesce(F.lag(record_no).over(in_split) + 1, record_no),
+        }
+    )
+    covered = F.sequence(F.when(F.col("goes_on"), F.col("since")).otherwise(record_no), record_no)
+    parts = steps.where((F.col("goes_on") | ends_inside) & (F.col("owner") < F.col("n_closed")))
+    parts = parts.select(F.explode(covered).alias("record_no"), "owner", F.lit(1).alias("n"))
+    return Lookup.build(parts, ["record_no"], "n")
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines that a quoted field spans. A field that never closes becomes a lone quote.
 
-    Whether a line ends inside quotes depends only on whether it starts there. Each split works
-    that out for both cases, and a pass over the splits of a file tells which case is the true one.
-    """
-    line, cases = F.col("line"), ("if_outside", "if_inside")
-    ends_inside = map(csv_text.leaves_quote_open, (line, F.concat(F.lit('"'), line)))
-    lines = lines.withColumns(dict(zip(cases, ends_inside), no=F.monotonically_increasing_id()))
-    lines = store(_chain(lines, ["file", "split"], "no"))
-
-    splits = lines.groupBy("file", "split").agg(
-        *(F.max_by(case, "no").alias(case) for case in cases),
-        *(F.count_if(~F.col(case)).alias(f"n_ends_{case}") for case in cases),
+def _split_starts(steps: DataFrame) -> DataFrame:
+    """Whether each split starts inside quotes, and the record ends before it and in its file."""
+    splits = steps.groupBy(_SPLIT).agg(
+        *(F.max_by(case, "record_no").alias(case) for case in _CASES),
+        *(F.count_if(~F.col(case)).alias(f"n_ends_{case}") for case in _CASES),
     )
-    in_file = Window.partitionBy("file").orderBy("split")
-    n_ends = _true_case("n_ends_")
-    splits = (
+    in_file, n_ends = Window.partitionBy("file").orderBy("split"), _true_case("n_ends_")
+    return (
         _chain(splits, ["file"], "split")
         .withColumn("starts_inside", F.lag("if_outside", default=False).over(in_file))
         .select(
-            "file",
-            "split",
+            *_SPLIT,
             "starts_inside",
             (F.sum(n_ends).over(in_file) - n_ends).alias("n_earlier"),
             F.sum(n_ends).over(Window.partitionBy("file")).alias("n_closed"),
         )
     )
 
-    is_end = (~_true_case("")).cast("int")
-    in_split = Window.partitionBy("file", "split").orderBy("no")
-    lines = lines.join(splits, ["file", "split"]).withColumn(
-        "record", F.col("n_earlier") + F.sum(is_end).over(in_split) - is_end
-    )
-    closes = F.col("record") < F.col("n_closed")
-    parts = lines.select(
-        "file",
-        F.floor(F.col("record") / RECORDS_PER_BLOCK).alias("block"),
-        "record",
-        F.when(closes, F.struct("split", "no", line)).alias("part"),
-    )
-    joined = F.array_join(F.sort_array(F.collect_list("part"))["line"], LINE_FEED)
-    return (
-        spread(parts, "file", "block")
-        .groupBy("file", "block", "record")
-        .agg(F.when(F.count("part") > 0, joined).otherwise('"').alias("line"))
-        .sortWithinPartitions("file", "record")
-        .select("file", F.col("block").alias("split"), line)
-    )
-
 
 def _true_case(prefix: str) -> Column:
     inside, outside = F.col(f"{prefix}if_inside"), F.col(f"{prefix}if_outside")
@@ -214,7 +236,7 @@ def _chain(steps: DataFrame, group: list[str], order: str) -> DataFrame:
     A step keeps the state, flips it, or settles it. So the state is the one last settled, flipped
     as often as the steps since have flipped it.
     """
-    outside, inside, flipped = map(F.col, ("if_outside", "if_inside", "flipped"))
+    outside, inside, flipped = map(F.col, (*_CASES, "flipped"))
     so_far = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     steps = steps.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
     settled = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(so_far)
@@ -224,3 +246,17 @@ def _chain(steps: DataFrame, group: list[str], order: str) -> DataFrame:
             "if_inside": F.coalesce(settled, F.lit(True)) != flipped,
         }
     ).drop("flipped")
+
+
+def _join(parts: DataFrame) -> DataFrame:
+    """One record for each owner, in the place of its first part."""
+    text = F.concat(F.when(F.col("starts_line"), LINE_FEED).otherwise(""), "text").alias("text")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "record_no", text)))
+    joined = parts.groupBy("file", "owner").agg(
+        in_order[0]["split"].alias("split"),
+        in_order[0]["record_no"].alias("record_no"),
+        F.array_join(in_order["text"], "").alias("text"),
+        F.lit(True).alias("starts_line"),
+        F.bool_and("is_utf8").alias("is_utf8"),
+    )
+    return joined.drop("owner")

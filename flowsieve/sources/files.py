@@ -11,9 +11,9 @@ from flowsieve.functions import log_lines
 from flowsieve.functions.names import column
 from flowsieve.functions.numbers import VALUE_TYPES, WHITE_SPACE, to_number, value_type_rank
 from flowsieve.operators.flows import HEADERS, TRAINING_COLUMNS
-from flowsieve.operators.lookup import Lookup
 from flowsieve.operators.ordering import with_running_total
 from flowsieve.operators.projection import compute_once
+from flowsieve.sources import csv_files
 from flowsieve.sources.csv_files import LINE_FEED, CsvFiles, decoded_path, located_lines
 from flowsieve.sources.tables import MAX_BATCH_BYTES
 
@@ -51,16 +51,12 @@ def read_flows_raw(
 def read_flows_numbered(
     spark: SparkSession, path: str, name: str = "row_no", reserved: Collection[str] = ()
 ) -> DataFrame:
-    """Like `read_flows_raw`, with each record's position from 0; files count in order of name.
-
-    Records are counted within each split of a file, and only the splits are put in order.
-    """
+    """Like `read_flows_raw`, with each record's position from 0; files count in order of name."""
     records, columns = _read_by_name(spark, path, (), [name, *reserved])
-    split = ["file", "split"]
-    splits = records.groupBy(split).agg(F.count("*").alias("n"), F.max("record_no").alias("last"))
-    ends = Lookup.build(with_running_total(splits, "end", F.col("n"), split), split, "n")
-    position = F.col("end") - 1 - (F.col("last") - F.col("record_no"))
-    return ends.attach(records, spread_by=["record_no"]).select(*columns, position.alias(name))
+    order = ["file", "split", "record_no"]
+    packed = records.select(*order, F.struct(*columns).alias("values"))
+    counted = with_running_total(packed, "count", F.lit(1), order)
+    return counted.select("values.*", (F.col("count") - 1).alias(name))
 
 
 def read_flows_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -141,7 +137,7 @@ def _read_by_name(
             raise MissingColumnError(f"{lacking.file} has no column {', '.join(missing)}")
 
     layouts = list(parsed.headers)
-    records = parsed.records().withColumn(
+    records = compute_once(parsed.records(), {"fields": csv_files.record_fields()}).withColumn(
         "layout_no", F.array_position(F.lit(layouts), F.col("layout")).cast("int") - 1
     )
     columns = []

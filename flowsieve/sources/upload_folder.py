@@ -10,12 +10,18 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions import csv_text, log_lines
+from flowsieve.functions import log_lines
 from flowsieve.operators import pieces, uploads
 from flowsieve.operators.lookup import Lookup
 from flowsieve.operators.uploads import NETWORK, WEB, Uploads
 from flowsieve.sources import filesystem
-from flowsieve.sources.csv_files import LINE_FEED, CsvFiles, decoded_path, located_lines
+from flowsieve.sources.csv_files import (
+    LINE_FEED,
+    CsvFiles,
+    decoded_path,
+    located_lines,
+    record_text,
+)
 from flowsieve.sources.storage import scratch_path, small_table
 
 MAX_WHOLE_BYTES = 64 * 1024**2
@@ -92,7 +98,7 @@ def _csv_pieces(lines: DataFrame) -> DataFrame:
     files = parsed.files.table.join(headers, "layout")
     items = parsed.records().where(is_sound).withColumnRenamed("record_no", "item_no")
     return _as_pieces(
-        items.withColumn("item", csv_text.join_fields(F.col("fields"))),
+        items.withColumn("item", record_text()),
         files.withColumn("header", F.when(is_sound, F.col("names"))),
     )
 

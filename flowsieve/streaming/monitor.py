@@ -16,7 +16,7 @@ from flowsieve.operators import flows
 from flowsieve.operators.projection import compute_once
 from flowsieve.operators.uploads import NETWORK, Uploads, mode_of
 from flowsieve.sources import filesystem
-from flowsieve.sources.csv_files import RECORD_COLUMNS, CsvFiles, decoded_path
+from flowsieve.sources.csv_files import RECORD_COLUMNS, CsvFiles, decoded_path, record_fields
 from flowsieve.sources.files import FEED_HEADER, field_at
 from flowsieve.sources.storage import small_table, store
 from flowsieve.streaming.runner import DEFAULT_INTERVAL, run_checkpointed
@@ -155,7 +155,7 @@ class CsvMonitor(FlowMonitor):
         """Score records by the positions of the expected header, before their files are judged."""
         at = {name: self.header.index(name) for name in self.header}
         columns = {name: field_at(at.get(header, -1)) for name, header in flows.HEADERS.items()}
-        return super().score(compute_once(batch, columns))
+        return super().score(compute_once(batch, {"fields": record_fields()}).withColumns(columns))
 
     def count_files(self, scored: DataFrame) -> DataFrame:
         counts = super().count_files(scored.withColumnRenamed("file", "file_name"))

@@ -6,15 +6,18 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowsieve import cli
 from flowsieve.errors import EmptyInputError, InputError, MissingColumnError
 from flowsieve.operators.flows import HEADERS
 from flowsieve.plans import file_jobs
-from flowsieve.sources import csv_files, files
+from flowsieve.sources import files
+from flowsieve.sources.csv_files import LINE_FEED, CsvFiles, located_lines, record_fields
 from flowsieve.sources.filesystem import current_version
 from flowsieve.streaming.runner import UNTIL_CAUGHT_UP
-from tests.comparing import assert_same_rows, rows_of
+from tests import brute_force
+from tests.comparing import assert_same_rows, rows_of, table_rows
 from tests.made_up import ODD_NOTES, csv_bytes, flow, log_line
 
 # All log lines, flows and damaged files in these tests are made up.
@@ -54,13 +57,10 @@ def test_columns_are_matched_by_name_across_files(spark, tmp_path):
     assert_same_rows(rows_of(typed.select("a", "d")), [(1.0, None), (4.5, 7), (None, None)])
 
 
-@pytest.mark.parametrize("max_named_files", [10, 0])
-def test_quoted_line_breaks_are_read_across_splits(
-    spark, tmp_path, configure, monkeypatch, max_named_files
-):
+@pytest.mark.parametrize("broadcast_bytes", [10**6, -1])
+def test_quoted_line_breaks_are_read_across_splits(spark, tmp_path, configure, broadcast_bytes):
     configure({"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.maxPartitionNum": "8"})
-    monkeypatch.setattr(csv_files, "MAX_NAMED_FILES", max_named_files)
-    monkeypatch.setattr(csv_files, "RECORDS_PER_BLOCK", 40)
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     draw, notes = random.Random(4), [*ODD_NOTES[2:-1], "many\n\n" * 90]
     rows = [(*draw.choices(notes, k=2), no) for no in range(300)]
     text = io.StringIO()
@@ -70,6 +70,22 @@ def test_quoted_line_breaks_are_read_across_splits(
     assert_same_rows(rows_of(read), [*rows, ('5"', "x", 300)])
 
 
+def test_odd_files_are_read_as_a_plain_csv_parser_reads_them(spark, odd_dir, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "9", "spark.sql.files.maxPartitionNum": "8"})
+    contents = {row["upload_id"]: row["file_bytes"] for row in table_rows(odd_dir, "uploads")}
+    odd = [upload for upload in brute_force.uploads(odd_dir) if upload.name == "soup.csv"]
+    folder = _folder(tmp_path, {str(upload.id): contents[upload.id] for upload in odd})
+    parsed = CsvFiles.parse(located_lines(spark.read.text(folder, lineSep=LINE_FEED)))
+    upload_id = F.substring_index("file", "/", -1).cast("int")
+    sound = parsed.files.table.where("fault IS NULL").select(upload_id)
+    assert_same_rows(rows_of(sound), [(upload.id,) for upload in odd if upload.readable])
+    records = parsed.records().where("fault IS NULL").select(upload_id, record_fields()).collect()
+    assert_same_rows(
+        [(no, [*fields, "", ""][:3]) for no, fields in records],
+        [(upload.id, record) for upload in odd for record in upload.records],
+    )
+
+
 @pytest.mark.parametrize(
     ("damage", "fault"),
     [
