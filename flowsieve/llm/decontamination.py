@@ -40,7 +40,8 @@ def mark_contamination(
 
     Null and wordless texts, on either side, match nothing. Each row is judged by itself, however
     long or often repeated. An id that several items share is listed once; an item without an id
-    hits words but is not listed. Columns with the names of the added ones are replaced.
+    hits words but is not listed. Columns with the names of the added ones are replaced. An empty
+    benchmark hits nothing, and an empty corpus stays empty.
     """
     rows = _with_hits(docs, benchmark, window_words, text_column)
     return with_fields(rows, F.col("hits"), keep="row")

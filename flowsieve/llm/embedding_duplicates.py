@@ -51,7 +51,7 @@ def group_similar_vectors(
     A row links with nothing if its `within` is null, or if its vector is null, empty or zero or
     has a null or non-finite component. Vectors of different lengths never link. Repeated rows link
     with each other, and each gets a result row. A null id names no group. Other columns are
-    ignored.
+    ignored. An empty table gives an empty result.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must be in (0, 1] and the recall in (0, 1)")

@@ -116,7 +116,8 @@ class LanguageModel:
 
         `score` is the model's, and `base_score` that of the smoothed unigram counts. A null or
         empty text is its end token alone. Texts of any length are scored whole. Every row gets a
-        result row, also with a null or repeated id. Other columns are ignored.
+        result row, also with a null or repeated id. Other columns are ignored. An empty table
+        gives an empty result.
         """
         shared = Shared(docs.sparkSession, self.vocabulary)
         score_frequent = text_function(

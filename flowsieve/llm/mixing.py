@@ -27,9 +27,10 @@ class Mixer:
     than others of their source to be sampled, in proportion as far as probabilities allow. Null
     and negative values of either count as 0, and such documents get whole copies only.
 
-    A null source is a source like any other. Draws are hashes of the seed, the id and the size, so
-    reruns agree under any partitioning. Of rows that tie in rank, as repeated rows do, as many are
-    taken as fit. An empty corpus gives an empty mix.
+    A null source is a source like any other, and a null id an id. Draws are hashes of the seed, the
+    id and the size, so reruns agree under any partitioning. Of rows that tie in rank, as repeated
+    rows do, as many are taken as fit. A document is taken whole or not at all, however large. An
+    empty corpus gives an empty mix.
     """
 
     def __init__(

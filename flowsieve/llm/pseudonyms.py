@@ -36,7 +36,8 @@ def pseudonymize(
     plans, so guard those like the key. As in any permutation, a value may by chance stay as it is.
 
     Null texts stay null and empty ones empty, with nothing replaced. Each row is done by itself,
-    however long or often repeated. Columns with the names of the added ones are replaced.
+    however long or often repeated. Columns with the names of the added ones are replaced. An empty
+    table stays empty.
     """
     result = pseudonymized(column(text_column), key, kinds, inverse)
     added = ["n_replaced", "replaced_kinds"]

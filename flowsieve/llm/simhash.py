@@ -52,6 +52,7 @@ def group_near_duplicates(
     that its links reach. A text shorter than a shingle is one shingle. Null and wordless texts
     have fingerprint zero, and so form one group. Repeated rows each get a result row. A null id
     names no group, so a group of only such rows has a null name. Other columns are ignored.
+    Texts of any length count whole, and an empty table gives an empty result.
     """
     fingerprint = _fingerprint(text_column, shingle_words)
     rows = _grouped(docs.select(column(id_column).alias("id"), fingerprint), radius)

@@ -44,6 +44,7 @@ def remove_repeated_passages(
 
     A null text has no words and stays null; texts shorter than a window are left alone. A repeated
     row is another occurrence. Null and repeated ids are carried through. Other columns are ignored.
+    Texts of any length are searched whole, and an empty table gives an empty result.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word")

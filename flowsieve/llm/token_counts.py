@@ -19,6 +19,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_column: str = "text"
 
     Null and empty texts have 0 of both. Texts of any length are counted whole, and each row by
     itself. Invalid UTF-8 counts as U+FFFD. Columns with the names of the added ones are replaced.
+    An empty table stays empty.
     """
     spark = docs.sparkSession
     encoding = Shared(spark, load_encoding(filesystem.read_text(spark, tokenizer_path)))

@@ -56,7 +56,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     """Add `score`, from 0 to 1: that of the worst of all the overlapping windows of the text.
 
     Scores weigh both labels equally, however rare one is. Null and wordless texts score 0. Each row
-    is scored by itself, however long or often repeated. A column named `score` is replaced.
+    is scored by itself, however long or often repeated. A column named `score` is replaced. An
+    empty table stays empty.
     """
     shared = Shared(docs.sparkSession, model)
     score = text_function(lambda texts: {"score": shared.value.score(texts)}, "score double")

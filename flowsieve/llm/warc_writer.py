@@ -39,7 +39,8 @@ def write_warc(
 
     A null payload is empty, a null URL is left out, and line breaks in a URL are percent-encoded.
     A null id counts as the smallest. Rows that tie for the largest id are each a response, under
-    one record id. Without rows there are no records. Other columns are ignored.
+    one record id. A payload of any length is one record. Without rows there are no records. Other
+    columns are ignored.
     """
     payload = F.coalesce(column(payload_column).cast("binary"), F.lit(b""))
     rows = pages.select(
