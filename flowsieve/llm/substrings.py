@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -81,10 +81,14 @@ def _with_cleared(rows: DataFrame, name: str, by_key: GroupedData, window: int)
         F.count("*").alias("n_places"),
         *(F.min(part).alias(part) for part in _ROW_KEY),
     )
-    start = floor_div(F.col("span"), window)
-    span = F.struct(start.alias("start"), (start + F.col("span") % window + 1).alias("stop"))
+
+    def unpacked(span: Column) -> Column:
+        start = floor_div(span, window)
+        return F.struct(start.alias("start"), (start + span % window + 1).alias("stop"))
+
     lone = counted.where(F.col("n_places") == 1).groupBy(*_ROW_KEY)
-    return rows.join(lone.agg(F.collect_list(span).alias(name)), _ROW_KEY, "left")
+    cleared = lone.agg(F.transform(F.collect_list("span"), unpacked).alias(name))
+    return rows.join(cleared, _ROW_KEY, "left")
 
 
 def _anchor_occurrences(chunks: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
