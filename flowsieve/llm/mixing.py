@@ -25,7 +25,7 @@ class Mixer:
 
     `size` gives a document's size in any whole unit. `preference` makes some documents likelier
     than others of their source to be sampled, in proportion as far as probabilities allow. Null
-    and negative values of either count as 0, and such documents get whole copies only.
+    and negative values of either count as 0, and a document of size 0 gets whole copies only.
 
     A null source is a source like any other, and a null id an id. Draws are hashes of the seed, the
     id and the size, so reruns agree under any partitioning. Of rows that tie in rank, as repeated
