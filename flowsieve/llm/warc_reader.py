@@ -3,8 +3,8 @@
 Spark's text reader cuts the files into pieces wherever a line starts with the magic "WARC/1.". A
 payload may hold that too, or even whole records. So a piece with a plausible header is only a
 candidate, which points by its Content-Length at its successor, and `record_chains` keeps those
-reachable from the file's start. Only offsets are shuffled for that, and then the few records that
-false magic had cut up.
+reachable from the file's start. Only offsets and digests are stored and shuffled for that. A second
+pass reads the records, and shuffles just the few that false magic had cut up.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,19 +31,23 @@ def read_warc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     when the records before the damage are returned. Empty files hold no records. An absent field
     is null, and an empty payload empty. A record may be of any size that fits one value.
     """
-    pieces = store(_read_pieces(spark, path), compression="zstd")
-    placed = store(_with_positions(pieces.drop("content")))
-    chained = assign_pieces(placed).join(placed.select("piece_no", "next_position"), "piece_no")
+    pieces = _read_pieces(spark, path)
+    placed = store(_with_positions(store(pieces.drop("content"))))
+    chained = assign_pieces(placed).join(placed["piece_no", "next_position", "digest"], "piece_no")
     chained = store(chained.withColumn("is_end", F.col("next_position") == F.col("record_end")))
     if strict:
         _refuse_damaged(placed, chained)
 
-    whole = chained.where(F.col("is_start") & F.col("is_end"))
-    others = placed.select("piece_no").join(whole, "piece_no", "anti")
-    others = others.join(chained.drop("file"), "piece_no", "left").withColumn("n_rows", F.lit(1))
-    pieces = Lookup.build(others, ["piece_no"], "n_rows").attach(pieces, ["piece_no"], "left")
-    records = pieces.where(F.isnull("n_rows")).select("file", "content")
-    return _parse(records.union(_reassemble(pieces.where(F.isnotnull("record_end")))))
+    # The second pass may split the files otherwise, so it knows a piece by its digest alone. All
+    # pieces that equal one which is no whole record take their places from the chain.
+    odd = placed.join(chained.where(F.col("is_start") & F.col("is_end")), "piece_no", "anti")
+    odd = Lookup.build(odd.groupBy("digest").count(), ["digest"], "count")
+    if odd.n_rows == 0:
+        return _parse(pieces)
+    pieces = odd.attach(pieces["file", "digest", "content"], spread_by=["file"], how="left")
+    contents = pieces.where(F.isnotnull("count"))["digest", "content"].distinct()
+    plain = pieces.where(F.isnull("count"))["file", "content"]
+    return _parse(plain.union(_reassemble(chained.join(contents, "digest"))))
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
@@ -82,6 +86,7 @@ def _read_pieces(spark: SparkSession, path: str) -> DataFrame:
         "piece_no",
         (F.octet_length("value") + len(_CUT)).alias("n_bytes"),
         F.when(has_version, claimed + len(MAGIC)).alias("claimed_bytes"),
+        F.unhex(F.sha2("value", 256)).alias("digest"),
         F.col("value").cast("binary").alias("content"),
     )
 
@@ -111,6 +116,7 @@ def _with_positions(pieces: DataFrame) -> DataFrame:
         "file",
         "split",
         "piece_no",
+        "digest",
         position.alias("position"),
         F.least(position + F.col("n_bytes"), "end").alias("next_position"),
         F.coalesce(position + F.col("claimed_bytes"), F.lit(NOWHERE)).alias("successor"),
