@@ -64,15 +64,12 @@ def temporary_tables() -> Iterator[None]:
 
 
 def store(
-    rows: DataFrame,
-    folder: str | None = None,
-    partition_by: str | list[str] | None = None,
-    compression: str | None = None,
+    rows: DataFrame, folder: str | None = None, partition_by: str | list[str] | None = None
 ) -> DataFrame:
     """Compute the rows now, write them to a new folder, and return the written table."""
     spark = rows.sparkSession
     folder = folder or scratch_path(spark)
-    rows.write.parquet(folder, partitionBy=partition_by, compression=compression)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
