@@ -13,7 +13,8 @@ CONTEXT = 3
 VECTOR_SIZE = 16
 NOISE_SYMBOLS = 32
 TOKENS_PER_STEP = 1024
-TOKENS_PER_PRODUCT = 192
+TOKENS_PER_BLOCK = 8192
+TOKENS_PER_PRODUCT = 112
 
 
 class LogBilinearModel:
@@ -44,16 +45,15 @@ class LogBilinearModel:
     def log_probabilities(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The natural logarithm of each one's probability, normalised over all symbols."""
         offsets = self.weights["bias"] + np.log(self.unigram, dtype=np.float32)[:, None]
-        outputs = np.ascontiguousarray(np.hstack([self.weights["target"], offsets]).T)
-        predicted = np.ones((TOKENS_PER_PRODUCT, VECTOR_SIZE + 1), np.float32)
+        outputs = np.hstack([self.weights["target"], offsets])
         result = np.empty(len(positions))
-        for first in range(0, len(positions), TOKENS_PER_PRODUCT):
-            batch = positions[first : first + TOKENS_PER_PRODUCT]
-            predicted[: len(batch), :-1] = self._predict(symbols, batch)[0]
-            scores = predicted[: len(batch)] @ outputs
-            own = scores[np.arange(len(batch)), symbols[batch]]
-            result[first : first + len(batch)] = own - _log_totals(scores)
-        return result
+        for first in range(0, len(positions), TOKENS_PER_BLOCK):
+            batch = positions[first : first + TOKENS_PER_BLOCK]
+            predicted = np.ones((len(batch), VECTOR_SIZE + 1), np.float32)
+            predicted[:, :-1] = self._predict(symbols, batch)[0]
+            own = np.einsum("bd,bd->b", predicted, outputs.take(symbols[batch], axis=0))
+            result[first : first + len(batch)] = own - _log_totals(predicted, outputs)
+        return np.minimum(result, 0)
 
     def gradients(
         self, symbols: np.ndarray, positions: np.ndarray, noise: np.ndarray
@@ -104,10 +104,15 @@ class LogBilinearModel:
         return np.einsum("cbd,cd->bd", vectors, self.weights["position"][:, 0]), before, vectors
 
 
-def _log_totals(scores: np.ndarray) -> np.ndarray:
-    """The logarithm of each row's sum of exponentials. Training keeps most near 0."""
+def _log_totals(predicted: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+    """The logarithm of each prediction's sum of exponentials. Training keeps most near 0."""
+    by_column, ones = outputs.T.copy(), np.ones(len(outputs), np.float32)
+    totals = np.empty(len(predicted), np.float32)
     with np.errstate(all="ignore"):
-        totals = np.log(np.exp(scores) @ np.ones(scores.shape[1], scores.dtype))
+        for first in range(0, len(predicted), TOKENS_PER_PRODUCT):
+            scores = predicted[first : first + TOKENS_PER_PRODUCT] @ by_column
+            totals[first : first + len(scores)] = np.exp(scores, out=scores) @ ones
+        totals = np.log(totals)
     out_of_range = ~(np.abs(totals) < 50)
-    totals[out_of_range] = np.logaddexp.reduce(scores[out_of_range], axis=1)
+    totals[out_of_range] = np.logaddexp.reduce(predicted[out_of_range] @ by_column, axis=1)
     return totals
