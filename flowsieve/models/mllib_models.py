@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler, VectorIndexerModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 
 from flowsieve.errors import InputError
@@ -20,7 +21,9 @@ _SAVED_NODES = (
 _NEEDED_STAGES = {StringIndexerModel, VectorAssembler, GBTClassificationModel}
 
 
-def read_trees(spark: SparkSession, fitted: GBTClassificationModel) -> list[Tree]:
+def read_trees(
+    spark: SparkSession, fitted: GBTClassificationModel | GBTRegressionModel
+) -> list[Tree]:
     """A fitted model's trees, with features and categories numbered as MLlib saw them.
 
     The Python API does not show the nodes, so they are read from a saved copy of the model.

@@ -2,7 +2,7 @@
 
 Trees can only tell two flows apart if they differ in the bin of some feature. The flows are
 therefore binned and counted once, and MLlib boosts on the weighted cells. Their number is bounded
-by the bins, so the fifty or more passes of boosting cost the same for any amount of traffic.
+by the bins, and so is the cost of the fifty or more passes of boosting, for any amount of traffic.
 """
 
 import math
@@ -15,11 +15,12 @@ import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.errors import EmptyInputError
-from flowsieve.models.classifier import Classifier, Node
+from flowsieve.models.classifier import Classifier, Node, Tree
 from flowsieve.models.mllib_models import read_trees
 from flowsieve.operators.flows import FEATURES
 from flowsieve.operators.indexing import MAX_CATEGORIES, category_order, count_labels, label_order
@@ -34,6 +35,8 @@ MAX_BINS = 32
 SEED = 42
 
 CELLS_PER_TASK = 10_000
+MAX_SMALL_TASKS = 32
+MAX_CELLS_PER_TASK = 500_000
 MAX_PARALLEL_FITS = 8
 
 # Quantiles are taken more finely than the bins, so that tied values waste no bin.
@@ -105,9 +108,8 @@ class TrainingSet:
         counted = bucketizer.transform(flows).groupBy(*_BIN_COLUMNS, label).count()
         cells, measured = store_measured(counted, {"n_cells": F.count("*")})
         # A layout that depends only on the cells makes the fit repeatable.
-        cells = cells.repartition(
-            math.ceil(measured["n_cells"] / CELLS_PER_TASK), *_BIN_COLUMNS
-        ).sortWithinPartitions(*_BIN_COLUMNS, "label")
+        cells = cells.repartition(_count_tasks(measured["n_cells"]), *_BIN_COLUMNS)
+        cells = cells.sortWithinPartitions(*_BIN_COLUMNS, "label")
         for name, feature in zip(_BIN_COLUMNS, bins):
             cells = cells.withMetadata(name, feature.attribute())
         assembler = VectorAssembler(inputCols=_BIN_COLUMNS, outputCol="features")
@@ -117,16 +119,7 @@ class TrainingSet:
         self, rounds: int = ROUNDS, max_depth: int = MAX_DEPTH, step_size: float = STEP_SIZE
     ) -> Classifier:
         """Boost with logistic loss, and return a model that works on unbinned features."""
-        fitted = GBTClassifier(
-            weightCol="count",
-            maxIter=rounds,
-            maxDepth=max_depth,
-            stepSize=step_size,
-            maxBins=MAX_BINS,
-            seed=SEED,
-        ).fit(self.cells)
-        on_bins = read_trees(self.cells.sparkSession, fitted)
-        trees = tuple(tree.with_splits(self._on_values) for tree in on_bins)
+        trees = self._grow(GBTClassifier(maxIter=rounds, stepSize=step_size), self.cells, max_depth)
         category_maps = {
             name: category_order(feature.categories)
             for name, feature in zip(FEATURES, self.bins)
@@ -134,6 +127,44 @@ class TrainingSet:
         }
         return Classifier(self.labels, trees, category_maps)
 
+    def resume(
+        self,
+        model: Classifier,
+        rounds: int,
+        max_depth: int = MAX_DEPTH,
+        step_size: float = STEP_SIZE,
+    ) -> Classifier:
+        """Add trees to a model that was fitted to this set, until it has `rounds` of them.
+
+        MLlib cannot resume a fit. Each further tree is therefore fitted on its own to what a
+        longer fit would give it to learn: the negative gradient of the loss so far.
+        """
+        sign = 2 * F.col("label") - 1
+        binned = self.cells.withColumnsRenamed(dict(zip(_BIN_COLUMNS, FEATURES)))
+        for tree_no in range(len(model.trees), rounds):
+            on_bins = tuple(tree.with_splits(self._on_bins) for tree in model.trees)
+            margin = replace(model, trees=on_bins).margin()
+            targets = binned.withColumn("label", 4 * sign / (1 + F.exp(2 * sign * margin)))
+            (grown,) = self._grow(GBTRegressor(maxIter=1), targets, max_depth)
+            model = replace(model, trees=(*model.trees, Tree(tree_no, step_size, grown.nodes)))
+        return model
+
+    def _grow(
+        self, booster: GBTClassifier | GBTRegressor, cells: DataFrame, max_depth: int
+    ) -> tuple[Tree, ...]:
+        """Fit trees to weighted cells, and make them work on unbinned features."""
+        booster.setParams(weightCol="count", maxDepth=max_depth, maxBins=MAX_BINS, seed=SEED)
+        on_bins = read_trees(cells.sparkSession, booster.fit(cells))
+        return tuple(tree.with_splits(self._on_values) for tree in on_bins)
+
+    def _on_bins(self, split: Node) -> Node:
+        """Turn a split on a feature's values back into the same split on bin numbers."""
+        bins = self.bins[split.feature_no]
+        if split.left_categories is None:
+            return replace(split, threshold=float(bins.edges.index(split.threshold)))
+        left = tuple(float(bins.categories.index(value)) for value in split.left_categories)
+        return replace(split, left_categories=left)
+
     def _on_values(self, split: Node) -> Node:
         """Turn a split on bin numbers into the same split on the feature's values."""
         bins = self.bins[split.feature_no]
@@ -173,6 +204,16 @@ def sketch_features(flows: DataFrame, *by: str) -> list[Row]:
     return groups.where(F.col("n_rows") > 0).collect()
 
 
+def _count_tasks(n_cells: int) -> int:
+    """The tasks of one pass over the cells.
+
+    A fit has hundreds of stages, in which each task sends a few kilobytes to the application
+    however little it did. Beyond a few dozen, tasks therefore grow in size before they multiply.
+    """
+    small_tasks = min(math.ceil(n_cells / CELLS_PER_TASK), MAX_SMALL_TASKS)
+    return max(small_tasks, math.ceil(n_cells / MAX_CELLS_PER_TASK))
+
+
 def _find_bins(flows: DataFrame, sketches: Sequence[Row]) -> tuple[FeatureBins, ...]:
     if not sketches:
         raise EmptyInputError("There is no flow to train on")

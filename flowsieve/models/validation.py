@@ -4,7 +4,8 @@ Whole capture files or whole days are held out, since flows of one capture resem
 Only flows labelled exactly as an attack or as benign take part.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
@@ -21,8 +22,10 @@ from flowsieve.sources.storage import store
 
 LABELS = (BENIGN_LABEL, ATTACK_LABEL)
 
-# MLlib cannot resume a fit, so a run of this length is tried before the longest.
+# Measuring the loss takes a pass over all flows. It is done after a first run of this length, and
+# again whenever the model has grown by this factor.
 SHORT_RUN_ROUNDS = 16
+RUN_GROWTH = 1.25
 
 
 class Trial(NamedTuple):
@@ -149,8 +152,8 @@ def boost_until_stalled(
         return [], None
     training = folds.training_set(test_fold)
     rows = folds.rows.withColumn("is_test", F.col("fold") == test_fold)
-    for budget in sorted({min(SHORT_RUN_ROUNDS, max_rounds), max_rounds}):
-        model = training.fit(budget)
+    for model in _ever_longer_models(training, max_rounds):
+        budget = len(model.trees)
         curve = loss_by_round(rows, [model], by=["is_test"]).collect()
         fit_loss = {row.tree_no + 1: row.mean_loss for row in curve if not row.is_test}
         test_loss = {row.tree_no + 1: row.mean_loss for row in curve if row.is_test}
@@ -194,6 +197,15 @@ def retrain_by_day(
     return fit_in_parallel(rows.sparkSession, test_day, days)
 
 
+def _ever_longer_models(training: TrainingSet, max_rounds: int) -> Iterator[Classifier]:
+    """Models of up to `max_rounds` rounds, each of which keeps the trees of the one before."""
+    model = training.fit(min(SHORT_RUN_ROUNDS, max_rounds))
+    yield model
+    while len(model.trees) < max_rounds:
+        model = training.resume(model, min(math.ceil(RUN_GROWTH * len(model.trees)), max_rounds))
+        yield model
+
+
 def _count(sketches: Sequence[Row]) -> int:
     return sum(sketch.n_rows for sketch in sketches)
 

@@ -14,7 +14,7 @@ from pyspark.ml.feature import StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.sql import functions as F
 
 from flowsieve import cli
-from flowsieve.models import validation
+from flowsieve.models import training, validation
 from flowsieve.models.training import fit_classifier
 from flowsieve.operators.flows import FEATURES, all_finite, training_flows
 from flowsieve.plans import model_training, monitoring
@@ -39,6 +39,17 @@ def _training_rows(spark, folder, flows):
     return read_training_flows(spark, made_up.write_tables(folder, labelled_flows=flows))
 
 
+def _overlapping_flows(n_flows):
+    """Made-up flows in three files, whose labels follow ordered and categorical features."""
+    draw, flows = random.Random(3), []
+    for no in range(n_flows):
+        packets, gap, length = draw.randrange(20), draw.random(), draw.choice([-5, 0, 8, 60])
+        chance = 0.01 + 0.9 * (length in (-5, 8)) + 0.002 * packets + 0.04 * gap
+        values = dict(zip(FEATURES, map(str, (packets, 1, gap, length, 0))))
+        flows.append(made_up.flow(no, draw.random() < chance, file_name=f"{no % 3}.csv", **values))
+    return flows
+
+
 def _plain_pipeline(**settings):
     """MLlib's usual way of fitting these trees: on every row, with bins of its own choice."""
     stages = [
@@ -197,6 +208,41 @@ def test_boosting_stops_when_held_out_loss_stalls(spark, sample_dir, tmp_path):
     assert saved_loss == pytest.approx(min(losses))
 
 
+@pytest.mark.parametrize("max_rounds", [3, 12])
+def test_boosting_goes_on_from_the_trees_it_has(spark, tmp_path, monkeypatch, max_rounds):
+    folds = validation.Folds(_training_rows(spark, tmp_path, _overlapping_flows(6000)))
+    expected, expected_best = validation.boost_until_stalled(folds, max_rounds)
+    assert len(expected) > 2
+    grown, read_trees = [], training.read_trees
+
+    def read_counting(session, fitted):
+        grown.append(fitted.getNumTrees)
+        return read_trees(session, fitted)
+
+    monkeypatch.setattr(training, "read_trees", read_counting)
+    monkeypatch.setattr(validation, "SHORT_RUN_ROUNDS", 2)
+    rounds, best = validation.boost_until_stalled(folds, max_rounds)
+    assert rounds == [pytest.approx(row, abs=1e-8) for row in expected]
+    assert [(tree.tree_no, tree.weight) for tree in best.trees] == [
+        (tree.tree_no, tree.weight) for tree in expected_best.trees
+    ]
+    assert len(rounds) <= sum(grown) <= min(max_rounds, 1.25 * len(rounds))
+
+
+def test_more_cells_make_tasks_larger_before_they_make_more(spark, tmp_path, monkeypatch):
+    rows = _training_rows(spark, tmp_path, _overlapping_flows(1000))
+
+    def cells_of(flows):
+        return training.TrainingSet.build(flows, LABELS).cells
+
+    monkeypatch.setattr(training, "CELLS_PER_TASK", 2)
+    few, many = cells_of(rows.where("flow_id < 100")), cells_of(rows)
+    assert many.count() > 5 * few.count() and many.agg(F.sum("count")).first()[0] == 1000
+    assert many.rdd.getNumPartitions() == few.rdd.getNumPartitions() > 1
+    monkeypatch.setattr(training, "MAX_CELLS_PER_TASK", 10)
+    assert cells_of(rows).rdd.getNumPartitions() == math.ceil(many.count() / 10)
+
+
 def test_daily_models_know_only_earlier_days(spark, tmp_path):
     days = [made_up.START + timedelta(days=no) for no in range(3)]
     novel = dict(label_name="DDoS", fwd_pkt_len_mean="900")
